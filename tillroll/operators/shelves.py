@@ -1,0 +1,72 @@
+"""Picking, for a whole table of carts, the first suitable names from ranked lists of any length.
+
+A *shelf* is such a list: the consequents of one antecedent, the best sellers of one department, or the whole
+catalog. A cart can bar any number of names, so no fixed head of a shelf is enough, yet nearly every cart is served
+by the first few. Shelves are therefore cut into pages of growing size, and a cart joins the next page only while
+it is still short. The result is exact, and the work per cart follows what that cart needs.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.ranking import with_rank
+from tillroll.sources.scratch import stage
+
+# The last slot of each leading page. All later pages have the last of these sizes and are read together.
+PAGE_ENDS = (12, 192, 3072)
+
+_SUITABLE = """filter(entries, entry -> NOT array_contains(cart, entry.product_name)
+    AND NOT exists(barred, text -> contains(entry.folded, text) OR contains(text, entry.folded)))"""
+
+
+@dataclass(frozen=True)
+class Shelves:
+    """Stored ``pages``: ``source``, ``shelf``, ``page`` and its ``entries`` in order."""
+
+    pages: DataFrame
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> Shelves:
+        """Page a table of ``source``, ``shelf``, ``product_name`` and ``place``; lower places, then names, lead."""
+        slotted = with_rank(entries, "slot", ["place", "product_name"], by=["source", "shelf"])
+        leading = " + ".join(f"int(slot > {end})" for end in PAGE_ENDS[:-1])
+        page = F.expr(f"{leading} + (slot - 1) DIV {PAGE_ENDS[-1]} AS page")
+        listed = F.expr("sort_array(collect_list(struct(place, product_name, lower(product_name) AS folded)))")
+        return cls(stage(slotted.groupBy("source", "shelf", page).agg(listed.alias("entries"))))
+
+    def pick(self, carts: DataFrame) -> DataFrame:
+        """Per ``cart_id``, its ``top_k`` and all its ``picks`` in order: up to ``top_k`` from each visited page.
+
+        A cart has the names in its ``cart``, lower-cased ``barred`` texts that rule out every name that contains
+        them or is contained in them, and its ``visits``: ``priority``, ``source`` and ``shelf``. Picks are ordered
+        by priority, and shelves of equal priority are merged by place.
+        """
+        hopeful = carts.filter("top_k > 0 AND NOT array_contains(barred, '')")
+        kept = ["cart_id", "top_k", "cart", "barred"]
+        visits = hopeful.select(*kept, F.inline("visits"))
+        kept = visits.columns
+        visits = visits.join(self.pages.filter("page = 0"), ["source", "shelf"])
+        visits = visits.selectExpr(*kept, f"slice({_SUITABLE}, 1, top_k) AS picks")
+
+        deep = len(PAGE_ENDS)
+        for pages in [*(f"page = {page}" for page in range(1, deep)), f"page >= {deep}"]:
+            more = self.pages.filter(pages).selectExpr("source AS next_source", "shelf AS next_shelf", "entries")
+            while_short = F.expr("source = next_source AND if(size(picks) < top_k, shelf, NULL) = next_shelf")
+            topped_up = f"if(entries IS NULL, picks, slice(concat(picks, {_SUITABLE}), 1, top_k)) AS picks"
+            visits = visits.join(more, while_short, "left").selectExpr(*kept, topped_up)
+
+        labelled = "transform(picks, pick -> struct(priority, pick.place, pick.product_name, source))"
+        return visits.groupBy("cart_id", "top_k").agg(F.expr(f"sort_array(flatten(collect_list({labelled}))) AS picks"))
+
+
+def first_distinct(picked: DataFrame) -> DataFrame:
+    """One row for each of a cart's first ``top_k`` different names, with its ``rank`` and its earliest ``source``."""
+    names = "posexplode(slice(array_distinct(picks.product_name), 1, top_k)) AS (place, product_name)"
+    source = "element_at(picks.source, int(array_position(picks.product_name, product_name))) AS source"
+    return picked.selectExpr("cart_id", "picks", names).selectExpr(
+        "cart_id", "place + 1 AS rank", "product_name", source
+    )
