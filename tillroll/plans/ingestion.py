@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +21,20 @@ from tillroll.sources.scratch import cached
 from tillroll.sources.tables import Tables, nan_to_null
 from tillroll.sources.versioned import VersionedTable
 
+RAW_FILE_NAMES = tuple(f"{name}.csv" for name in schemas.HISTORY_TABLES)
 STORED_ORDERS = {**schemas.GROCERY_ORDERS, "source_file": "string", "source_line": "bigint"}
 DESCRIBED_TABLES = ("grocery_orders", "order_products", "products")
 
 
 def load_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_names: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_names: Sequence[str] = RAW_FILE_NAMES
 ) -> DataFrame:
     """Load the six raw header CSV files into Parquet tables, and count what was stored in each column.
 
-    A table is expected in ``NAME.csv`` unless ``file_names`` gives it another file. Nothing is written if any file
-    is missing. The output folder can serve as the data folder of every other job.
+    ``file_names`` are those of the lines, orders, products, aisles, departments and prices, in this order. Nothing
+    is written if any of them is missing. The output folder can serve as the data folder of every other job.
     """
-    paths = {name: child(data_dir, (file_names or {}).get(name, f"{name}.csv")) for name in schemas.HISTORY_TABLES}
+    paths = {name: child(data_dir, file) for name, file in zip(schemas.HISTORY_TABLES, file_names, strict=True)}
     missing = [path for path in paths.values() if not exists(spark, path)]
     if missing:
         raise MissingInputError(f"Missing input: {', '.join(missing)}.")

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.sources.files import child
 from tillroll.sources.schemas import SOURCE_TABLES, ddl
 
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -27,9 +29,10 @@ class RunningJob:
         return self.read()
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream under the declared schema of a source table."""
-    return spark.readStream.schema(ddl(SOURCE_TABLES[table])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(ddl(SOURCE_TABLES[table]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
