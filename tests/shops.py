@@ -91,8 +91,9 @@ def _history(dice: random.Random) -> dict[str, list]:
         if dice.random() < 0.25:
             basket += dice.sample(dice.choice([range(6, 12), range(11, 17), range(20, 25), range(30, 33)]), 3)
         for place, product_id in enumerate(basket, start=1):
-            line = (_sometimes(dice, product_id, None, 999), _sometimes(dice, place), _sometimes(dice, dice.randint(0, 1)))
-            lines += [(order_id, *line)] * _sometimes(dice, 1, 2)
+            product_id = _sometimes(dice, product_id, None, 999)
+            line = (order_id, product_id, _sometimes(dice, place), _sometimes(dice, dice.randint(0, 1)))
+            lines += [line] * _sometimes(dice, 1, 2)
     lines += [(5, dice.choice(ids[:120]), 1, 1) for _ in range(len(lines) // 2)]
     dice.shuffle(lines)
     orders = [
@@ -200,7 +201,12 @@ def _order_files() -> list[tuple]:
             "1,7,7,7,7,7",
             " ",
         ],
-        "orders_2.csv": ['note,"order_id",order_dow', '"gate, ""B""",1,2', '"' + "long, " * 3000 + '",70000,', '"""",8,"1"""'],
+        "orders_2.csv": [
+            'note,"order_id",order_dow',
+            '"gate, ""B""",1,2',
+            '"' + "long, " * 3000 + '",70000,',
+            '"""",8,"1"""',
+        ],
         "orders_0.csv": ["user_id,order_id", "99,1", "98,70001"],
         "orders_3.csv": ["Order_ID", "5", '""'],
     }

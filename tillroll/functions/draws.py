@@ -17,10 +17,11 @@ def uniform(key: str, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
 
 
-def falls_in_share(key: str, share: float, seed: int = SEED) -> Column:
+def falls_in_share(key: Column | str, share: float, seed: int = SEED) -> Column:
     """Whether a key belongs to a random ``share`` of all keys.
 
     It reads the first 32 bits of the MD5 digest of ``seed:key``, which any other tool can repeat.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") < math.ceil(as_fraction(share) * 2**32)
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
+    limit = math.ceil(as_fraction(share) * 2**32)
+    return F.lit(True) if limit >= 2**32 else F.substring(digest, 1, 8) < f"{limit:08x}"

@@ -72,6 +72,6 @@ def cents(price: str) -> Column:
     return F.round(F.col(price) * 100).try_cast("bigint")
 
 
-def is_finite(column: str) -> Column:
+def is_finite(column: Column | str) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
     return F.abs(column) < float("inf")

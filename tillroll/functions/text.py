@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The quantifiers are possessive, so text of any length is matched in linear time and constant stack.
-_QUOTED_NAME = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-_NAME_LIST = rf" *+(?:{_QUOTED_NAME}) *+(?:, *+(?:{_QUOTED_NAME}) *+)*+"
-_NAME_SET = rf"(?s)\A *+(?:frozenset\(\{{{_NAME_LIST}\}}\)|\[{_NAME_LIST}\]) *+\z"
-_QUOTE_OR_ESCAPE = r"(?s)\A.|\\(.)|.\z"
+# Repeated groups are possessive, so text of any length is matched in linear time and constant stack.
+_IN_SINGLE_QUOTES = r"[^'\\]*(?:\\.[^'\\]*)*+"
+_IN_DOUBLE_QUOTES = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_QUOTED_NAME = f"""(?:'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}")"""
+_NAME_LIST = f" *{_QUOTED_NAME} *(?:, *{_QUOTED_NAME} *)*+"
+_NAME_SET = rf"(?s)\A *(?:frozenset\(\{{{_NAME_LIST}\}}\)|\[{_NAME_LIST}\]) *\z"
+_NAME_WITHOUT_QUOTES = f"""(?s)['"]((?<='){_IN_SINGLE_QUOTES}|{_IN_DOUBLE_QUOTES})."""
+_ESCAPED_CHARACTER = r"(?s)\\(.)"
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 _CSV_QUOTING = r'\A"|"(")(?!\z)|"\z'
 
 
 def overlaps(first: Column, second: Column) -> Column:
     """Whether one text contains the other, taken literally."""
-    return F.contains(first, second) | F.contains(second, first)
+    return first.contains(second) | second.contains(first)
 
 
 def is_similar_name(first: Column | str, second: Column | str) -> Column:
@@ -35,22 +38,27 @@ def is_name_set(text: str) -> Column:
     return F.col(text).rlike(_NAME_SET)
 
 
-def parse_name_list(text: Column | str) -> Column:
+def parse_name_list(text: str) -> Column:
     """The quoted names of a text, in their order. A backslash makes the next character literal."""
-    quoted = F.regexp_extract_all(text, F.lit(f"(?s){_QUOTED_NAME}"), 0)
-    return F.transform(quoted, lambda name: F.regexp_replace(name, _QUOTE_OR_ESCAPE, "$1"))
+    names = F.regexp_extract_all(text, F.lit(_NAME_WITHOUT_QUOTES), 1)
+    unescaped = F.transform(names, lambda name: F.regexp_replace(name, _ESCAPED_CHARACTER, "$1"))
+    return F.when(F.col(text).contains("\\"), unescaped).otherwise(names)
 
 
-def parse_name_set(text: Column | str) -> Column:
+def parse_name_set(text: str) -> Column:
     """The distinct names of a text that passes :func:`is_name_set`, sorted. The text is never evaluated."""
     return F.sort_array(F.array_distinct(parse_name_list(text)))
 
 
 def format_name_list(names: Column | str) -> Column:
     """Names as ``['a', 'b']``, the inverse of :func:`parse_name_list`."""
-    quote = F.lit("'")
-    quoted = F.transform(names, lambda name: F.concat(quote, F.regexp_replace(name, r"['\\]", r"\\$0"), quote))
-    return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+
+    def quoted(name: Column) -> Column:
+        for special in ("\\", "'"):
+            name = F.replace(name, F.lit(special), F.lit("\\" + special))
+        return F.concat(F.lit("'"), name, F.lit("'"))
+
+    return F.concat(F.lit("["), F.array_join(F.transform(names, quoted), ", "), F.lit("]"))
 
 
 def split_terms(text: Column | str) -> Column:
@@ -59,11 +67,11 @@ def split_terms(text: Column | str) -> Column:
     return F.array_remove(trimmed, "")
 
 
-def split_csv_line(line: Column | str) -> Column:
-    """The fields of a CSV line, however many, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+def split_csv_line(line: str) -> Column:
+    """The values of a CSV line, however many. A field may be in double quotes, with inner quotes doubled."""
 
+    def unquoted(field: Column) -> Column:
+        return F.when(field.like('"%"'), F.regexp_replace(field, _CSV_QUOTING, "$1")).otherwise(field)
 
-def unquote_csv_field(field: Column) -> Column:
-    """The value of one field from :func:`split_csv_line`."""
-    return F.when(field.like('"%"'), F.regexp_replace(field, _CSV_QUOTING, "$1")).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

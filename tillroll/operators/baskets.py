@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import cents, floor_div
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import with_rank
 from tillroll.sources.history import History
 from tillroll.sources.scratch import stage
@@ -21,8 +22,8 @@ from tillroll.sources.scratch import stage
 class Vocabulary:
     """The names that count as items.
 
-    ``products`` has one row per ordered product that bears such a name: ``product_id``, ``product_name`` and the
-    name's number ``item``. A priced vocabulary adds the name's ``price_count`` and ``unit_cents``.
+    ``products`` has a row for every ordered product that bears such a name: ``product_id``, ``product_name`` and
+    the name's number ``item``. A priced vocabulary adds the name's ``price_count`` and ``unit_cents``.
     """
 
     products: DataFrame
@@ -32,43 +33,62 @@ class Vocabulary:
         """One row per name. An item's number is the smallest id among its products."""
         return self.products.filter("product_id = item").drop("product_id")
 
-    def decode(self, rows: DataFrame, *sets: str) -> DataFrame:
-        """Replace the item numbers in the disjoint array columns ``sets`` of distinct rows by sorted names.
+    @property
+    def is_priced(self) -> bool:
+        """Whether decoding also adds ``cents``: the price of all decoded names together, a missing one being 0."""
+        return "unit_cents" in self.products.columns
 
-        A priced vocabulary adds ``cents``, the price of all those names together; a missing price counts as 0.
-        """
+    def decode_sets(self, rows: DataFrame, *sets: str) -> DataFrame:
+        """Replace the item numbers in the disjoint array columns ``sets`` of distinct rows by sorted names."""
         spelled = [
             F.expr(f"sort_array(collect_list(product_name) FILTER (WHERE array_contains({name}, item))) AS _{name}")
             for name in sets
         ]
-        if "unit_cents" in self.products.columns:
+        if self.is_priced:
             spelled.append(F.expr("coalesce(sum(unit_cents), 0) AS cents"))
-        members = rows.withColumn("item", F.explode(F.concat(*sets))).join(self.names, "item")
+        members = rows.withColumn("item", F.explode(F.concat(*sets))).join(broadcast_if_small(self.names), "item")
         named = members.groupBy(*rows.columns).agg(*spelled)
         return named.drop(*sets).withColumnsRenamed({f"_{name}": name for name in sets})
 
+    def decode_items(self, rows: DataFrame, *items: str) -> DataFrame:
+        """Replace the single item numbers in the columns ``items`` by names."""
+        names = broadcast_if_small(self.names)
+        rows = rows.withColumn("cents", F.lit(0)) if self.is_priced else rows
+        priced = {"cents": F.expr("cents + coalesce(unit_cents, 0)")} if self.is_priced else {}
+        for column in items:
+            found = rows.join(names.withColumnRenamed("item", column), column)
+            rows = found.withColumns({column: F.col("product_name"), **priced}).select(*rows.columns)
+        return rows
+
 
 def build_vocabulary(history: History, top_names: int | None = None, priced: bool = False) -> Vocabulary:
-    """The ``top_names`` names with the most order lines, ties by name, or every ordered name.
+    """The ``top_names`` names with the most order lines, ties by name, or else every name.
 
     A name's price is the plain mean of the distinct prices of its ordered products, floored to whole cents.
     """
-    attributes = ["product_name", "price"] if priced else ["product_name"]
-    sold = history.per_product(attributes, F.count("*").alias("line_count")).filter("product_name IS NOT NULL")
-    totals = [F.min("product_id").alias("item"), F.sum("line_count").alias("name_line_count")]
+    if top_names is None and not priced:
+        products = history.product_names()
+    else:
+        attributes = ["product_name", "price"] if priced else ["product_name"]
+        products = history.per_product(attributes, F.count("*").alias("line_count"))
+    products = products.filter("product_name IS NOT NULL")
+
+    totals = [F.min("product_id").alias("item")]
     if priced:
         price_count = F.count_distinct(cents("price"))
         mean = F.when(price_count > 0, floor_div(F.sum_distinct(cents("price")), price_count))
         totals += [price_count.cast("int").alias("price_count"), mean.alias("unit_cents")]
-    names = sold.groupBy("product_name").agg(*totals)
-    if top_names is not None:
-        names = names.orderBy(F.desc("name_line_count"), "product_name").limit(top_names)
-    return Vocabulary(stage(sold.join(names, "product_name")).drop("price", "line_count", "name_line_count"))
+    if top_names is None:
+        names = products.groupBy("product_name").agg(*totals)
+    else:
+        names = products.groupBy("product_name").agg(*totals, F.sum("line_count").alias("sales"))
+        names = names.orderBy(F.desc("sales"), "product_name").limit(top_names)
+    return Vocabulary(stage(products.join(names, "product_name")).drop("price", "line_count", "sales"))
 
 
 def basket_lines(history: History, vocabulary: Vocabulary) -> DataFrame:
     """The order lines whose name is in the vocabulary, with the vocabulary's columns."""
-    return history.lines("order_id", "product_id").join(vocabulary.products, "product_id")
+    return history.lines("order_id", "product_id").join(broadcast_if_small(vocabulary.products), "product_id")
 
 
 def item_baskets(history: History, vocabulary: Vocabulary) -> DataFrame:

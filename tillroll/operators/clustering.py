@@ -24,14 +24,13 @@ Centres = Sequence[Sequence[float]]
 
 RESTARTS = 3
 _KMEANS_SETTINGS = {"initSteps": 3, "maxIter": 100, "tol": 0.01}
-_CONCURRENT_FITS = 8
 _POINTS_PER_PARTITION = 50_000
 _MAX_PARTITIONS = 20_000
 
 
 @dataclass(frozen=True)
 class Fit:
-    """The centres of the non-empty clusters, and the summed squared distance of all points to the nearest."""
+    """The cluster centres, and the summed squared distance of all points to the nearest."""
 
     centres: Centres
     inertia: float
@@ -54,8 +53,7 @@ def fit_kmeans(
 
         def attempt(clusters: int, restart: int) -> Fit:
             model = KMeans(k=clusters, seed=seed + restart, **_KMEANS_SETTINGS).fit(vectors)
-            members = zip(model.clusterCenters(), model.summary.clusterSizes)
-            return Fit([centre.tolist() for centre, size in members if size], model.summary.trainingCost)
+            return Fit([centre.tolist() for centre in model.clusterCenters()], model.summary.trainingCost)
 
         attempts = (partial(attempt, clusters, restart) for clusters in cluster_counts for restart in range(restarts))
         fits = side_by_side(points.sparkSession, attempts)
@@ -73,12 +71,15 @@ def nearest_centre(centres: Centres) -> Column:
     return F.expr(f"least({', '.join(options)}).place")
 
 
-def assign_clusters(points: DataFrame, centres: Centres, order_by: str) -> tuple[DataFrame, Centres]:
-    """Add each point's ``cluster``, and return the centres in the same numbering.
+def cluster_points(
+    points: DataFrame, count: int, clusters: int, order_by: str, seed: int = SEED
+) -> tuple[DataFrame, Centres]:
+    """Fit k-means to ``count`` points. Returns them with their ``cluster``, and the centres in the same numbering.
 
     Clusters are numbered from 0 by falling mean of ``order_by``, ties by smallest ``user_id``, so that a number
     keeps its meaning from one fit to the next.
     """
+    centres = fit_kmeans(points, count, [clusters], seed)[0].centres
     nearest = nearest_centre(centres)
     groups = points.groupBy(nearest.alias("place")).agg(F.avg(order_by).alias("mean"), F.min("user_id").alias("first"))
     order = [group.place for group in sorted(groups.collect(), key=lambda group: (-group.mean, group.first))]
@@ -128,7 +129,12 @@ def agreement(labelled: DataFrame, first: str, second: str, by: Sequence[str] =
         return F.sum(F.expr(f"double(customer_count) * ({size} - 1) / 2")).over(Window.partitionBy(*by))
 
     cells = labelled.groupBy(*by, first, second).agg(F.count("*").alias("customer_count"))
-    sizes = {"in_both": F.col("customer_count"), "in_first": total(first), "in_second": total(second), "in_all": total()}
+    sizes = {
+        "in_both": F.col("customer_count"),
+        "in_first": total(first),
+        "in_second": total(second),
+        "in_all": total(),
+    }
     pairs = cells.withColumns(sizes).withColumns({name: pairs_within(name) for name in sizes})
     chance = "in_first * in_second / in_all"
     index = f"(in_both - {chance}) / ((in_first + in_second) / 2 - {chance})"
@@ -137,18 +143,23 @@ def agreement(labelled: DataFrame, first: str, second: str, by: Sequence[str] =
 
 
 def refit_on_samples(
-    clustered: DataFrame, count: int, clusters: int, sample_size: int, draws: int, seed: int = SEED
+    points: DataFrame, count: int, clusters: int, sample_size: int, draws: int, order_by: str, seed: int = SEED
 ) -> DataFrame:
-    """Fit again on ``draws`` independent samples: a row per ``draw`` and sampled point, with its ``refit`` label."""
+    """Fit to all points and to ``draws`` independent samples, side by side.
 
-    def refit(draw: int) -> DataFrame:
-        sample = sample_exactly(clustered, "user_id", sample_size, seed + draw, total=count)
-        (fit,) = fit_kmeans(sample, sample_size, [clusters], seed)
-        labelled, _ = assign_clusters(sample.withColumnRenamed("cluster", "original"), fit.centres, "total_orders")
-        return labelled.selectExpr(f"{draw} AS draw", "user_id", "original AS cluster", "cluster AS refit")
+    The result has a row per ``draw`` and sampled point, with its ``cluster`` in the full fit and its ``refit`` one.
+    """
+
+    def fit_to(size: int, draw: int) -> tuple[DataFrame, Centres]:
+        sample = sample_exactly(points.select("user_id", "point", order_by), "user_id", size, seed + draw, count)
+        return cluster_points(sample, size, clusters, order_by, seed)
 
-    refits = side_by_side(clustered.sparkSession, (partial(refit, draw) for draw in range(1, draws + 1)))
-    return reduce(DataFrame.union, refits)
+    fits = [partial(fit_to, count, 0), *(partial(fit_to, sample_size, draw) for draw in range(1, draws + 1))]
+    (_, centres), *refits = side_by_side(points.sparkSession, fits)
+    numbered = (sample.withColumn("draw", F.lit(draw)) for draw, (sample, _) in enumerate(refits, start=1))
+    return reduce(DataFrame.union, numbered).select(
+        "draw", "user_id", F.col("cluster").alias("refit"), nearest_centre(centres).alias("cluster")
+    )
 
 
 def stability_report(refits: DataFrame, clusters: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """What each customer's orders say about them.
 
-Lines without an order header or a user are ignored throughout. Everything is aggregated per order before it is
-aggregated per customer, so neither a huge order nor a very busy account ends up in a single task.
+Lines without an order header or a user are ignored throughout. Totals are taken per order and then per customer,
+and distinct products are counted pair by pair, so neither a huge order nor a very busy account ends up in one task.
 """
 
 from __future__ import annotations
@@ -87,21 +87,16 @@ def promo_scores(history: History) -> DataFrame:
     return scores.withColumn("promo_sensitivity", 1 - F.col("reorder_rate"))
 
 
-def order_owners(history: History) -> DataFrame:
-    """``order_id`` and ``user_id`` of the orders that have lines and a user."""
-    return history.per_order(["user_id"], F.count("*")).filter("user_id IS NOT NULL").select("order_id", "user_id")
-
-
-def label_buyers(owners: DataFrame, min_orders: int = 50) -> DataFrame:
-    """Each customer's ``buyer_type``: frequent from ``min_orders`` orders on, else irregular."""
+def label_buyers(history: History, min_orders: int = 50) -> DataFrame:
+    """Each customer's ``buyer_type``: frequent from ``min_orders`` orders with lines on, else irregular."""
     label = F.when(F.count("*") >= min_orders, FREQUENT_BUYER).otherwise(IRREGULAR_BUYER)
-    return owners.groupBy("user_id").agg(label.alias("buyer_type"))
+    return _by_customer(history.per_order(["user_id"], F.count("*"))).agg(label.alias("buyer_type"))
 
 
 def label_shares(labels: DataFrame, label: str) -> DataFrame:
-    """The ``customer_count`` and ``share`` of each value of a label."""
+    """The ``customer_count`` and ``share`` of each of the few values of a label."""
     counts = labels.groupBy(label).agg(F.count("*").alias("customer_count"))
-    return counts.withColumn("share", F.col("customer_count") / counts.agg(F.sum("customer_count")).scalar())
+    return counts.selectExpr("*", "customer_count / sum(customer_count) OVER () AS share")
 
 
 def _by_customer(rows: DataFrame):

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import split_csv_line, unquote_csv_field
+from tillroll.functions.exact import is_finite
+from tillroll.functions.text import split_csv_line
+from tillroll.operators.joins import salted_join
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.schemas import GROCERY_ORDERS
 from tillroll.sources.scratch import stage
 
 OK = "ok"
 
-_WHOLE_NUMBER = r"\A-?[0-9]++\z"
-_DECIMAL_NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
+_DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_deliveries(lines: DataFrame) -> DataFrame:
@@ -21,38 +25,26 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
 
     The ``status`` is the first that applies: 'bad_shape' if the header is missing or has another number of fields,
     'bad_value' if an order field is neither empty nor a plain number of its type, 'no_order_id', or 'ok'. Only
-    'ok' lines have values in the order columns. Unknown columns are ignored and absent ones are null.
+    'ok' lines have values in the order columns, and only the others keep their text. Unknown columns are ignored
+    and absent ones are null. The result is stored, so that filtering it does not parse the lines again.
     """
-    names = F.transform(split_csv_line("line_text"), unquote_csv_field)
-    layouts = (
-        lines.filter("line_no = 1")
-        .select("file_name", names.alias("names"))
-        .selectExpr(
-            "file_name",
-            "size(names) AS width",
-            *(f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in GROCERY_ORDERS),
-        )
-    )
-    records = (
-        lines.filter("line_no != 1 AND line_text != ''")
-        .join(stage(layouts), "file_name", "left")
-        .withColumn("fields", split_csv_line("line_text"))
+    records = lines.filter("line_no != 1 AND line_text != ''")
+    records = salted_join(records, stage(_layouts(lines)), ["file_name"], "left")
+    texts = {f"{name}_text": F.get("fields", f"{name}_place") for name in GROCERY_ORDERS}
+    values = {name: _plain_number(F.col(f"{name}_text"), kind) for name, kind in GROCERY_ORDERS.items()}
+    unfit = reduce(Column.__or__, ((F.col(f"{name}_text") != "") & F.isnull(name) for name in GROCERY_ORDERS))
+    status = (
+        F.when(~F.col("width").eqNullSafe(F.size("fields")), "bad_shape")
+        .when(unfit, "bad_value")
+        .when(F.isnull("order_id"), "no_order_id")
+        .otherwise(OK)
     )
-    texts, values = {}, {}
-    for name, kind in GROCERY_ORDERS.items():
-        text = F.col(f"{name}_text")
-        texts[f"{name}_text"] = unquote_csv_field(F.get("fields", f"{name}_place"))
-        values[name] = F.when(text.rlike(_DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER), text.try_cast(kind))
-    unfit = " OR ".join(
-        f"({name}_text != '' AND ({name} IS NULL OR abs(double({name})) = double('inf')))" for name in GROCERY_ORDERS
-    )
-    status = f"""CASE WHEN NOT width <=> size(fields) THEN 'bad_shape'
-                      WHEN {unfit} THEN 'bad_value'
-                      WHEN order_id IS NULL THEN 'no_order_id'
-                      ELSE '{OK}' END"""
-    judged = records.withColumns(texts).withColumns(values).withColumn("status", F.expr(status))
-    accepted = (f"if(status = '{OK}', {name}, NULL) AS {name}" for name in GROCERY_ORDERS)
-    return judged.selectExpr("file_name", "line_no", "line_text", "status", *accepted)
+    split = records.withColumn("fields", split_csv_line("line_text"))
+    judged = split.withColumns(texts).withColumns(values).withColumn("status", status)
+    is_ok = F.col("status") == OK
+    accepted = (F.when(is_ok, F.col(name)).alias(name) for name in GROCERY_ORDERS)
+    rejected = F.when(~is_ok, F.col("line_text")).alias("line_text")
+    return stage(judged.select("file_name", "line_no", rejected, "status", *accepted))
 
 
 def newest_deliveries(parsed: DataFrame) -> DataFrame:
@@ -69,3 +61,17 @@ def newer_than_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
     outdated = "order_id = applied_id AND (source_file, source_line) <= (applied_file, applied_line)"
     return delivered.join(applied, F.expr(outdated), "left_anti")
+
+
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Each file's number of fields, and the place of each order column among them; -1 if it is absent."""
+    headers = lines.filter("line_no = 1").withColumn("names", split_csv_line("line_text"))
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_place" for name in GROCERY_ORDERS)
+    return headers.selectExpr("file_name", "size(names) AS width", *places)
+
+
+def _plain_number(text: Column, kind: str) -> Column:
+    """The number that a text spells in plain digits; null if it spells none, or one too large for the type."""
+    number = text.try_cast(kind)
+    fits = text.rlike(_DECIMAL_NUMBER) & is_finite(number) if kind == "double" else text.rlike(_WHOLE_NUMBER)
+    return F.when(fits, number)

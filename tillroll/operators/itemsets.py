@@ -4,6 +4,9 @@ Tree-based miners hand every basket of an item to one task and hold them in its
 they are: each task counts its own, and only partial counts are shuffled. Groups of baskets, such as customer
 segments, are mined together in the same passes, whatever their number and sizes.
 
+At most (mean basket size / minimum support) items of a group can be frequent, however long the history is. Only
+these are ever combined, so that number bounds what the largest basket contributes, and every list built here.
+
 A set grows from its rarest item towards its commonest. After the pairs are counted, a basket is reduced to
 *branches*: a frequent ``prefix`` that it holds, and the ``tail`` of its items that are known to extend that
 prefix. Equal branches are merged, so the work after the pairs soon stops depending on the number of baskets.
@@ -20,11 +23,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import share_of
 from tillroll.functions.sets import subset, subset_masks
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import cached, stage
 
 # Once no prefix has more extensions than this, all remaining sizes are counted in a single pass.
 SHORT_TAIL = 10
 
+# A group's size and the count that makes a set frequent in it. They travel with the group's columns.
+_GROUP_FIGURES = ("basket_count", "min_count")
+_IS_FREQUENT = "support_count >= min_count"
+
 
 @dataclass(frozen=True)
 class Support:
@@ -38,18 +46,29 @@ class Support:
         if not 0 <= self.share <= 1:
             raise ValueError(f"A minimum support lies between 0 and 1, but {self.share} was given.")
 
+    def min_count(self) -> Column:
+        """That number of baskets, for a group of ``basket_count``."""
+        return F.greatest(share_of(F.col("basket_count"), self.share, self.round_down), F.lit(self.at_least))
+
     def is_reached(self) -> Column:
-        """The test on the columns ``support_count`` and ``basket_count``."""
-        needed = F.greatest(share_of(F.col("basket_count"), self.share, self.round_down), F.lit(self.at_least))
-        return F.col("support_count") >= needed
+        """Whether a row's ``support_count`` is enough."""
+        return F.col("support_count") >= self.min_count()
 
 
-def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """For each ``item``, the ``support_count`` of baskets holding it and its group's ``basket_count``."""
+def frequent_items(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
+    """Each ``item`` that reaches ``support``, with its ``support_count`` and its group's ``basket_count``."""
     counts = baskets.select(*by, F.explode("items").alias("item")).groupBy(*by, "item")
     counts = counts.agg(F.count("*").alias("support_count"))
     sizes = baskets.groupBy(*by).agg(F.count("*").alias("basket_count"))
-    return counts.join(sizes, list(by)) if by else counts.withColumn("basket_count", sizes.scalar())
+    groups = sizes.select(*by, F.struct("basket_count", support.min_count().alias("min_count")).alias("group"))
+    sized = counts.join(groups, list(by)) if by else counts.withColumn("group", groups.scalar())
+    return sized.select(*counts.columns, "group.*").filter(_IS_FREQUENT)
+
+
+def frequent_pairs(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
+    """Each pair of a ``rare`` and a ``common`` item that reaches ``support``, with the counts of both and of each."""
+    with cached(baskets.select(*by, "items")) as rows:
+        return stage(_count_pairs(rows, stage(frequent_items(rows, support, by)), by))
 
 
 def frequent_itemsets(
@@ -61,55 +80,50 @@ def frequent_itemsets(
     ``basket_count``, the sorted ``itemset`` and its ``support_count``.
     """
     with cached(baskets.select(*by, "items")) as rows:
-        singles = stage(item_counts(rows, by).filter(support.is_reached()))
+        singles = stage(frequent_items(rows, support, by))
         found = [singles.withColumn("itemset", F.array("item"))]
         if max_size != 1:
-            pairs = stage(_count_pairs(rows, singles, by).filter(support.is_reached()))
-            found += [pairs, *_larger_sets(rows, pairs, support, by, max_size)]
+            pairs = stage(_count_pairs(rows, singles, by)).withColumn("itemset", F.array("rare", "common"))
+            found += [pairs, *_larger_sets(rows, pairs, by, max_size)]
     columns = [*by, "basket_count", "itemset", "support_count"]
     itemsets = reduce(DataFrame.union, (level.select(*columns) for level in found))
     return itemsets.withColumn("itemset", F.sort_array("itemset"))
 
 
 def _count_pairs(baskets: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count pairs of frequent items, rarer item first.
-
-    At most (mean basket size / minimum support) items can be frequent. That bounds what any basket contributes,
-    however long it is, and the pairs go straight into a partial count without being stored.
-    """
+    """The frequent pairs. Pairs exist only inside one compiled loop, which adds them to the task's partial counts."""
 
     def frequent(role: str, *carried: str) -> DataFrame:
-        return singles.selectExpr(*by, f"item AS {role}", f"support_count AS {role}_count", *carried)
+        renamed = singles.selectExpr(*by, f"item AS {role}", f"support_count AS {role}_count", *carried)
+        return broadcast_if_small(renamed)
 
     return (
         baskets.withColumn("rare", F.explode("items"))
-        .join(frequent("rare", "basket_count"), [*by, "rare"])
+        .join(frequent("rare", *_GROUP_FIGURES), [*by, "rare"])
         .withColumn("common", F.explode("items"))
         .join(frequent("common"), [*by, "common"])
         .filter("rare_count < common_count OR (rare_count = common_count AND rare < common)")
-        .groupBy(*by, "basket_count", "rare", "common")
+        .groupBy(*by, *_GROUP_FIGURES, "rare", "common", "rare_count", "common_count")
         .agg(F.count("*").alias("support_count"))
-        .selectExpr(*by, "basket_count", "array(rare, common) AS itemset", "support_count")
+        .filter(_IS_FREQUENT)
     )
 
 
-def _larger_sets(
-    baskets: DataFrame, pairs: DataFrame, support: Support, by: Sequence[str], max_size: int | None
-) -> Iterator[DataFrame]:
+def _larger_sets(baskets: DataFrame, pairs: DataFrame, by: Sequence[str], max_size: int | None) -> Iterator[DataFrame]:
     branches = baskets.filter("size(items) > 2")
     branches = branches.selectExpr(*by, "slice(items, 1, 0) AS prefix", "items AS tail", "1L AS weight")
     level, size = pairs, 2
     while size != max_size:
         extensions = _extensions(level, size, by)
-        longest = extensions.agg(F.max(F.size("options"))).first()[0]
+        longest = extensions.select(F.size("options").alias("length")).orderBy(F.desc("length")).first()
         if longest is None:
             return
         branches = _descend(branches, extensions, by)
-        if longest <= SHORT_TAIL:
-            yield stage(_count_all_subsets(branches, by, max_size).filter(support.is_reached()))
+        if longest.length <= SHORT_TAIL:
+            yield stage(_count_all_subsets(branches, by, max_size))
             return
         branches = stage(branches)
-        level, size = stage(_count_next_size(branches, by).filter(support.is_reached())), size + 1
+        level, size = stage(_count_next_size(branches, by)), size + 1
         yield level
 
 
@@ -117,7 +131,7 @@ def _extensions(level: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
     """For each prefix that can still grow by two, the last items of its frequent sets, rarest first."""
     options = f"sort_array(collect_list(struct(support_count, itemset[{size - 1}] AS item))).item AS options"
     prefix = F.slice("itemset", 1, size - 1).alias("prefix")
-    return level.groupBy(*by, "basket_count", prefix).agg(F.expr(options)).filter("size(options) > 1")
+    return level.groupBy(*by, *_GROUP_FIGURES, prefix).agg(F.expr(options)).filter("size(options) > 1")
 
 
 def _descend(branches: DataFrame, extensions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -125,10 +139,10 @@ def _descend(branches: DataFrame, extensions: DataFrame, by: Sequence[str]) -> D
     return (
         branches.withColumn("head", F.explode("tail"))
         .selectExpr(*by, "concat(prefix, array(head)) AS prefix", "tail", "weight")
-        .join(extensions, [*by, "prefix"])
+        .join(broadcast_if_small(extensions), [*by, "prefix"])
         .withColumn("tail", F.array_intersect("options", "tail"))
         .filter("size(tail) > 1")
-        .groupBy(*by, "basket_count", "prefix", "tail")
+        .groupBy(*by, *_GROUP_FIGURES, "prefix", "tail")
         .agg(F.sum("weight").alias("weight"))
     )
 
@@ -136,15 +150,16 @@ def _descend(branches: DataFrame, extensions: DataFrame, by: Sequence[str]) -> D
 def _count_next_size(branches: DataFrame, by: Sequence[str]) -> DataFrame:
     heads = branches.select("*", F.posexplode("tail").alias("place", "head"))
     grown = heads.withColumn("last", F.expr("explode(slice(tail, place + 2, size(tail)))"))
-    return _add_up(grown.withColumn("itemset", F.expr("concat(prefix, array(head, last))")), by)
+    return _keep_frequent(grown.withColumn("itemset", F.expr("concat(prefix, array(head, last))")), by)
 
 
 def _count_all_subsets(branches: DataFrame, by: Sequence[str], max_size: int | None) -> DataFrame:
     masked = branches.withColumn("mask", F.explode(subset_masks("tail"))).filter("bit_count(mask) > 1")
     if max_size is not None:
         masked = masked.filter(F.size("prefix") + F.bit_count("mask") <= max_size)
-    return _add_up(masked.withColumn("itemset", F.concat("prefix", subset("tail", "mask"))), by)
+    return _keep_frequent(masked.withColumn("itemset", F.concat("prefix", subset("tail", "mask"))), by)
 
 
-def _add_up(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
-    return occurrences.groupBy(*by, "basket_count", "itemset").agg(F.sum("weight").alias("support_count"))
+def _keep_frequent(occurrences: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = occurrences.groupBy(*by, *_GROUP_FIGURES, "itemset").agg(F.sum("weight").alias("support_count"))
+    return counts.filter(_IS_FREQUENT)

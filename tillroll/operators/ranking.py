@@ -40,8 +40,10 @@ def with_rank(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ())
     placed = stage(in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
     spans = placed.groupBy(RANGE, *by).agg(F.min(_PLACE).alias("first"), F.count("*").alias("size"))
     earlier = F.coalesce(F.sum("size").over(earlier_ranges(by)), F.lit(0))
-    shifts = spans.select(RANGE, *by, (earlier + 1 - F.col("first")).alias("_shift"))
-    ranked = placed.join(shifts, [RANGE, *by])
+    # As a struct, the key also matches where a group is null.
+    span = F.struct(RANGE, *by).alias("_span")
+    shifts = spans.select(span, (earlier + 1 - F.col("first")).alias("_shift"))
+    ranked = placed.select("*", span).join(shifts if by else F.broadcast(shifts), "_span")
     return ranked.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
 
 

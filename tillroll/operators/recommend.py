@@ -1,4 +1,7 @@
-"""Recommendations for whole tables of carts. A cart that was sent several times is answered once."""
+"""Recommendations for whole tables of carts. A cart that was sent several times is answered once.
+
+Business rules only connect frequent names, so their lists stay short however long the history is.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.best_sellers import BestSellers
 from tillroll.operators.containment import join_subsets, join_substrings
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.offers import Picker, as_suggestions, offer
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.rules import best_per_antecedent
-from tillroll.operators.shelves import Shelves, first_distinct
+from tillroll.operators.rules import PAIR, best_per_antecedent
 from tillroll.operators.spelling import cart_terms, resolve_terms
 from tillroll.sources.scratch import stage
 
@@ -21,63 +26,53 @@ DEFAULT_TOP_K = 5
 class Cascade:
     """Recommends by rules, else by the best sellers of the cart's departments, padded with overall best sellers.
 
-    ``routes`` tells for each name whether it has rules and which departments shelve it. Build it once with
-    :meth:`of`; :meth:`recommend` then runs no job of its own, so it also serves the batches of a stream.
+    Build it once with :meth:`of`. :meth:`recommend` runs no job of its own, so it also serves a stream's batches.
     """
 
-    shelves: Shelves
-    routes: DataFrame
+    rule_offers: DataFrame
+    best_sellers: BestSellers
 
     @classmethod
-    def of(cls, rules: DataFrame, places: DataFrame, min_lift: float = 1.0, min_confidence: float = 0.1) -> Cascade:
-        """Prepare business rules, and ``places`` with ``product_name``, ``department`` and ``popularity``."""
-        by_rule = _rule_entries(rules, min_lift, min_confidence)
-        places = stage(places)
-        by_department = places.filter("department IS NOT NULL").selectExpr(
-            "'department' AS source", "department AS shelf", "product_name", "-popularity AS place"
-        )
-        overall = places.selectExpr("'popular' AS source", "'' AS shelf", "product_name", "-popularity AS place")
-        routes = (
-            places.select("product_name", "department")
-            .unionByName(by_rule.selectExpr("shelf AS product_name", "true AS has_rules"), allowMissingColumns=True)
-            .groupBy("product_name")
-            .agg(F.expr("count(has_rules) > 0 AS has_rules"), F.collect_set("department").alias("departments"))
-        )
-        return cls(Shelves.of(by_rule.union(by_department).union(overall).distinct()), stage(routes))
+    def of(
+        cls, rules: DataFrame, best_sellers: BestSellers, min_lift: float = 1.0, min_confidence: float = 0.1
+    ) -> Cascade:
+        """Prepare the business rules that reach both thresholds."""
+        by_antecedent = _strong(rules, min_lift, min_confidence).groupBy(F.col("antecedent").alias("product_name"))
+        return cls(stage(by_antecedent.agg(_consequents("rule").alias("offers"))), best_sellers)
 
     def recommend(self, carts: DataFrame, top_k: int = DEFAULT_TOP_K, avoid_similar: bool = True) -> DataFrame:
         """Up to ``top_k`` names for each cart of ``cart_items``. Rules of earlier cart items come first.
 
-        Names in the cart are never suggested, nor, with ``avoid_similar``, names near-identical to them.
+        Names in the cart are never suggested, nor, with ``avoid_similar``, names near-identical to them. Departments
+        are only tried for a cart that triggers no rule at all.
         """
-        triggers = "struct(position AS priority, 'rule' AS source, product_name AS shelf)"
-        by_department = "transform(departments, name -> struct(0 AS priority, 'department' AS source, name AS shelf))"
-        padding = "struct(last_position + 1 AS priority, 'popular' AS source, '' AS shelf)"
-        planned = (
-            carts.select("cart_id", F.posexplode("cart_items").alias("position", "product_name"))
-            .filter("product_name IS NOT NULL")
-            .join(self.routes, "product_name", "left")
+        picker = Picker(avoid_similar)
+        looked_up = (
+            _once_each(carts)
+            .select("cart_id", F.posexplode("cart").alias("position", "product_name"))
+            .join(broadcast_if_small(self.rule_offers), "product_name", "left")
+            .join(broadcast_if_small(self.best_sellers.names), "product_name", "left")
             .groupBy("cart_id")
             .agg(
-                F.collect_set("product_name").alias("cart"),
-                F.max("position").alias("last_position"),
-                F.expr(f"collect_set({triggers}) FILTER (WHERE has_rules) AS by_rule"),
-                F.expr("array_distinct(flatten(collect_set(departments))) AS departments"),
-            )
-            .withColumns(
-                {
-                    "top_k": F.lit(top_k),
-                    "barred": _barred(avoid_similar),
-                    "visits": F.expr(f"concat(if(size(by_rule) > 0, by_rule, {by_department}), array({padding}))"),
-                }
+                F.collect_list(picker.cart_name(F.col("product_name"))).alias("cart"),
+                F.expr("collect_list(struct(position, offers)) FILTER (WHERE offers IS NOT NULL) AS triggered"),
+                F.flatten(F.collect_list("departments")).alias("departments"),
             )
+            .withColumn("top_k", F.when(picker.can_serve(), max(top_k, 0)).otherwise(0))
         )
-        return first_distinct(self.shelves.pick(planned))
+        by_rule = picker.first_of(F.flatten(F.sort_array("triggered")["offers"]))
+        started = looked_up.withColumns(
+            {
+                "picks": F.transform(by_rule, lambda pick, index: pick.withField("place", index.cast("bigint"))),
+                "departments": F.expr("if(size(triggered) = 0, array_distinct(departments), array())"),
+            }
+        )
+        return as_suggestions(self.best_sellers.fill_up(started, picker))
 
 
 def rule_names(rules: DataFrame) -> DataFrame:
     """Every ``product_name`` on either side of some one-to-one rule, with repeats."""
-    return rules.select(F.explode(F.array("antecedent", "consequent")).alias("product_name"))
+    return rules.select(F.explode(F.array(*PAIR)).alias("product_name"))
 
 
 def recommend_for_typed_carts(
@@ -92,37 +87,35 @@ def recommend_for_typed_carts(
     Terms are resolved to known names. The rules of all antecedents that contain one of these are pooled by
     ``rule_rank``. A short list is not padded; only an empty one falls back to the best consequents of all rules.
     """
-    by_rule = _rule_entries(rules, min_lift, min_confidence)
-    fallback = rules.groupBy("consequent").agg(F.min("rule_rank").alias("place"))
-    fallback = fallback.selectExpr("'fallback' AS source", "'' AS shelf", "consequent AS product_name", "place")
-    shelves = Shelves.of(by_rule.union(fallback))
-
     terms = resolve_terms(cart_terms(typed_carts, "top_k"), rule_names(rules))
-    terms = stage(terms.select("cart_id", "top_k", "resolved_name", F.lower("resolved_name").alias("part")))
-    antecedents = by_rule.select("shelf", F.lower("shelf").alias("whole")).distinct()
-    routes = join_substrings(terms.select("part").distinct(), "part", antecedents, "whole")
-    routes = stage(routes.groupBy("part").agg(F.collect_list("shelf").alias("shelves")))
+    terms = terms.withColumn("part", F.lower("resolved_name"))
+    strong = _strong(rules, min_lift, min_confidence).withColumn("whole", F.lower("antecedent"))
+    matches = join_substrings(terms.select("part").distinct(), "part", strong, "whole")
+    offers = stage(matches.groupBy("part").agg(_consequents("rule").alias("offers")))
+    best_rules = rules.groupBy("consequent").agg(F.min("rule_rank").alias("rule_rank"))
 
+    picker, exact = Picker(avoid_similar), Picker(avoid_similar=False)
     carts = (
-        terms.join(routes, "part", "left")
-        .groupBy("cart_id", F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("top_k"))
-        .agg(F.collect_set("resolved_name").alias("cart"), F.expr("array_distinct(flatten(collect_set(shelves))) AS hit"))
-    )
-    pooled = F.expr("transform(hit, name -> struct(0 AS priority, 'rule' AS source, name AS shelf))")
-    last_resort = F.expr("array(struct(1 AS priority, 'fallback' AS source, '' AS shelf))")
-    plans = F.array(
-        F.struct(_barred(avoid_similar).alias("barred"), pooled.alias("visits")),
-        F.struct(_barred(False).alias("barred"), last_resort.alias("visits")),
+        terms.join(broadcast_if_small(offers), "part", "left")
+        .fillna({"top_k": DEFAULT_TOP_K})
+        .filter("top_k > 0")
+        .groupBy("cart_id", "top_k")
+        .agg(
+            F.collect_set("resolved_name").alias("names"),
+            F.sort_array(F.flatten(F.collect_set("offers"))).alias("pooled"),
+        )
+        .withColumn("cart", F.transform("names", picker.cart_name))
+        .select("cart_id", "top_k", picker.first_of("pooled").alias("picks"), F.col("names").alias("cart"))
+        .withColumn("fallback", best_rules.agg(_consequents("fallback")).scalar())
     )
-    picked = shelves.pick(carts.select("cart_id", "top_k", "cart", F.inline(plans)))
-    best_tier = F.expr("filter(picks, pick -> pick.priority = picks[0].priority)")
-    return first_distinct(picked.withColumn("picks", best_tier))
+    picks = F.when(F.size("picks") == 0, exact.first_of("fallback")).otherwise(F.col("picks"))
+    return as_suggestions(carts.withColumn("picks", picks))
 
 
 def triggered_pairs(carts: DataFrame, ranked: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """For each cart, the first ``top_k`` one-to-one rules by ``rule_rank`` whose antecedent it holds."""
-    contenders = stage(best_per_antecedent(ranked, top_k).drop("rank"))
-    items = _distinct_carts(carts).select("cart_id", F.explode("cart").alias("antecedent"))
+    contenders = broadcast_if_small(stage(best_per_antecedent(ranked, top_k).drop("rank")))
+    items = _once_each(carts).select("cart_id", F.explode("cart").alias("antecedent"))
     return top_per_group(items.join(contenders, "antecedent"), ["cart_id"], ["rule_rank"], top_k)
 
 
@@ -133,21 +126,20 @@ def triggered_rules(carts: DataFrame, rules: DataFrame, top_k: int = 3) -> DataF
     """
     order = [F.desc("confidence"), "rule_id"]
     contenders = stage(top_per_group(rules, ["antecedents"], order, top_k).drop("rank"))
-    keys = contenders.select("rule_id", "antecedents", "confidence")
-    matches = join_subsets(keys, "antecedents", _distinct_carts(carts), "cart")
-    best = top_per_group(matches.select("cart_id", "rule_id", "confidence"), ["cart_id"], order, top_k)
-    return best.drop("confidence").join(contenders, "rule_id")
+    matches = join_subsets(contenders, "antecedents", _once_each(carts), "cart")
+    return top_per_group(matches.drop("cart"), ["cart_id"], order, top_k)
 
 
-def _distinct_carts(carts: DataFrame) -> DataFrame:
+def _once_each(carts: DataFrame) -> DataFrame:
+    """One row per ``cart_id``, with its distinct non-null names as ``cart``, in the order they were added."""
     names = F.array_distinct(F.array_compact("cart_items")).alias("cart")
     return carts.select("cart_id", "cart_items").dropDuplicates(["cart_id"]).select("cart_id", names)
 
 
-def _rule_entries(rules: DataFrame, min_lift: float, min_confidence: float) -> DataFrame:
-    strong = rules.filter((F.col("lift") >= min_lift) & (F.col("confidence") >= min_confidence))
-    return strong.selectExpr("'rule' AS source", "antecedent AS shelf", "consequent AS product_name", "rule_rank AS place")
+def _strong(rules: DataFrame, min_lift: float, min_confidence: float) -> DataFrame:
+    return rules.filter((F.col("lift") >= min_lift) & (F.col("confidence") >= min_confidence))
 
 
-def _barred(avoid_similar: bool) -> Column:
-    return F.expr("transform(cart, name -> lower(name))" if avoid_similar else "slice(cart, 1, 0)")
+def _consequents(source: str) -> Column:
+    """Aggregates rules into a list of offers, by ``rule_rank``."""
+    return F.sort_array(F.collect_list(offer(source, F.col("rule_rank"), "consequent")))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.exact import is_finite
 from tillroll.functions.text import is_name_set, parse_name_set
 from tillroll.operators.containment import join_subsets
+from tillroll.operators.joins import salted_join
 from tillroll.operators.ranking import top, top_per_group, with_preceding, with_rank
 from tillroll.operators.rules import FIGURES, SIDES, with_labels, with_lengths
-from tillroll.operators.statistics import merge_equal, quantiles, weighted_values
+from tillroll.operators.statistics import quantiles, value_counts
 from tillroll.sources.scratch import stage
 
 # Each board's length and the figures that order it, all descending.
@@ -95,8 +96,10 @@ def with_scores(rules: DataFrame) -> DataFrame:
 
 def top_by_score(rules: DataFrame, limit: int = 10) -> DataFrame:
     """The ``limit`` best rules under each score, by ``score_name`` and ``rank``."""
-    scored = with_scores(rules).unpivot(rules.columns, list(SCORES), "score_name", "score")
-    return top_per_group(scored.filter("score IS NOT NULL"), ["score_name"], [F.desc("score"), "rule_id"], limit)
+    scored = with_scores(rules)
+    contests = (scored.selectExpr(*rules.columns, f"'{name}' AS score_name", f"{name} AS score") for name in SCORES)
+    lists = (top(rows.filter("score IS NOT NULL"), [F.desc("score"), "rule_id"], limit) for rows in contests)
+    return reduce(DataFrame.union, lists)
 
 
 def with_actionability(rules: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def rank_by_actionability(rules: DataFrame) -> DataFrame:
 
 def sweet_spot(rules: DataFrame, limit: int = 10) -> DataFrame:
     """The most actionable rules among those of at most median length and at least mean confidence."""
-    longest = quantiles(weighted_values(rules, ["rule_length"]), [50]).agg(F.max("below")).scalar()
+    longest = quantiles(value_counts(rules, ["rule_length"]), [50]).agg(F.max("below")).scalar()
     least = rules.selectExpr(f"avg(confidence) - abs(avg(confidence)) * {_SUMMING_ERROR}").scalar()
     qualified = rules.filter((F.col("rule_length") <= longest) & (F.col("confidence") >= least))
     return top(with_actionability(qualified), [F.desc("actionability"), "rule_id"], limit)
@@ -122,11 +125,11 @@ def consensus_scores(rules: DataFrame, measures: Sequence[str] = CONSENSUS_MEASU
 
     Equal values share the mean of their ranks, so the ranking runs over distinct values only.
     """
-    distinct = merge_equal(weighted_values(rules, measures))
-    ranked = with_preceding(distinct, "ahead", F.sum, "weight", [F.desc("value")], by=["measure"])
+    ranked = with_preceding(value_counts(rules, measures), "ahead", F.sum, "weight", [F.desc("value")], by=["measure"])
     ranks = ranked.selectExpr("measure", "value", "coalesce(ahead, 0) + (weight + 1) / 2 AS mean_rank")
     values = rules.unpivot("rule_id", list(measures), "measure", "value")
-    return values.join(ranks, ["measure", "value"]).groupBy("rule_id").agg(F.avg("mean_rank").alias("consensus_score"))
+    ranked_values = salted_join(values, ranks, ["measure", "value"])
+    return ranked_values.groupBy("rule_id").agg(F.avg("mean_rank").alias("consensus_score"))
 
 
 def pareto_front(rules: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
         .groupBy(F.col(flagged).alias("antecedents"), "consequents")
         .agg(F.max(f"{prefer}_best").alias("rival"))
     )
-    return rules.join(rivals, list(SIDES), "left").selectExpr(
+    return salted_join(rules, rivals, SIDES, "left").selectExpr(
         *rules.columns, "coalesce(rival >= confidence, false) AS is_redundant"
     )
 
@@ -169,7 +172,7 @@ def high_impact(
     rules: DataFrame, min_confidence: float = 0.6, min_lift: float = 2.0, percents: Sequence[int] = (90, 85)
 ) -> DataFrame:
     """The rules strong on both confidence and lift: ``passes_fixed``, or ``passes_q<pct>`` for a quantile."""
-    found = quantiles(weighted_values(rules, ["confidence", "lift"]), percents).collect()
+    found = quantiles(value_counts(rules, ["confidence", "lift"]), percents).collect()
     least = {(row.measure, row.pct): row.above for row in found}
     bars = {f"passes_q{pct}": (least.get(("confidence", pct)), least.get(("lift", pct))) for pct in percents}
     flags = {
@@ -244,8 +247,8 @@ def quality_by_support(rules: DataFrame, percents: Sequence[int] = (0, 20, 40, 6
 
     A bin includes its upper edge, and the first also the minimum. Equal edges merge, so ties share a bin.
     """
-    found = sorted(quantiles(weighted_values(rules, ["support"]), percents).collect(), key=lambda edge: edge.pct)
-    edges = list({(edge.below, edge.between if edge.above > edge.below else 0): edge for edge in found}.values())
+    found = sorted(quantiles(value_counts(rules, ["support"]), percents).collect(), key=lambda edge: edge.pct)
+    edges = list({(edge.below, edge.hundredths if edge.above > edge.below else 0): edge for edge in found}.values())
     number = sum(((F.col("support") > edge.below).cast("int") for edge in edges[1:-1]), F.lit(1))
     values = F.lit([edge.quantile for edge in edges + edges[-1:]]).cast("array<double>")
     bins = quality_by(rules.withColumn("bin", number), "bin")

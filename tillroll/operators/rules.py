@@ -2,6 +2,7 @@
 
 A mined rule carries four counts, from which everything else follows: ``basket_count``, and the baskets that hold
 both sides (``support_count``), the antecedents (``antecedent_count``) and the consequents (``consequent_count``).
+Its sides are the arrays ``antecedents`` and ``consequents``; a *pair* has one ``antecedent`` and one ``consequent``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from tillroll.functions.exact import fraction_key, reaches, two_decimals, whole
 from tillroll.functions.sets import subset, subset_masks
 from tillroll.functions.text import is_similar_name, join_names
 from tillroll.operators.itemsets import Support
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import top_per_group, with_rank
 
 SIDES = ("antecedents", "consequents")
+PAIR = ("antecedent", "consequent")
 FIGURES = ("support", "confidence", "lift")
 
 # The two wordings of a rule for merchandisers. Arguments: antecedents, consequents, confidence, lift.
@@ -31,7 +34,7 @@ def derive_rules(
     """Every split of a frequent set into two non-empty sides that reaches both thresholds, with its figures."""
 
     def counts(side: str) -> DataFrame:
-        return itemsets.selectExpr(*by, f"itemset AS {side}s", f"support_count AS {side}_count")
+        return broadcast_if_small(itemsets.selectExpr(*by, f"itemset AS {side}s", f"support_count AS {side}_count"))
 
     splits = (
         itemsets.filter("size(itemset) > 1")
@@ -44,6 +47,17 @@ def derive_rules(
     return with_figures(splits.filter(is_strong(min_confidence, min_lift)))
 
 
+def derive_pairs(frequent_pairs: DataFrame, min_confidence: float = 0.0, min_lift: float = 0.0) -> DataFrame:
+    """Each direction of a frequent pair that reaches both thresholds, with its figures."""
+    directions = (
+        f"struct({one} AS antecedent, {other} AS consequent, {one}_count AS antecedent_count, "
+        f"{other}_count AS consequent_count)"
+        for one, other in (("rare", "common"), ("common", "rare"))
+    )
+    directed = frequent_pairs.selectExpr(f"inline(array({', '.join(directions)}))", "support_count", "basket_count")
+    return with_figures(directed.filter(is_strong(min_confidence, min_lift)))
+
+
 def is_strong(min_confidence: float, min_lift: float) -> Column:
     """Whether a rule's confidence and lift reach the thresholds, as exact fractions."""
     return reaches(*_confidence(), min_confidence) & reaches(*_lift(), min_lift)
@@ -107,37 +121,26 @@ def with_sentences(rules: DataFrame) -> DataFrame:
 
 
 def one_to_one(rules: DataFrame) -> DataFrame:
-    """The rules with a single ``antecedent`` and a single ``consequent``.
-
-    They get a ``confidence_key`` and a ``lift_key``, which order rules from the same baskets exactly.
-    """
-    return rules.filter("size(antecedents) = 1 AND size(consequents) = 1").withColumns(
-        {
-            "antecedent": F.get("antecedents", 0),
-            "consequent": F.get("consequents", 0),
-            "confidence_key": fraction_key("support_count", "antecedent_count"),
-            "lift_key": fraction_key("support_count", "antecedent_count", "consequent_count"),
-        }
-    )
+    """The rules with a single name on each side, as pairs."""
+    singles = rules.filter("size(antecedents) = 1 AND size(consequents) = 1")
+    return singles.withColumns({name: F.get(side, 0) for name, side in zip(PAIR, SIDES)}).drop(*SIDES)
 
 
-def rank_by_revenue(rules: DataFrame) -> DataFrame:
-    """The business rules: one-to-one, without near-identical names, with a ``rule_rank`` by expected revenue."""
-    pairs = one_to_one(rules).filter(~is_similar_name("antecedent", "consequent"))
+def rank_by_revenue(pairs: DataFrame) -> DataFrame:
+    """The business rules: the pairs without near-identical names, with a ``rule_rank`` by expected revenue."""
     revenue = whole("support_count") * whole("cents")
-    order = [revenue.desc(), F.desc("lift_key"), F.desc("confidence_key"), "antecedent", "consequent"]
-    return with_rank(pairs, "rule_rank", order)
+    distinct = pairs.filter(~is_similar_name(*PAIR))
+    return with_rank(distinct, "rule_rank", [revenue.desc(), _by_lift(), _by_confidence(), *PAIR])
 
 
-def rank_by_lift(rules: DataFrame) -> DataFrame:
-    """The one-to-one rules with a ``rule_rank`` by lift, then confidence."""
-    order = [F.desc("lift_key"), F.desc("confidence_key"), "antecedent", "consequent"]
-    return with_rank(one_to_one(rules), "rule_rank", order)
+def rank_by_lift(pairs: DataFrame) -> DataFrame:
+    """Add a ``rule_rank`` by lift, then confidence."""
+    return with_rank(pairs, "rule_rank", [_by_lift(), _by_confidence(), *PAIR])
 
 
-def rank_by_confidence(rules: DataFrame, ties: Sequence[str] = ("antecedent", "consequent")) -> DataFrame:
-    """The one-to-one rules with a ``rule_rank`` by confidence, then lift, then the columns ``ties``."""
-    return with_rank(one_to_one(rules), "rule_rank", [F.desc("confidence_key"), F.desc("lift_key"), *ties])
+def rank_by_confidence(pairs: DataFrame, ties: Sequence[str] = PAIR) -> DataFrame:
+    """Add a ``rule_rank`` by confidence, then lift, then the columns ``ties``."""
+    return with_rank(pairs, "rule_rank", [_by_confidence(), _by_lift(), *ties])
 
 
 def best_per_antecedent(ranked: DataFrame, limit: int = 3) -> DataFrame:
@@ -160,7 +163,7 @@ def bundle_partners(ranked: DataFrame) -> DataFrame:
 
 def rules_for_pairs(ranked: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rules for a chosen table of ``antecedent`` and ``consequent`` pairs."""
-    return ranked.join(pairs, ["antecedent", "consequent"], "left_semi")
+    return ranked.join(pairs, list(PAIR), "left_semi")
 
 
 def count_by_support(itemsets: DataFrame, rules: DataFrame, supports: Sequence[float]) -> DataFrame:
@@ -177,6 +180,15 @@ def count_by_support(itemsets: DataFrame, rules: DataFrame, supports: Sequence[f
     return findings.agg(F.array(*levels).alias("levels")).select(F.inline("levels"))
 
 
+def _by_confidence() -> Column:
+    return fraction_key("support_count", "antecedent_count").desc()
+
+
+def _by_lift() -> Column:
+    """Among rules from the same baskets, the factor ``basket_count`` of the lift does not affect the order."""
+    return fraction_key("support_count", "antecedent_count", "consequent_count").desc()
+
+
 def _confidence() -> tuple[Column, Column]:
     return whole("support_count"), whole("antecedent_count")
 

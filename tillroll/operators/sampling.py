@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED, uniform
-from tillroll.operators.ranking import with_rank
+from tillroll.sources.scratch import stage
 
-# Standard deviations of headroom in the pre-filter. It then falls short less than once in 10**13 samples.
-_HEADROOM = 8
+# Standard deviations to each side of the expected cut. It lies further off less than once in 10**13 samples.
+HEADROOM = 8
 
 
 def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = SEED, total: int | None = None) -> DataFrame:
     """Draw ``min(size, all)`` rows without replacement: those whose unique ``key`` has the smallest draws.
 
-    Only rows with a draw small enough to have a chance are sorted. That filter depends on the key alone, so
-    Spark pushes it down to the scan. Pass ``total`` if the number of rows is already known.
+    The cut lies close to ``size / total``. Rows well below it are in and rows well above it are out, which Spark
+    decides at the scan; only the few in between are sorted. Pass ``total`` if the number of rows is known.
     """
     total = rows.count() if total is None else total
     if size >= total:
         return rows
     draw = uniform(key, seed)
-    contenders = rows.filter(draw < (size + _HEADROOM * (math.sqrt(size) + _HEADROOM)) / total)
-    ranked = with_rank(contenders, "_draw_rank", [draw, key])
-    if ranked.count() < size:
-        ranked = with_rank(rows, "_draw_rank", [draw, key])
-    return ranked.filter(F.col("_draw_rank") <= size).drop("_draw_rank")
+    margin = HEADROOM * (math.sqrt(size) + HEADROOM)
+    while True:
+        contenders = stage(rows.filter(draw < (size + margin) / total))
+        is_certain = draw < (size - margin) / total
+        certain, possible = contenders.agg(F.count_if(is_certain), F.count("*")).first()
+        if certain <= size <= possible:
+            borderline = contenders.filter(~is_certain).orderBy(draw, key).limit(size - certain)
+            return contenders.filter(is_certain).union(borderline)
+        margin *= 2

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top_per_group, with_rank
 from tillroll.operators.rules import SIDES
-from tillroll.operators.statistics import quantiles, weighted_values
+from tillroll.operators.statistics import quantiles, value_counts
 from tillroll.sources.scratch import stage
 
 SEGMENT_FILE_NAME = r"(?s)\Arules_segment_(.*)\.csv\z"
@@ -30,7 +30,7 @@ def compare_segments(rules: DataFrame) -> DataFrame:
     """Each segment's number of rules and mean figures, its ``rank`` by mean lift, and an ``insight``."""
     totals = ("count(*) AS num_rules", "avg(confidence) AS avg_confidence", "avg(lift) AS avg_lift")
     segments = stage(rules.groupBy("segment").agg(*map(F.expr, totals)))
-    usual = quantiles(weighted_values(segments, ["num_rules"]), [50]).agg(F.max("above")).scalar()
+    usual = quantiles(value_counts(segments, ["num_rules"]), [50]).agg(F.max("above")).scalar()
     order = [F.round(mean, _MEAN_DECIMALS).desc_nulls_last() for mean in ("avg_lift", "avg_confidence")]
     insight = F.when(F.col("num_rules") < usual, FEW_RULES_INSIGHT).otherwise(MANY_RULES_INSIGHT)
     ranked = with_rank(segments, "rank", [*order, "segment"])

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED
-from tillroll.operators.clustering import Centres, assign_clusters, fit_kmeans, nearest_centre
+from tillroll.operators.clustering import Centres, cluster_points, nearest_centre
 from tillroll.operators.scaling import Components, Scaling, fit_components, fit_scaling
 from tillroll.sources.scratch import small_table, stage
 
+# The feature by whose mean the clusters are numbered.
+ACTIVITY = "total_orders"
+
 # Persona, marketing goal and discount level of each cluster, from the most to the least active.
 STRATEGIES = (
     (0, "Loyal Heavy Buyers", "bundle/premium", "low"),
@@ -73,9 +76,8 @@ class Segmentation:
 
 def segment(space: FeatureSpace, clusters: int = 4, seed: int = SEED) -> Segmentation:
     """Group customers by k-means on their z-scores. Cluster 0 orders most often."""
-    points = space.points()
-    (fit,) = fit_kmeans(points, space.scaling.row_count, [clusters], seed)
-    return Segmentation(*assign_clusters(points, fit.centres, "total_orders"), space.scaling)
+    customers, centres = cluster_points(space.points(), space.scaling.row_count, clusters, ACTIVITY, seed)
+    return Segmentation(customers, centres, space.scaling)
 
 
 def segment_in_reduced_space(
@@ -85,8 +87,7 @@ def segment_in_reduced_space(
     components = space.components()
     kept = components.count_for(variance_target)
     points = space.standardized().withColumn("point", F.array(*components.scores()[: max(kept, 1)]))
-    (fit,) = fit_kmeans(points, space.scaling.row_count, [clusters], seed)
-    customers, _ = assign_clusters(points, fit.centres, "total_orders")
+    customers, _ = cluster_points(points, space.scaling.row_count, clusters, ACTIVITY, seed)
     return customers.select("user_id", F.lit(kept).alias("component_count"), "cluster")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import top, top_per_group, with_rank
-from tillroll.operators.statistics import weighted_values
 from tillroll.sources.history import History
 
 # 2**15 registers per sketch give a standard error of about 0.6%.
@@ -81,19 +80,18 @@ def order_times(orders: DataFrame) -> DataFrame:
 
 
 def basket_sizes(history: History) -> DataFrame:
-    """The weighted values of 'basket_size': products per order."""
-    return weighted_values(history.per_order([], F.count("product_id").alias("basket_size")), ["basket_size"])
+    """Each order's ``basket_size``: its lines that name a product."""
+    return history.per_order([], F.count("product_id").alias("basket_size"))
 
 
 def orders_per_customer(orders: DataFrame) -> DataFrame:
-    """The weighted values of 'orders_per_customer', counting orders with and without lines."""
-    counts = orders.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("orders_per_customer"))
-    return weighted_values(counts, ["orders_per_customer"])
+    """Each customer's number of orders, with or without lines, as ``orders_per_customer``."""
+    return orders.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("orders_per_customer"))
 
 
 def order_gaps(orders: DataFrame) -> DataFrame:
-    """The weighted values of 'order_gap': days since the customer's previous order."""
-    return weighted_values(orders, {"order_gap": "days_since_prior_order"})
+    """Each order's ``order_gap``: the days since the customer's previous one."""
+    return orders.selectExpr("days_since_prior_order AS order_gap")
 
 
 def department_reach(history: History) -> DataFrame:

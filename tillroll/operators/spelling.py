@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_terms
+from tillroll.operators.joins import salted_join
 from tillroll.sources.scratch import stage
 
 TERMS_PER_BLOCK = 20_000
@@ -38,19 +39,19 @@ def resolve_terms(terms: DataFrame, names: DataFrame, cutoff: float = 0.6) -> Da
     Ties go to the greatest lower-cased ``product_name`` of ``names``, then to its smallest spelling. A term with
     no name as similar as ``cutoff`` stands for itself and has no similarity.
     """
-    known = stage(names.groupBy(F.lower("product_name").alias("folded")).agg(F.min("product_name").alias("spelled")))
-    folded = terms.withColumn("typed", F.lower("term"))
-    matches = stage(_best_matches(stage(folded.select("typed").distinct()), known, cutoff))
-    return folded.join(matches, "typed", "left").select(
+    typed = stage(terms.withColumn("typed", F.lower("term")))
+    known = names.groupBy(F.lower("product_name").alias("folded")).agg(F.min("product_name").alias("spelled"))
+    matches = stage(_best_matches(typed.select("typed").distinct(), known, cutoff))
+    return salted_join(typed, matches, ["typed"], "left").select(
         *terms.columns, F.coalesce("spelled", "term").alias("resolved_name"), "similarity"
     )
 
 
 def _best_matches(spellings: DataFrame, known: DataFrame, cutoff: float) -> DataFrame:
-    term_count = spellings.count()
+    term_count, name_count = spellings.groupBy().count().select("count", known.groupBy().count().scalar()).first()
     cores = spellings.sparkSession.sparkContext.defaultParallelism
     term_blocks = max(1, math.ceil(term_count / TERMS_PER_BLOCK), min(cores, term_count // _LEAST_TERMS_PER_TASK))
-    name_blocks = max(1, math.ceil(known.count() / NAMES_PER_BLOCK))
+    name_blocks = max(1, math.ceil(name_count / NAMES_PER_BLOCK))
     tasks = term_blocks * name_blocks
 
     def by_task(rows: DataFrame, first: str, count: int, step: int):

@@ -1,8 +1,9 @@
 """Exact descriptive statistics for columns of any length.
 
-The common input is a table of *weighted values*: ``measure``, ``value`` and the number of occurrences ``weight``.
-Spark's own exact percentile gathers all distinct values of a column in one task. Here they stay spread over
-sorted ranges, and only the ranges that hold a wanted position are looked at closely.
+The common input is a table of *value counts*: each ``measure``'s distinct ``value`` rows with their number of
+occurrences, ``weight``. A very common value is then no heavier than a rare one. Spark's own exact percentile gathers
+all distinct values of a column in one task. Here they stay spread over sorted ranges, and only the ranges that hold
+a wanted position are looked at closely.
 """
 
 from __future__ import annotations
@@ -17,32 +18,34 @@ from tillroll.functions.exact import is_finite
 from tillroll.operators.ranking import RANGE, earlier_ranges, in_ranges
 from tillroll.sources.scratch import small_table
 
-
-def weighted_values(rows: DataFrame, measures: Mapping[str, str] | Sequence[str], weight: str = "1") -> DataFrame:
-    """The non-null values of some columns, one below the other. A mapping names the measure of each column."""
-    columns = measures if isinstance(measures, Mapping) else {name: name for name in measures}
-    cells = ", ".join(f"'{name}', double({column})" for name, column in columns.items())
-    stacked = rows.selectExpr(f"stack({len(columns)}, {cells}) AS (measure, value)", f"bigint({weight}) AS weight")
-    return stacked.filter("value IS NOT NULL")
+QUARTILES = {25: "q1", 50: "median", 75: "q3"}
 
 
-def merge_equal(values: DataFrame) -> DataFrame:
-    """One row per measure and distinct value, so that a very common value is no heavier than a rare one."""
-    return values.groupBy("measure", "value").agg(F.sum("weight").alias("weight"))
+def value_counts(rows: DataFrame, measures: Mapping[str, str] | Sequence[str], weight: str = "1") -> DataFrame:
+    """Count the non-null values of some columns, in one pass. A mapping names the measure of each column."""
+    columns = measures if isinstance(measures, Mapping) else {name: name for name in measures}
+    cells = ", ".join(f"{number}, double({column})" for number, column in enumerate(columns.values()))
+    return (
+        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (number, value)", f"{weight} AS weight")
+        .filter("value IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .select(F.get(F.lit(list(columns)), "number").alias("measure"), "value", "weight")
+    )
 
 
 def quantiles(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The exact ``quantile`` for each ``measure`` and ``pct``, interpolated linearly.
 
-    It lies ``between`` hundredths of the way from the value ``below`` to the value ``above``. No value lies
-    strictly between these two, so comparing with them instead of the quantile is free of rounding.
+    It lies ``hundredths`` of the way from the value ``below`` to the value ``above``. No value lies strictly
+    between these two, so comparing with them instead of the quantile is free of rounding.
     """
-    return _quantiles(in_ranges(merge_equal(values), ["value"], ["measure"]), percents)
+    return _quantiles(in_ranges(values, ["value"], ["measure"]), percents)
 
 
 def describe(values: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles, with a row for each of ``measures``."""
-    ranged = in_ranges(merge_equal(values), ["value"], ["measure"])
+    ranged = in_ranges(values, ["value"], ["measure"])
     centres = ranged.groupBy("measure").agg(
         F.expr("least(greatest(sum(weight * value) / sum(weight), min(value)), max(value)) AS mean")
     )
@@ -56,28 +59,23 @@ def describe(values: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.expr("max(value) AS max_value"),
         )
     )
-    names = {25: "q1", 50: "median", 75: "q3"}
-    picks = (F.expr(f"max(quantile) FILTER (WHERE pct = {pct}) AS {name}") for pct, name in names.items())
-    quartiles = _quantiles(ranged, list(names)).groupBy("measure").agg(*picks)
-    table = _measure_table(values, measures).join(moments, "measure", "left").join(quartiles, "measure", "left")
-    figures = ["mean", "std", "min_value", "q1", "median", "q3", "max_value"]
-    return table.selectExpr("measure", "coalesce(value_count, 0) AS value_count", *figures)
-
-
-def estimate_quantiles(
-    values: DataFrame, measures: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """A one-pass ``estimate`` for each measure and ``pct``, from sketches of fixed size. Weights must be 1."""
-    levels = [pct / 100 for pct in percents]
-    sketched = values.groupBy("measure").agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", levels, round(1 / rank_error)).alias("estimates"),
-    )
+    picks = (F.expr(f"max(quantile) FILTER (WHERE pct = {pct}) AS {name}") for pct, name in QUARTILES.items())
+    quartiles = _quantiles(ranged, list(QUARTILES)).groupBy("measure").agg(*picks)
+    figures = ["mean", "std", "min_value", *QUARTILES.values(), "max_value"]
     return (
-        _measure_table(values, measures)
-        .join(sketched, "measure", "left")
-        .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-        .selectExpr("measure", "pct", "coalesce(value_count, 0) AS value_count", "estimates[place] AS estimate")
+        small_table(values.sparkSession, [(name,) for name in measures], "measure string")
+        .join(F.broadcast(moments), "measure", "left")
+        .join(F.broadcast(quartiles), "measure", "left")
+        .selectExpr("measure", "coalesce(value_count, 0) AS value_count", *figures)
+    )
+
+
+def estimate_quantiles(rows: DataFrame, measure: str, percents: Sequence[int], rank_error: float = 0.0005) -> DataFrame:
+    """A one-pass ``estimate`` of the column ``measure`` for each ``pct``. Tasks exchange sketches of fixed size."""
+    estimates = F.percentile_approx(measure, [pct / 100 for pct in percents], round(1 / rank_error))
+    sketched = rows.agg(F.count(measure).alias("value_count"), estimates.alias("estimates"))
+    return sketched.select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct")).select(
+        F.lit(measure).alias("measure"), "pct", "value_count", F.expr("double(estimates[place]) AS estimate")
     )
 
 
@@ -85,7 +83,7 @@ def histogram(values: DataFrame, bins: int, in_cents: Sequence[str] = ()) -> Dat
     """``bins`` equal-width bins from each measure's minimum to its maximum, empty bins included.
 
     A bin includes its left edge, and the last one its right edge too. Measures given in whole cents, which makes
-    their binning exact, are named in ``in_cents`` and get their edges in currency units.
+    their binning exact, are named in ``in_cents`` and get their edges in currency units. Values may repeat.
     """
     unit = F.when(F.col("measure").isin(*in_cents), 100).otherwise(1)
     spans = values.groupBy("measure").agg(_span("value", unit).alias("span"))
@@ -140,12 +138,16 @@ def correlations(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """Each column's ``data_type`` and ``non_null_count`` next to the table's ``row_count``, in one pass."""
+def profile(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """Each column's ``data_type`` and ``non_null_count`` next to the table's ``row_count``, in one pass.
+
+    ``weight`` may name a column that tells how many rows each row stands for.
+    """
     filled = ", ".join(
-        f"struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
-        f"count({name}) AS non_null_count)"
+        f"struct('{name}' AS column_name, '{kind}' AS data_type, coalesce(sum({weight}), 0) AS row_count, "
+        f"coalesce(sum({weight}) FILTER (WHERE {name} IS NOT NULL), 0) AS non_null_count)"
         for name, kind in rows.dtypes
+        if name != weight
     )
     return rows.agg(F.expr(f"array({filled}) AS filled")).select(F.inline("filled"))
 
@@ -181,38 +183,30 @@ def census(rows: DataFrame) -> DataFrame:
 
 
 def _quantiles(ranged: DataFrame, percents: Sequence[int]) -> DataFrame:
-    sizes = ranged.groupBy("measure", RANGE).agg(F.sum("weight").alias("size"))
-    last_place = F.sum("size").over(Window.partitionBy("measure")) - 1
-    earlier = F.coalesce(F.sum("size").over(earlier_ranges(["measure"])), F.lit(0))
-    # At most two ranges per measure and percent are wanted.
-    wanted = (
-        sizes.withColumns({"earlier": earlier, "last_place": last_place})
-        .withColumn("pct", F.explode(F.lit(list(percents))))
-        .selectExpr(
-            "*",
-            "last_place * pct DIV 100 AS low",
-            "(last_place * pct + 99) DIV 100 AS high",
-            "last_place * pct % 100 AS between",
-        )
-        .filter("high >= earlier AND low < earlier + size")
-    )
-    running = Window.partitionBy("measure", RANGE, "pct").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    def holding_a_position(runs: DataFrame) -> DataFrame:
+        """Of runs of ``weight`` sorted values after ``earlier`` ones, those next to the position of some ``pct``."""
+        wanted = runs.withColumn("pct", F.explode(F.lit(list(percents))))
+        return wanted.filter("earlier <= (last * pct + 99) DIV 100 AND earlier + weight > last * pct DIV 100")
+
+    def weight_before(window) -> Column:
+        return F.coalesce(F.sum("weight").over(window), F.lit(0))
+
+    last = F.sum("weight").over(Window.partitionBy("measure")) - 1
+    ranges = ranged.groupBy("measure", RANGE).agg(F.sum("weight").alias("weight"))
+    ranges = ranges.withColumns({"earlier": weight_before(earlier_ranges(["measure"])), "last": last})
+    # At most two ranges per measure and percent.
+    wanted_ranges = holding_a_position(ranges).select("measure", RANGE, "earlier", "last").distinct()
+
+    within = Window.partitionBy("measure", RANGE).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    values = ranged.join(F.broadcast(wanted_ranges), ["measure", RANGE])
     return (
-        ranged.join(F.broadcast(wanted), ["measure", RANGE])
-        .withColumn("passed", F.col("earlier") + F.sum("weight").over(running))
-        .groupBy("measure", "pct", "between")
-        .agg(
-            F.expr("min(value) FILTER (WHERE passed > low) AS below"),
-            F.expr("min(value) FILTER (WHERE passed > high) AS above"),
-        )
-        .selectExpr("*", "if(below = above, below, below + (above - below) * (`between` / 100)) AS quantile")
+        holding_a_position(values.withColumn("earlier", F.col("earlier") + weight_before(within)))
+        .groupBy("measure", "pct", F.expr("last * pct % 100 AS hundredths"))
+        .agg(F.min("value").alias("below"), F.max("value").alias("above"))
+        .selectExpr("*", "if(below = above, below, below + (above - below) * (hundredths / 100)) AS quantile")
     )
 
 
-def _measure_table(values: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return small_table(values.sparkSession, [(name,) for name in measures], "measure string")
-
-
 def _span(column: str, unit: Column | int = 1) -> Column:
     """The range to bin: minimum to maximum, or half a unit to each side of a constant."""
     low, high = F.min(column), F.max(column)

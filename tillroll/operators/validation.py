@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from tillroll.functions.draws import SEED, falls_in_share
 from tillroll.functions.exact import reaches, whole
 from tillroll.operators.containment import join_subsets
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import stage
 
 TRAIN, HOLDOUT = "train", "holdout"
 
 
-def split_label(train_share: float = 0.8, seed: int = SEED) -> Column:
-    """'train' or 'holdout' for an ``order_id``. An order keeps its side as the history grows."""
-    return F.when(falls_in_share("order_id", train_share, seed), TRAIN).otherwise(HOLDOUT)
+def split_label(train_share: float = 0.8, seed: int = SEED, order_id: Column | str = "order_id") -> Column:
+    """'train' or 'holdout' for an order. It keeps its side as the history grows."""
+    return F.when(falls_in_share(order_id, train_share, seed), TRAIN).otherwise(HOLDOUT)
+
+
+def split_item_baskets(lines: DataFrame) -> DataFrame:
+    """``order_id``, the set of ``items`` and the ``split`` of each order, from lines with an ``item``.
+
+    The split is taken from an aggregate. Spark would otherwise push a filter on it down, and hash every line.
+    """
+    split = split_label(order_id=F.first("order_id")).alias("split")
+    return lines.groupBy("order_id").agg(F.collect_set("item").alias("items"), split)
 
 
 def split_baskets(lines: DataFrame, split: Column) -> DataFrame:
@@ -26,7 +36,7 @@ def split_baskets(lines: DataFrame, split: Column) -> DataFrame:
     named = lines.filter("product_name IS NOT NULL")
     seen = stage(named.filter(split == TRAIN).select("product_name", F.lit(True).alias("seen")).distinct())
     baskets = (
-        named.join(seen, "product_name", "left")
+        named.join(broadcast_if_small(seen), "product_name", "left")
         .groupBy("order_id")
         .agg(
             F.expr("sort_array(collect_set(product_name) FILTER (WHERE seen)) AS item_names"),
@@ -45,7 +55,7 @@ def drop_popular_consequents(rules: DataFrame, itemsets: DataFrame, cap: float =
     slots = whole("basket_count") * F.size("consequents")
     return (
         rules.withColumn("item", F.explode("consequents"))
-        .join(singles, "item")
+        .join(broadcast_if_small(singles), "item")
         .groupBy(*rules.columns)
         .agg(F.sum("item_count").alias("item_total"))
         .filter(~reaches(whole("item_total"), slots, cap))
@@ -53,6 +63,11 @@ def drop_popular_consequents(rules: DataFrame, itemsets: DataFrame, cap: float =
     )
 
 
+def drop_popular_pairs(pairs: DataFrame, cap: float = 0.1) -> DataFrame:
+    """:func:`drop_popular_consequents` for one-to-one rules."""
+    return pairs.filter(~reaches(whole("consequent_count"), whole("basket_count"), cap))
+
+
 def with_holdout_support(rules: DataFrame, holdout: DataFrame) -> DataFrame:
     """Add ``val_support``, the share of hold-out baskets with both sides, and its ``support_gap`` to training.
 
@@ -92,10 +107,13 @@ def leave_one_out_hits(ranked: DataFrame, holdout: DataFrame, known_items: DataF
     rivals = "filter(outside, rival -> rival.rule_rank < best.rule_rank AND rival.antecedent != best.hidden)"
     trials = (
         holdout.select("order_id", F.explode("items").alias("item"))
-        .join(triggers, "item")
+        .join(broadcast_if_small(triggers), "item")
         .groupBy("order_id")
-        .agg(F.count("*").alias("trials"), F.expr("sort_array(flatten(collect_list(fired))) AS fired"),
-             F.collect_list("item").alias("items"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.collect_list("item").alias("items"),
+            F.sort_array(F.flatten(F.collect_list("fired"))).alias("fired"),
+        )
         .filter("trials > 1")
         .selectExpr(
             "trials",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.draws import SEED
 from tillroll.operators import baskets, validation
-from tillroll.operators.itemsets import item_counts
+from tillroll.operators.itemsets import Support, frequent_items
 from tillroll.operators.sampling import sample_exactly
 from tillroll.sources.history import open_history
 from tillroll.sources.outputs import Outputs
@@ -47,7 +47,7 @@ def item_support_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every ordered name its share of baskets and the single price that rule valuation uses."""
     history = open_history(spark, data_dir)
     vocabulary = baskets.build_vocabulary(history, priced=True)
-    counts = item_counts(baskets.item_baskets(history, vocabulary))
+    counts = frequent_items(baskets.item_baskets(history, vocabulary), Support(0))
     return counts.join(vocabulary.names, "item").selectExpr(
         "product_name",
         "support_count AS basket_count",

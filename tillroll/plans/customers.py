@@ -43,5 +43,4 @@ def customer_promo_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_types(spark: SparkSession, data_dir: str, min_orders: int = 50) -> DataFrame:
     """Split customers into frequent and irregular buyers, and give the share of each."""
-    owners = customers.order_owners(open_history(spark, data_dir))
-    return customers.label_shares(customers.label_buyers(owners, min_orders), "buyer_type")
+    return customers.label_shares(customers.label_buyers(open_history(spark, data_dir), min_orders), "buyer_type")

@@ -17,7 +17,6 @@ from tillroll.sources.csv_files import read_csv
 from tillroll.sources.files import MissingInputError, child, exists
 from tillroll.sources.history import History, open_history
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.scratch import cached
 from tillroll.sources.tables import Tables, nan_to_null
 from tillroll.sources.versioned import VersionedTable
 
@@ -70,10 +69,11 @@ def enrich_order_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     source = Tables(spark, data_dir)
     tables = {name: source[name] for name in schemas.HISTORY_TABLES}
-    history = History(tables["order_products"], tables)
+    # A sort-merge join leaves the lines sorted by order, which shrinks the files and speeds up later aggregations.
+    history = History(tables["order_products"], {**tables, "grocery_orders": tables["grocery_orders"].hint("merge")})
     folder = Outputs(spark, output_dir).folder
     MERGED_LINES.write(history.lines(*MERGED_LINES.schema), folder)
-    PRICED_LINES.write(history.attach(MERGED_LINES.read(spark, folder), "price"), folder)
+    PRICED_LINES.write(history.with_catalog(MERGED_LINES.read(spark, folder), "price"), folder)
     return PRICED_LINES.read(spark, folder)
 
 
@@ -82,12 +82,15 @@ def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns the status of every line, with the order's values if it was accepted.
     """
-    outputs = Outputs(spark, output_dir)
+    parsed = deliveries.parse_deliveries(Tables(spark, data_dir)["order_files"])
     is_ok = F.col("status") == deliveries.OK
-    with cached(deliveries.parse_deliveries(Tables(spark, data_dir)["order_files"])) as parsed:
-        accepted = outputs.table("accepted_orders", parsed.filter(is_ok).drop("line_text"))
-        rejected = outputs.table("quarantined_lines", parsed.filter(~is_ok).drop(*schemas.GROCERY_ORDERS))
-    return accepted.unionByName(rejected.drop("line_text"), allowMissingColumns=True)
+    parts = {
+        "accepted_orders": parsed.filter(is_ok).drop("line_text", "status"),
+        "quarantined_lines": parsed.filter(~is_ok).drop(*schemas.GROCERY_ORDERS),
+    }
+    outputs = Outputs(spark, output_dir)
+    side_by_side(spark, (partial(outputs.table, name, rows) for name, rows in parts.items()))
+    return parsed.drop("line_text")
 
 
 def merge_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,8 +124,20 @@ def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each column of the priced lines with its type and how well it is filled."""
-    return statistics.profile(open_history(spark, data_dir).lines(*PRICED_LINES.schema))
+    """Show each column of the priced lines with its type and how well it is filled.
+
+    Lines are counted per order and per product first, so the wide table never has to be built.
+    """
+    history, line_count = open_history(spark, data_dir), F.count("*").alias("line_count")
+    added = [name for name in PRICED_LINES.schema if name not in schemas.ORDER_PRODUCTS]
+    of_order = [name for name in added if name in schemas.GROCERY_ORDERS]
+    of_product = [name for name in added if name not in of_order]
+    profiles = [
+        statistics.profile(history.lines(*schemas.ORDER_PRODUCTS)),
+        statistics.profile(history.per_order(of_order, line_count).drop("order_id"), "line_count"),
+        statistics.profile(history.per_product(of_product, line_count).drop("product_id"), "line_count"),
+    ]
+    return reduce(DataFrame.union, profiles)
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +147,7 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     for table in DESCRIBED_TABLES:
         numeric = {f"{table}.{name}": name for name, kind in schemas.SOURCE_TABLES[table].items() if kind != "string"}
         measures += numeric
-        values.append(statistics.weighted_values(tables[table], numeric))
+        values.append(statistics.value_counts(tables[table], numeric))
     described = statistics.describe(reduce(DataFrame.union, values), measures)
     names = ("split_part(measure, '.', 1) AS table_name", "split_part(measure, '.', 2) AS column_name")
     return described.selectExpr(*names, "*").drop("measure")

@@ -70,7 +70,8 @@ def promotion_impact(spark: SparkSession, data_dir: str, rules_dir: str | None =
     """Compare the revenue and discount cost of targeted and blanket promotions, per business rule and scenario."""
     planned = Tables(spark, data_dir)["promo_scenarios"]
     weighed = scenarios.weigh_promotions(open_business_rules(spark, data_dir, rules_dir), planned)
-    return weighed.select(*_RULE_IN_SCENARIO, "targeted_revenue", "targeted_roi", "untargeted_revenue", "untargeted_roi")
+    figures = ("targeted_revenue", "targeted_roi", "untargeted_revenue", "untargeted_roi")
+    return weighed.select(*_RULE_IN_SCENARIO, *figures)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from tillroll.functions.text import join_names
 from tillroll.operators import customers, itemsets, rules, segments
 from tillroll.operators.baskets import Vocabulary, build_vocabulary, item_baskets
 from tillroll.operators.itemsets import Support
-from tillroll.operators.rules import FIGURES, SIDES
+from tillroll.operators.joins import salted_join
+from tillroll.operators.rules import FIGURES, PAIR, SIDES
 from tillroll.operators.sampling import sample_exactly
 from tillroll.parallel import side_by_side
 from tillroll.plans.baskets import TOP_NAMES
@@ -39,19 +40,21 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_lift: float = MIN_LIFT,
-    max_size: int | None = None,
     priced: bool = True,
 ) -> DataFrame:
     """The chain from order lines to named rules with their counts, figures and, if ``priced``, their value."""
     vocabulary = build_vocabulary(history, top_names, priced)
-    frequent = itemsets.frequent_itemsets(item_baskets(history, vocabulary), Support(min_support), max_size=max_size)
-    named = vocabulary.decode(rules.derive_rules(frequent, min_confidence, min_lift), *SIDES)
+    frequent = itemsets.frequent_itemsets(item_baskets(history, vocabulary), Support(min_support))
+    named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence, min_lift), *SIDES)
     return rules.with_value(named) if priced else named
 
 
 def mine_business_rules(history: History) -> DataFrame:
     """The ranked business rules at the usual thresholds. Only pairs have to be counted for them."""
-    return rules.rank_by_revenue(mine_rules(history, max_size=2)).select(*BUSINESS_RULES.schema)
+    vocabulary = build_vocabulary(history, TOP_NAMES, priced=True)
+    frequent = itemsets.frequent_pairs(item_baskets(history, vocabulary), Support(MIN_SUPPORT))
+    named = vocabulary.decode_items(rules.derive_pairs(frequent, MIN_CONFIDENCE, MIN_LIFT), *PAIR)
+    return rules.rank_by_revenue(rules.with_value(named)).select(*BUSINESS_RULES.schema)
 
 
 def mine_priced_rules(
@@ -68,7 +71,7 @@ def mine_priced_rules(
     ``data_dir`` holds the stored priced lines or the source tables; with neither, the job stops.
     """
     mined = stage(mine_rules(open_history(spark, data_dir), top_names, min_support, min_confidence, min_lift))
-    ranked = rules.rank_by_revenue(mined)
+    ranked = rules.rank_by_revenue(rules.one_to_one(mined))
     folder = Outputs(spark, output_dir).folder
     exports = [
         (ALL_RULES, rules.with_interest_figures(mined)),
@@ -158,7 +161,7 @@ def sampled_rules(
     """Mine rules of any lift from a random sample of baskets, for a quick first look, and write them."""
     vocabulary, baskets = _baskets(spark, data_dir, top_names)
     frequent = itemsets.frequent_itemsets(sample_exactly(baskets, "order_id", sample_size), Support(min_support))
-    named = vocabulary.decode(rules.derive_rules(frequent, min_confidence), *SIDES)
+    named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence), *SIDES)
     found = stage(named.selectExpr(*SIDES, "basket_count AS sample_size", "support_count", *FIGURES))
     path = Outputs(spark, output_dir).csv("sampled_rules", found)
     log.info("The sample has %d frequent itemsets and %d rules, written to %s.", frequent.count(), found.count(), path)
@@ -192,15 +195,16 @@ def sample_vs_full_rules(
     )
 
 
-def mine_rules_by_label(history: History, labelled_orders: DataFrame, label: str) -> DataFrame:
-    """Rules within each value of a ``label`` of orders, all mined in the same passes over the baskets.
+def mine_rules_by_label(history: History, labelled_users: DataFrame, label: str) -> DataFrame:
+    """Rules within each value of a ``label`` of ``user_id``, all mined in the same passes over the baskets.
 
     The best-selling names are chosen once, over all lines, so that the segments' rules can be compared.
     """
     vocabulary = build_vocabulary(history, TOP_NAMES)
-    baskets = item_baskets(history, vocabulary).join(labelled_orders.dropna(subset=label), "order_id")
+    labelled_orders = salted_join(history.order_users(), labelled_users.select("user_id", label).dropna(), ["user_id"])
+    baskets = item_baskets(history, vocabulary).join(labelled_orders, "order_id")
     frequent = itemsets.frequent_itemsets(baskets, Support(MIN_SUPPORT, MIN_SEGMENT_COUNT), by=[label])
-    named = vocabulary.decode(rules.derive_rules(frequent, MIN_CONFIDENCE, MIN_LIFT, by=[label]), *SIDES)
+    named = vocabulary.decode_sets(rules.derive_rules(frequent, MIN_CONFIDENCE, MIN_LIFT, by=[label]), *SIDES)
     return stage(named.select(label, *SIDES, "basket_count", "support_count", *FIGURES))
 
 
@@ -209,9 +213,7 @@ def rules_by_buyer_type(
 ) -> DataFrame:
     """Mine rules separately for frequent and irregular buyers, and write one rule table for each."""
     history = open_history(spark, data_dir)
-    owners = stage(customers.order_owners(history))
-    labelled = owners.join(customers.label_buyers(owners, min_orders), "user_id")
-    mined = mine_rules_by_label(history, labelled, "buyer_type")
+    mined = mine_rules_by_label(history, customers.label_buyers(history, min_orders), "buyer_type")
     Outputs(spark, output_dir).csv("rules_by_buyer_type", mined, partition_by=["buyer_type"])
     return mined
 
@@ -220,8 +222,7 @@ def rules_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None
     """Segment the customers, then mine and write one rule table per segment."""
     history = open_history(spark, data_dir)
     segmented = segments.segment(segments.FeatureSpace.of(customers.line_features(history)), clusters).customers
-    labelled = customers.order_owners(history).join(segmented.select("user_id", "cluster"), "user_id")
-    mined = mine_rules_by_label(history, labelled, "cluster")
+    mined = mine_rules_by_label(history, segmented, "cluster")
     Outputs(spark, output_dir).csv("rules_by_cluster", mined, partition_by=["cluster"])
     return mined
 
@@ -235,5 +236,5 @@ def _baskets(
 
 
 def _named_itemsets(vocabulary: Vocabulary, baskets: DataFrame, support: Support) -> DataFrame:
-    named = vocabulary.decode(itemsets.frequent_itemsets(baskets, support), "itemset")
+    named = vocabulary.decode_sets(itemsets.frequent_itemsets(baskets, support), "itemset")
     return named.withColumn("support", F.expr("support_count / basket_count"))

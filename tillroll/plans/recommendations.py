@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import recommend, spelling
+from tillroll.operators.best_sellers import BestSellers
 from tillroll.operators.recommend import DEFAULT_TOP_K, Cascade
 from tillroll.operators.rule_review import clean_rules
-from tillroll.operators.rules import SIDES, rank_by_confidence
-from tillroll.operators.shopping import shelf_places
+from tillroll.operators.rules import PAIR, SIDES, rank_by_confidence
+from tillroll.operators.shopping import product_sales
+from tillroll.parallel import side_by_side
 from tillroll.plans.merchandising import open_business_rules
 from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT
-from tillroll.plans.validation import run_study
+from tillroll.plans.validation import Study
 from tillroll.sources.artifacts import PRICED_LINES
 from tillroll.sources.history import History, open_history
 from tillroll.sources.tables import Tables
@@ -31,8 +33,11 @@ def prepare_cascade(
 ) -> Cascade:
     """Build the cascade recommender. Popularity comes from the priced lines stored in ``lines_dir``, if given."""
     history = open_history(spark, data_dir) if lines_dir is None else History(PRICED_LINES.read(spark, lines_dir))
-    rules = open_business_rules(spark, data_dir, rules_dir)
-    return Cascade.of(rules, shelf_places(history, ["department"]), min_lift, min_confidence)
+    sales = product_sales(history, "product_name", "department")
+    rules, best_sellers = side_by_side(
+        spark, [lambda: open_business_rules(spark, data_dir, rules_dir), lambda: BestSellers.of(sales)]
+    )
+    return Cascade.of(rules, best_sellers, min_lift, min_confidence)
 
 
 def recommend_cascade(
@@ -76,8 +81,8 @@ def recommend_fuzzy(
 def recommend_by_confidence(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """List for every cart the most reliable validated one-to-one rules that its items trigger."""
     carts = Tables(spark, data_dir)["carts"]
-    ranked = rank_by_confidence(run_study(open_history(spark, data_dir), max_size=2).named_rules())
-    shown = ("antecedent", "consequent", "confidence", "lift")
+    ranked = rank_by_confidence(Study.of(spark, data_dir).mine_named_pairs())
+    shown = (*PAIR, "confidence", "lift")
     return recommend.triggered_pairs(carts, ranked.select(*shown, "rule_rank"), top_k).select("cart_id", "rank", *shown)
 
 

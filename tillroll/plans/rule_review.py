@@ -35,19 +35,19 @@ def import_saved_rules(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def rule_leaderboards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Produce four readable lists of the strongest rules, by lift and by confidence, and export the longer two."""
-    shown = ("rule_id", "antecedents_str", "consequents_str", *FIGURES)
-    boards = rule_review.leaderboards(stage(with_labels(_rules(spark, data_dir)).select(*shown)))
-    boards = boards.select("board", "rank", *shown)
+    leaders = rule_review.leaderboards(stage(_rules(spark, data_dir).select("rule_id", *FIGURES)))
+    shown = ("board", "rank", "rule_id", "antecedents_str", "consequents_str", *FIGURES)
+    boards = stage(with_labels(_with_sides(spark, data_dir, leaders)).select(*shown))
     outputs = Outputs(spark, output_dir)
-    for board in EXPORTED_BOARDS:
-        outputs.csv(board, boards.filter(F.col("board") == board).drop("board"), order=["rank"])
+    exports = {name: boards.filter(F.col("board") == name).drop("board") for name in EXPORTED_BOARDS}
+    side_by_side(spark, (partial(outputs.csv, name, rows, order=["rank"]) for name, rows in exports.items()))
     return boards
 
 
 def top_scored_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Find the best rules under each of five scores: strength, stability, explainability, novelty and quality."""
-    rules = _rules(spark, data_dir).select("rule_id", *SIDES, "rule_length", *FIGURES)
-    return rule_review.top_by_score(rules, limit).select("score_name", "rank", "rule_id", *SIDES, "score")
+    best = rule_review.top_by_score(stage(_rules(spark, data_dir).select("rule_id", "rule_length", *FIGURES)), limit)
+    return _with_sides(spark, data_dir, best).select("score_name", "rank", "rule_id", *SIDES, "score")
 
 
 def actionable_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,9 +61,9 @@ def actionable_rules(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sweet_spot_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Pick the most actionable rules among those that are both short and more reliable than average."""
-    shown = ("rule_id", *SIDES, "confidence", "lift")
-    rules = stage(_rules(spark, data_dir).select(*shown, "rule_length"))
-    return rule_review.sweet_spot(rules, limit).select("rank", *shown, "actionability")
+    rules = stage(_rules(spark, data_dir).select("rule_id", "rule_length", "confidence", "lift"))
+    best = _with_sides(spark, data_dir, rule_review.sweet_spot(rules, limit))
+    return best.select("rank", "rule_id", *SIDES, "confidence", "lift", "actionability")
 
 
 def consensus_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -108,7 +108,7 @@ def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe and export the distribution of support, confidence, lift and side lengths."""
     metrics = (*FIGURES, *LENGTHS)
-    described = statistics.describe(statistics.weighted_values(_rules(spark, data_dir), metrics), metrics)
+    described = statistics.describe(statistics.value_counts(_rules(spark, data_dir), metrics), metrics)
     described = stage(described.withColumnRenamed("measure", "metric"))
     Outputs(spark, output_dir).csv("rule_statistics", described)
     return described
@@ -132,7 +132,8 @@ def rule_strength_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_metric_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Bin the support, confidence and lift of the rules into equal-width histograms."""
-    binned = statistics.histogram(statistics.weighted_values(_figures(spark, data_dir), FIGURES), bins)
+    values = _figures(spark, data_dir).unpivot([], list(FIGURES), "measure", "value").withColumn("weight", F.lit(1))
+    binned = statistics.histogram(values, bins)
     return binned.withColumnsRenamed({"measure": "metric", "value_count": "rule_count"})
 
 
@@ -185,6 +186,12 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_review.clean_rules(Tables(spark, data_dir)["saved_rules"])
 
 
+def _with_sides(spark: SparkSession, data_dir: str, shortlist: DataFrame) -> DataFrame:
+    """Fetch the sides for a list of fixed length, which could therefore be chosen from figures alone."""
+    texts = Tables(spark, data_dir)["saved_rules"].select("rule_id", *SIDES)
+    return rule_review.parse_sides(texts.join(F.broadcast(shortlist), "rule_id"))
+
+
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["saved_rules"].filter(rule_review.has_figures())
 

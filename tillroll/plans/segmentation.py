@@ -128,7 +128,7 @@ def cluster_stability(
     sample_size = math.floor(as_fraction(sample_share) * count)
     if sample_size < clusters:
         return small_table(spark, [], _STABILITY_COLUMNS)
-    refits = clustering.refit_on_samples(segments.segment(space, clusters).customers, count, clusters, sample_size, draws)
+    refits = clustering.refit_on_samples(space.points(), count, clusters, sample_size, draws, segments.ACTIVITY)
     return clustering.stability_report(refits, clusters).withColumnRenamed("draw", "round_no")
 
 

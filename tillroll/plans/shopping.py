@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import cents
 from tillroll.operators import shopping, statistics
-from tillroll.operators.statistics import weighted_values
+from tillroll.operators.statistics import value_counts
 from tillroll.sources.history import open_history
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
@@ -25,15 +25,14 @@ def shopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     per_basket = {"basket_size": "basket_size", "basket_diversity": "department_count"}
-    per_line = {"reordered": "reordered", "line_price": "price"}
-    line_kinds = history.lines("reordered", "price").groupBy("reordered", "price").agg(F.count("*").alias("lines"))
     values = [
-        weighted_values(shopping.basket_contents(history), per_basket),
-        shopping.orders_per_customer(orders),
-        shopping.order_gaps(orders),
-        weighted_values(line_kinds, per_line, weight="lines"),
+        value_counts(shopping.basket_contents(history), per_basket),
+        value_counts(shopping.orders_per_customer(orders), ["orders_per_customer"]),
+        value_counts(shopping.order_gaps(orders), ["order_gap"]),
+        value_counts(history.lines("reordered"), ["reordered"]),
+        value_counts(shopping.product_sales(history, "price"), {"line_price": "price"}, weight="line_count"),
     ]
-    measures = [*per_basket, "orders_per_customer", "order_gap", *per_line]
+    measures = [*per_basket, "orders_per_customer", "order_gap", "reordered", "line_price"]
     return statistics.describe(reduce(DataFrame.union, values), measures)
 
 
@@ -42,24 +41,25 @@ def shopping_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> D
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     sales = shopping.product_sales(history, "price").withColumn("line_price", cents("price"))
     values = [
-        shopping.basket_sizes(history),
-        shopping.orders_per_customer(orders),
-        weighted_values(sales, ["line_price"], weight="line_count"),
+        value_counts(shopping.basket_sizes(history), ["basket_size"]),
+        value_counts(shopping.orders_per_customer(orders), ["orders_per_customer"]),
+        value_counts(sales, ["line_price"], weight="line_count"),
     ]
-    distinct = stage(statistics.merge_equal(reduce(DataFrame.union, values)))
-    return statistics.histogram(distinct, bins, in_cents=["line_price"])
+    return statistics.histogram(stage(reduce(DataFrame.union, values)), bins, in_cents=["line_price"])
 
 
 def approx_shopping_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of basket size, orders per customer, order gaps and line prices in one pass."""
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
-    values = {
+    measures = {
         "basket_size": shopping.basket_sizes(history),
         "orders_per_customer": shopping.orders_per_customer(orders),
         "order_gap": shopping.order_gaps(orders),
-        "line_price": weighted_values(history.lines("price"), {"line_price": "price"}),
+        "line_price": history.lines("price").withColumnRenamed("price", "line_price"),
     }
-    return statistics.estimate_quantiles(reduce(DataFrame.union, values.values()), list(values), (25, 50, 75))
+    percents = list(statistics.QUARTILES)
+    estimates = (statistics.estimate_quantiles(rows, name, percents) for name, rows in measures.items())
+    return reduce(DataFrame.union, estimates)
 
 
 def approx_department_reach(spark: SparkSession, data_dir: str) -> DataFrame:

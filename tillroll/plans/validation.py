@@ -4,68 +4,92 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import rules, validation
-from tillroll.operators.baskets import Vocabulary, build_vocabulary, item_baskets
-from tillroll.operators.itemsets import Support, frequent_itemsets
+from tillroll.operators.baskets import Vocabulary, basket_lines, build_vocabulary
+from tillroll.operators.itemsets import Support, frequent_itemsets, frequent_pairs
 from tillroll.operators.ranking import top
-from tillroll.operators.rules import FIGURES, SIDES
-from tillroll.sources.history import History, open_history
+from tillroll.operators.rules import FIGURES, PAIR, SIDES
+from tillroll.parallel import side_by_side
+from tillroll.sources.history import open_history
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.scratch import stage
+from tillroll.sources.scratch import cached, stage
+
+MIN_SUPPORT = 0.003
+MIN_CONFIDENCE = 0.2
+MIN_LIFT = 1.2
+POPULARITY_CAP = 0.1
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Study:
-    """Baskets of the whole catalog, split in two, and the ``rules`` of the training side; all by item number."""
+    """Baskets over the whole catalog, split 80/20. Baskets and rules hold item numbers."""
 
     vocabulary: Vocabulary
-    train: DataFrame
-    holdout: DataFrame
-    rules: DataFrame
-
-    def named_rules(self) -> DataFrame:
-        """The rules with product names on their sides."""
-        return self.vocabulary.decode(self.rules, *SIDES)
-
-
-def run_study(
-    history: History,
-    min_support: float = 0.003,
-    min_confidence: float = 0.2,
-    min_lift: float = 1.2,
-    popularity_cap: float = 0.1,
-    max_size: int | None = None,
-) -> Study:
-    """Split the baskets 80/20, mine the training side, and drop the rules that only push best sellers."""
-    vocabulary = build_vocabulary(history)
-    baskets = stage(item_baskets(history, vocabulary).withColumn("split", validation.split_label()))
-    train, holdout = (baskets.filter(F.col("split") == side) for side in (validation.TRAIN, validation.HOLDOUT))
-    frequent = frequent_itemsets(train, Support(min_support), max_size=max_size)
-    strong = rules.derive_rules(frequent, min_confidence, min_lift)
-    return Study(vocabulary, train, holdout, validation.drop_popular_consequents(strong, frequent, popularity_cap))
+    baskets: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> Study:
+        """Split the history in a folder."""
+        history = open_history(spark, data_dir)
+        vocabulary = build_vocabulary(history)
+        return cls(vocabulary, validation.split_item_baskets(basket_lines(history, vocabulary)))
+
+    @property
+    def train(self) -> DataFrame:
+        """The baskets that rules are mined from."""
+        return self.baskets.filter(F.col("split") == validation.TRAIN)
+
+    @property
+    def holdout(self) -> DataFrame:
+        """The baskets that rules are judged on."""
+        return self.baskets.filter(F.col("split") == validation.HOLDOUT)
+
+    def mine_rules(
+        self,
+        min_support: float = MIN_SUPPORT,
+        min_confidence: float = MIN_CONFIDENCE,
+        min_lift: float = MIN_LIFT,
+        popularity_cap: float = POPULARITY_CAP,
+    ) -> DataFrame:
+        """The training rules of any size, without those that only push best sellers."""
+        frequent = frequent_itemsets(self.train, Support(min_support))
+        strong = rules.derive_rules(frequent, min_confidence, min_lift)
+        return validation.drop_popular_consequents(strong, frequent, popularity_cap)
+
+    def mine_pairs(self) -> DataFrame:
+        """The one-to-one rules among :meth:`mine_rules` at the usual thresholds. Only pairs have to be counted."""
+        strong = rules.derive_pairs(frequent_pairs(self.train, Support(MIN_SUPPORT)), MIN_CONFIDENCE, MIN_LIFT)
+        return validation.drop_popular_pairs(strong, POPULARITY_CAP)
+
+    def mine_named_pairs(self) -> DataFrame:
+        """:meth:`mine_pairs` with product names."""
+        return self.vocabulary.decode_items(self.mine_pairs(), *PAIR)
 
 
 def holdout_validated_rules(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    min_support: float = 0.003,
-    min_confidence: float = 0.2,
-    min_lift: float = 1.2,
-    popularity_cap: float = 0.1,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+    popularity_cap: float = POPULARITY_CAP,
 ) -> DataFrame:
     """Mine rules on training baskets, drop those that push best sellers, and check the rest on held-out baskets."""
-    study = run_study(open_history(spark, data_dir), min_support, min_confidence, min_lift, popularity_cap)
-    checked = study.vocabulary.decode(validation.with_holdout_support(stage(study.rules), study.holdout), *SIDES)
-    validated = stage(checked.select(*SIDES, *FIGURES, "consequent_popularity", "val_support", "support_gap"))
-    if validated.isEmpty():
-        log.warning("There are no training baskets." if study.train.isEmpty() else "No rule reaches the thresholds.")
+    study = Study.of(spark, data_dir)
+    with cached(study.baskets):
+        trained = stage(study.mine_rules(min_support, min_confidence, min_lift, popularity_cap))
+        checked = study.vocabulary.decode_sets(validation.with_holdout_support(trained, study.holdout), *SIDES)
+        validated = stage(checked.select(*SIDES, *FIGURES, "consequent_popularity", "val_support", "support_gap"))
+        if validated.isEmpty():
+            log.warning("There are no training baskets." if study.train.isEmpty() else "No rule passes the thresholds.")
     Outputs(spark, output_dir).csv("validated_rules", validated)
     return validated
 
@@ -80,31 +104,37 @@ def holdout_leaderboards(spark: SparkSession, data_dir: str, limit: int = 10) ->
 
 def lift_ranked_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the validated one-to-one rules by lift, mark the best three per product, and export both lists."""
-    ranked = rules.rank_by_lift(run_study(open_history(spark, data_dir), max_size=2).named_rules())
+    ranked = rules.rank_by_lift(Study.of(spark, data_dir).mine_named_pairs())
     leading = "row_number() OVER (PARTITION BY antecedent ORDER BY rule_rank) <= 3 AS in_top_three"
-    pairs = stage(ranked.selectExpr("antecedent", "consequent", "rule_rank", leading, *FIGURES))
-    outputs = Outputs(spark, output_dir)
-    outputs.confirmed_csv("lift_ranked_pairs", pairs, order=["rule_rank"])
-    outputs.confirmed_csv("top_pairs_per_item", pairs.filter("in_top_three"), order=["antecedent", "rule_rank"])
+    pairs = stage(ranked.selectExpr(*PAIR, "rule_rank", leading, *FIGURES))
+    export = Outputs(spark, output_dir).confirmed_csv
+    exports = [
+        partial(export, "lift_ranked_pairs", pairs, order=["rule_rank"]),
+        partial(export, "top_pairs_per_item", pairs.filter("in_top_three"), order=["antecedent", "rule_rank"]),
+    ]
+    side_by_side(spark, exports)
     return pairs
 
 
 def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every validated rule into plain sentences for merchandisers."""
-    named = run_study(open_history(spark, data_dir)).named_rules()
+    study = Study.of(spark, data_dir)
+    named = study.vocabulary.decode_sets(study.mine_rules(), *SIDES)
     return rules.with_sentences(named).select(*SIDES, "sentence", "lift_sentence")
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what share of the product range has at least one validated cross-sell rule."""
-    study = run_study(open_history(spark, data_dir), max_size=2)
-    return validation.coverage(rules.one_to_one(study.rules), study.train)
+    study = Study.of(spark, data_dir)
+    with cached(study.baskets):
+        return stage(validation.coverage(study.mine_pairs(), study.train))
 
 
 def next_item_hit_rate(spark: SparkSession, data_dir: str, max_k: int = 5) -> DataFrame:
     """Measure how often the rules of the training baskets predict a hidden item of a held-out basket."""
-    study = run_study(open_history(spark, data_dir), max_size=2)
-    numbered = study.rules.selectExpr("*", "antecedents[0] AS trigger", "consequents[0] AS suggestion")
-    ranked = rules.rank_by_confidence(study.vocabulary.decode(numbered, *SIDES), ties=["consequent", "antecedent"])
-    by_number = ranked.selectExpr("trigger AS antecedent", "suggestion AS consequent", "rule_rank")
-    return validation.leave_one_out_hits(by_number, study.holdout, validation.distinct_items(study.train), max_k)
+    study = Study.of(spark, data_dir)
+    with cached(study.baskets):
+        pairs = study.vocabulary.decode_items(study.mine_pairs().selectExpr("*", "consequent AS name"), "name")
+        ranked = rules.rank_by_confidence(pairs, ties=["name", "antecedent"]).select(*PAIR, "rule_rank")
+        known = validation.distinct_items(study.train)
+        return stage(validation.leave_one_out_hits(ranked, study.holdout, known, max_k))

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The streams remember ids for good, so their state has to live on disk rather than on the heap.
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # No result depends on these: the jobs give the same answers in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillroll.operators.joins import broadcast_if_small, salted_join
 from tillroll.sources.artifacts import PRICED_LINES
-from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.sources.schemas import GROCERY_ORDERS, SOURCE_TABLES
 from tillroll.sources.tables import Tables
 
-# Each lookup table with its unique key. A table comes after the one that supplies its key.
-_LOOKUP_KEYS = {
-    "grocery_orders": "order_id",
+# The tables that describe a product, each with its unique key. A table comes after the one that supplies its key.
+_CATALOG_KEYS = {
     "products": "product_id",
     "aisles": "aisle_id",
     "departments": "department_id",
@@ -24,47 +24,76 @@ class History:
     """Order lines whose missing columns are joined in only when, and as late as, an operator asks for them.
 
     The lines may be the narrow source table, a stream of it, or the stored priced lines, which need no joins.
-    Operators are written once against this class and get the cheap plan in each case.
+    Operators are written once against this class and get the cheap plan in each case. All joins are left joins on
+    unique keys: no line is lost or multiplied, and an id without a match leaves nulls.
+
+    A stream cannot be searched for huge orders, so it names those that it knows of in ``hot_orders``.
     """
 
-    def __init__(self, lines: DataFrame, tables: Tables | Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        lines: DataFrame,
+        tables: Tables | Mapping[str, DataFrame] | None = None,
+        hot_orders: Sequence[int] = (),
+    ):
         self._lines = lines
         self._tables = {} if tables is None else tables
+        self._hot_orders = hot_orders if lines.isStreaming else None
 
     def lines(self, *columns: str) -> DataFrame:
-        """One row per order line with just these columns; null where an id finds no match."""
-        return self.attach(self._lines, *columns).select(*columns)
+        """One row per order line with just these columns."""
+        wanted = {"order_id", "product_id", *columns}
+        rows = self._lines.select(*(name for name in self._lines.columns if name in wanted))
+        headers = self._missing_headers(rows, columns)
+        if headers is not None:
+            rows = salted_join(rows, headers, ["order_id"], "left", self._hot_orders)
+        return self.with_catalog(rows, *columns).select(*columns)
+
+    def per_order(self, attributes: Sequence[str], *totals: Column, using: Sequence[str] = ()) -> DataFrame:
+        """One row per ``order_id`` with lines: its header's ``attributes``, and ``totals`` over its lines.
+
+        ``using`` names the catalog columns that ``totals`` read. Aggregating comes first, so even a huge order
+        reaches the join as a single row.
+        """
+        rows = self._aggregate(self.with_catalog(self._lines, *using), "order_id", attributes, totals)
+        headers = self._missing_headers(rows, attributes)
+        return rows if headers is None else rows.join(headers, "order_id", "left")
+
+    def per_product(self, attributes: Sequence[str], *totals: Column) -> DataFrame:
+        """One row per ordered ``product_id``: its catalog ``attributes``, and ``totals`` over its lines."""
+        return self.with_catalog(self._aggregate(self._lines, "product_id", attributes, totals), *attributes)
 
-    def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add the columns that ``rows`` lack by left joins, which neither lose nor multiply a row."""
+    def product_names(self) -> DataFrame:
+        """``product_id`` and ``product_name`` of at least the ordered products."""
+        return self._lookup("products", "product_id", "product_name")
+
+    def order_users(self) -> DataFrame:
+        """``order_id`` and ``user_id`` of at least the orders that have lines and a user."""
+        return self._lookup("grocery_orders", "order_id", "user_id")
+
+    def with_catalog(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add those of the product, aisle, department and price ``columns`` that ``rows`` lack."""
         present = rows.columns
         added = [name for name in columns if name not in present]
-        needed = set(added)
-        joins = []
-        for table, key in reversed(_LOOKUP_KEYS.items()):
-            supplied = [name for name in SOURCE_TABLES[table] if name in needed and name != key]
-            if supplied:
-                joins.append((self._tables[table].select(key, *supplied), key))
+        needed, lookups = set(added), []
+        for table, key in reversed(_CATALOG_KEYS.items()):
+            if supplied := [name for name in SOURCE_TABLES[table] if name in needed and name != key]:
+                lookups.append((self._tables[table].select(key, *supplied), key))
                 needed |= {key} - set(present)
-        for lookup, key in reversed(joins):
-            rows = rows.join(lookup, key, "left")
+        for lookup, key in reversed(lookups):
+            rows = rows.join(broadcast_if_small(lookup), key, "left")
         return rows.select(*present, *added) if added else rows
 
-    def per_product(self, attributes: Sequence[str], *totals: Column, using: Sequence[str] = ()) -> DataFrame:
-        """One row per ordered ``product_id`` with its ``attributes`` and ``totals`` over its lines."""
-        return self._summarize("product_id", attributes, totals, using)
+    def _lookup(self, table: str, *columns: str) -> DataFrame:
+        return self._tables[table].select(*columns) if table in self._tables else self.lines(*columns).distinct()
 
-    def per_order(self, attributes: Sequence[str], *totals: Column, using: Sequence[str] = ()) -> DataFrame:
-        """One row per ``order_id`` with lines. ``using`` names the looked-up columns that ``totals`` read."""
-        return self._summarize("order_id", attributes, totals, using)
-
-    def _summarize(
-        self, key: str, attributes: Sequence[str], totals: Sequence[Column], using: Sequence[str]
-    ) -> DataFrame:
-        # Aggregating first means that a best seller or a huge order reaches the join as a single row.
-        lines = self.attach(self._lines, *using)
-        carried = [name for name in attributes if name in lines.columns]
-        return self.attach(lines.groupBy(key, *carried).agg(*totals), *attributes)
+    def _missing_headers(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+        missing = [name for name in columns if name in GROCERY_ORDERS and name not in rows.columns]
+        return self._tables["grocery_orders"].select("order_id", *missing) if missing else None
+
+    @staticmethod
+    def _aggregate(lines: DataFrame, key: str, attributes: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+        return lines.groupBy(key, *(name for name in attributes if name in lines.columns)).agg(*totals)
 
 
 def open_history(spark: SparkSession, folder: str) -> History:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.files import OwnFolder, child, exists, finished_children
+from tillroll.sources.files import OwnFolder, child, exists, finished_children, is_finished
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.scratch import small_table
 
@@ -80,16 +80,18 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.select(*self._schema).write.mode("overwrite")
-        latest = self.latest_version()
-        if latest is not None and number <= latest:
+        if any(is_finished(self._spark, self._path(number, known)) for known in (SNAPSHOT, CHANGES)):
             # A repeated stream batch must still be computed in full, or its state would not be committed.
             writer.format("noop").save()
             return
-        path = child(self._folder, f"{number:012d}-{kind}")
+        path = self._path(number, kind)
         if not exists(self._spark, path):
             self._written[number] = OwnFolder(self._spark, path)
         writer.parquet(path)
 
+    def _path(self, number: int, kind: str) -> str:
+        return child(self._folder, f"{number:012d}-{kind}")
+
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The newest snapshot, if any, and the changes after it."""
         live = []

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.recommend import DEFAULT_TOP_K, Cascade
 from tillroll.sources.files import child
 from tillroll.sources.schemas import RECOMMENDATIONS
@@ -56,7 +57,7 @@ def keep_rule_firing(carts: DataFrame, rules: DataFrame, folder: str, every: str
     """
     key = list(_RULE_ON_DATE)
     stored = VersionedTable(carts.sparkSession, child(folder, "rule_firing"), RULE_FIRING, key)
-    rules = stage(rules.select("antecedent", "consequent", "support"))
+    rules = broadcast_if_small(stage(rules.select("antecedent", "consequent", "support")))
     dated = carts.filter("requested_at IS NOT NULL").selectExpr("cart_id", f"{_UTC_DATE} AS cart_date", "cart_items")
     # Every cart also yields exactly one row without an antecedent; these rows count the carts of the date.
     names = "explode(array_union(coalesce(cart_items, array()), array(NULL))) AS antecedent"
@@ -66,7 +67,10 @@ def keep_rule_firing(carts: DataFrame, rules: DataFrame, folder: str, every: str
         .join(rules, "antecedent", "left")
         .filter("antecedent IS NULL OR consequent IS NOT NULL")
         .groupBy(*key)
-        .agg(F.expr("count(*) AS antecedent_carts"), F.expr("count_if(array_contains(cart_items, consequent)) AS fired_carts"))
+        .agg(
+            F.expr("count(*) AS antecedent_carts"),
+            F.expr("count_if(array_contains(cart_items, consequent)) AS fired_carts"),
+        )
     )
 
     def store(changed: DataFrame, batch: int) -> None:

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tillroll.operators.joins import find_hot_keys
 from tillroll.plans.merchandising import open_business_rules
 from tillroll.plans.recommendations import prepare_cascade
+from tillroll.sources.history import History
 from tillroll.sources.tables import Tables
 from tillroll.streaming import carts, lines, pairs
 from tillroll.streaming.runner import FILES_PER_BATCH, RunningJob, read_arrivals
@@ -25,7 +27,8 @@ def stream_enrich_lines(
 ) -> RunningJob:
     """Enrich and price order lines as they arrive, appending each exactly once to the base table."""
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    return lines.keep_enriched_lines(arrivals, Tables(spark, data_dir), output_dir, every)
+    arriving = History(arrivals, Tables(spark, data_dir), _hot_orders(spark, arrivals_dir))
+    return lines.keep_enriched_lines(arriving, output_dir, every)
 
 
 def stream_product_stats(
@@ -38,7 +41,7 @@ def stream_product_stats(
 ) -> RunningJob:
     """Keep each product's popularity and reorder rate current as order lines arrive."""
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    return lines.keep_product_stats(arrivals, Tables(spark, data_dir), output_dir, every)
+    return lines.keep_product_stats(History(arrivals, Tables(spark, data_dir)), output_dir, every)
 
 
 def stream_customer_features(
@@ -51,7 +54,8 @@ def stream_customer_features(
 ) -> RunningJob:
     """Keep the six customer features current as order lines arrive."""
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    return lines.keep_customer_features(arrivals, Tables(spark, data_dir), output_dir, every)
+    arriving = History(arrivals, Tables(spark, data_dir), _hot_orders(spark, arrivals_dir))
+    return lines.keep_customer_features(arriving, output_dir, every)
 
 
 def stream_pair_rules(
@@ -93,3 +97,8 @@ def stream_rule_firing(
     """Track day by day whether the business rules still hold in incoming carts."""
     arrivals = read_arrivals(spark, arrivals_dir, "carts", files_per_batch)
     return carts.keep_rule_firing(arrivals, open_business_rules(spark, data_dir, rules_dir), output_dir, every)
+
+
+def _hot_orders(spark: SparkSession, arrivals_dir: str) -> list[int]:
+    """The huge orders among the lines that have arrived so far. Such a backlog makes the largest batches."""
+    return find_hot_keys(spark.read.schema("order_id bigint").parquet(arrivals_dir), ["order_id"])

@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import child
 from tillroll.sources.history import History
-from tillroll.sources.schemas import CUSTOMER_FEATURES, PRICED_LINES, ddl
-from tillroll.sources.tables import Tables
+from tillroll.sources.schemas import CUSTOMER_FEATURES, PRICED_LINES
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runner import RunningJob, first_sightings, launch
 
 PRODUCT_STATS = {"product_name": "string", "frequency": "bigint", "reorder_rate": "double"}
 
 
-def keep_enriched_lines(
-    lines: DataFrame, tables: Tables | Mapping[str, DataFrame], folder: str, every: str | None = None
-) -> RunningJob:
+def keep_enriched_lines(arriving: History, folder: str, every: str | None = None) -> RunningJob:
     """Enrich and price order lines as they arrive, appending each exactly once to the base table."""
-    path = child(folder, "priced_lines")
-    writer = History(lines, tables).lines(*PRICED_LINES).writeStream.format("parquet").option("path", path)
-    return RunningJob(launch(writer, folder, every), lambda: lines.sparkSession.read.schema(ddl(PRICED_LINES)).parquet(path))
+    lines, path = arriving.lines(*PRICED_LINES), child(folder, "priced_lines")
+    query = launch(lines.writeStream.format("parquet").option("path", path), folder, every)
+    return RunningJob(query, lambda: lines.sparkSession.read.schema(lines.schema).parquet(path))
 
 
-def keep_product_stats(
-    lines: DataFrame, tables: Tables | Mapping[str, DataFrame], folder: str, every: str | None = None
-) -> RunningJob:
+def keep_product_stats(arriving: History, folder: str, every: str | None = None) -> RunningJob:
     """Keep each name's number of lines and reorder rate current. The state has one row per name."""
+    lines = arriving.lines("product_name", "reordered")
     stored = VersionedTable(lines.sparkSession, child(folder, "product_stats"), PRODUCT_STATS, ["product_name"])
     stats = (
-        History(lines, tables)
-        .lines("product_name", "reordered")
-        .filter("product_name IS NOT NULL")
+        lines.filter("product_name IS NOT NULL")
         .groupBy("product_name")
         .agg(F.count("*").alias("frequency"), F.avg("reordered").alias("reorder_rate"))
     )
@@ -42,17 +33,15 @@ def keep_product_stats(
     return RunningJob(launch(writer, folder, every), stored.read)
 
 
-def keep_customer_features(
-    lines: DataFrame, tables: Tables | Mapping[str, DataFrame], folder: str, every: str | None = None
-) -> RunningJob:
+def keep_customer_features(arriving: History, folder: str, every: str | None = None) -> RunningJob:
     """Keep the six customer features current, upserting only the customers that a batch changes.
 
     Distinct counts become sums by counting each order and product of a customer only when it is first seen. That
     takes one small state row per such pair, where a set per customer would grow without bound in a single row.
     """
+    lines = arriving.lines("user_id", "order_id", "product_id", "days_since_prior_order", "price")
     stored = VersionedTable(lines.sparkSession, child(folder, "customer_features"), CUSTOMER_FEATURES, ["user_id"])
-    owned = History(lines, tables).lines("user_id", "order_id", "product_id", "days_since_prior_order", "price")
-    owned = owned.filter("user_id IS NOT NULL")
+    owned = lines.filter("user_id IS NOT NULL")
     sightings = owned.selectExpr("user_id", "stack(2, true, order_id, false, product_id) AS (is_order, id)")
     news = first_sightings(sightings.filter("id IS NOT NULL"), sightings.columns)
     features = (

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.itemsets import Support
-from tillroll.operators.rules import is_strong, with_figures
+from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.rules import derive_pairs
 from tillroll.sources.files import child
 from tillroll.sources.history import History
 from tillroll.sources.schemas import RULE_FIGURES
@@ -24,8 +25,9 @@ from tillroll.streaming.runner import RunningJob, launch
 
 PAIR_RULES = {"antecedent": "string", "consequent": "string", "support_count": "bigint", **RULE_FIGURES}
 _GROWTH = {"order_id": "bigint", "earlier": "array<string>", "added": "array<string>"}
-_ITEM_COUNTS = {"item": "string", "support_count": "bigint", "basket_count": "bigint"}
-_PAIR_COUNTS = {"low": "string", "high": "string", "support_count": "bigint"}
+_NAME_COUNTS = {"name": "string", "support_count": "bigint", "basket_count": "bigint"}
+_TRACKED = {"name": "string", "item": "bigint"}
+_PAIR_COUNTS = {"low": "bigint", "high": "bigint", "support_count": "bigint"}
 
 
 def keep_pair_rules(
@@ -38,78 +40,92 @@ def keep_pair_rules(
     min_lift: float = 1.0,
 ) -> RunningJob:
     """Refresh the stored one-to-one rules after each batch of lines. Late lines join the basket of their order."""
-    keeper = PairRuleKeeper(lines.sparkSession, folder, min_support, min_confidence, min_lift)
-    named = History(lines, tables).lines("order_id", "product_name").filter("product_name IS NOT NULL")
-    return RunningJob(launch(named.writeStream.foreachBatch(keeper.add_batch), folder, every), keeper.rules.read)
+    counts = PairCounts(lines.sparkSession, folder, tables, min_support)
+    stored = VersionedTable(lines.sparkSession, child(folder, "pair_rules"), PAIR_RULES)
 
+    def refresh(new_lines: DataFrame, batch: int) -> None:
+        counts.add_batch(new_lines, batch)
+        stored.replace(derive_pairs(counts.frequent_pairs(), min_confidence, min_lift), batch)
 
-class PairRuleKeeper:
+    writer = lines.select("order_id", "product_id").writeStream.foreachBatch(refresh)
+    return RunningJob(launch(writer, folder, every), stored.read)
+
+
+class PairCounts:
     """The tables behind the rules. Each batch reads them as they were before it, so it can safely be repeated."""
 
-    def __init__(self, spark: SparkSession, folder: str, min_support: float, min_confidence: float, min_lift: float):
-        self._is_frequent = Support(min_support).is_reached()
-        self._is_promising = Support(min_support / 2).is_reached()
-        self._is_strong = is_strong(min_confidence, min_lift)
+    def __init__(self, spark: SparkSession, folder: str, tables: Tables | Mapping[str, DataFrame], min_support: float):
+        self._tables = tables
+        self._frequent, self._promising = Support(min_support), Support(min_support / 2)
         self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH)
-        self._items = VersionedTable(spark, child(folder, "item_counts"), _ITEM_COUNTS)
-        self._tracked = VersionedTable(spark, child(folder, "tracked_items"), {"item": "string"})
+        self._names = VersionedTable(spark, child(folder, "name_counts"), _NAME_COUNTS)
+        self._tracked = VersionedTable(spark, child(folder, "tracked_names"), _TRACKED)
         self._pairs = VersionedTable(spark, child(folder, "pair_counts"), _PAIR_COUNTS)
-        self.rules = VersionedTable(spark, child(folder, "pair_rules"), PAIR_RULES)
 
     def add_batch(self, lines: DataFrame, batch: int) -> None:
-        """Take in a batch of ``order_id`` and ``product_name``."""
+        """Take in a batch of ``order_id`` and ``product_id``."""
         self._growth.upsert(self._grow_baskets(lines, batch), batch)
         growth = self._growth.read_version(batch)
-        self._items.replace(self._count_items(growth, batch), batch)
-        items = self._items.read()
-        self._pairs.replace(self._count_pairs(growth, items, batch), batch)
-        self.rules.replace(self._derive_rules(self._pairs.read(), items), batch)
+        self._names.replace(self._count_names(growth, batch), batch)
+        self._pairs.replace(self._count_pairs(growth, batch), batch)
+
+    def frequent_pairs(self) -> DataFrame:
+        """The pairs that now reach the minimum support, with the counts of both names and of each."""
+        names = self._names.read().filter(self._frequent.is_reached())
+        names = names.withColumn("min_count", self._frequent.min_count())
+        pairs = self._pairs.read()
+        for item, role, carried in (("low", "rare", ["basket_count", "min_count"]), ("high", "common", [])):
+            spelled = self._tracked.read().selectExpr(f"item AS {item}", f"name AS {role}")
+            counted = names.selectExpr(f"name AS {role}", f"support_count AS {role}_count", *carried)
+            pairs = pairs.join(broadcast_if_small(spelled), item).join(broadcast_if_small(counted), role)
+        return pairs.filter("support_count >= min_count")
 
     def _grow_baskets(self, lines: DataFrame, batch: int) -> DataFrame:
         """For each basket that the batch changes, its ``earlier`` names and the ``added`` ones."""
-        lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-        # The id range lets Parquet skip the bulk of a long history.
-        nearby = self._growth.read(before=batch).filter(F.col("order_id").between(lowest, highest))
-        arrived = lines.groupBy("order_id").agg(F.collect_set("product_name").alias("arrived"))
+        # The id range lets Parquet skip the bulk of a long history, and a small batch filters the rest in place.
+        is_nearby = F.col("order_id").between(*lines.agg(F.min("order_id"), F.max("order_id")).first())
+        known = self._growth.read(before=batch).filter(is_nearby)
+        known = known.join(lines.select("order_id").distinct(), "order_id", "left_semi")
         return (
-            arrived.join(nearby.select("order_id", "added"), "order_id", "left")
-            .groupBy("order_id", "arrived")
-            .agg(F.flatten(F.collect_list("added")).alias("earlier"))
-            .withColumn("added", F.array_except("arrived", "earlier"))
+            History(lines, self._tables)
+            .lines("order_id", "product_name")
+            .unionByName(known.select("order_id", "added"), allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(F.collect_set("product_name").alias("arrived"), F.flatten(F.collect_list("added")).alias("earlier"))
+            .withColumn("added", F.expr("if(size(earlier) = 0, arrived, array_except(arrived, earlier))"))
             .filter("size(added) > 0")
         )
 
-    def _count_items(self, growth: DataFrame, batch: int) -> DataFrame:
-        before = self._items.read(before=batch)
+    def _count_names(self, growth: DataFrame, batch: int) -> DataFrame:
+        before = self._names.read(before=batch)
         old_baskets = before.selectExpr("coalesce(max(basket_count), 0)").scalar()
         new_baskets = growth.selectExpr("count_if(size(earlier) = 0)").scalar()
         counts = before.drop("basket_count").union(growth.select(F.explode("added"), F.lit(1)))
-        return _add_up(counts, "item").withColumn("basket_count", old_baskets + new_baskets)
+        return _add_up(counts, "name").withColumn("basket_count", old_baskets + new_baskets)
 
-    def _count_pairs(self, growth: DataFrame, items: DataFrame, batch: int) -> DataFrame:
-        tracked = self._tracked.read(before=batch)
-        if items.filter(self._is_frequent).join(tracked, "item", "left_anti").isEmpty():
+    def _count_pairs(self, growth: DataFrame, batch: int) -> DataFrame:
+        names, tracked = self._names.read(), self._tracked.read(before=batch)
+        if names.filter(self._frequent.is_reached()).join(tracked, "name", "left_anti").isEmpty():
             return _add_up(self._pairs.read(before=batch).union(_new_pairs(growth, tracked)), "low", "high")
-        self._tracked.replace(items.filter(self._is_promising), batch)
+        promising = names.filter(self._promising.is_reached())
+        self._tracked.replace(promising.withColumn("item", F.monotonically_increasing_id()), batch)
         return _add_up(_new_pairs(self._growth.read(), self._tracked.read()), "low", "high")
 
-    def _derive_rules(self, pairs: DataFrame, items: DataFrame) -> DataFrame:
-        directed = pairs.selectExpr("stack(2, low, high, high, low) AS (antecedent, consequent)", "support_count")
-        frequent = items.filter(self._is_frequent)
-        antecedents = frequent.selectExpr("item AS antecedent", "support_count AS antecedent_count", "basket_count")
-        consequents = frequent.selectExpr("item AS consequent", "support_count AS consequent_count")
-        counted = directed.join(antecedents, "antecedent").join(consequents, "consequent")
-        return with_figures(counted.filter(self._is_frequent & self._is_strong))
-
 
 def _new_pairs(growth: DataFrame, tracked: DataFrame) -> DataFrame:
     """The pairs of tracked names that each step of growth completes. Over all steps, a basket has each pair once."""
+    names = "posexplode(concat(earlier, added)) AS (place, name)"
     return (
-        growth.withColumn("item", F.explode("added"))
-        .join(tracked, "item", "left_semi")
-        .selectExpr("item", "size(earlier) AS known", "posexplode(concat(earlier, added)) AS (place, partner)")
-        .filter("place < known OR partner < item")
-        .join(tracked.selectExpr("item AS partner"), "partner", "left_semi")
+        growth.filter("size(earlier) + size(added) > 1")
+        .selectExpr("order_id", "size(earlier) AS known", names)
+        .join(broadcast_if_small(tracked), "name")
+        .groupBy("order_id", "known")
+        .agg(
+            F.expr("collect_list(item) FILTER (WHERE place < known) AS earlier"),
+            F.expr("collect_list(item) FILTER (WHERE place >= known) AS added"),
+        )
+        .selectExpr("earlier", "added", "posexplode(added) AS (place, item)")
+        .selectExpr("item", "explode(concat(earlier, slice(added, 1, place))) AS partner")
         .selectExpr("least(item, partner) AS low", "greatest(item, partner) AS high", "1L AS support_count")
     )
 
