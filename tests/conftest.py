@@ -10,6 +10,7 @@ import pytest
 
 from tests import shops
 from tests.support import write_shop
+from tillroll.operators.joins import BROADCAST_LIMIT_SETTING
 from tillroll.session import build_session
 
 
@@ -45,8 +46,14 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small inputs behave like large ones: many partitions, and nothing broadcast unless asked for."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Make small inputs behave like large ones: many partitions, and no table small enough to broadcast."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            BROADCAST_LIMIT_SETTING: -1,
+        }
+    )
 
 
 @pytest.fixture(scope="session")

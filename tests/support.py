@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -10,9 +12,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.sources.scratch import small_table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -68,6 +71,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def evaluate(spark: SparkSession, column: Column, values: Sequence, kind: str = "string") -> list:
+    """The result of an expression on the column ``value``, for each of the values in turn."""
+    return [result for (result,) in rows_of(small_table(spark, zip(values), f"value {kind}").select(column))]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets; doubles may differ in their last digits."""
     actual = sorted(map(tuple, rows_of(actual) if isinstance(actual, DataFrame) else actual), key=_sort_key)

@@ -22,8 +22,10 @@ from tillroll.sources.scratch import cached
 
 Centres = Sequence[Sequence[float]]
 
+# Outliers often trap a single start in a poor local optimum.
 RESTARTS = 3
-_KMEANS_SETTINGS = {"initSteps": 3, "maxIter": 100, "tol": 0.01}
+# The block solver, which MLlib would choose, fails when there are fewer different points than clusters.
+_KMEANS_SETTINGS = {"solver": "row", "initSteps": 3, "maxIter": 100, "tol": 0.01}
 _POINTS_PER_PARTITION = 50_000
 _MAX_PARTITIONS = 20_000
 

@@ -45,7 +45,9 @@ def segment_customers(
     return build_segments(spark, data_dir, output_dir, clusters, use_prices).customers.drop("point")
 
 
-def elbow_curve(spark: SparkSession, data_dir: str, max_clusters: int = 10, restarts: int = 1) -> DataFrame:
+def elbow_curve(
+    spark: SparkSession, data_dir: str, max_clusters: int = 10, restarts: int = clustering.RESTARTS
+) -> DataFrame:
     """Fit k-means for 2 and more clusters and report the cost of each, to choose the number of segments."""
     space = _space(spark, data_dir)
     points, count = space.points(), space.scaling.row_count
