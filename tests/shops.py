@@ -74,7 +74,9 @@ def corner_shop() -> dict[str, list]:
 def awkward_shop(seed: int = 7) -> dict[str, list]:
     """A shop with nulls, NaN, repeats, dangling ids and ties everywhere, and a hot key in every table."""
     dice = random.Random(seed)
-    return {**_history(dice), **_carts(dice), **_rule_files(dice), "order_files": _order_files()}
+    drawn = {**_history(dice), **_carts(dice), **_rule_files(dice)}
+    scenarios = [(1,), (2, 333, 7, 150, 0, -1), (3, 333, 7, 150, 0, -1), (4, 2**31 - 1, None, 0, None, 2**31 - 1)]
+    return {**drawn, "order_files": _order_files(), "promo_scenarios": scenarios}
 
 
 def _sometimes(dice: random.Random, value, *others):

@@ -12,7 +12,8 @@ def test_every_job_explains_itself():
 
 def test_options_reach_the_job_and_the_result_is_shown_and_saved(spark, corner_shop, tmp_path, capsys):
     saved = str(tmp_path / "found")
-    assert cli.main(["--save", saved, "search_products", corner_shop, "--terms", "ORGANIC", "soda", "--limit", "1"]) == 0
+    options = ["--terms", "ORGANIC", "soda", "--limit", "1"]
+    assert cli.main(["--save", saved, "search_products", corner_shop, *options]) == 0
     assert "Bag of Organic Bananas" in capsys.readouterr().out
     found = spark.read.parquet(saved).select("term", "product_name")
     assert_same_rows(found, [("ORGANIC", "Bag of Organic Bananas"), ("soda", "Soda")])

@@ -36,7 +36,8 @@ def test_estimated_reach_is_within_three_percent(spark, request, shop):
     statement = f"""WITH {PRICED_LINES}
     SELECT department, count(*), count(DISTINCT order_id), count(DISTINCT user_id), count(DISTINCT product_id)
     FROM priced_lines WHERE department IS NOT NULL GROUP BY department"""
-    found, expected = sorted(rows_of(shopping.approx_department_reach(spark, shop))), sorted(run_sql(statement, shop)[1])
+    found = sorted(rows_of(shopping.approx_department_reach(spark, shop)))
+    expected = sorted(run_sql(statement, shop)[1])
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimates, counts in zip(found, expected):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.03)

@@ -77,7 +77,8 @@ def test_prices_follow_department_and_popularity(spark, awkward_shop, tmp_path):
     for row in priced.collect():
         discount = 1 - 0.2 * row.freq_norm
         assert row.min_price * discount - 0.005 <= row.price == round(row.price, 2) <= row.max_price * discount + 0.005
-    exported = [(int(record["product_id"]), float(record["price"])) for record in read_export(tmp_path / "product_prices.csv")]
+    records = read_export(tmp_path / "product_prices.csv")
+    exported = [(int(record["product_id"]), float(record["price"])) for record in records]
     assert_same_rows(priced.select("product_id", "price"), exported)
 
     turned = write_shop(tmp_path / "turned", **{name: rows[::-1] for name, rows in tables.items()})

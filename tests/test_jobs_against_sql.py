@@ -1,8 +1,12 @@
 """Every job with a fixed result returns what its DuckDB statement says, column for column."""
 
+import re
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from tillroll.plans import (
     baskets,
     baskets_sql,
@@ -26,7 +30,10 @@ from tillroll.plans import (
     validation_sql,
 )
 
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+
 STATEMENTS = [
+    (ingestion.product_catalog, ingestion_sql.PRODUCT_CATALOG),
     (ingestion.enrich_order_lines, ingestion_sql.ENRICHED_ORDER_LINES),
     (ingestion.ingest_order_files, ingestion_sql.DELIVERED_ORDERS),
     (ingestion.merge_order_files, ingestion_sql.MERGED_ORDERS),
@@ -87,6 +94,7 @@ STATEMENTS = [
     (rule_review.consensus_rules, rule_review_sql.CONSENSUS_RULES),
     (rule_review.pareto_rules, rule_review_sql.PARETO_RULES),
     (rule_review.redundant_rules, rule_review_sql.REDUNDANT_RULES),
+    (rule_review.redundancy_counts, rule_review_sql.REDUNDANCY_COUNTS),
     (rule_review.pruned_rules, rule_review_sql.PRUNED_RULES),
     (rule_review.high_impact_rules, rule_review_sql.HIGH_IMPACT_RULES),
     (rule_review.rule_summary, rule_review_sql.RULE_SUMMARY),
@@ -104,20 +112,53 @@ STATEMENTS = [
     (rule_review.top_rules_per_segment, rule_review_sql.TOP_RULES_PER_SEGMENT),
     (rule_review.segment_rule_overlap, rule_review_sql.SEGMENT_RULE_OVERLAP),
 ]
-each_job = pytest.mark.parametrize("job, statement", STATEMENTS, ids=[job.__name__ for job, _ in STATEMENTS])
+each_job = pytest.mark.parametrize("job", [job for job, _ in STATEMENTS])
+comparisons: dict[tuple, Future] = {}
+
+
+@pytest.fixture
+def compare(spark, request, job, monkeypatch):
+    """Compare the job with its statement on a shop. Returns the rows, and the plans of all that the job computed.
+
+    Small jobs mostly wait, so the first case of a test starts all its selected cases side by side.
+    """
+    frame_class, plans = type(spark.range(0)), defaultdict(list)
+    writer_of = frame_class.write.fget
+
+    def recording_writer(frame):
+        plans[spark.sparkContext.getLocalProperty("job")].append(plan_of(frame))
+        return writer_of(frame)
+
+    def run(each, shop: str) -> tuple[list[tuple], str]:
+        spark.sparkContext.setLocalProperty("job", each.__name__)
+        result = each(spark, shop)
+        rows = assert_matches_sql(result, dict(STATEMENTS)[each], shop)
+        return rows, "".join([*plans[each.__name__], plan_of(result)])
+
+    def on_shop(shop: str) -> tuple[list[tuple], str]:
+        if (job, shop) not in comparisons:
+            monkeypatch.setattr(frame_class, "write", property(recording_writer))
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for each in (case.callspec.params["job"] for case in cases):
+                    comparisons[each, shop] = pool.submit(run, each, shop)
+        return comparisons[job, shop].result()
+
+    return on_shop
 
 
 @each_job
-def test_on_a_generated_shop(spark, medium_shop, job, statement):
-    rows = assert_matches_sql(job(spark, medium_shop), statement, medium_shop)
+def test_on_a_generated_shop(compare, medium_shop):
+    rows, plans = compare(medium_shop)
     assert rows
+    assert not re.search(STEPS_THAT_DO_NOT_SCALE, plans)
 
 
 @each_job
-def test_on_awkward_rows(spark, awkward_shop, job, statement):
-    assert_matches_sql(job(spark, awkward_shop), statement, awkward_shop)
+def test_on_awkward_rows_without_broadcasts(compare, awkward_shop, spread_out):
+    compare(awkward_shop)
 
 
 @each_job
-def test_on_empty_tables(spark, empty_shop, job, statement):
-    assert_matches_sql(job(spark, empty_shop), statement, empty_shop)
+def test_on_empty_tables(compare, empty_shop):
+    compare(empty_shop)

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, read_export, rows_of
 from tillroll.operators import itemsets, rule_review, rules
 from tillroll.operators.itemsets import Support
 from tillroll.plans import baskets, ingestion, merchandising, mining
+from tillroll.plans.rule_review import import_saved_rules
 from tillroll.sources.artifacts import ALL_RULES, BUSINESS_RULES, TOP_RULES_PER_ITEM
 from tillroll.sources.files import MissingInputError
 from tillroll.sources.scratch import small_table
@@ -116,8 +117,9 @@ def test_the_rules_of_the_corner_shop(spark, corner_shop, tmp_path):
     assert sorted([CORNER_IDS[name] for name in rule.antecedents] for rule in front) == [[2], [3, 4]]
     assert rule_review.flag_redundant(mined).filter("is_redundant").count() == 6
 
-    wanted = small_table(spark, [("Banana", "Organic Whole Milk"), ("Soda", "Banana")], "antecedent string, consequent string")
-    assert [rule.rule_rank for rule in rules.rules_for_pairs(BUSINESS_RULES.read(spark, tmp_path), wanted).collect()] == [8]
+    asked_for = [("Banana", "Organic Whole Milk"), ("Soda", "Banana")]
+    wanted = small_table(spark, asked_for, "antecedent string, consequent string")
+    assert_same_rows(rules.rules_for_pairs(BUSINESS_RULES.read(spark, tmp_path), wanted).select("rule_rank"), [(8,)])
 
 
 def test_stored_rules_read_back_unchanged_and_a_rerun_replaces_them(spark, awkward_shop, tmp_path):
@@ -130,5 +132,7 @@ def test_stored_rules_read_back_unchanged_and_a_rerun_replaces_them(spark, awkwa
     mined = mining.mine_priced_rules(spark, lines_dir, rules_dir)
     assert_same_rows(ALL_RULES.read(spark, rules_dir).select(*mined.columns), rows_of(mined))
     assert_same_rows(BUSINESS_RULES.read(spark, rules_dir), rows_of(merchandising.business_rules(spark, awkward_shop)))
+    shown = (*rules.SIDES, *rules.FIGURES)
+    assert_same_rows(import_saved_rules(spark, rules_dir).select(*shown), rows_of(mined.select(*shown)))
     from_stored = merchandising.top_rules_per_item(spark, awkward_shop, rules_dir=rules_dir)
     assert_same_rows(TOP_RULES_PER_ITEM.read(spark, rules_dir), rows_of(from_stored))

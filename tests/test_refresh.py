@@ -52,7 +52,8 @@ def test_a_stopped_refresh_goes_on_and_ends_like_an_unbroken_one(spark, run, cor
         merchandising.dashboard_kpis(spark, corner_shop, str(processed))
     assert run() == (["segment"], counts)
 
-    assert_same_rows(CUSTOMER_SEGMENTS.read(spark, processed), rows_of(segmentation.segment_customers(spark, corner_shop)))
+    segments = rows_of(segmentation.segment_customers(spark, corner_shop))
+    assert_same_rows(CUSTOMER_SEGMENTS.read(spark, processed), segments)
     assert_same_rows(BUSINESS_RULES.read(spark, processed), run_sql(merchandising_sql.BUSINESS_RULES, corner_shop)[1])
     figures = merchandising.dashboard_kpis(spark, corner_shop, str(processed))
     assert_same_rows(figures, run_sql(merchandising_sql.DASHBOARD_KPIS, corner_shop)[1])

@@ -62,7 +62,8 @@ def test_equal_support_edges_merge_and_empty_bins_keep_their_numbers(spark, supp
 
 
 def test_every_rule_meets_every_scenario_once_and_gaps_take_defaults(spark, spread_out):
-    rules = small_table(spark, [("a", 4.0, 0.5), ("b", 0.0, 0.0)], "rule string, rule_utility double, expected_revenue double")
+    values = [("a", 4.0, 0.5), ("b", 0.0, 0.0)]
+    rules = small_table(spark, values, "rule string, rule_utility double, expected_revenue double")
     settings = [(0, 2**31 - 1, 200, -50, 1, 0), *zip(range(1, 40))]
     planned = small_table(spark, settings, ddl(SOURCE_TABLES["promo_scenarios"]))
     nothing = [("b", number, 0.0) for number in range(40)]

@@ -65,7 +65,8 @@ def test_sampled_itemsets_estimate_the_true_supports(spark, medium_shop, tmp_pat
     clear = mining.frequent_itemsets(spark, medium_shop, top_names=100, min_support=0.02).collect()
     assert {tuple(row.itemset) for row in clear} <= {tuple(row.itemset) for row in found}
 
-    exported = [(-float(record["support"]), record["itemset"]) for record in read_export(tmp_path / "sampled_itemsets.csv")]
+    records = read_export(tmp_path / "sampled_itemsets.csv")
+    exported = [(-float(record["support"]), record["itemset"]) for record in records]
     assert exported == sorted((-row.support, ", ".join(row.itemset)) for row in found)
 
 

@@ -142,7 +142,8 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, known)
 
     cells = Counter(zip(known.labels.tolist(), labels.tolist()))
     index = rand_index(np.array([[cells[row, column] for column in range(4)] for row in range(4)]))
-    assert_same_rows(segmentation.cluster_agreement(spark, known.shop), [(*cell, n, index) for cell, n in cells.items()])
+    cross_table = [(*cell, count, index) for cell, count in cells.items()]
+    assert_same_rows(segmentation.cluster_agreement(spark, known.shop), cross_table)
 
 
 @pytest.mark.parametrize(
@@ -183,6 +184,11 @@ def test_rules_are_mined_within_each_segment(spark, known, tmp_path):
     exported = {folder.name: len(read_export(folder)) for folder in stale.parent.glob("cluster=*")}
     assert exported == Counter(f"cluster={cluster}" for cluster, *_ in rows)
 
+    lifts = {cluster: [row[-1] for row in rows if row[0] == cluster] for cluster in {row[0] for row in rows}}
+    ranked = enumerate(sorted(lifts, key=lambda cluster: -np.mean(lifts[cluster])), start=1)
+    report = mining.cluster_rule_report(spark, known.shop).select("rank", "cluster", "num_rules")
+    assert_same_rows(report, [(rank, cluster, len(lifts[cluster])) for rank, cluster in ranked])
+
 
 def test_the_model_is_stored_and_places_customers_again(spark, small_shop, tmp_path):
     segmentation.segment_customers(spark, small_shop, str(tmp_path))

@@ -20,10 +20,11 @@ from tillroll.sources.versioned import VersionedTable
 STOCK = {"product_id": "bigint", "units": "int"}
 
 
-@pytest.mark.parametrize("first", ["plain", "a\r\nb", "a\rb", "#hash", "﻿mark"])
+@pytest.mark.parametrize("first", ["plain", "a\r\nb", "a\rb", "#hash", "\ufeffmark"])
 def test_csv_loses_nothing(spark, tmp_path, first):
     schema = {"name": "string", "names": "array<string>", "figure": "double", "flag": "boolean"}
-    texts = [first, *AWKWARD_NAMES, '"', '""', "\\", '\\"', " ", "\t", "\n", "\r", "x\r\n", "a\0b", "NaN", "x" * 100_000]
+    texts = [first, *AWKWARD_NAMES, "NaN", "x" * 100_000]
+    texts += ['"', '""', "\\", '\\"', " ", "\t", "\n", "\r", "x\r\n", "a\0b"]
     figures = [0.1 + 0.2, float("inf"), -1e-300, None]
     rows = [(text, [text, "", "it's"], figures[n % 4], n % 2 == 0) for n, text in enumerate(texts)]
     rows += [(None, None, None, None)] * 2
@@ -33,7 +34,7 @@ def test_csv_loses_nothing(spark, tmp_path, first):
 
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "stock.csv"
-    path.write_bytes('﻿units,note,product_id\r\n3,"two\r\nlines",7\r\n,,8\r\n'.encode())
+    path.write_bytes('\ufeffunits,note,product_id\r\n3,"two\r\nlines",7\r\n,,8\r\n'.encode())
     assert_same_rows(read_csv(spark, str(path), STOCK), [(7, 3), (8, None)])
 
 
@@ -83,7 +84,8 @@ def test_rule_files_can_be_read_as_they_were_handed_over(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     def session(master: str, settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_root(session("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

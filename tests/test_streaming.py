@@ -41,9 +41,9 @@ def rule_firing(shop: str) -> list[tuple]:
     for antecedent, consequent, _, support, *_ in run_sql(merchandising_sql.BUSINESS_RULES, shop)[1]:
         for date, carts in by_date.items():
             fired = [consequent in cart for cart in carts.values() if antecedent in cart]
-            live = sum(fired) / len(carts)
+            counts, live = (len(carts), len(fired), sum(fired)), sum(fired) / len(carts)
             if fired:
-                rows.append((date, antecedent, consequent, len(carts), len(fired), sum(fired), live, abs(live - support)))
+                rows.append((date, antecedent, consequent, *counts, live, abs(live - support)))
     return rows
 
 
@@ -89,7 +89,7 @@ def test_a_crash_and_a_restart_change_nothing(spark, awkward_shop, configure, tm
 
 
 @each_stream
-def test_empty_arrivals_and_empty_standing_tables_do_no_harm(spark, empty_shop, configure, tmp_path, job, table, expected):
+def test_empty_batches_and_empty_lookups_do_no_harm(spark, empty_shop, configure, tmp_path, job, table, expected):
     configure({"spark.sql.shuffle.partitions": 2})
     for number, rows in enumerate([[], TABLES[table][:20], []]):
         write_table(tmp_path / "arrivals" / f"{number}.parquet", table, rows)

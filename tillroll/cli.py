@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
@@ -41,6 +42,8 @@ JOB_MODULES = (
     streaming_jobs,
 )
 
+_DOCSTRING_MARKUP = r":\w+:(?=`)|`"
+
 
 def find_jobs() -> dict[str, Callable]:
     """The public functions that take a session and a data folder, and return a table or a running stream."""
@@ -63,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
-        about = inspect.getdoc(job).replace("%", "%%")
+        about = re.sub(_DOCSTRING_MARKUP, "", inspect.getdoc(job))
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

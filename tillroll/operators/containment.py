@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import stage
 
 _GRAM = 4
@@ -32,10 +33,10 @@ def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by:
     partners = filed.groupBy(*by, "_first").agg(F.collect_set("_second").alias("_partners"))
     return (
         wholes.withColumn("_first", F.explode(whole))
-        .join(partners, [*by, "_first"])
+        .join(broadcast_if_small(partners), [*by, "_first"])
         .withColumn("_second", F.explode(F.array_intersect("_partners", whole)))
         .drop("_partners")
-        .join(filed, [*by, "_first", "_second"])
+        .join(broadcast_if_small(filed), [*by, "_first", "_second"])
         .filter(f"size({part}) <= 2 OR size(array_except({part}, {whole})) = 0")
         .drop("_first", "_second")
     )

@@ -1,12 +1,15 @@
 """What each customer's orders say about them.
 
-Lines without an order header or a user are ignored throughout. Totals are taken per order and then per customer,
-and distinct products are counted pair by pair, so neither a huge order nor a very busy account ends up in one task.
+Lines without an order header or a user are ignored throughout. Lines are aggregated per order before they meet the
+headers, and then per customer. Each step keeps a few sums and at most one set of products, which cannot outgrow the
+product range, so neither a huge order nor a very busy account weighs on a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.sources.history import History
@@ -16,6 +19,8 @@ FEATURES = (*BEHAVIOUR_FEATURES, "total_spent")
 
 FREQUENT_BUYER, IRREGULAR_BUYER = "Frequent Buyer", "Irregular Buyer"
 
+_UNIQUE_PRODUCTS = "bigint(size(collect_set(product_id))) AS unique_products"
+
 
 def line_features(history: History, use_prices: bool = True) -> DataFrame:
     """The features behind segmentation, for every customer with a line; ``total_spent`` only with prices.
@@ -23,27 +28,27 @@ def line_features(history: History, use_prices: bool = True) -> DataFrame:
     ``order_gap_std`` is taken over lines, so the gap before a large basket weighs more.
     """
     using = ["price"] if use_prices else []
-    totals = ["count(*) AS lines", "count(product_id) AS products", *(f"sum({name}) AS spent" for name in using)]
-    orders = history.per_order(["user_id", "days_since_prior_order"], *map(F.expr, totals), using=using)
+    totals = [F.count("*").alias("lines"), *(F.sum(name).alias("spent") for name in using)]
     features = [
-        F.expr("count(*) AS total_orders"),
+        F.expr("count(lines) AS total_orders"),
         F.expr("sum(products) AS total_products"),
-        F.expr("sum(products) / count(*) AS avg_basket_size"),
+        F.expr("sum(products) / count(lines) AS avg_basket_size"),
         _weighted_std("days_since_prior_order", "lines").alias("order_gap_std"),
+        F.expr(_UNIQUE_PRODUCTS),
     ]
     if use_prices:
         features.append(F.expr("coalesce(sum(spent), 0) AS total_spent"))
-    joined = _by_customer(orders).agg(*features).join(_product_counts(history).drop("products"), "user_id")
-    return joined.select("user_id", *(FEATURES if use_prices else BEHAVIOUR_FEATURES))
+    return _by_customer(_orders_and_products(history, ["days_since_prior_order"], totals, using)).agg(*features)
 
 
 def header_features(orders: DataFrame, history: History) -> DataFrame:
     """Features that count every order header once, with or without lines."""
     headers = _by_customer(orders).agg(
         F.expr("count(*) AS total_orders"),
-        _weighted_std("days_since_prior_order", "1").alias("std_days_between_orders"),
+        F.expr("coalesce(stddev_samp(days_since_prior_order), 0) AS std_days_between_orders"),
     )
-    return headers.join(_product_counts(history), "user_id", "left").selectExpr(
+    totals = (F.sum("products").alias("products"), F.expr(_UNIQUE_PRODUCTS))
+    return headers.join(_by_customer(_orders_and_products(history)).agg(*totals), "user_id", "left").selectExpr(
         "user_id",
         "total_orders",
         "products / total_orders AS avg_basket_size",
@@ -99,14 +104,19 @@ def label_shares(labels: DataFrame, label: str) -> DataFrame:
     return counts.selectExpr("*", "customer_count / sum(customer_count) OVER () AS share")
 
 
-def _by_customer(rows: DataFrame):
+def _by_customer(rows: DataFrame) -> GroupedData:
     return rows.filter("user_id IS NOT NULL").groupBy("user_id")
 
 
-def _product_counts(history: History) -> DataFrame:
-    return _by_customer(history.lines("user_id", "product_id")).agg(
-        F.expr("count(product_id) AS products"), F.expr("count(DISTINCT product_id) AS unique_products")
-    )
+def _orders_and_products(
+    history: History, attributes: Sequence[str] = (), totals: Sequence[Column] = (), using: Sequence[str] = ()
+) -> DataFrame:
+    """For each order, one row with its number of ``products`` and other figures, and one per ``product_id``."""
+    products = (F.count("product_id").alias("products"), F.collect_set("product_id").alias("ids"))
+    orders = history.per_order(["user_id", *attributes], *products, *totals, using=using)
+    figures = orders.drop("order_id", "user_id", "ids").columns
+    rows = orders.withColumn("product_id", F.expr("explode(array_append(ids, NULL))"))
+    return rows.withColumns({name: F.when(F.isnull("product_id"), F.col(name)) for name in figures})
 
 
 def _weighted_std(value: str, weight: str) -> Column:

@@ -21,8 +21,8 @@ _SALTS_PER_PARTITION = 4
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its size is within the limit. A larger one is left to a shuffle join.
 
-    This is for stored tables that follow the catalog rather than the history, so that they spare the order lines
-    a shuffle even when they outgrow Spark's own threshold. Their size comes from their files; no job runs.
+    This is for stored tables of products or rules, which should spare the lines or carts a shuffle even when they
+    outgrow Spark's own threshold. Their size is worked out from their files; no job runs.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import Tables
+from tillroll.sources.history import Lookups
 
 
-def check_inputs(tables: Tables | Mapping[str, DataFrame]) -> DataFrame:
+def check_inputs(tables: Lookups) -> DataFrame:
     """One row per ``check_name``: how many things were ``checked`` and how many of them ``failed``."""
     lines, orders, products = tables["order_products"], tables["grocery_orders"], tables["products"]
     prices = tables["product_prices"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exact import is_finite
 from tillroll.functions.text import is_name_set, parse_name_set
 from tillroll.operators.containment import join_subsets
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import broadcast_if_small, salted_join
 from tillroll.operators.ranking import top, top_per_group, with_preceding, with_rank
 from tillroll.operators.rules import FIGURES, SIDES, with_labels, with_lengths
 from tillroll.operators.statistics import quantiles, value_counts
@@ -140,7 +140,7 @@ def pareto_front(rules: DataFrame) -> DataFrame:
     best = rules.groupBy("confidence").agg(F.max("lift").alias("lift"))
     swept = with_preceding(best, "record", F.max, "lift", [F.desc("confidence")])
     front = stage(swept.filter("record IS NULL OR lift > record").select("confidence", "lift"))
-    return rules.join(front, ["confidence", "lift"], "left_semi").select(*rules.columns)
+    return rules.join(broadcast_if_small(front), ["confidence", "lift"], "left_semi").select(*rules.columns)
 
 
 def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:

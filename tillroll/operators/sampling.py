@@ -30,6 +30,10 @@ def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = SEED, total
         is_certain = draw < (size - margin) / total
         certain, possible = contenders.agg(F.count_if(is_certain), F.count("*")).first()
         if certain <= size <= possible:
-            borderline = contenders.filter(~is_certain).orderBy(draw, key).limit(size - certain)
-            return contenders.filter(is_certain).union(borderline)
+            break
         margin *= 2
+
+    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
+    admitted = contenders.filter(~is_certain).orderBy(draw, key).limit(size - certain)
+    last = admitted.agg(F.max(place).alias("last")).select("last.*").first()
+    return contenders.filter(is_certain | (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key)))

@@ -157,29 +157,17 @@ def census(rows: DataFrame) -> DataFrame:
 
     Two copies of a table that agree on all of these have lost nothing on the way.
     """
-
-    def cell(name: str, kind: str) -> str:
-        slots = {"bigint": "NULL", "double": "NULL", "string": "NULL"}
-        slots["bigint" if kind == "int" else kind] = name
-        typed = ", ".join(f"{slot}({column})" for slot, column in slots.items())
-        return f"'{name}', {name} IS NOT NULL, {typed}"
-
-    cells = ", ".join(cell(name, kind) for name, kind in rows.dtypes)
-    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (column_name, filled, whole, real, text)")
-    counted = (
-        stacked.groupBy(*stacked.columns)
-        .agg(F.count("*").alias("weight"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(weight) AS row_count"),
-            F.expr("sum(weight) FILTER (WHERE filled) AS non_null_count"),
-            F.expr("count_if(filled) AS distinct_count"),
-            F.expr("sum(weight * length(text)) AS total_chars"),
+    counts = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("non_null_count"),
+            F.count_distinct(name).alias("distinct_count"),
+            F.expr(f"coalesce(sum(length({name})), 0)" if kind == "string" else "bigint(NULL)").alias("total_chars"),
         )
+        for name, kind in rows.dtypes
     )
-    columns = small_table(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
-    complete = columns.join(counted, "column_name", "left").fillna(0)
-    return complete.withColumn("total_chars", F.expr("if(data_type = 'string', total_chars, NULL)")).drop("data_type")
+    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def _quantiles(ranged: DataFrame, percents: Sequence[int]) -> DataFrame:

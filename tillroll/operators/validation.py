@@ -100,45 +100,51 @@ def leave_one_out_hits(ranked: DataFrame, holdout: DataFrame, known_items: DataF
     trials are never spelled out, which would square the basket. They all follow from the rules that the whole
     basket triggers: those that point back *inside* it are the possible hits, those that point *outside* compete.
     """
-    triggers = known_items.join(ranked, F.col("item") == F.col("antecedent"), "left").groupBy("item")
+    trials = _judge_trials(_triggered_rules(ranked, holdout, known_items))
+    hits = ", ".join(f"coalesce(sum(size(filter(places, place -> place <= {k}))), 0)" for k in range(1, max_k + 1))
+    totals = trials.selectExpr(
+        "coalesce(sum(trials), 0) AS trials", "coalesce(sum(covered), 0) AS covered_trials", f"array({hits}) AS by_k"
+    )
+    return totals.selectExpr("*", "posexplode(by_k) AS (place, hits)").selectExpr(
+        "place + 1 AS k", "trials", "covered_trials", "hits", "try_divide(hits, trials) AS hit_rate"
+    )
+
+
+def _triggered_rules(ranked: DataFrame, holdout: DataFrame, known_items: DataFrame) -> DataFrame:
+    """Per basket, its number of ``trials`` and the rules that point ``inside`` and ``outside`` it, best first."""
+    by_item = known_items.join(ranked, F.col("item") == F.col("antecedent"), "left").groupBy("item")
     fired = "collect_list(struct(rule_rank, antecedent, consequent)) FILTER (WHERE rule_rank IS NOT NULL) AS fired"
-    triggers = stage(triggers.agg(F.expr(fired)))
-    best_rank = "element_at(inside, int(array_position(inside.consequent, hidden))).rule_rank"
-    rivals = "filter(outside, rival -> rival.rule_rank < best.rule_rank AND rival.antecedent != best.hidden)"
-    trials = (
+    return (
         holdout.select("order_id", F.explode("items").alias("item"))
-        .join(broadcast_if_small(triggers), "item")
+        .join(broadcast_if_small(stage(by_item.agg(F.expr(fired)))), "item")
         .groupBy("order_id")
-        .agg(
-            F.count("*").alias("trials"),
-            F.collect_list("item").alias("items"),
-            F.sort_array(F.flatten(F.collect_list("fired"))).alias("fired"),
-        )
-        .filter("trials > 1")
+        .agg(F.collect_list("item").alias("items"), F.sort_array(F.flatten(F.collect_list("fired"))).alias("fired"))
+        .filter("size(items) > 1")
         .selectExpr(
-            "trials",
+            "size(items) AS trials",
             "filter(fired, rule -> array_contains(items, rule.consequent)) AS inside",
             "filter(fired, rule -> NOT array_contains(items, rule.consequent)) AS outside",
         )
-        .selectExpr(
-            "*",
-            f"transform(array_distinct(inside.consequent), hidden -> struct(hidden, {best_rank} AS rule_rank)) AS best",
-            "array_distinct(outside.antecedent) AS sources",
-        )
-        .selectExpr(
-            "trials",
-            f"transform(best, best -> 1 + size(array_distinct({rivals}.consequent))) AS places",
-            """CASE size(sources)
-                   WHEN 0 THEN size(best)
-                   WHEN 1 THEN trials - if(array_contains(best.hidden, sources[0]), 0, 1)
-                   ELSE trials
-               END AS covered""",
-        )
-    )
-    hits = ", ".join(f"coalesce(sum(size(filter(places, place -> place <= {k}))), 0)" for k in range(1, max_k + 1))
-    totals = trials.selectExpr(
-        "coalesce(sum(trials), 0) AS trials", "coalesce(sum(covered), 0) AS covered_trials", f"array({hits}) AS by_k"
     )
-    return totals.selectExpr("*", "posexplode(by_k) AS (place, hits)").selectExpr(
-        "place + 1 AS k", "trials", "covered_trials", "hits", "try_divide(hits, trials) AS hit_rate"
+
+
+def _judge_trials(baskets: DataFrame) -> DataFrame:
+    """Per basket, the ``places`` at which hidden items are suggested, and the trials ``covered`` by a suggestion."""
+    best_rule = "element_at(inside, int(array_position(inside.consequent, hidden)))"
+    # A hidden item triggers nothing, so its own rules are no rivals.
+    rivals = "filter(outside, rival -> rival.rule_rank < hit.rule_rank AND rival.antecedent != hit.consequent)"
+    # Only hiding the single source of outside suggestions can leave a trial without them.
+    covered = """CASE size(sources)
+                     WHEN 0 THEN size(hits)
+                     WHEN 1 THEN trials - if(array_contains(hits.consequent, sources[0]), 0, 1)
+                     ELSE trials
+                 END"""
+    return baskets.selectExpr(
+        "*",
+        f"transform(array_distinct(inside.consequent), hidden -> {best_rule}) AS hits",
+        "array_distinct(outside.antecedent) AS sources",
+    ).selectExpr(
+        "trials",
+        f"transform(hits, hit -> 1 + size(array_distinct({rivals}.consequent))) AS places",
+        f"{covered} AS covered",
     )

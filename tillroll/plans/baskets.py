@@ -15,7 +15,10 @@ TOP_NAMES = 500
 
 
 def build_baskets(spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES) -> DataFrame:
-    """Turn order lines into one sorted basket of names per order, limited to the best-selling names."""
+    """Gather each order's best-selling names into a basket, as mining sees it.
+
+    A basket holds each of the ``top_names`` names at most once, sorted. An order with none of them has no row.
+    """
     history = open_history(spark, data_dir)
     return baskets.named_baskets(history, baskets.build_vocabulary(history, top_names))
 
@@ -23,7 +26,11 @@ def build_baskets(spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES
 def encode_baskets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_names: int = TOP_NAMES
 ) -> DataFrame:
-    """Encode each basket as positions in the sorted vocabulary, and write that numbered vocabulary."""
+    """Turn baskets into sparse one-hot rows, as input for other models.
+
+    Each basket lists the positions of its names in the sorted vocabulary, which is written as
+    ``basket_vocabulary``.
+    """
     history = open_history(spark, data_dir)
     vocabulary = baskets.build_vocabulary(history, top_names)
     numbering = Outputs(spark, output_dir).table("basket_vocabulary", baskets.number_names(vocabulary))
@@ -31,7 +38,11 @@ def encode_baskets(
 
 
 def holdout_baskets(spark: SparkSession, data_dir: str, train_share: float = 0.8, seed: int = SEED) -> DataFrame:
-    """Split baskets for rule validation, and drop the held-out names that training never saw."""
+    """Set a share of the baskets aside for judging rules.
+
+    The side depends on the order id alone, so it never changes as the history grows. A held-out basket loses the
+    names that training never saw, but keeps its row.
+    """
     lines = open_history(spark, data_dir).lines("order_id", "product_name")
     return validation.split_baskets(lines, validation.split_label(train_share, seed))
 
@@ -39,12 +50,19 @@ def holdout_baskets(spark: SparkSession, data_dir: str, train_share: float = 0.8
 def sample_baskets(
     spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, sample_size: int = 5000, seed: int = SEED
 ) -> DataFrame:
-    """Draw a repeatable uniform sample of an exact number of baskets."""
+    """Pick exactly ``sample_size`` baskets at random, or all if there are fewer.
+
+    Every basket has the same chance, and the same seed picks the same ones whatever the order of the lines.
+    """
     return sample_exactly(build_baskets(spark, data_dir, top_names), "order_id", sample_size, seed)
 
 
 def item_support_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ordered name its share of baskets and the single price that rule valuation uses."""
+    """Show the two facts about each ordered name that its rules rest on: support and price.
+
+    If the name's ordered products have several prices, it gets their plain mean, floored to whole cents;
+    ``price_count`` shows where that happened.
+    """
     history = open_history(spark, data_dir)
     vocabulary = baskets.build_vocabulary(history, priced=True)
     counts = frequent_items(baskets.item_baskets(history, vocabulary), Support(0))

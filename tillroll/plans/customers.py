@@ -11,36 +11,61 @@ from tillroll.sources.tables import Tables
 
 
 def customer_features(spark: SparkSession, data_dir: str, use_prices: bool = True) -> DataFrame:
-    """Aggregate order lines into behaviour and spend features per customer."""
+    """Condense each customer's order lines into the six features that segmentation uses.
+
+    They are orders, products, mean basket size, irregularity of order gaps, distinct products and spend. Only
+    orders with lines count, and a line without a price spends nothing.
+    """
     return customers.line_features(open_history(spark, data_dir), use_prices)
 
 
 def standardized_features(spark: SparkSession, data_dir: str, use_prices: bool = True) -> DataFrame:
-    """Scale the customer features to z-scores, so that each weighs the same in clustering and projection."""
+    """Express the customer features as z-scores, so that spend cannot drown out the rest.
+
+    Each is divided by its population standard deviation. One that is the same for everybody becomes 0.
+    """
     space = FeatureSpace.of(customer_features(spark, data_dir, use_prices))
     return space.standardized().select("user_id", *space.z_columns)
 
 
 def order_grain_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build customer features that count every order header once, with a value proxy and order regularity."""
+    """Compute customer features in which every order weighs the same.
+
+    Unlike in :func:`customer_features`, orders without lines count, and the spread of order gaps is taken over
+    orders instead of lines.
+    """
     return customers.header_features(Tables(spark, data_dir)["grocery_orders"], open_history(spark, data_dir))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each customer's lifetime value without prices, and how much their basket size varies."""
+    """Gauge what each customer is worth when there are no prices to go by.
+
+    One row per customer with their orders, their products, and the mean and spread of their basket size.
+    """
     return customers.lifetime_value(open_history(spark, data_dir))
 
 
 def customer_order_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer their number of orders, their first order and their mean days between orders."""
+    """Show how often each customer orders.
+
+    One row per customer with their number of orders, the lowest order number on record and the mean days between
+    orders. Only order headers are read.
+    """
     return customers.order_cadence(Tables(spark, data_dir)["grocery_orders"])
 
 
 def customer_promo_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each customer for the risk of wasting a promotion on them, and for their sensitivity to one."""
+    """Tell the customers whom a promotion might move from those who would buy anyway.
+
+    ``promo_waste_risk`` is the number of products bought, and ``promo_sensitivity`` the share of lines that were
+    not reorders.
+    """
     return customers.promo_scores(open_history(spark, data_dir))
 
 
 def buyer_types(spark: SparkSession, data_dir: str, min_orders: int = 50) -> DataFrame:
-    """Split customers into frequent and irregular buyers, and give the share of each."""
+    """Show how the customer base divides into frequent and irregular buyers.
+
+    A customer is frequent from ``min_orders`` orders with lines on.
+    """
     return customers.label_shares(customers.label_buyers(open_history(spark, data_dir), min_orders), "buyer_type")

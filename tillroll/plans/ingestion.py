@@ -15,7 +15,7 @@ from tillroll.sources import schemas
 from tillroll.sources.artifacts import MERGED_LINES, PRICED_LINES
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.files import MissingInputError, child, exists
-from tillroll.sources.history import History, open_history
+from tillroll.sources.history import History, open_history, with_catalog
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import Tables, nan_to_null
 from tillroll.sources.versioned import VersionedTable
@@ -28,10 +28,11 @@ DESCRIBED_TABLES = ("grocery_orders", "order_products", "products")
 def load_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_names: Sequence[str] = RAW_FILE_NAMES
 ) -> DataFrame:
-    """Load the six raw header CSV files into Parquet tables, and count what was stored in each column.
+    """Convert the six raw CSV exports to Parquet, so that later jobs get typed, prunable tables.
 
     ``file_names`` are those of the lines, orders, products, aisles, departments and prices, in this order. Nothing
-    is written if any of them is missing. The output folder can serve as the data folder of every other job.
+    is written if any of them is missing. The output folder can serve as the data folder of every other job. Returns
+    counts for each stored column, to reconcile with the sender.
     """
     paths = {name: child(data_dir, file) for name, file in zip(schemas.HISTORY_TABLES, file_names, strict=True)}
     missing = [path for path in paths.values() if not exists(spark, path)]
@@ -47,12 +48,26 @@ def load_raw_files(
     return reduce(DataFrame.union, side_by_side(spark, (partial(load, name) for name in paths)))
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out each product's aisle and department.
+
+    One row per product, ordered or not. An id that is null or unknown leaves the name null.
+    """
+    tables = Tables(spark, data_dir)
+    return with_catalog(tables["products"], tables, "aisle", "department")
+
+
 def generate_product_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Give every product a plausible price from its department and popularity, and write the price file."""
+    """Invent a price list for a catalog that has none, so that rules can still be valued.
+
+    A price is drawn from the usual range of the product's department, and lowered by up to a fifth for best
+    sellers. The draw depends on the seed and the product id alone. Writes ``product_prices.csv``, and returns each
+    product with its price and the figures behind it.
+    """
     tables = Tables(spark, data_dir)
-    catalog = tables["products"].join(tables["departments"], "department_id", "left")
+    catalog = with_catalog(tables["products"], tables, "department")
     priced = pricing.with_drawn_prices(pricing.with_popularity(catalog, tables["order_products"]), seed)
     outputs = Outputs(spark, output_dir)
     workings = outputs.table(
@@ -63,9 +78,10 @@ def generate_product_prices(
 
 
 def enrich_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every order line with its order, product, aisle and department, once without and once with its price.
+    """Build the wide table of order lines that segmentation and mining start from.
 
-    No line is lost or multiplied; an id without a match leaves nulls. Returns the stored priced lines.
+    Each line gets its order header, product, aisle and department in ``merged_lines``, and also its price in
+    ``priced_lines``, which is returned. No line is lost or multiplied; an id without a match leaves nulls.
     """
     source = Tables(spark, data_dir)
     tables = {name: source[name] for name in schemas.HISTORY_TABLES}
@@ -73,14 +89,15 @@ def enrich_order_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     history = History(tables["order_products"], {**tables, "grocery_orders": tables["grocery_orders"].hint("merge")})
     folder = Outputs(spark, output_dir).folder
     MERGED_LINES.write(history.lines(*MERGED_LINES.schema), folder)
-    PRICED_LINES.write(history.with_catalog(MERGED_LINES.read(spark, folder), "price"), folder)
+    PRICED_LINES.write(with_catalog(MERGED_LINES.read(spark, folder), tables, "price"), folder)
     return PRICED_LINES.read(spark, folder)
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered order files by their headers, storing the good lines typed and the bad ones in quarantine.
+    """Sort the lines of delivered order files into typed orders and a quarantine.
 
-    Returns the status of every line, with the order's values if it was accepted.
+    Each file is read by its own header, and a faulty line never stops the load. Writes ``accepted_orders`` and
+    ``quarantined_lines``. Returns the status of every line, with the order's values if it was accepted.
     """
     parsed = deliveries.parse_deliveries(Tables(spark, data_dir)["order_files"])
     is_ok = F.col("status") == deliveries.OK
@@ -94,10 +111,10 @@ def ingest_order_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def merge_order_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert late and corrected order headers from delivered files into a stored copy of the orders.
+    """Bring a stored copy of the orders up to date with late and corrected deliveries.
 
-    The first run copies the orders; each run then stores only what changed. The latest delivery of an order wins,
-    so files may be applied in any order, over several runs, or twice.
+    The first run copies the orders; each run then stores only what changed. The latest delivery of an order
+    replaces it whole, so files may be applied in any order, over several runs, or twice. Returns the stored table.
     """
     tables = Tables(spark, data_dir)
     delivered = deliveries.newest_deliveries(deliveries.parse_deliveries(tables["order_files"]))
@@ -110,12 +127,16 @@ def merge_order_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the dangling ids, repeats and ambiguous names that enrichment and mining would silently absorb."""
+    """Count the faults in the source tables that no other job would complain about.
+
+    Left joins turn a dangling id into nulls, and baskets hide repeated lines. There is one row per check, with the
+    numbers of things checked and failed, zeros included.
+    """
     return quality.check_inputs(Tables(spark, data_dir))
 
 
 def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each column of the six source tables with its type and how well it is filled."""
+    """Take a first look at the six source tables: column types and missing values."""
     tables = Tables(spark, data_dir)
     profiles = (
         statistics.profile(tables[name]).select(F.lit(name).alias("table_name"), "*") for name in schemas.HISTORY_TABLES
@@ -124,9 +145,10 @@ def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each column of the priced lines with its type and how well it is filled.
+    """Show how many order lines would lack each column after enrichment.
 
-    Lines are counted per order and per product first, so the wide table never has to be built.
+    A gap here usually means ids that found no match. Lines are counted per order and per product first, so the wide
+    table never has to be built.
     """
     history, line_count = open_history(spark, data_dir), F.count("*").alias("line_count")
     added = [name for name in PRICED_LINES.schema if name not in schemas.ORDER_PRODUCTS]
@@ -141,7 +163,10 @@ def profile_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every numeric column of the orders, the lines and the catalog, with exact quartiles."""
+    """Give the count, mean, spread and exact quartiles of each number in the orders, lines and products.
+
+    One row per table and column, ids included, since implausible extremes are the first sign of a bad export.
+    """
     tables = Tables(spark, data_dir)
     measures, values = [], []
     for table in DESCRIBED_TABLES:

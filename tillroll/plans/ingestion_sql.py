@@ -3,6 +3,10 @@
 from tillroll.plans.common_sql import PRICED_LINES, described, union_all
 from tillroll.sources import schemas
 
+PRODUCT_CATALOG = """
+SELECT p.*, aisle, department
+FROM products p LEFT JOIN aisles USING (aisle_id) LEFT JOIN departments USING (department_id)"""
+
 ENRICHED_ORDER_LINES = f"WITH {PRICED_LINES} SELECT * FROM priced_lines"
 
 ENRICHED_LINES_PROFILE = f"WITH {PRICED_LINES} " + union_all(

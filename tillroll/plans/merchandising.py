@@ -26,48 +26,67 @@ _RULE_IN_SCENARIO = ("scenario_id", "antecedent", "consequent")
 
 
 def business_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce and write the one-to-one cross-sell rules, without near-identical names, by expected revenue."""
+    """Rank the cross-sells that a shop can act on, and write ``business_rules.csv``.
+
+    These are the rules with one name on each side, unless one name contains the other, like "Plum" and "Net of
+    Plums". ``rule_rank`` goes by expected revenue, then lift, then confidence.
+    """
     ranked = mine_business_rules(open_history(spark, data_dir))
     BUSINESS_RULES.write(ranked.orderBy("rule_rank"), Outputs(spark, output_dir).folder)
     return ranked
 
 
-def open_business_rules(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
-    """The business rules stored in ``rules_dir``, or else freshly mined from ``data_dir``."""
+def open_business_rules(spark: SparkSession, history_dir: str, rules_dir: str | None = None) -> DataFrame:
+    """The business rules stored in ``rules_dir``, or else freshly mined from ``history_dir``."""
     if rules_dir is None:
-        return mine_business_rules(open_history(spark, data_dir))
+        return mine_business_rules(open_history(spark, history_dir))
     return BUSINESS_RULES.read(spark, rules_dir)
 
 
 def top_rules_per_item(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules_dir: str | None = None, limit: int = 3
 ) -> DataFrame:
-    """Find and write, for each product, the cross-sells with the highest expected revenue."""
+    """Choose what to show next to each product, and write ``top_rules_per_item.csv``.
+
+    These are the first ``limit`` business rules of each antecedent, so the ones that earn most.
+    """
     best = rules.best_per_antecedent(open_business_rules(spark, data_dir, rules_dir), limit)
     TOP_RULES_PER_ITEM.write(best, Outputs(spark, output_dir).folder)
     return best.select(*TOP_RULES_PER_ITEM.schema)
 
 
 def top_bundles(spark: SparkSession, data_dir: str, rules_dir: str | None = None, limit: int = 20) -> DataFrame:
-    """List the product bundles with the highest expected revenue."""
+    """Shortlist the pairs of products most worth promoting together.
+
+    These are the first ``limit`` business rules. Each direction of a pair has its own row.
+    """
     best = open_business_rules(spark, data_dir, rules_dir).filter(F.col("rule_rank") <= limit)
     return best.selectExpr("int(rule_rank) AS rank", "antecedent", "consequent", *FIGURES, "expected_revenue")
 
 
 def rule_lookup(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
-    """List for each product the products that it can be bundled with, best first."""
+    """Index the business rules by product, for a bundle picker.
+
+    One row per antecedent with all its partners, best first, and the value of the best.
+    """
     return rules.bundle_partners(open_business_rules(spark, data_dir, rules_dir))
 
 
 def revenue_projection(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
-    """Project the monthly revenue of every business rule under every planning scenario."""
+    """Estimate what each business rule brings in a month under each of the ``promo_scenarios``.
+
+    The gain is the rule's expected revenue times the monthly orders that adopt it. Empty settings take defaults.
+    """
     planned = Tables(spark, data_dir)["promo_scenarios"]
     projected = scenarios.project_revenue(open_business_rules(spark, data_dir, rules_dir), planned)
     return projected.select(*_RULE_IN_SCENARIO, "effective_orders", "expected_revenue", "monthly_gain")
 
 
 def promotion_impact(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
-    """Compare the revenue and discount cost of targeted and blanket promotions, per business rule and scenario."""
+    """Weigh a discount for chosen customers against one for everybody, per business rule and scenario.
+
+    No extra sales are assumed, so the ``_roi`` columns are what the discount costs, as a negative amount.
+    """
     planned = Tables(spark, data_dir)["promo_scenarios"]
     weighed = scenarios.weigh_promotions(open_business_rules(spark, data_dir, rules_dir), planned)
     figures = ("targeted_revenue", "targeted_roi", "untargeted_revenue", "untargeted_roi")
@@ -75,7 +94,7 @@ def promotion_impact(spark: SparkSession, data_dir: str, rules_dir: str | None =
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Compute a dashboard's headline figures from the stored customer segments and business rules.
+    """Sum up the stored segments and business rules in one row, for the top of a dashboard.
 
     Both are read from ``results_dir``. Without it they are first built from ``data_dir`` and stored.
     """

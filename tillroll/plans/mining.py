@@ -16,6 +16,7 @@ from tillroll.operators.itemsets import Support
 from tillroll.operators.joins import salted_join
 from tillroll.operators.rules import FIGURES, PAIR, SIDES
 from tillroll.operators.sampling import sample_exactly
+from tillroll.operators.segment_rules import compare_segments
 from tillroll.parallel import side_by_side
 from tillroll.plans.baskets import TOP_NAMES
 from tillroll.sources.artifacts import ALL_RULES, BUSINESS_RULES, TOP_RULES_PER_ITEM
@@ -66,9 +67,12 @@ def mine_priced_rules(
     min_confidence: float = MIN_CONFIDENCE,
     min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """Mine rules of any size, value them with prices, and write all rules, business rules and top rules per item.
+    """Find what is bought together and what that is worth: the main mining run.
 
-    ``data_dir`` holds the stored priced lines or the source tables; with neither, the job stops.
+    Either side of a rule may hold any number of the ``top_names`` best-selling names. Its ``expected_revenue`` is
+    its support times the price of all its names. Writes ``all_rules.csv``, ``business_rules.csv`` and
+    ``top_rules_per_item.csv``. ``data_dir`` holds the stored priced lines or the source tables; with neither, the
+    job stops.
     """
     mined = stage(mine_rules(open_history(spark, data_dir), top_names, min_support, min_confidence, min_lift))
     ranked = rules.rank_by_revenue(rules.one_to_one(mined))
@@ -83,7 +87,11 @@ def mine_priced_rules(
 
 
 def rule_interest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every mined rule readable labels, and its leverage, conviction, Jaccard and Kulczynski scores."""
+    """Judge the mined rules by measures beyond confidence and lift.
+
+    One row per rule with printable sides, the support of each, and its leverage, conviction, Jaccard and Kulczynski
+    scores.
+    """
     mined = mine_rules(open_history(spark, data_dir), priced=False)
     return rules.with_labels(rules.with_interest_figures(mined)).select(
         *SIDES, "antecedents_str", "consequents_str", "antecedent_support", "consequent_support", *INTEREST_FIGURES
@@ -93,16 +101,20 @@ def rule_interest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """Find all frequent product sets of any size, with their price and expected revenue."""
+    """List the combinations of best sellers that enough baskets hold, as candidates for bundles.
+
+    Sets may have any size. Each comes with the price of its names and the revenue per basket that it stands for;
+    prices never decide which sets appear.
+    """
     vocabulary, baskets = _baskets(spark, data_dir, top_names, priced=True)
     valued = rules.with_value(_named_itemsets(vocabulary, baskets, Support(min_support)), "itemset_utility")
     return valued.select("itemset", "support_count", "support", "itemset_utility", "expected_revenue")
 
 
 def min_count_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
-    """Find all product sets, over the whole catalog, that reach a minimum number of baskets.
+    """List the combinations, from the whole catalog, that a minimum number of baskets hold.
 
-    That number is ``min_support`` of all baskets, rounded down.
+    That number is ``min_support`` of all baskets, rounded down, and at least 1.
     """
     found = _named_itemsets(*_baskets(spark, data_dir), Support(min_support, round_down=True))
     return found.select("itemset", "support_count", "support")
@@ -111,7 +123,10 @@ def min_count_itemsets(spark: SparkSession, data_dir: str, min_support: float =
 def support_by_itemset_size(
     spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
-    """Show how the number and the mean support of frequent sets fall with their size."""
+    """Show how large a bundle the baskets can bear.
+
+    One row per size, with the number of frequent sets of that size and their mean support.
+    """
     _, baskets = _baskets(spark, data_dir, top_names)
     by_size = itemsets.frequent_itemsets(baskets, Support(min_support)).groupBy(F.size("itemset").alias("itemset_size"))
     return by_size.agg(F.expr("count(*) AS itemset_count"), F.expr("avg(support_count / basket_count) AS avg_support"))
@@ -123,9 +138,10 @@ def support_sweep(
     supports: Sequence[float] = (0.001, 0.002, 0.003, 0.005),
     min_confidence: float = 0.2,
 ) -> DataFrame:
-    """Count the itemsets and rules that several support thresholds yield, to choose one.
+    """Try several minimum supports on the whole catalog, to see how much each would find.
 
-    Whatever passes a higher threshold passes the lowest, so the baskets are mined only once.
+    One row per threshold with its numbers of itemsets and rules. Whatever passes a higher threshold passes the
+    lowest, so the baskets are mined only once.
     """
     _, baskets = _baskets(spark, data_dir)
     frequent = itemsets.frequent_itemsets(baskets, Support(min(supports)))
@@ -140,7 +156,10 @@ def sampled_itemsets(
     min_support: float = 0.01,
     sample_size: int = 10_000,
 ) -> DataFrame:
-    """Report the frequent itemsets of a random sample of baskets, for a quick first look."""
+    """Get a quick first look at the frequent sets, from a random sample of baskets.
+
+    Supports are those within the sample. Writes the readable report ``sampled_itemsets.csv``, commonest set first.
+    """
     vocabulary, baskets = _baskets(spark, data_dir, top_names)
     sample = sample_exactly(baskets, "order_id", sample_size)
     found = stage(_named_itemsets(vocabulary, sample, Support(min_support, round_down=True)))
@@ -158,7 +177,11 @@ def sampled_rules(
     top_names: int = 200,
     sample_size: int = 5000,
 ) -> DataFrame:
-    """Mine rules of any lift from a random sample of baskets, for a quick first look, and write them."""
+    """Get a quick first look at the rules, from a random sample of baskets.
+
+    Lift is not filtered, so products that avoid each other show up too. Writes ``sampled_rules.csv`` and logs how
+    many itemsets and rules were found.
+    """
     vocabulary, baskets = _baskets(spark, data_dir, top_names)
     frequent = itemsets.frequent_itemsets(sample_exactly(baskets, "order_id", sample_size), Support(min_support))
     named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence), *SIDES)
@@ -176,7 +199,11 @@ def sample_vs_full_rules(
     top_names: int = 200,
     sample_size: int = 5000,
 ) -> DataFrame:
-    """Compare the rules mined from a sample of baskets with those from all baskets, in one row."""
+    """Show how many rules mining a sample misses or makes up.
+
+    One row with the numbers of baskets and rules in the sample and in the whole history, and of rules found in
+    both.
+    """
 
     def mine(baskets: DataFrame) -> DataFrame:
         return rules.derive_rules(itemsets.frequent_itemsets(baskets, Support(min_support)), min_confidence)
@@ -211,7 +238,11 @@ def mine_rules_by_label(history: History, labelled_users: DataFrame, label: str)
 def rules_by_buyer_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_orders: int = 50
 ) -> DataFrame:
-    """Mine rules separately for frequent and irregular buyers, and write one rule table for each."""
+    """Find out whether frequent and irregular buyers combine different products.
+
+    Each type's figures refer to its own baskets. Writes ``rules_by_buyer_type.csv`` with a subfolder per type;
+    :func:`mine_rules_by_label` takes any other labeling.
+    """
     history = open_history(spark, data_dir)
     mined = mine_rules_by_label(history, customers.label_buyers(history, min_orders), "buyer_type")
     Outputs(spark, output_dir).csv("rules_by_buyer_type", mined, partition_by=["buyer_type"])
@@ -219,7 +250,11 @@ def rules_by_buyer_type(
 
 
 def rules_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
-    """Segment the customers, then mine and write one rule table per segment."""
+    """Give each customer segment rules of its own.
+
+    Each cluster's figures refer to its own baskets. Writes ``rules_by_cluster.csv`` with a subfolder per cluster,
+    and none left from an earlier run.
+    """
     history = open_history(spark, data_dir)
     segmented = segments.segment(segments.FeatureSpace.of(customers.line_features(history)), clusters).customers
     mined = mine_rules_by_label(history, segmented, "cluster")
@@ -227,6 +262,16 @@ def rules_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None
     return mined
 
 
+def cluster_rule_report(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Find out in which of the shop's own segments cross-selling works best.
+
+    One row per cluster with rules, ranked by their mean lift. A cluster with fewer rules than the median is marked
+    as having diverse baskets.
+    """
+    mined = rules_by_cluster(spark, data_dir, clusters=clusters)
+    return compare_segments(mined.withColumnRenamed("cluster", "segment")).withColumnRenamed("segment", "cluster")
+
+
 def _baskets(
     spark: SparkSession, data_dir: str, top_names: int | None = None, priced: bool = False
 ) -> tuple[Vocabulary, DataFrame]:

@@ -17,6 +17,7 @@ from tillroll.operators.shopping import product_sales
 from tillroll.parallel import side_by_side
 from tillroll.plans.merchandising import open_business_rules
 from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT
+from tillroll.plans.rule_review import open_saved_rules
 from tillroll.plans.validation import Study
 from tillroll.sources.artifacts import PRICED_LINES
 from tillroll.sources.history import History, open_history
@@ -50,7 +51,12 @@ def recommend_cascade(
     min_confidence: float = MIN_CONFIDENCE,
     avoid_similar: bool = True,
 ) -> DataFrame:
-    """Recommend products for every cart: by rules, else by department best sellers, padded with overall ones."""
+    """Suggest ``top_k`` products for each of the ``carts``, even where no rule applies.
+
+    Rules come first. A cart that triggers none gets the best sellers of its departments, and any list is padded
+    with overall best sellers; ``source`` tells which it was. Sales are read from the priced lines stored in
+    ``lines_dir``, if given, and the job stops if they are not there.
+    """
     carts = Tables(spark, data_dir)["carts"]
     cascade = prepare_cascade(spark, data_dir, rules_dir, lines_dir, min_lift, min_confidence)
     return cascade.recommend(carts, top_k, avoid_similar)
@@ -59,7 +65,11 @@ def recommend_cascade(
 def resolve_cart_terms(
     spark: SparkSession, data_dir: str, rules_dir: str | None = None, cutoff: float = 0.6
 ) -> DataFrame:
-    """Split typed carts into terms, and match each to the closest product name that the rules know."""
+    """Work out which products the customers meant in the ``typed_carts``.
+
+    One row per comma-separated term, with the most similar name among those in the business rules. A term that no
+    name resembles by at least ``cutoff`` stands for itself.
+    """
     terms = spelling.cart_terms(Tables(spark, data_dir)["typed_carts"])
     return spelling.resolve_terms(terms, recommend.rule_names(open_business_rules(spark, data_dir, rules_dir)), cutoff)
 
@@ -72,23 +82,33 @@ def recommend_fuzzy(
     min_confidence: float = MIN_CONFIDENCE,
     avoid_similar: bool = True,
 ) -> DataFrame:
-    """Recommend products for typed carts despite typos and partial names, else from the highest-revenue rules."""
+    """Suggest products for each of the ``typed_carts``, forgiving typos and half-typed names.
+
+    The rules of all terms are pooled by expected revenue. A cart that none of them serves gets the consequents that
+    earn most overall, with the ``source`` 'fallback'.
+    """
     carts = Tables(spark, data_dir)["typed_carts"]
     rules = open_business_rules(spark, data_dir, rules_dir)
     return recommend.recommend_for_typed_carts(carts, rules, min_lift, min_confidence, avoid_similar)
 
 
 def recommend_by_confidence(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
-    """List for every cart the most reliable validated one-to-one rules that its items trigger."""
+    """Show for each cart the validated one-to-one rules most likely to come true.
+
+    This lists rules, not products: a consequent may come up twice, or be in the cart already.
+    """
     carts = Tables(spark, data_dir)["carts"]
     ranked = rank_by_confidence(Study.of(spark, data_dir).mine_named_pairs())
     shown = (*PAIR, "confidence", "lift")
     return recommend.triggered_pairs(carts, ranked.select(*shown, "rule_rank"), top_k).select("cart_id", "rank", *shown)
 
 
-def cart_matching_rules(spark: SparkSession, data_dir: str, top_k: int = 3) -> DataFrame:
-    """Find for every cart the most reliable saved rules of any size whose whole antecedent it holds."""
-    tables = Tables(spark, data_dir)
+def cart_matching_rules(spark: SparkSession, data_dir: str, rules_dir: str | None = None, top_k: int = 3) -> DataFrame:
+    """Try saved rules on real carts: the most confident ones whose antecedents a cart holds in full.
+
+    Rules may have any size. They are those saved or mined in ``rules_dir``, or else in ``data_dir``.
+    """
+    carts = Tables(spark, data_dir)["carts"]
     shown = ("rule_id", *SIDES, "confidence", "lift")
-    saved = clean_rules(tables["saved_rules"]).select(*shown)
-    return recommend.triggered_rules(tables["carts"], saved, top_k).select("cart_id", "rank", *shown)
+    saved = clean_rules(open_saved_rules(spark, rules_dir or data_dir)).select(*shown)
+    return recommend.triggered_rules(carts, saved, top_k).select("cart_id", "rank", *shown)

@@ -34,10 +34,11 @@ def full_refresh(
     processed_dir: str | None = None,
     stages: Sequence[str] = STAGES,
 ) -> DataFrame:
-    """Run enrichment, segmentation and rule mining end to end, going on from the last finished stage.
+    """Rebuild everything that the dashboards and recommenders read, going on where the last run stopped.
 
-    ``data_dir`` holds the raw tables, ``interim_dir`` gets the enriched lines and ``processed_dir`` the segments and
-    rules. Name ``stages`` to start some alone. Returns the row count of each of their outputs, as read back.
+    The stages are 'enrich', 'segment' and 'mine'; name ``stages`` to start some alone. ``data_dir`` holds the raw
+    tables, ``interim_dir`` gets the enriched lines and ``processed_dir`` the segments and rules. Returns the row
+    count of each output, as read back.
     """
     unknown = [name for name in stages if name not in STAGES]
     if unknown or not stages:

@@ -16,6 +16,8 @@ from tillroll.operators import rule_review, segment_rules, statistics
 from tillroll.operators.ranking import top
 from tillroll.operators.rules import FIGURES, SIDES, with_labels
 from tillroll.parallel import side_by_side
+from tillroll.sources.artifacts import ALL_RULES
+from tillroll.sources.handovers import read_rule_files
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
@@ -25,16 +27,31 @@ CORRELATED_METRICS = (*FIGURES, "rule_length", "leverage", "conviction", "jaccar
 EXPORTED_BOARDS = ("confidence_top50", "lift_top15")
 
 
+def open_saved_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``saved_rules`` of a folder, or else all rules that a mining run stored there; sides as text."""
+    tables = Tables(spark, folder)
+    if "saved_rules" not in tables and ALL_RULES.is_stored(spark, folder):
+        return read_rule_files(spark, ALL_RULES.path(folder))
+    return tables["saved_rules"]
+
+
 def import_saved_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn a saved rule file, whose name sets are text, into a clean typed table, and set the other rows aside."""
-    saved, outputs = Tables(spark, data_dir)["saved_rules"], Outputs(spark, output_dir)
+    """Make rules that arrive as text usable, with their sides as sorted arrays of names.
+
+    Writes ``clean_rules``, and ``rejected_rules`` for rows with an unreadable side or a missing figure. The text is
+    matched against a pattern and never evaluated.
+    """
+    saved, outputs = open_saved_rules(spark, data_dir), Outputs(spark, output_dir)
     parts = {"clean_rules": rule_review.clean_rules(saved), "rejected_rules": rule_review.rejected_rules(saved)}
     clean, _ = side_by_side(spark, (partial(outputs.table, name, rows) for name, rows in parts.items()))
     return clean.select("rule_id", *SIDES, *LENGTHS, "rule_length", *FIGURES)
 
 
 def rule_leaderboards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce four readable lists of the strongest rules, by lift and by confidence, and export the longer two."""
+    """Shortlist the rules with the highest lift and the highest confidence, on four boards.
+
+    Sides are joined into printable text. Writes ``confidence_top50.csv`` and ``lift_top15.csv``.
+    """
     leaders = rule_review.leaderboards(stage(_rules(spark, data_dir).select("rule_id", *FIGURES)))
     shown = ("board", "rank", "rule_id", "antecedents_str", "consequents_str", *FIGURES)
     boards = stage(with_labels(_with_sides(spark, data_dir, leaders)).select(*shown))
@@ -45,13 +62,19 @@ def rule_leaderboards(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def top_scored_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the best rules under each of five scores: strength, stability, explainability, novelty and quality."""
+    """Shortlist rules from five points of view, since no single figure tells which are best.
+
+    One list per ``score_name``; :data:`tillroll.operators.rule_review.SCORES` has the formulas.
+    """
     best = rule_review.top_by_score(stage(_rules(spark, data_dir).select("rule_id", "rule_length", *FIGURES)), limit)
     return _with_sides(spark, data_dir, best).select("score_name", "rank", "rule_id", *SIDES, "score")
 
 
 def actionable_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all rules sorted by actionability, which favours short and reliable ones."""
+    """Order all rules by confidence per name, and write ``actionable_rules.csv``.
+
+    A rule with few names is easier to turn into a promotion, so it ranks above an equally reliable long one.
+    """
     shown = (*SIDES, "rule_length", "confidence", "lift")
     ranked = rule_review.rank_by_actionability(_rules(spark, data_dir).select("rule_id", *shown))
     ranked = ranked.select("rule_id", "rank", *shown, "actionability")
@@ -60,32 +83,51 @@ def actionable_rules(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def sweet_spot_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Pick the most actionable rules among those that are both short and more reliable than average."""
+    """Shortlist the rules that are simple and reliable at once.
+
+    They have at most the median length and at least the mean confidence, and rank by confidence per name.
+    """
     rules = stage(_rules(spark, data_dir).select("rule_id", "rule_length", "confidence", "lift"))
     best = _with_sides(spark, data_dir, rule_review.sweet_spot(rules, limit))
     return best.select("rank", "rule_id", *SIDES, "confidence", "lift", "actionability")
 
 
 def consensus_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the rules that rank best across five interest measures together."""
+    """Shortlist the rules on which the interest measures agree.
+
+    The score is a rule's mean rank on confidence, lift, conviction, Jaccard and Kulczynski, as far as it has them.
+    Lower is better.
+    """
     scores = rule_review.consensus_scores(_figures(spark, data_dir))
     return top(scores, ["consensus_score", "rule_id"], limit).select("rank", "rule_id", "consensus_score")
 
 
 def pareto_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the rules that no other rule beats on both confidence and lift."""
+    """Keep the best trade-offs between confidence and lift.
+
+    A rule drops out if another is as good on both and better on one. Exact ties stay together.
+    """
     return rule_review.pareto_front(_figures(spark, data_dir)).select("rule_id", *FIGURES)
 
 
 def redundant_rules(spark: SparkSession, data_dir: str, prefer: str = "specific") -> DataFrame:
-    """Flag the rules that a more specific rule, or optionally a more general one, matches in confidence."""
+    """Mark the rules that add nothing, because another predicts the same at least as reliably.
+
+    By default that other rule has more antecedents, including all of this one's. With ``prefer='general'`` it has
+    only some of them.
+    """
     return rule_review.flag_redundant(stage(_rules(spark, data_dir).select("rule_id", *SIDES, "confidence")), prefer)
 
 
+def redundancy_counts(spark: SparkSession, data_dir: str, prefer: str = "specific") -> DataFrame:
+    """Show how much pruning would remove: the numbers of redundant rules and of the others."""
+    return redundant_rules(spark, data_dir, prefer).groupBy("is_redundant").agg(F.count("*").alias("rule_count"))
+
+
 def pruned_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefer: str = "specific"
 ) -> DataFrame:
-    """Export the rule table without its redundant rules."""
+    """Drop the redundant rules, and write the rest as ``pruned_rules.csv``."""
     rules = stage(_rules(spark, data_dir).select("rule_id", *SIDES, *FIGURES))
     kept = stage(rule_review.flag_redundant(rules, prefer).filter("NOT is_redundant").drop("is_redundant"))
     Outputs(spark, output_dir).csv("pruned_rules", kept)
@@ -95,18 +137,25 @@ def pruned_rules(
 def high_impact_rules(
     spark: SparkSession, data_dir: str, min_confidence: float = 0.6, min_lift: float = 2.0
 ) -> DataFrame:
-    """Select the rules that are strong on both confidence and lift, by fixed thresholds and by quantiles."""
+    """Keep the rules that stand out on confidence and on lift alike.
+
+    A flag tells whether a rule passes the fixed thresholds, and two more whether it reaches the 90th and the 85th
+    percentile of both figures.
+    """
     rules = _figures(spark, data_dir).select("rule_id", "confidence", "lift")
     return rule_review.high_impact(rules, min_confidence, min_lift)
 
 
 def rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize a saved rule table in one row."""
+    """Size up a rule table in one row: its rules, its different sides and its mean figures."""
     return rule_review.summary(_rules(spark, data_dir))
 
 
 def rule_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Describe and export the distribution of support, confidence, lift and side lengths."""
+    """Describe how the rules' figures and side lengths are spread, and write ``rule_statistics.csv``.
+
+    One row per metric, with exact quartiles.
+    """
     metrics = (*FIGURES, *LENGTHS)
     described = statistics.describe(statistics.value_counts(_rules(spark, data_dir), metrics), metrics)
     described = stage(described.withColumnRenamed("measure", "metric"))
@@ -115,85 +164,113 @@ def rule_statistics(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def top_rule_sides(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Find the most frequent whole antecedents and whole consequents."""
+    """Show which whole antecedents and whole consequents dominate the rules.
+
+    A side counts as one text, whatever the order in which its names were saved.
+    """
     return rule_review.commonest_sides(_rules(spark, data_dir), limit).select("side", "rank", "side_text", "rule_count")
 
 
 def item_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the single products that most often trigger rules, are recommended by them, or take part at all."""
+    """Show which single products dominate the rules.
+
+    There are three lists: by appearances among the antecedents, among the consequents, and on either side.
+    """
     return rule_review.commonest_items(_rules(spark, data_dir)).select("side", "rank", "product_name", "appearances")
 
 
 def rule_strength_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rules by strength class."""
+    """Grade the rules from 'Weak' to 'Very Strong' by confidence and lift, and count each grade."""
     classes = _figures(spark, data_dir).groupBy(rule_review.strength().alias("strength"))
     return classes.agg(F.count("*").alias("rule_count"))
 
 
 def rule_metric_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Bin the support, confidence and lift of the rules into equal-width histograms."""
+    """Prepare the data for charts of the rules' support, confidence and lift.
+
+    One row per metric and equal-width bin, empty bins included.
+    """
     values = _figures(spark, data_dir).unpivot([], list(FIGURES), "measure", "value").withColumn("weight", F.lit(1))
     binned = statistics.histogram(values, bins)
     return binned.withColumnsRenamed({"measure": "metric", "value_count": "rule_count"})
 
 
 def rule_density(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
-    """Count rules on a grid of support and lift."""
+    """Prepare a heat map of support against lift, which shows whether the strong rules are all rare.
+
+    One row per cell, empty cells included.
+    """
     grid = statistics.density_grid(_figures(spark, data_dir), "support", "lift", bins)
     return grid.withColumnRenamed("value_count", "rule_count")
 
 
 def rule_metric_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the interest measures and the length of the rules with each other."""
+    """Show which rule measures say the same thing, as a full matrix of Pearson coefficients.
+
+    Each pair of measures uses the rules where both are finite, since conviction often is not.
+    """
     return statistics.correlations(_rules(spark, data_dir), CORRELATED_METRICS)
 
 
 def confidence_sweep(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.5, 0.6)
 ) -> DataFrame:
-    """Show how the number and the mean lift of the rules change as the confidence threshold rises."""
+    """Try several minimum confidences, to see how many rules each leaves and with what mean lift."""
     return rule_review.sweep_confidence(_figures(spark, data_dir), thresholds)
 
 
 def quality_by_rule_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean confidence and lift of short and long rules."""
+    """Show whether longer rules are better: mean confidence and lift per number of names."""
     return rule_review.quality_by(_rules(spark, data_dir), "rule_length")
 
 
 def quality_by_support_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the mean confidence and lift of rules across support quintiles."""
+    """Show whether rarer rules are better: mean confidence and lift per fifth of the rules by support.
+
+    Rules with equal support share a bin, so there may be fewer than five.
+    """
     return rule_review.quality_by_support(_figures(spark, data_dir))
 
 
 def segment_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the segments, found from the names of their rule files, by number and strength of rules."""
+    """Find out in which segments cross-selling works best, from their saved rule files.
+
+    A file ``rules_segment_<segment>.csv`` makes a segment, and others are ignored. Segments rank by mean lift; one
+    with fewer rules than the median is marked as having diverse baskets.
+    """
     return segment_rules.compare_segments(_segment_rows(spark, data_dir))
 
 
 def top_rules_per_segment(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """List each segment's strongest rules, with their sides as they were saved."""
+    """Shortlist each segment's rules by lift, then confidence.
+
+    Sides are shown as they were saved.
+    """
     best = segment_rules.strongest_per_segment(_segment_rows(spark, data_dir), limit)
     return best.select("segment", "rank", "rule_id", *SIDES, "confidence", "lift")
 
 
 def segment_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rules that each pair of segments has in common."""
+    """Show how alike the segments are, by the distinct rules that each two of them share.
+
+    Rules are compared by their sides alone. Two segments that share nothing have a row with 0.
+    """
     rows = _segment_rows(spark, data_dir)
     return segment_rules.shared_rule_counts(rule_review.parse_sides(rows), rows)
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_review.clean_rules(Tables(spark, data_dir)["saved_rules"])
+    return rule_review.clean_rules(open_saved_rules(spark, data_dir))
 
 
 def _with_sides(spark: SparkSession, data_dir: str, shortlist: DataFrame) -> DataFrame:
     """Fetch the sides for a list of fixed length, which could therefore be chosen from figures alone."""
-    texts = Tables(spark, data_dir)["saved_rules"].select("rule_id", *SIDES)
+    texts = open_saved_rules(spark, data_dir).select("rule_id", *SIDES)
     return rule_review.parse_sides(texts.join(F.broadcast(shortlist), "rule_id"))
 
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["saved_rules"].filter(rule_review.has_figures())
+    return open_saved_rules(spark, data_dir).filter(rule_review.has_figures())
 
 
 def _segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,8 @@ REDUNDANT_RULES = f"""
 WITH {CLEAN_RULES}
 SELECT rule_id, antecedents, consequents, confidence, {_IS_REDUNDANT} AS is_redundant FROM rules r"""
 
+REDUNDANCY_COUNTS = f"SELECT is_redundant, count(*) AS rule_count FROM ({REDUNDANT_RULES}) GROUP BY is_redundant"
+
 PRUNED_RULES = f"""
 WITH {CLEAN_RULES}
 SELECT rule_id, antecedents, consequents, support, confidence, lift FROM rules r WHERE NOT {_IS_REDUNDANT}"""

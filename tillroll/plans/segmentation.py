@@ -41,14 +41,23 @@ def build_segments(
 def segment_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4, use_prices: bool = True
 ) -> DataFrame:
-    """Segment customers by order behaviour and spend, and write the segment table, the centres and the scaling."""
+    """Group customers who shop alike, by k-means on their standardized features.
+
+    Cluster 0 orders most often, and the same history always gives the same clusters. Writes
+    ``customer_segments.csv``, and the centres and scaling as ``segment_model.json``; :func:`build_segments` also
+    hands these back.
+    """
     return build_segments(spark, data_dir, output_dir, clusters, use_prices).customers.drop("point")
 
 
 def elbow_curve(
     spark: SparkSession, data_dir: str, max_clusters: int = 10, restarts: int = clustering.RESTARTS
 ) -> DataFrame:
-    """Fit k-means for 2 and more clusters and report the cost of each, to choose the number of segments."""
+    """Show what each further segment gains, to decide how many to use.
+
+    One row per ``k`` from 2 on with the ``inertia`` of its best fit: the summed squared distance of all customers
+    to their centres. The curve ends early if there are fewer different customers than clusters.
+    """
     space = _space(spark, data_dir)
     points, count = space.points(), space.scaling.row_count
     cluster_counts = range(2, clustering.count_distinct_points(points, up_to=max_clusters) + 1)
@@ -58,20 +67,30 @@ def elbow_curve(
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Measure how well each customer fits their segment, from -1 to 1."""
+    """Score how clearly each customer belongs to their segment, from -1 to 1.
+
+    Values near 0 mark customers between two segments. The score is exact, under squared Euclidean distance.
+    """
     found = segments.segment(_space(spark, data_dir), clusters)
     scored = clustering.with_silhouette(found.customers, len(found.scaling.features))
     return scored.select("user_id", "cluster", "silhouette")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Profile each customer segment by its size and its mean features."""
+    """Describe the typical customer of each segment.
+
+    One row per cluster with its size and the mean of each feature, in the feature's own unit.
+    """
     found = segments.segment(_space(spark, data_dir), clusters)
     return segments.profiles(found.customers, found.scaling.features)
 
 
 def segment_strategy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each customer their segment's persona, marketing goal, discount level and rank for wasted promotions."""
+    """Tell marketing how to treat each customer, and write ``segment_strategy.csv``.
+
+    The segment sets a persona, a goal and a discount level. ``promo_risk_rank`` is 1 in the segment where a
+    promotion is most likely wasted.
+    """
     planned = segments.with_strategy(segments.segment(_space(spark, data_dir), len(segments.STRATEGIES)).customers)
     planned = planned.select(
         "user_id", "cluster", "segment_name", "strategy_goal", "discount", "promo_waste_risk", "promo_risk_rank"
@@ -81,7 +100,11 @@ def segment_strategy(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def principal_component_variance(spark: SparkSession, data_dir: str, variance_target: float = 0.95) -> DataFrame:
-    """Find how many principal components it takes to explain most of the variance in the customer features."""
+    """Show how few dimensions the customer features really have.
+
+    One row per principal component with its share of the variance. The fewest leading ones that exceed
+    ``variance_target`` together are ``selected``.
+    """
     components = _space(spark, data_dir).components()
     needed = components.count_for(variance_target)
     shares = enumerate(zip(*components.explained()), start=1)
@@ -90,7 +113,10 @@ def principal_component_variance(spark: SparkSession, data_dir: str, variance_ta
 
 
 def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project every customer onto the principal components, for maps of the segments."""
+    """Give each customer coordinates for plotting: their scores on the principal components.
+
+    Signs are fixed, so the picture does not flip from one run to the next.
+    """
     space = _space(spark, data_dir)
     return space.standardized().select("user_id", *space.components().scores())
 
@@ -98,14 +124,21 @@ def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_on_components(
     spark: SparkSession, data_dir: str, clusters: int = 4, variance_target: float = 0.95
 ) -> DataFrame:
-    """Segment customers in the reduced space that keeps most of the variance."""
+    """Segment customers on their leading principal components only, leaving out minor variation.
+
+    As many components are kept as it takes to exceed ``variance_target``. Cluster 0 orders most often.
+    """
     return segments.segment_in_reduced_space(_space(spark, data_dir), clusters, variance_target)
 
 
 def cluster_agreement(
     spark: SparkSession, data_dir: str, clusters: int = 4, variance_target: float = 0.95
 ) -> DataFrame:
-    """Cross-tabulate the segments with those from the reduced space, and score their agreement beyond chance."""
+    """Check whether dropping the minor components changes who is grouped with whom.
+
+    Returns the cross table of :func:`segment_customers` and :func:`segment_on_components`. Its adjusted Rand index
+    ``ari`` is 1 for the same grouping and about 0 for unrelated ones.
+    """
     space = _space(spark, data_dir)
     full, reduced = side_by_side(
         spark,
@@ -121,9 +154,10 @@ def cluster_agreement(
 def cluster_stability(
     spark: SparkSession, data_dir: str, clusters: int = 4, draws: int = 8, sample_share: float = 0.8
 ) -> DataFrame:
-    """Test whether the segments survive refitting on random samples of the customers.
+    """Check whether the segments are real, by fitting them again on samples of the customers.
 
-    There are no rows if a sample would have fewer customers than clusters.
+    One row per sample, with its flattened cross table against the full fit and its adjusted Rand index. There are
+    no rows if a sample would have fewer customers than clusters.
     """
     space = _space(spark, data_dir)
     count = space.scaling.row_count

@@ -19,9 +19,10 @@ SEARCH_TERMS = ("chips", "soda", "yogurt", "milk")
 
 
 def shopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe basket size and diversity, orders per customer, order gaps, reorders and line prices.
+    """Describe how customers shop, in six distributions with exact quartiles.
 
-    The mean of 'reordered' is the shop's reorder rate.
+    The measures are products and departments per basket, orders per customer, days between orders, and the reorder
+    flag and price of a line. The mean of 'reordered' is the shop's reorder rate.
     """
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     per_basket = {"basket_size": "basket_size", "basket_diversity": "department_count"}
@@ -37,7 +38,11 @@ def shopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shopping_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Bin basket sizes, orders per customer and line prices into equal-width histograms."""
+    """Prepare the data for charts of basket size, orders per customer and line price.
+
+    One row per measure and equal-width bin, empty bins included. Prices are binned in whole cents, so rounding
+    never moves one across an edge.
+    """
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     sales = shopping.product_sales(history, "price").withColumn("line_price", cents("price"))
     values = [
@@ -49,7 +54,10 @@ def shopping_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> D
 
 
 def approx_shopping_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of basket size, orders per customer, order gaps and line prices in one pass."""
+    """Sketch the quartiles of the shopping measures, where exact ones are not worth a sort.
+
+    One row per measure and percent. An estimate's rank is off by less than a thousandth of the values.
+    """
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     measures = {
         "basket_size": shopping.basket_sizes(history),
@@ -63,48 +71,77 @@ def approx_shopping_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_department_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct orders, customers and products each department reaches."""
+    """Sketch how many different orders, customers and products each department has.
+
+    Lines are counted exactly. The distinct counts are typically within 1%, and cost no shuffle of ids.
+    """
     return shopping.department_reach(open_history(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """List the best-selling product names by number of order lines."""
+    """Rank the names that are ordered most.
+
+    Every order line counts, and products that share a name add up. Ties go by name.
+    """
     return shopping.best_sellers(open_history(spark, data_dir), limit).select("rank", "product_name", "line_count")
 
 
 def top_departments_and_aisles(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the departments and the aisles with the most order lines."""
+    """Rank the departments, and the aisles, that sell most.
+
+    Both lists count order lines and come from one pass; ``level`` tells them apart.
+    """
     return shopping.best_sections(open_history(spark, data_dir), limit).select("level", "rank", "name", "line_count")
 
 
 def orders_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders per weekday (0 is Sunday) and per hour of the day."""
+    """Show when orders come in, by weekday (0 is Sunday) and by hour.
+
+    An order that lacks one of the two still counts for the other.
+    """
     return shopping.order_times(Tables(spark, data_dir)["grocery_orders"])
 
 
 def product_reorder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every ordered name its volume and reorder rate, ranked by that rate, long tail included."""
+    """Find out which products customers come back for.
+
+    One row per ordered name with its lines, the share of them that are reorders, and its rank by that share. There
+    is no minimum volume, so filter on ``frequency`` before trusting the top.
+    """
     return shopping.reorder_stats(open_history(spark, data_dir))
 
 
 def order_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its basket size and the set of departments that it spans."""
+    """Show how large and how varied each basket is.
+
+    One row per order with lines: its number of products, and the sorted names of the departments they come from.
+    """
     return shopping.basket_contents(open_history(spark, data_dir))
 
 
 def repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select every order whose number says that it is not the customer's first."""
+    """Keep the orders of returning customers.
+
+    The stored order number decides: it must be above 1.
+    """
     return Tables(spark, data_dir)["grocery_orders"].filter("order_number > 1")
 
 
 def search_products(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = SEARCH_TERMS, limit: int = 20
 ) -> DataFrame:
-    """Find ordered products whose name contains a search term, with their aisle and department."""
+    """Look up how ordered products are spelled and where they are shelved.
+
+    Rules and carts need exact names, and this finds them. A term matches anywhere in a name, ignoring case; each
+    term lists its first ``limit`` matches alphabetically.
+    """
     found = shopping.search(open_history(spark, data_dir), terms, limit)
     return found.select("term", "rank", "product_name", "aisle", "department")
 
 
 def product_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lookup behind fallback recommendations: name, department, aisle and popularity."""
+    """List where each ordered name is shelved and how well it sells.
+
+    A name that is shelved in several places has a row for each, all with the lines of the whole name.
+    """
     return shopping.shelf_places(open_history(spark, data_dir))

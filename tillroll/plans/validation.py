@@ -82,7 +82,12 @@ def holdout_validated_rules(
     min_lift: float = MIN_LIFT,
     popularity_cap: float = POPULARITY_CAP,
 ) -> DataFrame:
-    """Mine rules on training baskets, drop those that push best sellers, and check the rest on held-out baskets."""
+    """Mine rules on four fifths of the baskets, and see whether the last fifth bears them out.
+
+    Rules whose consequents are in ``popularity_cap`` of the baskets or more are dropped, as these sell anyway. The
+    others get their held-out support and its gap to the training one. Writes ``validated_rules.csv``, and logs a
+    warning if it is empty.
+    """
     study = Study.of(spark, data_dir)
     with cached(study.baskets):
         trained = stage(study.mine_rules(min_support, min_confidence, min_lift, popularity_cap))
@@ -95,7 +100,11 @@ def holdout_validated_rules(
 
 
 def holdout_leaderboards(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """List the validated rules that hold most often on held-out baskets, and those whose support moves least."""
+    """Shortlist the validated rules that held up best.
+
+    The board 'most_confirmed' has those with the highest held-out support, and 'most_stable' those whose support
+    moved least.
+    """
     validated = holdout_validated_rules(spark, data_dir)
     most_confirmed = top(validated, [F.desc("val_support"), *SIDES], limit).withColumn("board", F.lit("most_confirmed"))
     most_stable = top(validated, ["support_gap", *SIDES], limit).withColumn("board", F.lit("most_stable"))
@@ -103,7 +112,11 @@ def holdout_leaderboards(spark: SparkSession, data_dir: str, limit: int = 10) ->
 
 
 def lift_ranked_pairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the validated one-to-one rules by lift, mark the best three per product, and export both lists."""
+    """Order the validated one-to-one rules by lift, for cross-selling that ignores prices.
+
+    Writes them as ``lift_ranked_pairs.csv`` and each antecedent's best three as ``top_pairs_per_item.csv``. Both
+    are read back, and the job fails if a row is missing.
+    """
     ranked = rules.rank_by_lift(Study.of(spark, data_dir).mine_named_pairs())
     leading = "row_number() OVER (PARTITION BY antecedent ORDER BY rule_rank) <= 3 AS in_top_three"
     pairs = stage(ranked.selectExpr(*PAIR, "rule_rank", leading, *FIGURES))
@@ -117,21 +130,31 @@ def lift_ranked_pairs(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def explain_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every validated rule into plain sentences for merchandisers."""
+    """Word each validated rule in two ways, for readers who do not think in support and lift.
+
+    Figures have two decimals, rounded half up from the exact fraction.
+    """
     study = Study.of(spark, data_dir)
     named = study.vocabulary.decode_sets(study.mine_rules(), *SIDES)
     return rules.with_sentences(named).select(*SIDES, "sentence", "lift_sentence")
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what share of the product range has at least one validated cross-sell rule."""
+    """Show for how much of the range there is anything to cross-sell.
+
+    One row: the names that trigger a validated one-to-one rule, out of all names in the training baskets.
+    """
     study = Study.of(spark, data_dir)
     with cached(study.baskets):
         return stage(validation.coverage(study.mine_pairs(), study.train))
 
 
 def next_item_hit_rate(spark: SparkSession, data_dir: str, max_k: int = 5) -> DataFrame:
-    """Measure how often the rules of the training baskets predict a hidden item of a held-out basket."""
+    """Estimate how good the recommendations are, by hiding one item of a held-out basket at a time.
+
+    One row per list length ``k``, with the share of trials in which the rest of the basket leads to the hidden
+    item.
+    """
     study = Study.of(spark, data_dir)
     with cached(study.baskets):
         pairs = study.vocabulary.decode_items(study.mine_pairs().selectExpr("*", "consequent AS name"), "name")

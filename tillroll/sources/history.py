@@ -11,6 +11,8 @@ from tillroll.sources.artifacts import PRICED_LINES
 from tillroll.sources.schemas import GROCERY_ORDERS, SOURCE_TABLES
 from tillroll.sources.tables import Tables
 
+Lookups = Tables | Mapping[str, DataFrame]
+
 # The tables that describe a product, each with its unique key. A table comes after the one that supplies its key.
 _CATALOG_KEYS = {
     "products": "product_id",
@@ -30,12 +32,7 @@ class History:
     A stream cannot be searched for huge orders, so it names those that it knows of in ``hot_orders``.
     """
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        tables: Tables | Mapping[str, DataFrame] | None = None,
-        hot_orders: Sequence[int] = (),
-    ):
+    def __init__(self, lines: DataFrame, tables: Lookups | None = None, hot_orders: Sequence[int] = ()):
         self._lines = lines
         self._tables = {} if tables is None else tables
         self._hot_orders = hot_orders if lines.isStreaming else None
@@ -47,7 +44,7 @@ class History:
         headers = self._missing_headers(rows, columns)
         if headers is not None:
             rows = salted_join(rows, headers, ["order_id"], "left", self._hot_orders)
-        return self.with_catalog(rows, *columns).select(*columns)
+        return with_catalog(rows, self._tables, *columns).select(*columns)
 
     def per_order(self, attributes: Sequence[str], *totals: Column, using: Sequence[str] = ()) -> DataFrame:
         """One row per ``order_id`` with lines: its header's ``attributes``, and ``totals`` over its lines.
@@ -55,13 +52,13 @@ class History:
         ``using`` names the catalog columns that ``totals`` read. Aggregating comes first, so even a huge order
         reaches the join as a single row.
         """
-        rows = self._aggregate(self.with_catalog(self._lines, *using), "order_id", attributes, totals)
+        rows = self._aggregate(with_catalog(self._lines, self._tables, *using), "order_id", attributes, totals)
         headers = self._missing_headers(rows, attributes)
         return rows if headers is None else rows.join(headers, "order_id", "left")
 
     def per_product(self, attributes: Sequence[str], *totals: Column) -> DataFrame:
         """One row per ordered ``product_id``: its catalog ``attributes``, and ``totals`` over its lines."""
-        return self.with_catalog(self._aggregate(self._lines, "product_id", attributes, totals), *attributes)
+        return with_catalog(self._aggregate(self._lines, "product_id", attributes, totals), self._tables, *attributes)
 
     def product_names(self) -> DataFrame:
         """``product_id`` and ``product_name`` of at least the ordered products."""
@@ -71,19 +68,6 @@ class History:
         """``order_id`` and ``user_id`` of at least the orders that have lines and a user."""
         return self._lookup("grocery_orders", "order_id", "user_id")
 
-    def with_catalog(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add those of the product, aisle, department and price ``columns`` that ``rows`` lack."""
-        present = rows.columns
-        added = [name for name in columns if name not in present]
-        needed, lookups = set(added), []
-        for table, key in reversed(_CATALOG_KEYS.items()):
-            if supplied := [name for name in SOURCE_TABLES[table] if name in needed and name != key]:
-                lookups.append((self._tables[table].select(key, *supplied), key))
-                needed |= {key} - set(present)
-        for lookup, key in reversed(lookups):
-            rows = rows.join(broadcast_if_small(lookup), key, "left")
-        return rows.select(*present, *added) if added else rows
-
     def _lookup(self, table: str, *columns: str) -> DataFrame:
         return self._tables[table].select(*columns) if table in self._tables else self.lines(*columns).distinct()
 
@@ -96,6 +80,20 @@ class History:
         return lines.groupBy(key, *(name for name in attributes if name in lines.columns)).agg(*totals)
 
 
+def with_catalog(rows: DataFrame, tables: Lookups, *columns: str) -> DataFrame:
+    """Add those of the product, aisle, department and price ``columns`` that ``rows`` lack, by left joins."""
+    present = rows.columns
+    added = [name for name in columns if name not in present]
+    needed, lookups = set(added), []
+    for table, key in reversed(_CATALOG_KEYS.items()):
+        if supplied := [name for name in SOURCE_TABLES[table] if name in needed and name != key]:
+            lookups.append((tables[table].select(key, *supplied), key))
+            needed |= {key} - set(present)
+    for lookup, key in reversed(lookups):
+        rows = rows.join(broadcast_if_small(lookup), key, "left")
+    return rows.select(*present, *added) if added else rows
+
+
 def open_history(spark: SparkSession, folder: str) -> History:
     """The history in a folder of source tables, or else in the folder where the priced lines were stored.
 

@@ -25,10 +25,13 @@ def stream_enrich_lines(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> RunningJob:
-    """Enrich and price order lines as they arrive, appending each exactly once to the base table."""
+    """Grow the table of priced lines as order lines come in.
+
+    Each line is appended exactly once, also across restarts.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    arriving = History(arrivals, Tables(spark, data_dir), _hot_orders(spark, arrivals_dir))
-    return lines.keep_enriched_lines(arriving, output_dir, every)
+    hot_orders = _hot_orders(spark, arrivals_dir)
+    return lines.keep_enriched_lines(arrivals, Tables(spark, data_dir), output_dir, every, hot_orders)
 
 
 def stream_product_stats(
@@ -39,9 +42,12 @@ def stream_product_stats(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> RunningJob:
-    """Keep each product's popularity and reorder rate current as order lines arrive."""
+    """Follow how much each name sells and how often it is reordered, as order lines come in.
+
+    The table has one row per name, and no line is ever too late.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    return lines.keep_product_stats(History(arrivals, Tables(spark, data_dir)), output_dir, every)
+    return lines.keep_product_stats(arrivals, Tables(spark, data_dir), output_dir, every)
 
 
 def stream_customer_features(
@@ -52,10 +58,13 @@ def stream_customer_features(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> RunningJob:
-    """Keep the six customer features current as order lines arrive."""
+    """Follow the features that segmentation uses, as order lines come in.
+
+    The table has one exact row per customer, even if the lines of an order are batches apart.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    arriving = History(arrivals, Tables(spark, data_dir), _hot_orders(spark, arrivals_dir))
-    return lines.keep_customer_features(arriving, output_dir, every)
+    hot_orders = _hot_orders(spark, arrivals_dir)
+    return lines.keep_customer_features(arrivals, Tables(spark, data_dir), output_dir, every, hot_orders)
 
 
 def stream_pair_rules(
@@ -66,7 +75,10 @@ def stream_pair_rules(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> RunningJob:
-    """Keep one-to-one co-purchase rules current while the lines of each order trickle in."""
+    """Follow the one-to-one rules of the whole catalog, as order lines come in.
+
+    After each batch the table holds the rules of all lines so far; a rule that no longer qualifies is gone.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
     return pairs.keep_pair_rules(arrivals, Tables(spark, data_dir), output_dir, every)
 
@@ -80,7 +92,10 @@ def stream_cart_recommendations(
     files_per_batch: int = FILES_PER_BATCH,
     rules_dir: str | None = None,
 ) -> RunningJob:
-    """Recommend five products for each cart as it arrives, answering retries only once."""
+    """Answer carts as they come in, with the suggestions of the cascade recommender.
+
+    Rules and best sellers are fixed when the job starts. A cart that is sent again is not answered again.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "carts", files_per_batch)
     return carts.keep_recommendations(arrivals, prepare_cascade(spark, data_dir, rules_dir), output_dir, every)
 
@@ -94,7 +109,10 @@ def stream_rule_firing(
     files_per_batch: int = FILES_PER_BATCH,
     rules_dir: str | None = None,
 ) -> RunningJob:
-    """Track day by day whether the business rules still hold in incoming carts."""
+    """Watch for business rules that go stale, by their daily support in the carts that come in.
+
+    The table has a row per UTC date and rule whose antecedent was in a cart. Late carts correct their own date.
+    """
     arrivals = read_arrivals(spark, arrivals_dir, "carts", files_per_batch)
     return carts.keep_rule_firing(arrivals, open_business_rules(spark, data_dir, rules_dir), output_dir, every)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import child
-from tillroll.sources.history import History
+from tillroll.sources.history import History, Lookups
 from tillroll.sources.schemas import CUSTOMER_FEATURES, PRICED_LINES
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runner import RunningJob, first_sightings, launch
@@ -13,19 +16,22 @@ from tillroll.streaming.runner import RunningJob, first_sightings, launch
 PRODUCT_STATS = {"product_name": "string", "frequency": "bigint", "reorder_rate": "double"}
 
 
-def keep_enriched_lines(arriving: History, folder: str, every: str | None = None) -> RunningJob:
+def keep_enriched_lines(
+    lines: DataFrame, tables: Lookups, folder: str, every: str | None = None, hot_orders: Sequence[int] = ()
+) -> RunningJob:
     """Enrich and price order lines as they arrive, appending each exactly once to the base table."""
-    lines, path = arriving.lines(*PRICED_LINES), child(folder, "priced_lines")
-    query = launch(lines.writeStream.format("parquet").option("path", path), folder, every)
-    return RunningJob(query, lambda: lines.sparkSession.read.schema(lines.schema).parquet(path))
+    priced, path = History(lines, tables, hot_orders).lines(*PRICED_LINES), child(folder, "priced_lines")
+    query = launch(priced.writeStream.format("parquet").option("path", path), folder, every)
+    return RunningJob(query, lambda: lines.sparkSession.read.schema(priced.schema).parquet(path))
 
 
-def keep_product_stats(arriving: History, folder: str, every: str | None = None) -> RunningJob:
+def keep_product_stats(lines: DataFrame, tables: Lookups, folder: str, every: str | None = None) -> RunningJob:
     """Keep each name's number of lines and reorder rate current. The state has one row per name."""
-    lines = arriving.lines("product_name", "reordered")
     stored = VersionedTable(lines.sparkSession, child(folder, "product_stats"), PRODUCT_STATS, ["product_name"])
     stats = (
-        lines.filter("product_name IS NOT NULL")
+        History(lines, tables)
+        .lines("product_name", "reordered")
+        .filter("product_name IS NOT NULL")
         .groupBy("product_name")
         .agg(F.count("*").alias("frequency"), F.avg("reordered").alias("reorder_rate"))
     )
@@ -33,27 +39,29 @@ def keep_product_stats(arriving: History, folder: str, every: str | None = None)
     return RunningJob(launch(writer, folder, every), stored.read)
 
 
-def keep_customer_features(arriving: History, folder: str, every: str | None = None) -> RunningJob:
+def keep_customer_features(
+    lines: DataFrame, tables: Lookups, folder: str, every: str | None = None, hot_orders: Sequence[int] = ()
+) -> RunningJob:
     """Keep the six customer features current, upserting only the customers that a batch changes.
 
-    Distinct counts become sums by counting each order and product of a customer only when it is first seen. That
-    takes one small state row per such pair, where a set per customer would grow without bound in a single row.
+    A customer's state is a few sums and their set of products, which cannot outgrow the product range. A set of
+    their orders could grow without bound, so an order instead adds one marker row when it is first seen.
     """
-    lines = arriving.lines("user_id", "order_id", "product_id", "days_since_prior_order", "price")
     stored = VersionedTable(lines.sparkSession, child(folder, "customer_features"), CUSTOMER_FEATURES, ["user_id"])
-    owned = lines.filter("user_id IS NOT NULL")
-    sightings = owned.selectExpr("user_id", "stack(2, true, order_id, false, product_id) AS (is_order, id)")
-    news = first_sightings(sightings.filter("id IS NOT NULL"), sightings.columns)
+    markers = first_sightings(lines.select("order_id"), ["order_id"]).withColumn("is_marker", F.lit(True))
     features = (
-        owned.unionByName(news, allowMissingColumns=True)
+        History(lines.unionByName(markers, allowMissingColumns=True), tables, hot_orders)
+        .lines("user_id", "is_marker", "product_id", "days_since_prior_order", "price")
+        .filter("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(
-            F.expr("count_if(is_order) AS total_orders"),
+            F.expr("count(is_marker) AS total_orders"),
             F.expr("count(product_id) AS total_products"),
-            F.expr("coalesce(stddev_samp(days_since_prior_order), 0) AS order_gap_std"),
-            F.expr("count_if(NOT is_order) AS unique_products"),
-            F.expr("coalesce(sum(price), 0) AS total_spent"),
+            F.expr("stddev_samp(days_since_prior_order) FILTER (WHERE is_marker IS NULL) AS order_gap_std"),
+            F.expr("bigint(size(collect_set(product_id))) AS unique_products"),
+            F.expr("sum(price) AS total_spent"),
         )
+        .fillna(0, ["order_gap_std", "total_spent"])
         .withColumn("avg_basket_size", F.expr("total_products / total_orders"))
     )
     writer = features.writeStream.outputMode("update").foreachBatch(stored.upsert)

@@ -8,8 +8,6 @@ and their pairs recounted from the stored baskets, so the rules are exact after
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,8 @@ from tillroll.operators.itemsets import Support
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.rules import derive_pairs
 from tillroll.sources.files import child
-from tillroll.sources.history import History
+from tillroll.sources.history import History, Lookups
 from tillroll.sources.schemas import RULE_FIGURES
-from tillroll.sources.tables import Tables
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.runner import RunningJob, launch
 
@@ -32,7 +29,7 @@ _PAIR_COUNTS = {"low": "bigint", "high": "bigint", "support_count": "bigint"}
 
 def keep_pair_rules(
     lines: DataFrame,
-    tables: Tables | Mapping[str, DataFrame],
+    tables: Lookups,
     folder: str,
     every: str | None = None,
     min_support: float = 0.002,
@@ -54,7 +51,7 @@ def keep_pair_rules(
 class PairCounts:
     """The tables behind the rules. Each batch reads them as they were before it, so it can safely be repeated."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Tables | Mapping[str, DataFrame], min_support: float):
+    def __init__(self, spark: SparkSession, folder: str, tables: Lookups, min_support: float):
         self._tables = tables
         self._frequent, self._promising = Support(min_support), Support(min_support / 2)
         self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH)
