@@ -10,7 +10,7 @@ import pytest
 
 from tests import shops
 from tests.support import write_shop
-from tillroll.operators.joins import BROADCAST_LIMIT_SETTING
+from tillroll.operators import joins
 from tillroll.session import build_session
 
 
@@ -45,13 +45,15 @@ def configure(spark):
 
 
 @pytest.fixture
-def spread_out(configure):
-    """Make small inputs behave like large ones: many partitions, and no table small enough to broadcast."""
+def spread_out(configure, monkeypatch):
+    """Make small inputs behave like large ones: many partitions, hot keys, and no table small enough to broadcast."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.5)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            BROADCAST_LIMIT_SETTING: -1,
+            joins.BROADCAST_LIMIT_SETTING: -1,
         }
     )
 

@@ -33,12 +33,12 @@ def test_salting_spreads_copies_and_nulls_over_the_tasks(spread_out, lopsided, l
     def largest_share(joined) -> float:
         return joined.groupBy(F.spark_partition_id()).count().selectExpr("max(count) / sum(count)").first()[0]
 
-    assert len(joins.find_hot_keys(lopsided, ["key"])) == 2
     assert largest_share(lopsided.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(joins.salted_join(lopsided, lookup, ["key"], "left")) < 1 / 4
 
 
-def test_even_keys_are_joined_without_salt(spark, lookup):
+def test_only_hot_keys_are_salted(spark, lopsided, lookup):
+    assert len(joins.find_hot_keys(lopsided, ["key"])) == 2
     rows = spark.range(100_000).selectExpr("id % 1000 AS key")
     assert "_salt" not in plan_of(joins.salted_join(rows, lookup, ["key"]))
 

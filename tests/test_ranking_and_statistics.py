@@ -35,7 +35,7 @@ def test_all_rows_are_numbered_in_order(rows):
 def test_groups_are_numbered_apart_and_null_is_a_group(rows):
     groups = [[key for key, kind, _ in ROWS if kind == wanted] for wanted in ("big", "small", None)]
     expected = [pair for keys in groups for pair in enumerate(keys, start=1)]
-    assert_same_rows(ranking.with_rank(rows, "rank", ["key"], by=["kind"]).select("rank", "key"), expected)
+    assert_same_rows(ranking.with_rank_per_group(rows, "rank", ["kind"], ["key"]).select("rank", "key"), expected)
     leading = ranking.top_per_group(rows, ["kind"], ["key"], 3)
     assert_same_rows(leading.select("rank", "key"), [pair for pair in expected if pair[0] <= 3])
 

@@ -38,6 +38,11 @@ def test_a_cut_that_lies_unusually_far_off_is_still_found(spark, monkeypatch):
     assert_same_rows(sampling.sample_exactly(rows, "id", 2000), rows_of(rows.orderBy(uniform("id")).limit(2000)))
 
 
+def test_an_overstated_total_is_reported(spark):
+    with pytest.raises(ValueError, match="fewer rows"):
+        sampling.sample_exactly(spark.range(3), "id", 5, total=10)
+
+
 def test_seeds_give_independent_samples(spark):
     first, second = (set(rows_of(sampling.sample_exactly(spark.range(8000), "id", 2000, seed))) for seed in (1, 2))
     assert is_plausible(len(first & second) / 2000, 0.25, 2000)

@@ -74,6 +74,7 @@ def forget_last_commit(output: Path) -> None:
 
 
 @each_stream
+@pytest.mark.usefixtures("spread_out")
 def test_a_crash_and_a_restart_change_nothing(spark, awkward_shop, configure, tmp_path, job, table, expected):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": 3})
     arrivals, output = tmp_path / "arrivals", tmp_path / "output"

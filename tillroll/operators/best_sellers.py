@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.offers import Picker, offer
-from tillroll.operators.ranking import with_rank
+from tillroll.operators.ranking import with_rank_per_group
 from tillroll.sources.scratch import stage
 
 # The last slot of each leading page. The rest of a list follows in pages of equal size, which are read together.
@@ -40,7 +40,7 @@ class BestSellers:
         totals = (F.sum("line_count").alias("popularity"), F.collect_set("department").alias("departments"))
         names = stage(sales.filter("product_name IS NOT NULL").groupBy("product_name").agg(*totals))
         listed = names.selectExpr("product_name", "popularity", _EACH_LIST)
-        slotted = with_rank(listed, "slot", [F.desc("popularity"), "product_name"], by=["department"])
+        slotted = with_rank_per_group(listed, "slot", ["department"], [F.desc("popularity"), "product_name"])
 
         page = sum(((F.col("slot") > end).cast("int") for end in LEADING_PAGES), F.expr(f"slot DIV {PAGE_SIZE}"))
         source = F.when(F.isnull("department"), "popular").otherwise("department")

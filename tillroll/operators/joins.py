@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 100
-_SAMPLE_SHARE = 0.001
+SAMPLE_SHARE = 0.001
 _SALTS_PER_PARTITION = 4
 
 
@@ -31,8 +31,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the heaviest keys with about :data:`HOT_KEY_ROWS` rows or more, estimated from a sample."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE_SHARE, SEED).groupBy("key").count()
-    heaviest = counts.filter(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, SEED).groupBy("key").count()
+    heaviest = counts.filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
     return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
 
 

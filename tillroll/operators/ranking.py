@@ -7,16 +7,20 @@ only one summary row per range and group is needed to carry a count or a total f
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import stage
 
 Order = Sequence[Column | str]
 
 RANGE = "_range"
 _PLACE = "_place"
+# Spark's row ids count the rows of each partition in their lower 33 bits.
+_ROW_IDS_PER_PARTITION = 2**33
 
 
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
@@ -34,17 +38,22 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int)
     return ranked.filter(F.col("rank") <= limit)
 
 
-def with_rank(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Number all rows from 1, within groups if ``by`` is given. ``order`` must leave no ties."""
-    in_order = rows.orderBy(*by, *order)
-    placed = stage(in_order.withColumns({RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
-    spans = placed.groupBy(RANGE, *by).agg(F.min(_PLACE).alias("first"), F.count("*").alias("size"))
-    earlier = F.coalesce(F.sum("size").over(earlier_ranges(by)), F.lit(0))
-    # As a struct, the key also matches where a group is null.
-    span = F.struct(RANGE, *by).alias("_span")
-    shifts = spans.select(span, (earlier + 1 - F.col("first")).alias("_shift"))
-    ranked = placed.select("*", span).join(shifts if by else F.broadcast(shifts), "_span")
-    return ranked.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
+def with_rank(rows: DataFrame, name: str, order: Order) -> DataFrame:
+    """Number all rows from 1. ``order`` must leave no ties."""
+    place = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION
+    placed = stage(rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), _PLACE: place}))
+    sizes = dict(placed.groupBy(RANGE).count().collect()) if len(placed.inputFiles()) > 1 else {}
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"coalesce(get(array({', '.join(map(str, starts))}), {RANGE}), 0)")
+    return placed.select(*rows.columns, (start + F.col(_PLACE) + 1).alias(name))
+
+
+def with_rank_per_group(rows: DataFrame, name: str, by: Sequence[str], order: Order) -> DataFrame:
+    """Number the rows of each of a few large groups from 1. Null is a group like any other."""
+    ranked = with_rank(rows, name, [*by, *order]).withColumn("_group", F.struct(*by))
+    starts = ranked.groupBy("_group").agg(F.min(name).alias("_start"))
+    joined = ranked.join(broadcast_if_small(starts), "_group")
+    return joined.select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name))
 
 
 def with_preceding(

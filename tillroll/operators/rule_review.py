@@ -128,7 +128,7 @@ def consensus_scores(rules: DataFrame, measures: Sequence[str] = CONSENSUS_MEASU
     ranked = with_preceding(value_counts(rules, measures), "ahead", F.sum, "weight", [F.desc("value")], by=["measure"])
     ranks = ranked.selectExpr("measure", "value", "coalesce(ahead, 0) + (weight + 1) / 2 AS mean_rank")
     values = rules.unpivot("rule_id", list(measures), "measure", "value")
-    ranked_values = salted_join(values, ranks, ["measure", "value"])
+    ranked_values = salted_join(values, ranks, ["value", "measure"])
     return ranked_values.groupBy("rule_id").agg(F.avg("mean_rank").alias("consensus_score"))
 
 

@@ -21,19 +21,18 @@ def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = SEED, total
     decides at the scan; only the few in between are sorted. Pass ``total`` if the number of rows is known.
     """
     total = rows.count() if total is None else total
-    if size >= total:
-        return rows
+    if not 0 < size < total:
+        return rows if size > 0 else rows.limit(0)
     draw = uniform(key, seed)
+    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
     margin = HEADROOM * (math.sqrt(size) + HEADROOM)
     while True:
         contenders = stage(rows.filter(draw < (size + margin) / total))
         is_certain = draw < (size - margin) / total
-        certain, possible = contenders.agg(F.count_if(is_certain), F.count("*")).first()
-        if certain <= size <= possible:
-            break
+        borderline = F.sort_array(F.collect_list(F.when(~is_certain, place)))
+        (last,) = contenders.agg(F.get(borderline, (size - 1 - F.count_if(is_certain)).cast("int"))).first()
+        if last is not None:
+            return contenders.filter(place <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key")))
+        if margin > total:
+            raise ValueError(f"There are fewer rows than the stated total of {total}.")
         margin *= 2
-
-    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-    admitted = contenders.filter(~is_certain).orderBy(draw, key).limit(size - certain)
-    last = admitted.agg(F.max(place).alias("last")).select("last.*").first()
-    return contenders.filter(is_certain | (draw < last.draw) | ((draw == last.draw) & (F.col(key) <= last.key)))

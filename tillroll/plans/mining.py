@@ -186,8 +186,9 @@ def sampled_rules(
     frequent = itemsets.frequent_itemsets(sample_exactly(baskets, "order_id", sample_size), Support(min_support))
     named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence), *SIDES)
     found = stage(named.selectExpr(*SIDES, "basket_count AS sample_size", "support_count", *FIGURES))
-    path = Outputs(spark, output_dir).csv("sampled_rules", found)
-    log.info("The sample has %d frequent itemsets and %d rules, written to %s.", frequent.count(), found.count(), path)
+    export = partial(Outputs(spark, output_dir).csv, "sampled_rules", found)
+    outcome = side_by_side(spark, [frequent.count, found.count, export])
+    log.info("The sample has %d frequent itemsets and %d rules, written to %s.", *outcome)
     return found
 
 

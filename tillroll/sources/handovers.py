@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.ranking import with_rank
+from tillroll.operators.ranking import with_rank, with_rank_per_group
 from tillroll.sources.csv_files import read_csv
 from tillroll.sources.files import child
 from tillroll.sources.schemas import INTEREST_FIGURES, RULE_FIGURES, RULE_SIDES_AS_TEXT
@@ -15,7 +15,7 @@ _FILE_ORDER = ("_block", "_row")
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` of every line. Large files are read in parallel."""
     lines = _with_origin(spark.read.text(folder)).withColumnRenamed("value", "line_text")
-    return with_rank(lines, "line_no", _FILE_ORDER, by=["file_name"]).select("file_name", "line_no", "line_text")
+    return with_rank_per_group(lines, "line_no", ["file_name"], _FILE_ORDER).select("file_name", "line_no", "line_text")
 
 
 def read_rule_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
