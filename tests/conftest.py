@@ -10,6 +10,7 @@ import pytest
 
 from tests import shops
 from tests.support import write_shop
+from tillroll import parallel
 from tillroll.operators import joins
 from tillroll.session import build_session
 
@@ -49,6 +50,7 @@ def spread_out(configure, monkeypatch):
     """Make small inputs behave like large ones: many partitions, hot keys, and no table small enough to broadcast."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(parallel, "LEAST_BYTES_TO_SPREAD", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -78,6 +80,11 @@ def awkward_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("awkward"), **shops.awkward_shop())
 
 
+@pytest.fixture(scope="session")
+def tiny_shop(tmp_path_factory):
+    return write_shop(tmp_path_factory.mktemp("tiny"), **shops.tiny_shop())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))

@@ -1,4 +1,4 @@
-"""Two small shops, entirely made up for the tests, damaged text included."""
+"""Three small shops, entirely made up for the tests, damaged text included."""
 
 from __future__ import annotations
 
@@ -79,6 +79,23 @@ def awkward_shop(seed: int = 7) -> dict[str, list]:
     return {**drawn, "order_files": _order_files(), "promo_scenarios": scenarios}
 
 
+def tiny_shop() -> dict[str, list]:
+    """So few rows that every list runs short, every figure is constant and some columns hold nothing but nulls."""
+    rule = ("['Plum', 'Rye']", "['Tea']", 0.0, 1.0, 2.0)
+    return {
+        "order_products": [(1, 1), (1, 2), (2, None), (3, 3)],
+        "grocery_orders": [(1, 1), (2, 2), (4, 3)],
+        "products": [(1, "Plum", 1, 1), (2, "Rye"), (3, "Tea", None, 2)],
+        "aisles": [(1, "fruit")],
+        "departments": [(1, "produce"), (2, "beverages")],
+        "carts": [(1, None, ["Rye", "Plum"]), (2, None, ["Plum"])],
+        "saved_rules": [(1, *rule)],
+        "segment_rule_files": [(1, "rules_segment_0.csv", *rule)],
+        "order_files": [("orders.csv", 1, "order_id")],
+        "promo_scenarios": [(1,)],
+    }
+
+
 def _sometimes(dice: random.Random, value, *others):
     return dice.choice(others or (None,)) if dice.random() < 0.08 else value
 

@@ -56,8 +56,9 @@ def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tu
     """Column names with Spark's names for their types, and the rows. As in the library, NaN is read as null."""
     with duckdb.connect() as connection:
         for table, columns in SOURCE_TABLES.items():
+            # DuckDB may answer isnan() from the file's statistics, which leave NaN out.
             selected = ", ".join(
-                f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name
+                f"if({name}::VARCHAR = 'nan', NULL, {name}) AS {name}" if kind == "double" else name
                 for name, kind in columns.items()
             )
             connection.execute(f"CREATE VIEW {table} AS SELECT {selected} FROM '{folder}/{table}.parquet'")

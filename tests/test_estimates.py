@@ -4,11 +4,15 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
+from tillroll.operators.shopping import department_reach
 from tillroll.plans import shopping
 from tillroll.plans.common_sql import PRICED_LINES
+from tillroll.sources.history import History
+from tillroll.sources.scratch import stage
+from tillroll.sources.tables import Tables
 
-pytestmark = pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop", "empty_shop"])
+each_shop = pytest.mark.parametrize("shop", ["medium_shop", "awkward_shop", "tiny_shop", "empty_shop"])
 
 MEASURES = {
     "basket_size": "SELECT count(product_id) FROM order_products GROUP BY order_id",
@@ -18,6 +22,7 @@ MEASURES = {
 }
 
 
+@each_shop
 def test_estimated_quartiles_are_within_a_thousandth_of_their_rank(spark, request, shop):
     shop = request.getfixturevalue(shop)
     found = {row[:2]: row[2:] for row in rows_of(shopping.approx_shopping_quartiles(spark, shop))}
@@ -31,6 +36,7 @@ def test_estimated_quartiles_are_within_a_thousandth_of_their_rank(spark, reques
             assert bisect_right(values, estimate) >= (pct / 100 - 0.001) * count - 1
 
 
+@each_shop
 def test_estimated_reach_is_within_three_percent(spark, request, shop):
     shop = request.getfixturevalue(shop)
     statement = f"""WITH {PRICED_LINES}
@@ -41,3 +47,12 @@ def test_estimated_reach_is_within_three_percent(spark, request, shop):
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     for estimates, counts in zip(found, expected):
         assert estimates[2:] == pytest.approx(counts[2:], rel=0.03)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_repeating_or_reordering_lines_changes_no_estimate(spark, medium_shop, partitions):
+    tables = Tables(spark, medium_shop)
+    twice = tables["order_products"].union(tables["order_products"])
+    mixed = twice.repartition(partitions).sortWithinPartitions("product_id")
+    expected = rows_of(shopping.approx_department_reach(spark, medium_shop).drop("line_count"))
+    assert_same_rows(department_reach(History(stage(mixed), tables)).drop("line_count"), expected)

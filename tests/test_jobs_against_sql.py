@@ -159,6 +159,12 @@ def test_on_awkward_rows_without_broadcasts(compare, awkward_shop, spread_out):
     compare(awkward_shop)
 
 
+@each_job
+def test_on_a_handful_of_rows_in_a_lenient_session(compare, tiny_shop, configure):
+    configure({"spark.sql.ansi.enabled": False, "spark.sql.adaptive.enabled": False})
+    compare(tiny_shop)
+
+
 @each_job
 def test_on_empty_tables(compare, empty_shop):
     compare(empty_shop)

@@ -29,7 +29,7 @@ def whole(column: str) -> Column:
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division that rounds down, for a positive divisor."""
+    """Integer division towards minus infinity, for a positive divisor."""
     divisor = F.lit(divisor)
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 

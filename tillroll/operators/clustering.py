@@ -1,4 +1,4 @@
-"""Repeatable k-means over customers with MLlib, and ways to judge the result.
+"""Repeatable k-means over customers with MLlib, and ways to assess the result.
 
 The functions here work on *points*: tables with a unique ``user_id`` and the coordinates in an array ``point``.
 """

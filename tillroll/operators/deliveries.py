@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_finite
 from tillroll.functions.text import split_csv_line
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import find_hot_keys, salted_join
 from tillroll.operators.ranking import top_per_group
+from tillroll.parallel import spread
 from tillroll.sources.schemas import GROCERY_ORDERS
 from tillroll.sources.scratch import stage
 
@@ -29,7 +30,9 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
     and absent ones are null. The result is stored, so that filtering it does not parse the lines again.
     """
     records = lines.filter("line_no != 1 AND line_text != ''")
-    records = salted_join(records, stage(_layouts(lines)), ["file_name"], "left")
+    huge_files = find_hot_keys(records, ["file_name"])
+    records = spread(records, "file_name", "line_no")
+    records = salted_join(records, stage(_layouts(lines)), ["file_name"], "left", huge_files)
     texts = {f"{name}_text": F.get("fields", f"{name}_place") for name in GROCERY_ORDERS}
     values = {name: _plain_number(F.col(f"{name}_text"), kind) for name, kind in GROCERY_ORDERS.items()}
     unfit = reduce(Column.__or__, ((F.col(f"{name}_text") != "") & F.isnull(name) for name in GROCERY_ORDERS))

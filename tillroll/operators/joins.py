@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED
+from tillroll.sources.files import stored_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -22,11 +23,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its size is within the limit. A larger one is left to a shuffle join.
 
     This is for stored tables of products or rules, which should spare the lines or carts a shuffle even when they
-    outgrow Spark's own threshold. Their size is worked out from their files; no job runs.
+    outgrow Spark's own threshold.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if stored_bytes(table) <= limit else table
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -51,7 +51,7 @@ class Picker:
         def consider(picked: Column, candidate: Column) -> Column:
             is_picked = F.exists(picked, lambda pick: pick["product_name"] == candidate["product_name"])
             is_passed_over = (F.size(picked) >= F.col("top_k")) | is_picked | self._clashes(candidate)
-            return F.when(is_passed_over, picked).otherwise(F.concat(picked, F.array(candidate)))
+            return F.when(is_passed_over, picked).otherwise(F.array_append(picked, candidate))
 
         return F.aggregate(offers, picks, consider)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small
@@ -77,6 +77,6 @@ def in_ranges(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
     return stage(rows.repartitionByRange(*by, *order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def earlier_ranges(by: Sequence[str]):
+def earlier_ranges(by: Sequence[str]) -> WindowSpec:
     """The window over a group's earlier ranges, for tables with one row per range and group."""
     return Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from tillroll.operators.joins import broadcast_if_small, salted_join
 from tillroll.operators.ranking import top, top_per_group, with_preceding, with_rank
 from tillroll.operators.rules import FIGURES, SIDES, with_labels, with_lengths
 from tillroll.operators.statistics import quantiles, value_counts
+from tillroll.parallel import spread
 from tillroll.sources.scratch import stage
 
 # Each board's length and the figures that order it, all descending.
@@ -65,7 +66,7 @@ def parse_sides(saved: DataFrame) -> DataFrame:
 
 def clean_rules(saved: DataFrame) -> DataFrame:
     """The usable rows of a saved rule table, typed and with their lengths."""
-    return with_lengths(parse_sides(saved.filter(has_figures())))
+    return with_lengths(parse_sides(spread(saved.filter(has_figures()), "rule_id")))
 
 
 def rejected_rules(saved: DataFrame) -> DataFrame:
@@ -211,6 +212,7 @@ def commonest_items(rules: DataFrame, per_side: int = 15, overall: int = 20) ->
             F.expr("count(*) AS either"),
         )
         .unpivot("product_name", ["antecedent", "consequent", "either"], "side", "appearances")
+        .filter("appearances > 0")
     )
     ranked = top_per_group(counts, ["side"], [F.desc("appearances"), "product_name"], max(per_side, overall))
     return ranked.filter(F.col("rank") <= F.when(F.col("side") == "either", overall).otherwise(per_side))

@@ -100,6 +100,12 @@ def department_reach(history: History) -> DataFrame:
     Tasks exchange HyperLogLog sketches of a few kilobytes instead of the ids themselves.
     """
     ids = {"approx_orders": "order_id", "approx_customers": "user_id", "approx_products": "product_id"}
-    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)).alias(name) for name, key in ids.items())
+    estimates = (_estimate_distinct(key).alias(name) for name, key in ids.items())
     lines = history.lines("department", *ids.values()).filter("department IS NOT NULL")
     return lines.groupBy("department").agg(F.count("*").alias("line_count"), *estimates)
+
+
+def _estimate_distinct(key: str) -> Column:
+    # A sketch that was never merged also draws on the order of its input. Merged with itself, it no longer does.
+    sketch = F.hll_sketch_agg(key, _SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

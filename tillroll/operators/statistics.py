@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_finite
@@ -176,7 +176,7 @@ def _quantiles(ranged: DataFrame, percents: Sequence[int]) -> DataFrame:
         wanted = runs.withColumn("pct", F.explode(F.lit(list(percents))))
         return wanted.filter("earlier <= (last * pct + 99) DIV 100 AND earlier + weight > last * pct DIV 100")
 
-    def weight_before(window) -> Column:
+    def weight_before(window: WindowSpec) -> Column:
         return F.coalesce(F.sum("weight").over(window), F.lit(0))
 
     last = F.sum("weight").over(Window.partitionBy("measure")) - 1

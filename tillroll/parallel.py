@@ -1,4 +1,4 @@
-"""Running independent Spark jobs at the same time, so that none leaves the cluster idle while it winds down."""
+"""Keeping all cores busy: running independent jobs at the same time, and dealing out inputs that cannot be split."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.files import stored_bytes
 
 MAX_CONCURRENT_JOBS = 9
+LEAST_BYTES_TO_SPREAD = 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
@@ -16,3 +20,14 @@ def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [outcome.result() for outcome in pending]
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a table of few files over all cores, ahead of parsing that costs much more than the shuffle.
+
+    A Parquet row group is read by a single task. A table that is sure to have enough of them is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if LEAST_BYTES_TO_SPREAD <= stored_bytes(rows) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, *unique_key)
+    return rows

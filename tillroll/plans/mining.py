@@ -87,7 +87,7 @@ def mine_priced_rules(
 
 
 def rule_interest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the mined rules by measures beyond confidence and lift.
+    """Assess the mined rules by measures beyond confidence and lift.
 
     One row per rule with printable sides, the support of each, and its leverage, conviction, Jaccard and Kulczynski
     scores.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import rule_review, segment_rules, statistics
 from tillroll.operators.ranking import top
 from tillroll.operators.rules import FIGURES, SIDES, with_labels
-from tillroll.parallel import side_by_side
+from tillroll.parallel import side_by_side, spread
 from tillroll.sources.artifacts import ALL_RULES
 from tillroll.sources.handovers import read_rule_files
 from tillroll.sources.outputs import Outputs
@@ -256,7 +256,7 @@ def segment_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     Rules are compared by their sides alone. Two segments that share nothing have a row with 0.
     """
     rows = _segment_rows(spark, data_dir)
-    return segment_rules.shared_rule_counts(rule_review.parse_sides(rows), rows)
+    return segment_rules.shared_rule_counts(rule_review.parse_sides(spread(rows, "rule_id")), rows)
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:

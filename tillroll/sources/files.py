@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -33,6 +33,11 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """Spark's figure for the size of a table, worked out from the files behind it. No job runs."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when a file or folder is rewritten or added to."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from tillroll.operators.joins import find_hot_keys
 from tillroll.plans.merchandising import open_business_rules
 from tillroll.plans.recommendations import prepare_cascade
-from tillroll.sources.history import History
 from tillroll.sources.tables import Tables
 from tillroll.streaming import carts, lines, pairs
 from tillroll.streaming.runner import FILES_PER_BATCH, RunningJob, read_arrivals
