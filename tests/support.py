@@ -42,7 +42,9 @@ def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     columns = SOURCE_TABLES[table]
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+    records = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+    # Statistics leave NaN out, and DuckDB would trust them over the values.
+    pq.write_table(records, path, write_statistics=False)
 
 
 def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -56,9 +58,8 @@ def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tu
     """Column names with Spark's names for their types, and the rows. As in the library, NaN is read as null."""
     with duckdb.connect() as connection:
         for table, columns in SOURCE_TABLES.items():
-            # DuckDB may answer isnan() from the file's statistics, which leave NaN out.
             selected = ", ".join(
-                f"if({name}::VARCHAR = 'nan', NULL, {name}) AS {name}" if kind == "double" else name
+                f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name
                 for name, kind in columns.items()
             )
             connection.execute(f"CREATE VIEW {table} AS SELECT {selected} FROM '{folder}/{table}.parquet'")

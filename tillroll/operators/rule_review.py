@@ -158,7 +158,8 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
     def as_role(role: str) -> DataFrame:
         return distinct.selectExpr(f"antecedents AS {role}", "consequents", f"best AS {role}_best")
 
-    nested = join_subsets(as_role("general"), "general", as_role("specific"), "specific", by=["consequents"])
+    specific = as_role("specific").filter("size(specific) > 1")
+    nested = join_subsets(as_role("general"), "general", specific, "specific", by=["consequents"])
     rivals = (
         nested.filter("size(general) < size(specific)")
         .groupBy(F.col(flagged).alias("antecedents"), "consequents")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import format_name_list, parse_name_list
@@ -27,13 +27,16 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
-    """Read a header CSV file, or a folder of them, matching the declared columns by name.
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = (), pattern: str = "*"
+) -> DataFrame:
+    """Read a header CSV file, or the files of a folder that fit ``pattern``, matching the declared columns by name.
 
     Other columns are ignored, absent ``optional`` ones are null, and so is an empty field. A value that does
     not fit its type stops the read, as does a file whose header disagrees with the others.
     """
-    header = spark.read.options(multiLine=True, **_DIALECT).csv(path).columns
+    options = {**_DIALECT, "pathGlobFilter": pattern}
+    header = spark.read.options(multiLine=True, **options).csv(path).columns
     absent = [name for name in schema if name not in header and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
@@ -41,9 +44,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collectio
     stored = {name: schema.get(name, "string").replace(_NAME_LIST_TYPE, "string") for name in header}
     # Only text can hold a line break. Files of numbers, which are the large ones, stay splittable.
     reader = spark.read.options(multiLine="string" in stored.values(), enforceSchema=False, mode="FAILFAST")
-    rows = reader.options(**_DIALECT).schema(ddl(stored)).csv(path)
+    rows = reader.options(**options).schema(ddl(stored)).csv(path)
 
-    def restore(name: str, kind: str):
+    def restore(name: str, kind: str) -> Column | str:
         if name not in header:
             return F.lit(None).cast(kind).alias(name)
         return parse_name_list(name).alias(name) if kind == _NAME_LIST_TYPE else name

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.ranking import with_rank, with_rank_per_group
 from tillroll.sources.csv_files import read_csv
-from tillroll.sources.files import child
 from tillroll.sources.schemas import INTEREST_FIGURES, RULE_FIGURES, RULE_SIDES_AS_TEXT
 
 _FILE_ORDER = ("_block", "_row")
@@ -24,7 +23,7 @@ def read_rule_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     The sides stay text. Interest figures that the files lack are null.
     """
     columns = {**RULE_SIDES_AS_TEXT, **RULE_FIGURES, **INTEREST_FIGURES}
-    rows = _with_origin(read_csv(spark, child(folder, pattern), columns, optional=INTEREST_FIGURES))
+    rows = _with_origin(read_csv(spark, folder, columns, optional=INTEREST_FIGURES, pattern=pattern))
     return with_rank(rows, "rule_id", ["file_name", *_FILE_ORDER]).select("rule_id", "file_name", *columns)
 
 

@@ -72,13 +72,16 @@ def keep_rule_firing(carts: DataFrame, rules: DataFrame, folder: str, every: str
             F.expr("count_if(array_contains(cart_items, consequent)) AS fired_carts"),
         )
     )
+    latest = VersionedTable(carts.sparkSession, child(folder, "changed_counts"), dict(counts.dtypes))
 
     def store(changed: DataFrame, batch: int) -> None:
-        with cached(changed) as rows:
-            dates = rows.filter("antecedent IS NULL").selectExpr("cart_date", "antecedent_carts AS cart_count")
-            unchanged = stored.read(before=batch).join(rows, key, "left_anti").select(*rows.columns)
-            current = rows.union(unchanged).join(dates, "cart_date").join(rules, ["antecedent", "consequent"])
-            current = current.withColumn("live_support", F.expr("fired_carts / cart_count"))
-            stored.upsert(current.withColumn("support_gap", F.expr("abs(live_support - support)")), batch)
+        # Each use of the batch would update the state again, so it is stored before it is joined with itself.
+        latest.replace(changed, batch)
+        rows = latest.read()
+        dates = rows.filter("antecedent IS NULL").selectExpr("cart_date", "antecedent_carts AS cart_count")
+        unchanged = stored.read(before=batch).join(rows, key, "left_anti").select(*rows.columns)
+        current = rows.union(unchanged).join(dates, "cart_date").join(rules, ["antecedent", "consequent"])
+        current = current.withColumn("live_support", F.expr("fired_carts / cart_count"))
+        stored.upsert(current.withColumn("support_gap", F.expr("abs(live_support - support)")), batch)
 
     return RunningJob(launch(counts.writeStream.outputMode("update").foreachBatch(store), folder, every), stored.read)

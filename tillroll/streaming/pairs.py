@@ -22,7 +22,8 @@ from tillroll.streaming.runner import RunningJob, launch
 
 PAIR_RULES = {"antecedent": "string", "consequent": "string", "support_count": "bigint", **RULE_FIGURES}
 _GROWTH = {"order_id": "bigint", "earlier": "array<string>", "added": "array<string>"}
-_NAME_COUNTS = {"name": "string", "support_count": "bigint", "basket_count": "bigint"}
+_THRESHOLDS = {"basket_count": "bigint", "min_count": "bigint", "tracking_count": "bigint"}
+_NAME_COUNTS = {"name": "string", "support_count": "bigint", **_THRESHOLDS}
 _TRACKED = {"name": "string", "item": "bigint"}
 _PAIR_COUNTS = {"low": "bigint", "high": "bigint", "support_count": "bigint"}
 
@@ -53,7 +54,11 @@ class PairCounts:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Lookups, min_support: float):
         self._tables = tables
-        self._frequent, self._promising = Support(min_support), Support(min_support / 2)
+        self._thresholds = F.struct(
+            "basket_count",
+            Support(min_support).min_count().alias("min_count"),
+            Support(min_support / 2).min_count().alias("tracking_count"),
+        )
         self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH)
         self._names = VersionedTable(spark, child(folder, "name_counts"), _NAME_COUNTS)
         self._tracked = VersionedTable(spark, child(folder, "tracked_names"), _TRACKED)
@@ -68,9 +73,7 @@ class PairCounts:
 
     def frequent_pairs(self) -> DataFrame:
         """The pairs that now reach the minimum support, with the counts of both names and of each."""
-        names = self._names.read().filter(self._frequent.is_reached())
-        names = names.withColumn("min_count", self._frequent.min_count())
-        pairs = self._pairs.read()
+        names, pairs = self._names.read().filter("support_count >= min_count"), self._pairs.read()
         for item, role, carried in (("low", "rare", ["basket_count", "min_count"]), ("high", "common", [])):
             spelled = self._tracked.read().selectExpr(f"item AS {item}", f"name AS {role}")
             counted = names.selectExpr(f"name AS {role}", f"support_count AS {role}_count", *carried)
@@ -96,15 +99,17 @@ class PairCounts:
     def _count_names(self, growth: DataFrame, batch: int) -> DataFrame:
         before = self._names.read(before=batch)
         old_baskets = before.selectExpr("coalesce(max(basket_count), 0)").scalar()
-        new_baskets = growth.selectExpr("count_if(size(earlier) = 0)").scalar()
-        counts = before.drop("basket_count").union(growth.select(F.explode("added"), F.lit(1)))
-        return _add_up(counts, "name").withColumn("basket_count", old_baskets + new_baskets)
+        new_baskets = growth.selectExpr("count_if(size(earlier) = 0) AS new")
+        baskets = new_baskets.select((F.col("new") + old_baskets).alias("basket_count"))
+        counts = before.drop(*_THRESHOLDS).union(growth.select(F.explode("added"), F.lit(1)))
+        counts = _add_up(counts, "name").withColumn("thresholds", baskets.select(self._thresholds).scalar())
+        return counts.select("*", "thresholds.*")
 
     def _count_pairs(self, growth: DataFrame, batch: int) -> DataFrame:
         names, tracked = self._names.read(), self._tracked.read(before=batch)
-        if names.filter(self._frequent.is_reached()).join(tracked, "name", "left_anti").isEmpty():
+        if names.filter("support_count >= min_count").join(tracked, "name", "left_anti").isEmpty():
             return _add_up(self._pairs.read(before=batch).union(_new_pairs(growth, tracked)), "low", "high")
-        promising = names.filter(self._promising.is_reached())
+        promising = names.filter("support_count >= tracking_count")
         self._tracked.replace(promising.withColumn("item", F.monotonically_increasing_id()), batch)
         return _add_up(_new_pairs(self._growth.read(), self._tracked.read()), "low", "high")
 
