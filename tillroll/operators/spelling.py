@@ -14,7 +14,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_terms
@@ -54,7 +54,8 @@ def _best_matches(spellings: DataFrame, known: DataFrame, cutoff: float) -> Data
     name_blocks = max(1, math.ceil(name_count / NAMES_PER_BLOCK))
     tasks = term_blocks * name_blocks
 
-    def by_task(rows: DataFrame, first: str, count: int, step: int):
+    def by_task(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
+        """Send each row to the tasks in its block's row, or column, of the grid of term blocks by name blocks."""
         visited = F.expr(f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}))")
         return rows.withColumn("task", visited).repartitionById(tasks, "task").groupBy("task")
 

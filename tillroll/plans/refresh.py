@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +62,9 @@ def full_refresh(
     return reduce(DataFrame.union, counts)
 
 
-def _run_stage(spark: SparkSession, name: str, job, inputs: Sequence[str], input_dir: str, output_dir: str) -> None:
+def _run_stage(
+    spark: SparkSession, name: str, job: Callable, inputs: Sequence[str], input_dir: str, output_dir: str
+) -> None:
     receipt_path = child(output_dir, f"_{name}_receipt.json")
     receipt = json.dumps({path: fingerprint(spark, path) for path in inputs}, indent=2)
     is_stored = all(artifact.is_stored(spark, output_dir) for artifact in ARTIFACTS if artifact.stage == name)

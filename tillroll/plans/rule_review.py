@@ -1,7 +1,7 @@
 """Reviews of rule tables that were saved as files, whole or per segment.
 
-A rule that is listed several times counts each time. Reviews that only look at figures keep rules whose sides are
-unreadable.
+``data_dir`` holds the ``saved_rules`` or ``segment_rule_files``, or is the folder that a mining run wrote to. A rule
+that is listed several times counts each time. Reviews that only look at figures keep rules whose sides are unreadable.
 """
 
 from __future__ import annotations

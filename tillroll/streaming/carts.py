@@ -36,7 +36,7 @@ def keep_recommendations(
     top_k: int = DEFAULT_TOP_K,
     avoid_similar: bool = True,
 ) -> RunningJob:
-    """Recommend products for each cart as it arrives, answering retries only once."""
+    """Append the cascade's suggestions for each cart that has not been seen before to ``recommendations``."""
     stored = VersionedTable(carts.sparkSession, child(folder, "recommendations"), RECOMMENDATIONS)
 
     def answer(new_carts: DataFrame, batch: int) -> None:

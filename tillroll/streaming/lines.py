@@ -19,7 +19,7 @@ PRODUCT_STATS = {"product_name": "string", "frequency": "bigint", "reorder_rate"
 def keep_enriched_lines(
     lines: DataFrame, tables: Lookups, folder: str, every: str | None = None, hot_orders: Sequence[int] = ()
 ) -> RunningJob:
-    """Enrich and price order lines as they arrive, appending each exactly once to the base table."""
+    """Append each line, with all its lookups, to ``priced_lines``. Spark's file sink makes that exactly-once."""
     priced, path = History(lines, tables, hot_orders).lines(*PRICED_LINES), child(folder, "priced_lines")
     query = launch(priced.writeStream.format("parquet").option("path", path), folder, every)
     return RunningJob(query, lambda: lines.sparkSession.read.schema(priced.schema).parquet(path))

@@ -1,4 +1,4 @@
-"""One-to-one rules, kept current while the lines of each order trickle in.
+"""One-to-one rules over a stream of order lines, in which a basket may grow over many batches.
 
 Counting every pair of names would square each basket and fill the state with pairs that never matter. Only pairs
 of *tracked* names are counted: those that had half the minimum support when the counts were last rebuilt. A batch
