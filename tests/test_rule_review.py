@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import assert_same_rows
-from tillroll.operators import rule_review, scenarios
+from tillroll.operators import consensus, rule_review, scenarios
 from tillroll.sources.schemas import SOURCE_TABLES, ddl
 from tillroll.sources.scratch import small_table
 
@@ -38,6 +38,25 @@ def test_the_pareto_front_equals_comparing_every_two_rules(spark, spread_out):
     assert_same_rows(rule_review.pareto_front(figures_table(spark, figures)).drop("rule_id", "rule_length"), front)
 
 
+@pytest.mark.parametrize("bucket_width", [0.002, 0.5, 1000])
+def test_consensus_equals_ranking_every_rule_however_coarse_the_buckets(spark, spread_out, monkeypatch, bucket_width):
+    monkeypatch.setattr(consensus, "BUCKET_WIDTH", bucket_width)
+    dice = random.Random(8)
+    unusual = [None, 0.0, -0.0, 0.5, 0.5, 1e-9, 1e308, -1e308, float("inf"), float("-inf")]
+    figures = [[dice.choice([dice.choice(unusual), dice.gauss(1, 2)]) for _ in "abc"] for _ in range(300)]
+
+    def mean_rank(value: float, column: tuple) -> float:
+        return sum(other is not None and other > value for other in column) + (column.count(value) + 1) / 2
+
+    columns = list(zip(*figures))
+    ranks = [[mean_rank(*pair) for pair in zip(row, columns) if pair[0] is not None] for row in figures]
+    best = sorted((sum(own) / len(own), rule_id) for rule_id, own in enumerate(ranks) if own)[:12]
+    rows = [(rule_id, *row) for rule_id, row in enumerate([*figures, [None] * 3])]
+    rules = small_table(spark, rows, "rule_id int, a double, b double, c double")
+    found = consensus.best_by_consensus(rules, 12, ["a", "b", "c"])
+    assert_same_rows(found, [(rule_id, score, rank) for rank, (score, rule_id) in enumerate(best, start=1)])
+
+
 def test_rules_that_all_have_the_mean_confidence_qualify(spark):
     assert rule_review.sweet_spot(figures_table(spark, [(0.1, 0.1, 2.0)] * 3)).count() == 3
 

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, read_export, rows_of
 from tillroll.plans import ingestion, rule_review
 from tillroll.sources import scratch
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.files import MissingInputError, OwnFolder
+from tillroll.sources.files import MARK_SUCCESS, MissingInputError, OwnFolder
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.schemas import ddl
 from tillroll.sources.scratch import small_table
@@ -114,7 +114,8 @@ def test_upserts_can_be_repeated_and_are_folded_into_snapshots(spark, tmp_path):
     assert not list(tmp_path.glob("*0-changes"))
 
 
-def test_a_half_written_version_does_not_count(spark, tmp_path):
+def test_only_finished_versions_count_even_where_markers_are_switched_off(spark, configure, tmp_path):
+    configure(dict.fromkeys(MARK_SUCCESS, False))
     table = VersionedTable(spark, str(tmp_path), STOCK)
     for version in range(2):
         table.upsert(small_table(spark, [(version, 1)], ddl(STOCK)), version)

@@ -43,8 +43,6 @@ SCORES = {
 STRENGTH_CLASSES = (("Very Strong", 0.7, 1.8), ("Strong", 0.5, 1.4), ("Moderate", 0.3, 1.2))
 WEAKEST_CLASS = "Weak"
 
-CONSENSUS_MEASURES = ("confidence", "lift", "conviction", "jaccard", "kulczynski")
-
 # A mean of doubles can miss a value that equals it by this relative amount.
 _SUMMING_ERROR = 1e-13
 
@@ -121,18 +119,6 @@ def sweet_spot(rules: DataFrame, limit: int = 10) -> DataFrame:
     return top(with_actionability(qualified), [F.desc("actionability"), "rule_id"], limit)
 
 
-def consensus_scores(rules: DataFrame, measures: Sequence[str] = CONSENSUS_MEASURES) -> DataFrame:
-    """Each rule's ``consensus_score``: the mean of its ranks on the measures that it has. Lower is better.
-
-    Equal values share the mean of their ranks, so the ranking runs over distinct values only.
-    """
-    ranked = with_preceding(value_counts(rules, measures), "ahead", F.sum, "weight", [F.desc("value")], by=["measure"])
-    ranks = ranked.selectExpr("measure", "value", "coalesce(ahead, 0) + (weight + 1) / 2 AS mean_rank")
-    values = rules.unpivot("rule_id", list(measures), "measure", "value")
-    ranked_values = salted_join(values, ranks, ["value", "measure"])
-    return ranked_values.groupBy("rule_id").agg(F.avg("mean_rank").alias("consensus_score"))
-
-
 def pareto_front(rules: DataFrame) -> DataFrame:
     """The rules that no other beats on confidence or lift without losing on the other.
 

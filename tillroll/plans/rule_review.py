@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import rule_review, segment_rules, statistics
-from tillroll.operators.ranking import top
+from tillroll.operators.consensus import best_by_consensus
 from tillroll.operators.rules import FIGURES, SIDES, with_labels
 from tillroll.parallel import side_by_side, spread
 from tillroll.sources.artifacts import ALL_RULES
@@ -98,8 +98,7 @@ def consensus_rules(spark: SparkSession, data_dir: str, limit: int = 10) -> Data
     The score is a rule's mean rank on confidence, lift, conviction, Jaccard and Kulczynski, as far as it has them.
     Lower is better.
     """
-    scores = rule_review.consensus_scores(_figures(spark, data_dir))
-    return top(scores, ["consensus_score", "rule_id"], limit).select("rank", "rule_id", "consensus_score")
+    return best_by_consensus(_figures(spark, data_dir), limit).select("rank", "rule_id", "consensus_score")
 
 
 def pareto_rules(spark: SparkSession, data_dir: str) -> DataFrame:

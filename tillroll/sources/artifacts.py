@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources import schemas
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.files import MissingInputError, child, is_finished
+from tillroll.sources.files import MARK_SUCCESS, MissingInputError, child, is_finished
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Artifact:
         if self.format == "csv":
             write_csv(rows, self.path(folder))
         else:
-            rows.write.mode("overwrite").parquet(self.path(folder))
+            rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.path(folder))
 
     def require(self, spark: SparkSession, folder: str) -> str:
         """The table's path. If the table is missing or half written, stops and names the stage to run first."""

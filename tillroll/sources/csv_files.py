@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import format_name_list, parse_name_list
+from tillroll.sources.files import MARK_SUCCESS
 from tillroll.sources.schemas import Schema, ddl
 
 _NAME_LIST_TYPE = "array<string>"
@@ -24,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Replace the folder ``path`` by header CSV files. Sorted rows stay sorted across the numbered files."""
     name_lists = {name: format_name_list(name) for name, kind in rows.dtypes if kind == _NAME_LIST_TYPE}
     writer = rows.withColumns(name_lists).write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path)
+    writer.options(partitionOverwriteMode="static", **_DIALECT, **MARK_SUCCESS).csv(path)
 
 
 def read_csv(

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.files import OwnFolder, child, exists, finished_children, is_finished
+from tillroll.sources.files import MARK_SUCCESS, OwnFolder, child, exists, finished_children, is_finished
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.scratch import small_table
 
@@ -87,7 +87,7 @@ class VersionedTable:
         path = self._path(number, kind)
         if not exists(self._spark, path):
             self._written[number] = OwnFolder(self._spark, path)
-        writer.parquet(path)
+        writer.options(**MARK_SUCCESS).parquet(path)
 
     def _path(self, number: int, kind: str) -> str:
         return child(self._folder, f"{number:012d}-{kind}")
