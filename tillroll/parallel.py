@@ -31,3 +31,8 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     if LEAST_BYTES_TO_SPREAD <= stored_bytes(rows) < cores * _ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, *unique_key)
     return rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a large shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

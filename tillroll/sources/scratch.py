@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -17,6 +17,8 @@ from tillroll.sources.files import OwnFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and return them as read back.
@@ -24,10 +26,17 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and shows the planner the true size of the rows.
     A join with a staged table is therefore a broadcast if the table is small and a shuffle if it is not.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`stage` for tables that are used up within a block. Their files are removed when it ends."""
+    folder = OwnFolder(spark, scratch_folder(spark))
+    try:
+        yield lambda rows: _store(rows, child(folder.path, uuid.uuid4().hex))
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -66,6 +75,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @functools.cache
 def _application_folder(spark: SparkSession, root: str) -> str:
     folder = OwnFolder(spark, child(root, f"tillroll-{uuid.uuid4().hex}"))
