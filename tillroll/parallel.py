@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def side_by_side(spark: SparkSession, tasks: Iterable[Callable]) -> list:
-    """Call each task on its own thread, under the caller's job group, and return the results in order."""
+    """Call each task on its own thread, in the caller's context and job group, and return the results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
         return [outcome.result() for outcome in pending]
 
 

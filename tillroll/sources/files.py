@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, child(folder, SUCCESS_MARKER))
@@ -87,7 +93,7 @@ class OwnFolder:
     """A folder that this run created. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self._spark = path, spark
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
@@ -97,6 +103,13 @@ class OwnFolder:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder a new place, where all its files appear at once."""
+        _, location = _locate(self._spark, path)
+        if not self._file_system.rename(self._location, location):
+            raise OSError(f"{self.path} could not be moved to {path}.")
+        self.path, self._location = path, location
+
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._file_system.deleteOnExit(self._location)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,30 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": False}
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
-def stage(rows: DataFrame) -> DataFrame:
+
+def stage(rows: DataFrame, compressed: bool = True) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and return them as read back.
 
     This cuts the lineage, survives the loss of any executor, and shows the planner the true size of the rows.
-    A join with a staged table is therefore a broadcast if the table is small and a shuffle if it is not.
+    A join with a staged table is therefore a broadcast if the table is small and a shuffle if it is not. Store
+    repetitive rows without compression if they may be broadcast, so that their size is close to that in memory.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return _store(rows, _temporary_folder.get(), compressed)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
+    """Remove the tables staged within a block when it ends. Yields a :func:`stage` for results that must outlast it."""
+    outer, folder = _temporary_folder.get(), OwnFolder(spark, scratch_folder(spark))
+    token = _temporary_folder.set(folder.path)
+    try:
+        yield lambda rows: _store(rows, outer)
+    finally:
+        _temporary_folder.reset(token)
+        folder.remove()
 
 
 @contextmanager
@@ -34,7 +51,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """A :func:`stage` for tables that are used up within a block. Their files are removed when it ends."""
     folder = OwnFolder(spark, scratch_folder(spark))
     try:
-        yield lambda rows: _store(rows, child(folder.path, uuid.uuid4().hex))
+        yield lambda rows: _store(rows, folder.path)
     finally:
         folder.remove()
 
@@ -75,8 +92,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _store(rows: DataFrame, folder: str | None, compressed: bool = True) -> DataFrame:
+    path = child(folder, uuid.uuid4().hex) if folder else scratch_folder(rows.sparkSession)
+    rows.write.options(**({} if compressed else _UNCOMPRESSED)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
