@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import SOURCE_TABLES
 from tillroll.sources.scratch import small_table
@@ -85,6 +86,22 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest task has."""
+    return frame.groupBy(F.spark_partition_id()).count().selectExpr("max(count) / sum(count)").first()[0]
+
+
+def measured(frame: DataFrame, node_name: str, metric: str) -> int:
+    """Run a plan, which must be made without adaptive execution, and add up one metric of one kind of its steps."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += (node.children().apply(place) for place in range(node.children().size()))
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets; doubles may differ in their last digits."""
     actual = sorted(map(tuple, rows_of(actual) if isinstance(actual, DataFrame) else actual), key=_sort_key)

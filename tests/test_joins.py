@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of
-from tillroll.operators import containment, joins
+from tests.support import assert_same_rows, largest_share, measured, plan_of
+from tillroll.operators import containment, joins, scenarios
+from tillroll.operators.id_ranges import rows_with_ids
 from tillroll.sources.scratch import small_table, stage
 
 
@@ -30,9 +31,6 @@ def test_salting_leaves_the_result_alone(spread_out, lopsided, lookup, how):
 
 
 def test_salting_spreads_copies_and_nulls_over_the_tasks(spread_out, lopsided, lookup):
-    def largest_share(joined) -> float:
-        return joined.groupBy(F.spark_partition_id()).count().selectExpr("max(count) / sum(count)").first()[0]
-
     assert largest_share(lopsided.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(joins.salted_join(lopsided, lookup, ["key"], "left")) < 1 / 4
 
@@ -43,6 +41,40 @@ def test_only_hot_keys_are_salted(spark, lopsided, lookup):
     assert "_salt" not in plan_of(joins.salted_join(rows, lookup, ["key"]))
 
 
+def test_any_number_of_hot_keys_is_split_by_size(spark, spread_out, configure):
+    configure({"spark.sql.shuffle.partitions": 100, "spark.sql.adaptive.coalescePartitions.enabled": True})
+    salts = joins.find_hot_keys(spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id % 149) AS key"), ["key"])
+    assert len(salts) == 150 and max(salts.values()) > 500 and sorted(salts.values())[-2] < 10
+
+
+def test_a_best_seller_in_every_cart_does_not_gather_the_carts_in_one_task(spark, spread_out):
+    parts = spark.range(50).selectExpr("id AS part_id", "array_distinct(array(0L, id * 7)) AS part")
+    wholes = spark.range(20_000).selectExpr("id AS whole_id", "array(0L, id + 1) AS whole")
+    joined = containment.join_subsets(parts, "part", wholes, "whole")
+    assert joined.count() == 20_049 and largest_share(joined) < 1 / 4
+
+
+def test_few_scenarios_still_spread_the_rules_over_all_tasks(spark, spread_out):
+    settings = (f"int(NULL) AS {name}" for name in scenarios.SCENARIO_DEFAULTS)
+    planned = spark.range(24).selectExpr("id AS scenario_id", *settings)
+    projected = scenarios.project_revenue(spark.range(640).selectExpr("double(id) AS expected_revenue"), planned)
+    assert projected.distinct().count() == projected.count() == 24 * 640 and largest_share(projected) < 1 / 4
+
+
+def test_recent_ids_and_a_few_strays_read_little_of_a_long_table(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    table, wanted = stage(spark.range(3_000_000)), [-5, 3, 1_234_567, *range(2_999_000, 3_000_500, 3), None]
+    found = rows_with_ids(table, small_table(spark, zip(wanted), "id bigint"), "id")
+    assert measured(found, "Scan parquet", "numOutputRows") < 100_000
+    assert_same_rows(found, [(number,) for number in wanted[1:-1] if number < 3_000_000])
+
+
+@pytest.mark.parametrize("wanted", [[], [7], [-(2**63), 0, 2**63 - 1], [n**3 for n in range(-200, 200)]])
+def test_ids_are_found_however_they_are_spread(spark, wanted):
+    table = small_table(spark, zip([*wanted, *wanted, 5, None]), "id bigint")
+    assert_same_rows(rows_with_ids(table, small_table(spark, zip(wanted), "id bigint"), "id"), zip(wanted * 2))
+
+
 def test_only_tables_within_the_limit_are_broadcast(spread_out, configure, lopsided, lookup):
     stored = stage(lookup)
     for limit, strategy in ((2**20, "BroadcastHashJoin"), (100, "SortMergeJoin")):
@@ -71,7 +103,7 @@ def test_subset_join_equals_trying_every_pair(spark, spread_out):
 
 def test_substring_join_equals_trying_every_pair(spark):
     wholes = ["oat milk", "milk", "aaaaaa", "🌶 chips", ".*", ""]
-    parts = ["milk", "oat milk", "oat milks", "k", "aa", "aaaaa", "🌶", " c", ".", "o.t", "milt"]
+    parts = ["milk", "oat milk", "oat milks", "k", "aa", "aaaaa", "🌶", " c", ".", "o.t", "milt", ""]
     joined = containment.join_substrings(
         small_table(spark, zip(parts), "part string"), "part", small_table(spark, zip(wholes), "whole string"), "whole"
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.scratch import stage
 
 _GRAM = 4
@@ -18,38 +18,37 @@ def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by:
 
     Arrays hold no nulls or repeats, parts are not empty, and the rows of ``parts`` are distinct.
 
-    Each part is filed under its two rarest elements, so a best seller that a third of all rows hold is not what
-    they are matched on. A whole looks up its elements, learns which second elements go with each, and goes on
-    only with those it holds. With n elements in all parts, no such list is longer than the square root of n.
+    Each part is filed under its two rarest elements, so a best seller that a third of all rows hold is seldom what
+    they are matched on, and is salted where it is. A whole looks up its elements, learns which second elements go with
+    each, and goes on only with those it holds. With n elements in all parts, no such list is longer than the square
+    root of n.
     """
     members = parts.withColumn("_element", F.explode(part))
     usage = members.groupBy(*by, "_element").agg(F.count("*").alias("_uses"))
     filed = stage(
-        members.join(usage, [*by, "_element"])
+        lookup_join(members, usage, [*by, "_element"])
         .groupBy(*parts.columns)
         .agg(F.expr("sort_array(collect_list(struct(_uses, _element)))._element AS _rarest"))
         .selectExpr(*parts.columns, "_rarest[0] AS _first", "coalesce(get(_rarest, 1), _rarest[0]) AS _second")
     )
     partners = filed.groupBy(*by, "_first").agg(F.collect_set("_second").alias("_partners"))
+    firsts = lookup_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
+    seconds = firsts.withColumn("_second", F.explode(F.array_intersect("_partners", whole))).drop("_partners")
     return (
-        wholes.withColumn("_first", F.explode(whole))
-        .join(broadcast_if_small(partners), [*by, "_first"])
-        .withColumn("_second", F.explode(F.array_intersect("_partners", whole)))
-        .drop("_partners")
-        .join(broadcast_if_small(filed), [*by, "_first", "_second"])
+        lookup_join(seconds, filed, [*by, "_first", "_second"])
         .filter(f"size({part}) <= 2 OR size(array_except({part}, {whole})) = 0")
         .drop("_first", "_second")
     )
 
 
 def join_substrings(parts: DataFrame, part: str, wholes: DataFrame, whole: str) -> DataFrame:
-    """Inner join where the non-empty text ``part`` occurs literally in the text ``whole``.
+    """Inner join where the text ``part`` occurs literally in the text ``whole``.
 
     A whole is filed under each of its short runs of characters. A part can only occur where its opening run
-    does, and the full texts are compared there.
+    does, and counts at the first place where all of it does.
     """
-    runs = f"transform(sequence(1, length({whole})), start -> substring({whole}, start, width))"
-    grams = F.expr(f"explode(array_distinct(flatten(transform(sequence(1, {_GRAM}), width -> {runs}))))")
-    probes = parts.withColumn("_gram", F.substring(part, 1, _GRAM))
-    matches = probes.join(wholes.withColumn("_gram", grams), "_gram")
-    return matches.filter(F.contains(whole, part)).drop("_gram")
+    starts = f"explode(sequence(1, if(_width = 0, 1, length({whole}) - _width + 1)))"
+    runs = wholes.withColumn("_width", F.expr(f"explode(sequence(0, least({_GRAM}, length({whole}))))"))
+    runs = runs.withColumn("_start", F.expr(starts)).withColumn("_gram", F.substring(whole, "_start", "_width"))
+    matches = lookup_join(runs, parts.withColumn("_gram", F.substring(part, 1, _GRAM)), ["_gram"])
+    return matches.filter(f"instr({whole}, {part}) = _start").select(*parts.columns, *wholes.columns)

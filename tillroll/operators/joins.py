@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED
+from tillroll.parallel import shuffle_partitions
 from tillroll.sources.files import stored_bytes
+from tillroll.sources.scratch import small_table, stage
 
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 100
 SAMPLE_SHARE = 0.001
-_SALTS_PER_PARTITION = 4
+# A key is hot from a quarter of a task's fair share of the rows on, and is then cut into sixteenths of that share.
+_HOT_KEYS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 16
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's stored size is within the limit for broadcasts."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return stored_bytes(table) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -25,31 +35,53 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     This is for stored tables of products or rules, which should spare the lines or carts a shuffle even when they
     outgrow Spark's own threshold.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if stored_bytes(table) <= limit else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Stage rows without compression, and mark them for broadcast if that true size is within the limit."""
+    return broadcast_if_small(stage(rows, compressed=False))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys with about :data:`HOT_KEY_ROWS` rows or more, estimated from a sample."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, SEED).groupBy("key").count()
-    heaviest = counts.filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.take(MAX_HOT_KEYS)]
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join that no hot key of ``rows`` can slow down: a broadcast if ``lookup`` is small, else a salted shuffle.
+
+    A stream cannot be searched for hot keys, so it should join large tables batch by batch.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, {} if rows.isStreaming else None)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of every key that would overload a task, with the number of salts that it needs, judged by a sample.
+
+    Such a key has about :data:`HOT_KEY_ROWS` rows or more, and a share so large that only a few per partition can.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    most = _HOT_KEYS_PER_PARTITION * partitions
+    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, SEED).rollup("key").count()
+    heavy = dict(counts.filter(F.col("count") >= HOT_KEY_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).take(most + 1))
+    total = heavy.pop(None, 0)
+    salts = _SALTS_PER_PARTITION * partitions
+    return {key: math.ceil(salts * count / total) for key, count in heavy.items() if count * most >= total}
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
 ) -> DataFrame:
-    """An inner or left join that spreads the rows of each hot key over all tasks.
+    """An inner or left join that spreads the rows of each hot key over as many tasks as it needs.
 
     Only the lookup rows of hot keys are copied, and without hot keys this is a plain join. Which keys count as hot
-    never changes the result. They are looked for in ``rows`` unless ``hot`` brings them along, as a stream must.
+    never changes the result. They are looked for in ``rows`` unless ``hot`` brings them along.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+    hot_keys = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hot_key bigint, _salts int"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted, copied = (side.join(hot_keys, F.xxhash64(*keys) == F.col("_hot_key"), "left") for side in (rows, lookup))
     # The partition tells identical rows apart. Unlike a random salt, it is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salt_count))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    salted = salted.select(*rows.columns, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts).alias("_salt"))
+    copied = copied.select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

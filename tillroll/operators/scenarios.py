@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.parallel import shuffle_partitions
+
 # What a scenario means when it leaves a setting empty.
 SCENARIO_DEFAULTS = {
     "monthly_orders": 5000,
@@ -16,6 +18,7 @@ SCENARIO_DEFAULTS = {
     "untargeted_customers": 20000,
 }
 SCENARIOS_PER_BLOCK = 16
+_TILES_PER_PARTITION = 16
 
 
 def project_revenue(rules: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -41,10 +44,15 @@ def weigh_promotions(rules: DataFrame, scenarios: DataFrame) -> DataFrame:
 def _under_each_scenario(rules: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per rule and scenario, which is the size of the answer.
 
-    Scenarios are dealt into small blocks and each rule visits every block. As an equi-join on the block, this is a
-    broadcast while one side is small and spreads evenly over the cluster when neither is.
+    Scenarios are dealt into small blocks and rules into buckets, and every block meets every bucket. There are enough
+    such tiles for all tasks, so the join spreads evenly also where neither side is small enough to broadcast.
     """
     blocks = max(1, math.ceil(scenarios.count() / SCENARIOS_PER_BLOCK))
-    dealt = scenarios.fillna(SCENARIO_DEFAULTS).withColumn("block", F.expr(f"pmod(hash(scenario_id), {blocks})"))
-    visits = rules.withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    return visits.join(dealt, "block").drop("block")
+    buckets = math.ceil(_TILES_PER_PARTITION * shuffle_partitions(rules.sparkSession) / blocks)
+
+    def in_tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.hash(*rows.columns), F.lit(own_count)))
+        return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
+
+    planned = in_tiles(scenarios.fillna(SCENARIO_DEFAULTS), "block", blocks, "bucket", buckets)
+    return in_tiles(rules, "bucket", buckets, "block", blocks).join(planned, ["block", "bucket"]).drop("block", "bucket")
