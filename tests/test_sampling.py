@@ -38,6 +38,14 @@ def test_a_cut_that_lies_unusually_far_off_is_still_found(spark, monkeypatch):
     assert_same_rows(sampling.sample_exactly(rows, "id", 2000), rows_of(rows.orderBy(uniform("id")).limit(2000)))
 
 
+@pytest.mark.parametrize("estimate", [1, 5000, 10**9])
+@pytest.mark.parametrize("size", [700, 9000])
+def test_a_wrong_estimate_does_not_change_the_sample(spark, size, estimate):
+    rows = spark.range(5000)
+    expected = rows_of(rows.orderBy(uniform("id")).limit(size))
+    assert_same_rows(sampling.sample_exactly(rows, "id", size, estimate=estimate), expected)
+
+
 def test_an_overstated_total_is_reported(spark):
     with pytest.raises(ValueError, match="fewer rows"):
         sampling.sample_exactly(spark.range(3), "id", 5, total=10)

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import cents, floor_div
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.operators.ranking import with_rank
 from tillroll.sources.history import History
 from tillroll.sources.scratch import stage
 
+_AMPLE_BASKET_LINES = 20
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -86,9 +88,14 @@ def build_vocabulary(history: History, top_names: int | None = None, priced: boo
     return Vocabulary(stage(products.join(names, "product_name")).drop("price", "line_count", "sales"))
 
 
-def basket_lines(history: History, vocabulary: Vocabulary) -> DataFrame:
-    """The order lines whose name is in the vocabulary, with the vocabulary's columns."""
-    return history.lines("order_id", "product_id").join(broadcast_if_small(vocabulary.products), "product_id")
+def estimate_baskets(history: History) -> float:
+    """A low guess at the number of baskets. It takes only the number of lines, which Parquet files record."""
+    return history.lines().count() / _AMPLE_BASKET_LINES
+
+
+def basket_lines(history: History, vocabulary: Vocabulary, *columns: str) -> DataFrame:
+    """The order lines whose name is in the vocabulary, with the vocabulary's columns and any further ``columns``."""
+    return lookup_join(history.lines("order_id", "product_id", *columns), vocabulary.products, ["product_id"])
 
 
 def item_baskets(history: History, vocabulary: Vocabulary) -> DataFrame:

@@ -29,6 +29,9 @@ from tillroll.sources.scratch import cached, stage
 # Once no prefix has more extensions than this, all remaining sizes are counted in a single pass.
 SHORT_TAIL = 10
 
+# Up to this many frequent item numbers are written into the plan, to prune baskets without a join.
+LISTED_ITEMS = 10_000
+
 # A group's size and the count that makes a set frequent in it. They travel with the group's columns.
 _GROUP_FIGURES = ("basket_count", "min_count")
 _IS_FREQUENT = "support_count >= min_count"
@@ -68,7 +71,8 @@ def frequent_items(baskets: DataFrame, support: Support, by: Sequence[str] = ())
 def frequent_pairs(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
     """Each pair of a ``rare`` and a ``common`` item that reaches ``support``, with the counts of both and of each."""
     with cached(baskets.select(*by, "items")) as rows:
-        return stage(_count_pairs(rows, stage(frequent_items(rows, support, by)), by))
+        singles = stage(frequent_items(rows, support, by))
+        return stage(_count_pairs(_pruned(rows, singles), singles, by))
 
 
 def frequent_itemsets(
@@ -83,6 +87,7 @@ def frequent_itemsets(
         singles = stage(frequent_items(rows, support, by))
         found = [singles.withColumn("itemset", F.array("item"))]
         if max_size != 1:
+            rows = _pruned(rows, singles)
             pairs = stage(_count_pairs(rows, singles, by)).withColumn("itemset", F.array("rare", "common"))
             found += [pairs, *_larger_sets(rows, pairs, by, max_size)]
     columns = [*by, "basket_count", "itemset", "support_count"]
@@ -90,22 +95,35 @@ def frequent_itemsets(
     return itemsets.withColumn("itemset", F.sort_array("itemset"))
 
 
+def _pruned(baskets: DataFrame, singles: DataFrame) -> DataFrame:
+    """The baskets that may hold a frequent pair, sorted, and rid of their rare items where that is cheap."""
+    items, listed = "items", [row.item for row in singles.select("item").take(LISTED_ITEMS + 1)]
+    if 0 < len(listed) <= LISTED_ITEMS and all(isinstance(item, int) for item in listed):
+        items = f"filter(items, item -> item IN ({', '.join(map(str, listed))}))"
+    return baskets.filter("size(items) > 1").withColumn("items", F.expr(f"sort_array({items})"))
+
+
 def _count_pairs(baskets: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The frequent pairs. Pairs exist only inside one compiled loop, which adds them to the task's partial counts."""
+    """The frequent pairs of sorted baskets. Each is made once, in a compiled loop that adds it to partial counts."""
 
     def frequent(role: str, *carried: str) -> DataFrame:
         renamed = singles.selectExpr(*by, f"item AS {role}", f"support_count AS {role}_count", *carried)
         return broadcast_if_small(renamed)
 
+    roles = (
+        f"if(low_count <= high_count, {one}{suffix}, {other}{suffix}) AS {role}{suffix}"
+        for suffix in ("", "_count")
+        for role, one, other in (("rare", "low", "high"), ("common", "high", "low"))
+    )
     return (
-        baskets.withColumn("rare", F.explode("items"))
-        .join(frequent("rare", *_GROUP_FIGURES), [*by, "rare"])
-        .withColumn("common", F.explode("items"))
-        .join(frequent("common"), [*by, "common"])
-        .filter("rare_count < common_count OR (rare_count = common_count AND rare < common)")
-        .groupBy(*by, *_GROUP_FIGURES, "rare", "common", "rare_count", "common_count")
+        baskets.select("*", F.posexplode_outer("items").alias("place", "low"))
+        .join(frequent("low", *_GROUP_FIGURES), [*by, "low"])
+        .withColumn("high", F.expr("explode(slice(items, place + 2, size(items)))"))
+        .join(frequent("high"), [*by, "high"])
+        .groupBy(*by, *_GROUP_FIGURES, "low", "high", "low_count", "high_count")
         .agg(F.count("*").alias("support_count"))
         .filter(_IS_FREQUENT)
+        .selectExpr(*by, *_GROUP_FIGURES, *roles, "support_count")
     )
 
 

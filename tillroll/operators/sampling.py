@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED, uniform
@@ -14,25 +14,41 @@ from tillroll.sources.scratch import stage
 HEADROOM = 8
 
 
-def sample_exactly(rows: DataFrame, key: str, size: int, seed: int = SEED, total: int | None = None) -> DataFrame:
+def sample_exactly(
+    rows: DataFrame, key: str, size: int, seed: int = SEED, total: int | None = None, estimate: float | None = None
+) -> DataFrame:
     """Draw ``min(size, all)`` rows without replacement: those whose unique ``key`` has the smallest draws.
 
-    The cut lies close to ``size / total``. Rows well below it are in and rows well above it are out, which Spark
-    decides at the scan; only the few in between are sorted. Pass ``total`` if the number of rows is known.
+    Rows with large draws are left out at the scan. That takes the number of rows, which is counted unless the ``total``
+    or an ``estimate`` is given. One that is too low only lets more rows through; one too high costs another scan.
     """
-    total = rows.count() if total is None else total
-    if not 0 < size < total:
-        return rows if size > 0 else rows.limit(0)
-    draw = uniform(key, seed)
-    place = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-    margin = HEADROOM * (math.sqrt(size) + HEADROOM)
+    if size <= 0:
+        return rows.limit(0)
+    draw, needed = uniform(key, seed), size + _margin(size)
+    share = needed / max(total or estimate or rows.count(), 1)
     while True:
-        contenders = stage(rows.filter(draw < (size + margin) / total))
-        is_certain = draw < (size - margin) / total
-        borderline = F.sort_array(F.collect_list(F.when(~is_certain, place)))
-        (last,) = contenders.agg(F.get(borderline, (size - 1 - F.count_if(is_certain)).cast("int"))).first()
-        if last is not None:
-            return contenders.filter(place <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key")))
-        if margin > total:
+        contenders = stage(rows.filter(draw < share))
+        found = contenders.count()
+        if found > size:
+            return _smallest_draws(contenders, key, draw, size, found / min(share, 1))
+        if share >= 1 and found < min(size, total or 0):
             raise ValueError(f"There are fewer rows than the stated total of {total}.")
+        if share >= 1 or found == size:
+            return contenders
+        share *= 2 * needed / max(found, 1)
+
+
+def _smallest_draws(rows: DataFrame, key: str, draw: Column, size: int, density: float) -> DataFrame:
+    """The cut lies close to ``size / density``. Rows well below it are in, and only the few around it are sorted."""
+    place, margin = F.struct(draw.alias("draw"), F.col(key).alias("key")), _margin(size)
+    while True:
+        is_certain = draw < (size - margin) / density
+        borderline = F.sort_array(F.collect_list(F.when(~is_certain & (draw < (size + margin) / density), place)))
+        (last,) = rows.agg(F.get(borderline, (size - 1 - F.count_if(is_certain)).cast("int"))).first()
+        if last is not None:
+            return rows.filter(place <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key")))
         margin *= 2
+
+
+def _margin(size: int) -> float:
+    return HEADROOM * (math.sqrt(size) + HEADROOM)
