@@ -1,37 +1,40 @@
 """Filling up carts with best sellers, of a department or of the whole catalog.
 
 A cart can rule out any number of names, so no fixed head of such a list is enough, yet nearly every cart is served
-by the first few. The lists are therefore cut into pages of growing size, and a cart joins the next page only while
-it is still short. The result is exact, and the work per cart follows what that cart needs.
+by the first few. A cart therefore tries the leading pages of a list name by name. For the carts that are still short,
+the slots that each distinct name bars are found once, as a bitmap; a cart then combines the bitmaps of its names,
+64 slots at a time, and takes the first free ones. The result is exact.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.containment import join_substrings
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.offers import Picker, offer
 from tillroll.operators.ranking import with_rank_per_group
+from tillroll.parallel import shuffle_partitions
 from tillroll.sources.scratch import stage
 
-# The last slot of each leading page. The rest of a list follows in pages of equal size, which are read together.
-LEADING_PAGES = (10, 250)
-PAGE_SIZE = 4000
+# The last slot of each leading page.
+LEADING_PAGES = (10, 100)
+SLOTS_PER_WORD = 64
 
-_EACH_LIST = "explode(array_append(departments, NULL)) AS department"
+# A list is named by a slash and its department, or by the empty text if it is that of the whole catalog.
+_EACH_LIST = "explode(array_append(transform(departments, name -> concat('/', name)), '')) AS listing"
+_VISIT = ("cart_id", "top_k", "listing")
 
 
 @dataclass(frozen=True)
 class BestSellers:
-    """The ``departments`` of each of the ``names``, and the ``pages`` of ``offers`` of each department.
-
-    The null department stands for the whole catalog.
-    """
+    """The ``departments`` of each of the ``names``, each list's ``offer`` in all its ``slots``, and its leading ``pages``."""
 
     names: DataFrame
+    slots: DataFrame
     pages: DataFrame
 
     @classmethod
@@ -40,27 +43,60 @@ class BestSellers:
         totals = (F.sum("line_count").alias("popularity"), F.collect_set("department").alias("departments"))
         names = stage(sales.filter("product_name IS NOT NULL").groupBy("product_name").agg(*totals))
         listed = names.selectExpr("product_name", "popularity", _EACH_LIST)
-        slotted = with_rank_per_group(listed, "slot", ["department"], [F.desc("popularity"), "product_name"])
+        ranked = with_rank_per_group(listed, "slot", ["listing"], [F.desc("popularity"), "product_name"])
+        source = F.when(F.col("listing") == "", "popular").otherwise("department")
+        slots = ranked.select("listing", "slot", offer(source, -F.col("popularity"), "product_name").alias("offer"))
 
-        page = sum(((F.col("slot") > end).cast("int") for end in LEADING_PAGES), F.expr(f"slot DIV {PAGE_SIZE}"))
-        source = F.when(F.isnull("department"), "popular").otherwise("department")
-        offers = F.sort_array(F.collect_list(offer(source, -F.col("popularity"), "product_name")))
-        return cls(names, stage(slotted.groupBy("department", page.alias("page")).agg(offers.alias("offers"))))
+        page = sum((F.col("slot") > end).cast("int") for end in (0, *LEADING_PAGES[:-1])).alias("page")
+        leading = slots.filter(F.col("slot") <= LEADING_PAGES[-1]).groupBy("listing", page)
+        pages = leading.agg(F.sort_array(F.collect_list("offer")).alias("offers"), F.max("slot").alias("last_slot"))
+        return cls(names, slots, stage(pages, compressed=False))
 
     def fill_up(self, carts: DataFrame, picker: Picker) -> DataFrame:
         """Extend each cart's ``picks`` from the pooled lists of its ``departments``, then from the whole catalog.
 
         The result is in order, but may repeat names and hold more than ``top_k`` of them.
         """
-        kept = ["cart_id", "top_k", "cart", "picks"]
-        visits = carts.selectExpr(*kept, _EACH_LIST)
-        is_short = F.size("picks") < F.col("top_k")
-        # A served cart gets a join key of its own, so that carts spread evenly if the pages are too many to broadcast.
-        spread = F.when(is_short, F.xxhash64("department")).otherwise(F.col("cart_id")) == F.xxhash64("listing")
-        needs_page = is_short & F.col("department").eqNullSafe(F.col("listing")) & spread
-        picks = F.coalesce(picker.top_up("picks", "offers"), "picks")
-        leading = len(LEADING_PAGES)
-        for wanted in [*(f"page = {page}" for page in range(leading)), f"page >= {leading}"]:
-            pages = broadcast_if_small(self.pages.filter(wanted).selectExpr("department AS listing", "offers"))
-            visits = visits.join(pages, needs_page, "left").withColumn("picks", picks).select(*kept, "department")
-        return visits.groupBy("cart_id", "top_k").agg(F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks"))
+        visits, is_short = carts.selectExpr("cart_id", "top_k", "cart", "picks", _EACH_LIST), F.expr("size(picks) < top_k")
+        picks = F.coalesce(F.when(is_short, picker.top_up("picks", "offers")), "picks")
+        for page, _ in enumerate(LEADING_PAGES, 1):
+            pages = self.pages.filter(F.col("page") == page)
+            visits = lookup_join(visits.select(*_VISIT, "cart", "picks"), pages, ["listing"], "left").withColumn("picks", picks)
+        goes_on = F.when(is_short & (F.col("last_slot") == LEADING_PAGES[-1]), F.struct("listing", "cart"))
+        pooled = F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks")
+        served = stage(visits.groupBy("cart_id", "top_k").agg(pooled, F.collect_list(goes_on).alias("open")))
+        open_visits = served.select("cart_id", "top_k", F.inline("open"))
+        if open_visits.isEmpty():
+            return served.drop("open")
+        found = lookup_join(self._first_free_slots(open_visits, picker), stage(self.slots), ["listing", "slot"])
+        more = found.select("cart_id", "top_k", F.array("offer"))
+        return served.drop("open").union(more).groupBy("cart_id", "top_k").agg(pooled)
+
+    def _first_free_slots(self, visits: DataFrame, picker: Picker) -> DataFrame:
+        """For each visit of a ``cart`` to a list, the first ``top_k`` slots that none of its names bars."""
+        bitmaps = self._bitmaps(stage(visits.select(F.explode("cart").alias("name")).distinct()), picker)
+        entries = visits.repartition(shuffle_partitions(visits.sparkSession), "cart_id").select(
+            *_VISIT, F.explode(F.array_append("cart", None)).alias("name")
+        )
+        words = lookup_join(entries.withColumn("name", F.struct("name")), bitmaps, ["listing", "name"])
+        listed, barred = (f"bit_or(if(name.name IS {null}, bits, 0L))" for null in ("NULL", "NOT NULL"))
+        free = words.groupBy(*_VISIT, "word").agg(F.expr(f"{listed} & ~{barred} AS free")).filter("free != 0")
+
+        earlier = Window.partitionBy(*_VISIT).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+        missing = F.col("top_k") - F.coalesce(F.sum(F.bit_count("free")).over(earlier), F.lit(0))
+        free_bits = f"filter(sequence(0, {SLOTS_PER_WORD - 1}), bit -> getbit(free, bit) = 1)"
+        needed = free.withColumn("missing", missing).filter("missing > 0")
+        taken = needed.withColumn("bit", F.expr(f"explode(slice({free_bits}, 1, int(missing)))"))
+        return taken.select(*_VISIT, (F.col("word") * SLOTS_PER_WORD + F.col("bit")).alias("slot"))
+
+    def _bitmaps(self, names: DataFrame, picker: Picker) -> DataFrame:
+        """Per list and ``word``, the ``bits`` of the slots that each ``name`` bars. The null name marks all slots."""
+        slots = self.slots.select("listing", "slot", picker.cart_name(F.col("offer.product_name")).alias("own"))
+        if picker.avoid_similar:
+            within = join_substrings(names, "name", slots, "own")
+            barred = within.unionByName(join_substrings(slots, "own", names, "name"))
+        else:
+            barred = slots.join(names, F.col("name") == F.col("own"))
+        marked = barred.unionByName(slots, allowMissingColumns=True)
+        words = marked.groupBy("listing", F.struct("name").alias("name"), F.expr(f"slot DIV {SLOTS_PER_WORD} AS word"))
+        return stage(words.agg(F.expr(f"bit_or(shiftleft(1L, int(slot % {SLOTS_PER_WORD}))) AS bits")), compressed=False)

@@ -1,11 +1,12 @@
 """Choosing, for a whole table of carts, the first suitable names from ranked lists.
 
 A list is an array of *offers*. A cart row has its names in ``cart``, wants ``top_k`` suggestions, and gathers them
-in the array ``picks``. Since everything happens within that row, no cart is ever multiplied by its candidates.
+in the array ``picks``. The choice is made within the row that meets a list, so only the picks are ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import overlaps
 
 # Where a suggestion can come from, best first.
-SOURCES = ("rule", "department", "popular", "fallback")
+SOURCES = ("rule", "segment", "shop", "department", "popular", "fallback")
 
 _OFFERS = "array<struct<tier: int, place: bigint, product_name: string, folded: string>>"
 
@@ -46,7 +47,7 @@ class Picker:
         return self.top_up(F.array().cast(_OFFERS), offers)
 
     def top_up(self, picks: Column | str, offers: Column | str) -> Column:
-        """``picks``, filled up to ``top_k`` with the first suitable ``offers``. Later ones are not examined."""
+        """``picks``, filled up to ``top_k`` with the first suitable ``offers``. Later ones cost one size check each."""
 
         def consider(picked: Column, candidate: Column) -> Column:
             is_picked = F.exists(picked, lambda pick: pick["product_name"] == candidate["product_name"])
@@ -61,12 +62,12 @@ class Picker:
         return F.array_contains("cart", candidate["product_name"])
 
 
-def as_suggestions(carts: DataFrame) -> DataFrame:
+def as_suggestions(carts: DataFrame, key: Sequence[str] = ("cart_id",)) -> DataFrame:
     """One row for each of a cart's first ``top_k`` different ``picks``, with its ``rank`` and earliest ``source``."""
     names = "posexplode(slice(array_distinct(picks.product_name), 1, top_k)) AS (place, product_name)"
     tier = F.expr("element_at(picks.tier, int(array_position(picks.product_name, product_name)))")
-    return carts.selectExpr("cart_id", "picks", names).select(
-        "cart_id",
+    return carts.selectExpr(*key, "picks", names).select(
+        *key,
         (F.col("place") + 1).alias("rank"),
         "product_name",
         F.element_at(F.lit(list(SOURCES)), tier).alias("source"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.best_sellers import BestSellers
 from tillroll.operators.containment import join_subsets, join_substrings
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.offers import Picker, as_suggestions, offer
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.rules import PAIR, best_per_antecedent
@@ -21,12 +21,14 @@ from tillroll.sources.scratch import stage
 
 DEFAULT_TOP_K = 5
 
+_RANKED_NAME = ("rule_rank", "consequent")
+
 
 @dataclass(frozen=True)
 class Cascade:
     """Recommends by rules, else by the best sellers of the cart's departments, padded with overall best sellers.
 
-    Build it once with :meth:`of`. :meth:`recommend` runs no job of its own, so it also serves a stream's batches.
+    Build it once with :meth:`of`, and call :meth:`recommend` for each table or batch of carts.
     """
 
     rule_offers: DataFrame
@@ -47,12 +49,11 @@ class Cascade:
         are only tried for a cart that triggers no rule at all.
         """
         picker = Picker(avoid_similar)
+        items = _once_each(carts).select("cart_id", F.posexplode("cart").alias("position", "product_name"))
+        for lookup in (self.rule_offers, self.best_sellers.names):
+            items = lookup_join(items, lookup, ["product_name"], "left")
         looked_up = (
-            _once_each(carts)
-            .select("cart_id", F.posexplode("cart").alias("position", "product_name"))
-            .join(broadcast_if_small(self.rule_offers), "product_name", "left")
-            .join(broadcast_if_small(self.best_sellers.names), "product_name", "left")
-            .groupBy("cart_id")
+            items.groupBy("cart_id")
             .agg(
                 F.collect_list(picker.cart_name(F.col("product_name"))).alias("cart"),
                 F.expr("collect_list(struct(position, offers)) FILTER (WHERE offers IS NOT NULL) AS triggered"),
@@ -86,37 +87,55 @@ def recommend_for_typed_carts(
 
     Terms are resolved to known names. The rules of all antecedents that contain one of these are pooled by
     ``rule_rank``. A short list is not padded; only an empty one falls back to the best consequents of all rules.
+
+    A short term can match most rules. Its offers are worked out once, and meet the carts only after their terms are
+    gathered; each term then passes on no more than its first ``top_k`` suitable offers.
     """
     terms = resolve_terms(cart_terms(typed_carts, "top_k"), rule_names(rules))
-    terms = terms.withColumn("part", F.lower("resolved_name"))
-    strong = _strong(rules, min_lift, min_confidence).withColumn("whole", F.lower("antecedent"))
-    matches = join_substrings(terms.select("part").distinct(), "part", strong, "whole")
-    offers = stage(matches.groupBy("part").agg(_consequents("rule").alias("offers")))
-    best_rules = rules.groupBy("consequent").agg(F.min("rule_rank").alias("rule_rank"))
+    terms = terms.fillna({"top_k": DEFAULT_TOP_K}).filter("top_k > 0")
+    parts = terms.select(F.lower("resolved_name").alias("part")).distinct()
+    strong = _strong(rules, min_lift, min_confidence).select(F.lower("antecedent").alias("whole"), *_RANKED_NAME)
+    matches = _best_rules(join_substrings(stage(parts), "part", strong, "whole"), "part")
+    offers = stage(matches.groupBy("part").agg(_consequents("rule").alias("offers")), compressed=False)
 
     picker, exact = Picker(avoid_similar), Picker(avoid_similar=False)
+    gathered = terms.groupBy("cart_id", "top_k").agg(F.collect_set("resolved_name").alias("names"))
+    visits = gathered.withColumn("cart", F.transform("names", picker.cart_name))
+    visits = visits.withColumn("part", F.explode("names")).withColumn("part", F.lower("part"))
     carts = (
-        terms.join(broadcast_if_small(offers), "part", "left")
-        .fillna({"top_k": DEFAULT_TOP_K})
-        .filter("top_k > 0")
-        .groupBy("cart_id", "top_k")
-        .agg(
-            F.collect_set("resolved_name").alias("names"),
-            F.sort_array(F.flatten(F.collect_set("offers"))).alias("pooled"),
-        )
-        .withColumn("cart", F.transform("names", picker.cart_name))
-        .select("cart_id", "top_k", picker.first_of("pooled").alias("picks"), F.col("names").alias("cart"))
-        .withColumn("fallback", best_rules.agg(_consequents("fallback")).scalar())
+        lookup_join(visits, offers, ["part"], "left")
+        .groupBy("cart_id", "top_k", "names")
+        .agg(F.sort_array(F.flatten(F.collect_list(picker.first_of("offers")))).alias("picks"))
+        .withColumns({"cart": F.col("names"), "fallback": _best_rules(rules).agg(_consequents("fallback")).scalar()})
     )
-    picks = F.when(F.size("picks") == 0, exact.first_of("fallback")).otherwise(F.col("picks"))
-    return as_suggestions(carts.withColumn("picks", picks))
+    # A cart bars at most its own names from the fallback.
+    fallback = exact.first_of(F.slice("fallback", 1, F.least(F.size("fallback"), "top_k") + F.size("cart")))
+    return as_suggestions(carts.withColumn("picks", F.when(F.size("picks") == 0, fallback).otherwise(F.col("picks"))))
+
+
+def recommend_by_segment(
+    customers: DataFrame, label: str, segment_rules: DataFrame, shop_rules: DataFrame, top_k: int = DEFAULT_TOP_K
+) -> DataFrame:
+    """Up to ``top_k`` names for each ``user_id`` with a ``label`` and a set of ``cart_items``.
+
+    The one-to-one rules of the customer's own segment come first and then those of the whole shop, each by
+    ``rule_rank``. Names near-identical to one in the cart are left out, and a short list is not padded.
+    """
+    picker = Picker()
+    visits = customers.withColumns({"top_k": F.lit(max(top_k, 0)), "cart": F.transform("cart_items", picker.cart_name)})
+    visits = visits.withColumn("antecedent", F.explode("cart_items")).drop("cart_items")
+    for source, rules, keys in (("segment", segment_rules, [label, "antecedent"]), ("shop", shop_rules, ["antecedent"])):
+        offers = stage(rules.groupBy(*keys).agg(_consequents(source).alias("offers")), compressed=False)
+        visits = lookup_join(visits, offers, keys, "left").withColumn(source, picker.first_of("offers")).drop("offers")
+    picks = F.sort_array(F.flatten(F.concat(F.collect_list("segment"), F.collect_list("shop")))).alias("picks")
+    return as_suggestions(visits.groupBy("user_id", label, "top_k").agg(picks), ["user_id", label])
 
 
 def triggered_pairs(carts: DataFrame, ranked: DataFrame, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """For each cart, the first ``top_k`` one-to-one rules by ``rule_rank`` whose antecedent it holds."""
-    contenders = broadcast_if_small(stage(best_per_antecedent(ranked, top_k).drop("rank")))
+    contenders = stage(best_per_antecedent(ranked, top_k).drop("rank"))
     items = _once_each(carts).select("cart_id", F.explode("cart").alias("antecedent"))
-    return top_per_group(items.join(contenders, "antecedent"), ["cart_id"], ["rule_rank"], top_k)
+    return top_per_group(lookup_join(items, contenders, ["antecedent"]), ["cart_id"], ["rule_rank"], top_k)
 
 
 def triggered_rules(carts: DataFrame, rules: DataFrame, top_k: int = 3) -> DataFrame:
@@ -140,6 +159,10 @@ def _strong(rules: DataFrame, min_lift: float, min_confidence: float) -> DataFra
     return rules.filter((F.col("lift") >= min_lift) & (F.col("confidence") >= min_confidence))
 
 
+def _best_rules(rules: DataFrame, *by: str) -> DataFrame:
+    return rules.groupBy(*by, "consequent").agg(F.min("rule_rank").alias("rule_rank"))
+
+
 def _consequents(source: str) -> Column:
     """Aggregates rules into a list of offers, by ``rule_rank``."""
     return F.sort_array(F.collect_list(offer(source, F.col("rule_rank"), "consequent")))

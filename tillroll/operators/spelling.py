@@ -1,8 +1,9 @@
 """Matching typed terms to the closest known product name.
 
 The similarity is that of :class:`difflib.SequenceMatcher`, which Spark has no function for. Spark reduces the
-terms to their distinct spellings, cuts terms and names into blocks of bounded size and keeps the best match over
-all blocks; Python only compares one block of terms with one block of names.
+terms to their distinct spellings and settles the exact matches by a join. It cuts the other terms and the names into
+blocks of bounded size, sends a term only to names whose lengths leave it a chance, and keeps the best match over all
+blocks; Python only compares one block of misspellings with one block of names.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import split_terms
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.ranking import with_rank
 from tillroll.sources.scratch import stage
 
 TERMS_PER_BLOCK = 20_000
@@ -41,26 +43,37 @@ def resolve_terms(terms: DataFrame, names: DataFrame, cutoff: float = 0.6) -> Da
     """
     typed = stage(terms.withColumn("typed", F.lower("term")))
     known = names.groupBy(F.lower("product_name").alias("folded")).agg(F.min("product_name").alias("spelled"))
-    matches = stage(_best_matches(typed.select("typed").distinct(), known, cutoff))
-    return salted_join(typed, matches, ["typed"], "left").select(
+    known = with_rank(known, "place", [F.length("folded"), "folded"])
+    exact = known.selectExpr("folded AS typed", "1D AS similarity", "spelled")
+    misspelt = typed.select("typed").distinct().join(exact, "typed", "left_anti")
+    matches = stage(_best_matches(misspelt, known, cutoff).union(exact.filter(F.col("similarity") >= cutoff)))
+    return lookup_join(typed, matches, ["typed"], "left").select(
         *terms.columns, F.coalesce("spelled", "term").alias("resolved_name"), "similarity"
     )
 
 
 def _best_matches(spellings: DataFrame, known: DataFrame, cutoff: float) -> DataFrame:
-    term_count, name_count = spellings.groupBy().count().select("count", known.groupBy().count().scalar()).first()
+    known = known.withColumn("name_block", F.expr(f"int((place - 1) DIV {NAMES_PER_BLOCK})"))
+    spans = known.groupBy("name_block").agg(F.min(F.length("folded")).alias("low"), F.max(F.length("folded")).alias("high"))
+    all_spans = spans.agg(F.collect_list(F.struct("*"))).scalar()
+    term_count, spans = spellings.groupBy().count().select("count", all_spans).first()
     cores = spellings.sparkSession.sparkContext.defaultParallelism
     term_blocks = max(1, math.ceil(term_count / TERMS_PER_BLOCK), min(cores, term_count // _LEAST_TERMS_PER_TASK))
-    name_blocks = max(1, math.ceil(name_count / NAMES_PER_BLOCK))
-    tasks = term_blocks * name_blocks
 
-    def by_task(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
-        """Send each row to the tasks in its block's row, or column, of the grid of term blocks by name blocks."""
-        visited = F.expr(f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}))")
-        return rows.withColumn("task", visited).repartitionById(tasks, "task").groupBy("task")
+    def by_task(rows: DataFrame) -> GroupedData:
+        task = (F.col("name_block") * term_blocks + F.col("term_block")).cast("int")
+        return rows.withColumn("task", task).repartitionById(term_blocks * max(len(spans), 1), "task").groupBy("task")
 
-    left = by_task(spellings, f"pmod(hash(typed), {term_blocks}) * {name_blocks}", name_blocks, 1)
-    right = by_task(known, f"pmod(hash(folded), {name_blocks})", term_blocks, name_blocks)
+    def is_within_reach(low: int, high: int) -> Column:
+        """Whether a term could be similar enough to a name of the nearest length, if the shorter matched in full."""
+        length = F.length("typed")
+        nearest = F.greatest(F.lit(low), F.least(F.lit(high), length))
+        return F.try_divide(2 * F.least(length, nearest), length + nearest) >= cutoff
+
+    reachable = F.array(*(F.when(is_within_reach(low, high), block) for block, low, high in spans)).cast("array<int>")
+    left = spellings.withColumn("term_block", F.pmod(F.hash("typed"), F.lit(term_blocks)))
+    left = by_task(left.withColumn("name_block", F.explode(F.array_compact(reachable))))
+    right = by_task(known.withColumn("term_block", F.expr(f"explode(sequence(0, {term_blocks - 1}))")))
     columns = "typed string, similarity double, folded string, spelled string"
     per_block = left.cogroup(right).applyInPandas(block_matcher(cutoff), columns)
     best = per_block.groupBy("typed").agg(F.max(F.struct("similarity", "folded", "spelled")).alias("best"))
