@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 
 from tests.shops import CORNER_PRODUCTS
-from tests.support import assert_same_rows, read_export, rows_of
+from tests.support import assert_same_rows, read_export, rows_of, write_shop
 from tillroll.operators import itemsets, rule_review, rules
 from tillroll.operators.itemsets import Support
 from tillroll.plans import baskets, ingestion, merchandising, mining
@@ -136,3 +136,20 @@ def test_stored_rules_read_back_unchanged_and_a_rerun_replaces_them(spark, awkwa
     assert_same_rows(import_saved_rules(spark, rules_dir).select(*shown), rows_of(mined.select(*shown)))
     from_stored = merchandising.top_rules_per_item(spark, awkward_shop, rules_dir=rules_dir)
     assert_same_rows(TOP_RULES_PER_ITEM.read(spark, rules_dir), rows_of(from_stored))
+
+
+def test_stored_lines_can_be_chosen_over_the_tables_beside_them(spark, corner_shop, tmp_path):
+    ingestion.enrich_order_lines(spark, corner_shop, write_shop(tmp_path))
+    assert baskets.build_baskets(spark, str(tmp_path)).isEmpty()
+    assert baskets.build_baskets(spark, str(tmp_path / "priced_lines.parquet")).count() == 10
+
+
+def test_published_itemsets_are_analysed_without_mining_again(spark, awkward_shop, empty_shop, tmp_path):
+    with pytest.raises(MissingInputError, match="frequent_itemsets"):
+        mining.support_by_itemset_size(spark, awkward_shop, itemsets_dir=str(tmp_path))
+    sizes = {row[0]: row for row in rows_of(mining.support_by_itemset_size(spark, awkward_shop))}
+    mined = rows_of(mining.frequent_itemsets(spark, awkward_shop))
+    expected = [(names, len(names), *figures, *sizes[len(names)][1:]) for names, *figures in mined]
+    assert_same_rows(mining.publish_itemsets(spark, awkward_shop, str(tmp_path)), expected)
+    assert_same_rows(mining.support_by_itemset_size(spark, "unused", itemsets_dir=str(tmp_path)), sizes.values())
+    assert mining.publish_itemsets(spark, empty_shop, str(tmp_path)).isEmpty()

@@ -124,6 +124,21 @@ def test_pair_rules_are_exact_after_every_batch_as_tastes_change(spark, tmp_path
         assert_same_rows(catch_up(), pair_rules(sum(batches[: number + 1], []), products, one_in=5))
 
 
+def test_a_bulk_order_leaves_the_pair_state_once_its_names_are_rare(spark, tmp_path):
+    products = [(product_id, f"name {product_id}") for product_id in range(1500)]
+    shop, arrivals, output = write_shop(tmp_path / "shop", products=products), tmp_path / "arrivals", tmp_path / "output"
+    bulk = [(-1, product_id) for product_id in range(1500)] + [(-2, product_id) for product_id in range(30)]
+
+    def stored_pairs(number: int, extra: list[tuple], orders: range) -> int:
+        lines = [(order_id, product_id) for order_id in orders for product_id in (0, 1)]
+        write_table(arrivals / f"{number}.parquet", "order_products", extra + lines)
+        jobs.stream_pair_rules(spark, shop, str(arrivals), str(output)).finish()
+        return spark.read.parquet(str(max(output.glob("pair_counts/*")))).count()
+
+    assert stored_pairs(0, bulk, range(898)) == 30 * 29 // 2
+    assert stored_pairs(1, [], range(898, 20_898)) == 1
+
+
 def test_a_running_stream_keeps_its_table_current(spark, corner_shop, tmp_path):
     (tmp_path / "arrivals").mkdir()
     running = jobs.stream_product_stats(spark, corner_shop, str(tmp_path / "arrivals"), str(tmp_path), "1 second")

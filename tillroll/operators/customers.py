@@ -19,6 +19,7 @@ FEATURES = (*BEHAVIOUR_FEATURES, "total_spent")
 
 FREQUENT_BUYER, IRREGULAR_BUYER = "Frequent Buyer", "Irregular Buyer"
 
+_HUGE_GAP = 365
 _UNIQUE_PRODUCTS = "bigint(size(collect_set(product_id))) AS unique_products"
 
 
@@ -33,12 +34,13 @@ def line_features(history: History, use_prices: bool = True) -> DataFrame:
         F.expr("count(lines) AS total_orders"),
         F.expr("sum(products) AS total_products"),
         F.expr("sum(products) / count(lines) AS avg_basket_size"),
-        _weighted_std("days_since_prior_order", "lines").alias("order_gap_std"),
+        _weighted_std("(days_since_prior_order - coalesce(origin, 0))", "lines").alias("order_gap_std"),
         F.expr(_UNIQUE_PRODUCTS),
     ]
     if use_prices:
         features.append(F.expr("coalesce(sum(spent), 0) AS total_spent"))
-    return _by_customer(_orders_and_products(history, ["days_since_prior_order"], totals, using)).agg(*features)
+    orders = _orders_and_products(history, ["days_since_prior_order"], totals, using)
+    return _by_customer(orders.join(_gap_origins(history), "user_id", "left")).agg(*features)
 
 
 def header_features(orders: DataFrame, history: History) -> DataFrame:
@@ -98,6 +100,13 @@ def label_buyers(history: History, min_orders: int = 50) -> DataFrame:
     return _by_customer(history.per_order(["user_id"], F.count("*"))).agg(label.alias("buyer_type"))
 
 
+def latest_baskets(history: History) -> DataFrame:
+    """Each customer's ``cart_items``: the names in their latest order that has any, by order number and then by id."""
+    names = F.collect_set("product_name").alias("names")
+    orders = history.per_order(["user_id", "order_number"], names, using=["product_name"]).filter("size(names) > 0")
+    return _by_customer(orders).agg(F.max_by("names", F.struct("order_number", "order_id")).alias("cart_items"))
+
+
 def label_shares(labels: DataFrame, label: str) -> DataFrame:
     """The ``customer_count`` and ``share`` of each of the few values of a label."""
     counts = labels.groupBy(label).agg(F.count("*").alias("customer_count"))
@@ -119,6 +128,15 @@ def _orders_and_products(
     return rows.withColumns({name: F.when(F.isnull("product_id"), F.col(name)) for name in figures})
 
 
+def _gap_origins(history: History) -> DataFrame:
+    """For the rare customers with huge gaps, one of these as the ``origin`` to measure all their gaps from.
+
+    Sums of squares lose a small spread among large values, and moving the origin does not change the spread.
+    """
+    huge = history.order_users("days_since_prior_order").filter(F.abs("days_since_prior_order") > _HUGE_GAP)
+    return _by_customer(huge).agg(F.min("days_since_prior_order").alias("origin"))
+
+
 def _weighted_std(value: str, weight: str) -> Column:
     """Sample standard deviation of values that each occur ``weight`` times; 0 unless two of them differ."""
     count = f"double(sum({weight}) FILTER (WHERE {value} IS NOT NULL))"

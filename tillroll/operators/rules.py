@@ -47,14 +47,17 @@ def derive_rules(
     return with_figures(splits.filter(is_strong(min_confidence, min_lift)))
 
 
-def derive_pairs(frequent_pairs: DataFrame, min_confidence: float = 0.0, min_lift: float = 0.0) -> DataFrame:
+def derive_pairs(
+    frequent_pairs: DataFrame, min_confidence: float = 0.0, min_lift: float = 0.0, by: Sequence[str] = ()
+) -> DataFrame:
     """Each direction of a frequent pair that reaches both thresholds, with its figures."""
     directions = (
         f"struct({one} AS antecedent, {other} AS consequent, {one}_count AS antecedent_count, "
         f"{other}_count AS consequent_count)"
         for one, other in (("rare", "common"), ("common", "rare"))
     )
-    directed = frequent_pairs.selectExpr(f"inline(array({', '.join(directions)}))", "support_count", "basket_count")
+    both_ways = f"inline(array({', '.join(directions)}))"
+    directed = frequent_pairs.selectExpr(*by, both_ways, "support_count", "basket_count")
     return with_figures(directed.filter(is_strong(min_confidence, min_lift)))
 
 

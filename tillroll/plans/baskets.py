@@ -11,10 +11,11 @@ from tillroll.operators.sampling import sample_exactly
 from tillroll.sources.history import open_history
 from tillroll.sources.outputs import Outputs
 
+# How many best-selling names are mined unless a job is told otherwise. None stands for all names.
 TOP_NAMES = 500
 
 
-def build_baskets(spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES) -> DataFrame:
+def build_baskets(spark: SparkSession, data_dir: str, top_names: int | None = TOP_NAMES) -> DataFrame:
     """Gather each order's best-selling names into a basket, as mining sees it.
 
     A basket holds each of the ``top_names`` names at most once, sorted. An order with none of them has no row.
@@ -24,7 +25,7 @@ def build_baskets(spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES
 
 
 def encode_baskets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_names: int = TOP_NAMES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top_names: int | None = TOP_NAMES
 ) -> DataFrame:
     """Turn baskets into sparse one-hot rows, as input for other models.
 
@@ -48,13 +49,14 @@ def holdout_baskets(spark: SparkSession, data_dir: str, train_share: float = 0.8
 
 
 def sample_baskets(
-    spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, sample_size: int = 5000, seed: int = SEED
+    spark: SparkSession, data_dir: str, top_names: int | None = TOP_NAMES, sample_size: int = 5000, seed: int = SEED
 ) -> DataFrame:
     """Pick exactly ``sample_size`` baskets at random, or all if there are fewer.
 
     Every basket has the same chance, and the same seed picks the same ones whatever the order of the lines.
     """
-    return sample_exactly(build_baskets(spark, data_dir, top_names), "order_id", sample_size, seed)
+    estimate = baskets.estimate_baskets(open_history(spark, data_dir))
+    return sample_exactly(build_baskets(spark, data_dir, top_names), "order_id", sample_size, seed, estimate=estimate)
 
 
 def item_support_and_price(spark: SparkSession, data_dir: str) -> DataFrame:

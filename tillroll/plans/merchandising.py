@@ -1,7 +1,7 @@
 """The business rules, and the tables that merchandisers and planners build on them.
 
 Jobs that take ``rules_dir`` read the business rules stored there, and stop if there are none. Without it they mine
-the rules from ``data_dir`` first.
+the rules from ``data_dir`` first, at the given thresholds and among the ``top_names`` best sellers; None means all names.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from tillroll.operators import rules, scenarios
 from tillroll.operators.rules import FIGURES
 from tillroll.operators.segments import headline_figures
 from tillroll.parallel import side_by_side
-from tillroll.plans.mining import mine_business_rules
+from tillroll.plans.baskets import TOP_NAMES
+from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, mine_business_rules
 from tillroll.plans.segmentation import segment_customers
 from tillroll.sources.artifacts import BUSINESS_RULES, CUSTOMER_SEGMENTS, TOP_RULES_PER_ITEM
 from tillroll.sources.history import open_history
@@ -25,80 +26,151 @@ from tillroll.sources.tables import Tables
 _RULE_IN_SCENARIO = ("scenario_id", "antecedent", "consequent")
 
 
-def business_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def business_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Rank the cross-sells that a shop can act on, and write ``business_rules.csv``.
 
     These are the rules with one name on each side, unless one name contains the other, like "Plum" and "Net of
     Plums". ``rule_rank`` goes by expected revenue, then lift, then confidence.
     """
-    ranked = mine_business_rules(open_history(spark, data_dir))
+    ranked = mine_business_rules(open_history(spark, data_dir), top_names, min_support, min_confidence, min_lift)
     BUSINESS_RULES.write(ranked.orderBy("rule_rank"), Outputs(spark, output_dir).folder)
     return ranked
 
 
-def open_business_rules(spark: SparkSession, history_dir: str, rules_dir: str | None = None) -> DataFrame:
+def open_business_rules(
+    spark: SparkSession,
+    history_dir: str,
+    rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """The business rules stored in ``rules_dir``, or else freshly mined from ``history_dir``."""
     if rules_dir is None:
-        return mine_business_rules(open_history(spark, history_dir))
+        return mine_business_rules(open_history(spark, history_dir), top_names, min_support, min_confidence, min_lift)
     return BUSINESS_RULES.read(spark, rules_dir)
 
 
 def top_rules_per_item(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules_dir: str | None = None, limit: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules_dir: str | None = None,
+    limit: int = 3,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Choose what to show next to each product, and write ``top_rules_per_item.csv``.
 
     These are the first ``limit`` business rules of each antecedent, so the ones that earn most.
     """
-    best = rules.best_per_antecedent(open_business_rules(spark, data_dir, rules_dir), limit)
+    ranked = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    best = rules.best_per_antecedent(ranked, limit)
     TOP_RULES_PER_ITEM.write(best, Outputs(spark, output_dir).folder)
     return best.select(*TOP_RULES_PER_ITEM.schema)
 
 
-def top_bundles(spark: SparkSession, data_dir: str, rules_dir: str | None = None, limit: int = 20) -> DataFrame:
+def top_bundles(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    limit: int = 20,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Shortlist the pairs of products most worth promoting together.
 
     These are the first ``limit`` business rules. Each direction of a pair has its own row.
     """
-    best = open_business_rules(spark, data_dir, rules_dir).filter(F.col("rule_rank") <= limit)
+    ranked = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    best = ranked.filter(F.col("rule_rank") <= limit)
     return best.selectExpr("int(rule_rank) AS rank", "antecedent", "consequent", *FIGURES, "expected_revenue")
 
 
-def rule_lookup(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+def rule_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Index the business rules by product, for a bundle picker.
 
     One row per antecedent with all its partners, best first, and the value of the best.
     """
-    return rules.bundle_partners(open_business_rules(spark, data_dir, rules_dir))
-
-
-def revenue_projection(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+    ranked = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    return rules.bundle_partners(ranked)
+
+
+def revenue_projection(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Estimate what each business rule brings in a month under each of the ``promo_scenarios``.
 
     The gain is the rule's expected revenue times the monthly orders that adopt it. Empty settings take defaults.
     """
     planned = Tables(spark, data_dir)["promo_scenarios"]
-    projected = scenarios.project_revenue(open_business_rules(spark, data_dir, rules_dir), planned)
+    ranked = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    projected = scenarios.project_revenue(ranked, planned)
     return projected.select(*_RULE_IN_SCENARIO, "effective_orders", "expected_revenue", "monthly_gain")
 
 
-def promotion_impact(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:
+def promotion_impact(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Weigh a discount for chosen customers against one for everybody, per business rule and scenario.
 
     No extra sales are assumed, so the ``_roi`` columns are what the discount costs, as a negative amount.
     """
     planned = Tables(spark, data_dir)["promo_scenarios"]
-    weighed = scenarios.weigh_promotions(open_business_rules(spark, data_dir, rules_dir), planned)
+    ranked = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    weighed = scenarios.weigh_promotions(ranked, planned)
     figures = ("targeted_revenue", "targeted_roi", "untargeted_revenue", "untargeted_roi")
     return weighed.select(*_RULE_IN_SCENARIO, *figures)
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Sum up the stored segments and business rules in one row, for the top of a dashboard.
 
     Both are read from ``results_dir``. Without it they are first built from ``data_dir`` and stored.
     """
     if results_dir is None:
         results_dir = Outputs(spark, None).folder
-        side_by_side(spark, (partial(job, spark, data_dir, results_dir) for job in (segment_customers, business_rules)))
+        mine = partial(business_rules, spark, data_dir, results_dir, top_names, min_support, min_confidence, min_lift)
+        side_by_side(spark, [mine, partial(segment_customers, spark, data_dir, results_dir)])
     return headline_figures(CUSTOMER_SEGMENTS.read(spark, results_dir), BUSINESS_RULES.read(spark, results_dir))

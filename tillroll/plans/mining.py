@@ -1,4 +1,7 @@
-"""Mining itemsets and rules from all baskets, from samples and from each customer segment."""
+"""Mining itemsets and rules from all baskets, from samples and from each customer segment.
+
+A job with ``top_names`` mines only that many best-selling names. Pass None to mine all of them.
+"""
 
 from __future__ import annotations
 
@@ -11,15 +14,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import join_names
 from tillroll.operators import customers, itemsets, rules, segments
-from tillroll.operators.baskets import Vocabulary, build_vocabulary, item_baskets
+from tillroll.operators.baskets import Vocabulary, build_vocabulary, estimate_baskets, item_baskets
 from tillroll.operators.itemsets import Support
-from tillroll.operators.joins import salted_join
+from tillroll.operators.joins import lookup_join, salted_join
 from tillroll.operators.rules import FIGURES, PAIR, SIDES
 from tillroll.operators.sampling import sample_exactly
 from tillroll.operators.segment_rules import compare_segments
 from tillroll.parallel import side_by_side
 from tillroll.plans.baskets import TOP_NAMES
-from tillroll.sources.artifacts import ALL_RULES, BUSINESS_RULES, TOP_RULES_PER_ITEM
+from tillroll.sources.artifacts import ALL_RULES, BUSINESS_RULES, ITEMSETS, TOP_RULES_PER_ITEM
 from tillroll.sources.history import History, open_history
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.schemas import INTEREST_FIGURES
@@ -37,7 +40,7 @@ log = logging.getLogger(__name__)
 
 def mine_rules(
     history: History,
-    top_names: int = TOP_NAMES,
+    top_names: int | None = TOP_NAMES,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_lift: float = MIN_LIFT,
@@ -50,11 +53,17 @@ def mine_rules(
     return rules.with_value(named) if priced else named
 
 
-def mine_business_rules(history: History) -> DataFrame:
-    """The ranked business rules at the usual thresholds. Only pairs have to be counted for them."""
-    vocabulary = build_vocabulary(history, TOP_NAMES, priced=True)
-    frequent = itemsets.frequent_pairs(item_baskets(history, vocabulary), Support(MIN_SUPPORT))
-    named = vocabulary.decode_items(rules.derive_pairs(frequent, MIN_CONFIDENCE, MIN_LIFT), *PAIR)
+def mine_business_rules(
+    history: History,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
+    """The ranked business rules. Only pairs have to be counted for them."""
+    vocabulary = build_vocabulary(history, top_names, priced=True)
+    frequent = itemsets.frequent_pairs(item_baskets(history, vocabulary), Support(min_support))
+    named = vocabulary.decode_items(rules.derive_pairs(frequent, min_confidence, min_lift), *PAIR)
     return rules.rank_by_revenue(rules.with_value(named)).select(*BUSINESS_RULES.schema)
 
 
@@ -62,7 +71,7 @@ def mine_priced_rules(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    top_names: int = TOP_NAMES,
+    top_names: int | None = TOP_NAMES,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_lift: float = MIN_LIFT,
@@ -86,20 +95,27 @@ def mine_priced_rules(
     return mined.select(*SIDES, "support_count", *FIGURES, "rule_utility", "expected_revenue")
 
 
-def rule_interest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_interest_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Assess the mined rules by measures beyond confidence and lift.
 
     One row per rule with printable sides, the support of each, and its leverage, conviction, Jaccard and Kulczynski
     scores.
     """
-    mined = mine_rules(open_history(spark, data_dir), priced=False)
+    mined = mine_rules(open_history(spark, data_dir), top_names, min_support, min_confidence, min_lift, priced=False)
     return rules.with_labels(rules.with_interest_figures(mined)).select(
         *SIDES, "antecedents_str", "consequents_str", "antecedent_support", "consequent_support", *INTEREST_FIGURES
     )
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, min_support: float = MIN_SUPPORT
+    spark: SparkSession, data_dir: str, top_names: int | None = TOP_NAMES, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """List the combinations of best sellers that enough baskets hold, as candidates for bundles.
 
@@ -111,6 +127,25 @@ def frequent_itemsets(
     return valued.select("itemset", "support_count", "support", "itemset_utility", "expected_revenue")
 
 
+def publish_itemsets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """Mine the priced frequent itemsets once, and store them as ``frequent_itemsets.csv`` for later analyses.
+
+    Returns the sets as read back, each with the number and the mean support of the stored sets of its size.
+    """
+    folder = Outputs(spark, output_dir).folder
+    ITEMSETS.write(frequent_itemsets(spark, data_dir, top_names, min_support), folder)
+    stored = ITEMSETS.read(spark, folder)
+    sizes = stage(_by_size(stored).toDF("itemset_size", "size_itemset_count", "size_avg_support"))
+    sized = lookup_join(stored.withColumn("itemset_size", F.size("itemset")), sizes, ["itemset_size"])
+    return sized.select("itemset", *sized.drop("itemset").columns)
+
+
 def min_count_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """List the combinations, from the whole catalog, that a minimum number of baskets hold.
 
@@ -121,15 +156,21 @@ def min_count_itemsets(spark: SparkSession, data_dir: str, min_support: float =
 
 
 def support_by_itemset_size(
-    spark: SparkSession, data_dir: str, top_names: int = TOP_NAMES, min_support: float = MIN_SUPPORT
+    spark: SparkSession,
+    data_dir: str,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    itemsets_dir: str | None = None,
 ) -> DataFrame:
     """Show how large a bundle the baskets can bear.
 
-    One row per size, with the number of frequent sets of that size and their mean support.
+    One row per size, with the number of frequent sets of that size and their mean support. With ``itemsets_dir``,
+    nothing is mined: the sets are those that :func:`publish_itemsets` stored there, and the job stops without them.
     """
-    _, baskets = _baskets(spark, data_dir, top_names)
-    by_size = itemsets.frequent_itemsets(baskets, Support(min_support)).groupBy(F.size("itemset").alias("itemset_size"))
-    return by_size.agg(F.expr("count(*) AS itemset_count"), F.expr("avg(support_count / basket_count) AS avg_support"))
+    if itemsets_dir is not None:
+        return _by_size(ITEMSETS.read(spark, itemsets_dir))
+    found = itemsets.frequent_itemsets(_baskets(spark, data_dir, top_names)[1], Support(min_support))
+    return _by_size(found.withColumn("support", F.expr("support_count / basket_count")))
 
 
 def support_sweep(
@@ -152,7 +193,7 @@ def sampled_itemsets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    top_names: int = 100,
+    top_names: int | None = 100,
     min_support: float = 0.01,
     sample_size: int = 10_000,
 ) -> DataFrame:
@@ -160,8 +201,7 @@ def sampled_itemsets(
 
     Supports are those within the sample. Writes the readable report ``sampled_itemsets.csv``, commonest set first.
     """
-    vocabulary, baskets = _baskets(spark, data_dir, top_names)
-    sample = sample_exactly(baskets, "order_id", sample_size)
+    vocabulary, sample = _sampled_baskets(spark, data_dir, top_names, sample_size)
     found = stage(_named_itemsets(vocabulary, sample, Support(min_support, round_down=True)))
     report = found.select(join_names("itemset").alias("itemset"), "support", "support_count")
     Outputs(spark, output_dir).csv("sampled_itemsets", report, order=[F.desc("support"), "itemset"])
@@ -174,7 +214,7 @@ def sampled_rules(
     output_dir: str | None = None,
     min_support: float = 0.01,
     min_confidence: float = 0.2,
-    top_names: int = 200,
+    top_names: int | None = 200,
     sample_size: int = 5000,
 ) -> DataFrame:
     """Get a quick first look at the rules, from a random sample of baskets.
@@ -182,8 +222,8 @@ def sampled_rules(
     Lift is not filtered, so products that avoid each other show up too. Writes ``sampled_rules.csv`` and logs how
     many itemsets and rules were found.
     """
-    vocabulary, baskets = _baskets(spark, data_dir, top_names)
-    frequent = itemsets.frequent_itemsets(sample_exactly(baskets, "order_id", sample_size), Support(min_support))
+    vocabulary, sample = _sampled_baskets(spark, data_dir, top_names, sample_size)
+    frequent = itemsets.frequent_itemsets(sample, Support(min_support))
     named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence), *SIDES)
     found = stage(named.selectExpr(*SIDES, "basket_count AS sample_size", "support_count", *FIGURES))
     export = partial(Outputs(spark, output_dir).csv, "sampled_rules", found)
@@ -197,7 +237,7 @@ def sample_vs_full_rules(
     data_dir: str,
     min_support: float = 0.01,
     min_confidence: float = 0.2,
-    top_names: int = 200,
+    top_names: int | None = 200,
     sample_size: int = 5000,
 ) -> DataFrame:
     """Show how many rules mining a sample misses or makes up.
@@ -223,21 +263,57 @@ def sample_vs_full_rules(
     )
 
 
-def mine_rules_by_label(history: History, labelled_users: DataFrame, label: str) -> DataFrame:
+def mine_rules_by_label(
+    history: History,
+    labelled_users: DataFrame,
+    label: str,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Rules within each value of a ``label`` of ``user_id``, all mined in the same passes over the baskets.
 
     The best-selling names are chosen once, over all lines, so that the segments' rules can be compared.
     """
-    vocabulary = build_vocabulary(history, TOP_NAMES)
-    labelled_orders = salted_join(history.order_users(), labelled_users.select("user_id", label).dropna(), ["user_id"])
-    baskets = item_baskets(history, vocabulary).join(labelled_orders, "order_id")
-    frequent = itemsets.frequent_itemsets(baskets, Support(MIN_SUPPORT, MIN_SEGMENT_COUNT), by=[label])
-    named = vocabulary.decode_sets(rules.derive_rules(frequent, MIN_CONFIDENCE, MIN_LIFT, by=[label]), *SIDES)
+    vocabulary = build_vocabulary(history, top_names)
+    baskets = _labelled_baskets(history, vocabulary, labelled_users, label)
+    frequent = itemsets.frequent_itemsets(baskets, Support(min_support, MIN_SEGMENT_COUNT), by=[label])
+    named = vocabulary.decode_sets(rules.derive_rules(frequent, min_confidence, min_lift, by=[label]), *SIDES)
     return stage(named.select(label, *SIDES, "basket_count", "support_count", *FIGURES))
 
 
+def mine_pairs_by_label(
+    history: History,
+    labelled_users: DataFrame,
+    label: str,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
+    """The one-to-one rules of :func:`mine_rules_by_label`. Within a label, ``rule_rank`` goes by expected revenue."""
+    vocabulary = build_vocabulary(history, top_names, priced=True)
+    baskets = _labelled_baskets(history, vocabulary, labelled_users, label)
+    frequent = itemsets.frequent_pairs(baskets, Support(min_support, MIN_SEGMENT_COUNT), by=[label])
+    strong = rules.derive_pairs(frequent, min_confidence, min_lift, by=[label])
+    return rules.rank_by_revenue(vocabulary.decode_items(strong, *PAIR))
+
+
+def cluster_customers(history: History, clusters: int) -> DataFrame:
+    """Each ``user_id`` with the ``cluster`` that segmentation gives them."""
+    return segments.segment(segments.FeatureSpace.of(customers.line_features(history)), clusters).customers
+
+
 def rules_by_buyer_type(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_orders: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_orders: int = 50,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Find out whether frequent and irregular buyers combine different products.
 
@@ -245,31 +321,48 @@ def rules_by_buyer_type(
     :func:`mine_rules_by_label` takes any other labeling.
     """
     history = open_history(spark, data_dir)
-    mined = mine_rules_by_label(history, customers.label_buyers(history, min_orders), "buyer_type")
+    buyers = customers.label_buyers(history, min_orders)
+    mined = mine_rules_by_label(history, buyers, "buyer_type", top_names, min_support, min_confidence, min_lift)
     Outputs(spark, output_dir).csv("rules_by_buyer_type", mined, partition_by=["buyer_type"])
     return mined
 
 
-def rules_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def rules_by_cluster(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = 4,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Give each customer segment rules of its own.
 
     Each cluster's figures refer to its own baskets. Writes ``rules_by_cluster.csv`` with a subfolder per cluster,
     and none left from an earlier run.
     """
     history = open_history(spark, data_dir)
-    segmented = segments.segment(segments.FeatureSpace.of(customers.line_features(history)), clusters).customers
-    mined = mine_rules_by_label(history, segmented, "cluster")
+    mined = mine_rules_by_label(history, cluster_customers(history, clusters), "cluster", top_names, min_support, min_confidence, min_lift)
     Outputs(spark, output_dir).csv("rules_by_cluster", mined, partition_by=["cluster"])
     return mined
 
 
-def cluster_rule_report(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def cluster_rule_report(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 4,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
     """Find out in which of the shop's own segments cross-selling works best.
 
     One row per cluster with rules, ranked by their mean lift. A cluster with fewer rules than the median is marked
     as having diverse baskets.
     """
-    mined = rules_by_cluster(spark, data_dir, clusters=clusters)
+    mined = rules_by_cluster(spark, data_dir, None, clusters, top_names, min_support, min_confidence, min_lift)
     return compare_segments(mined.withColumnRenamed("cluster", "segment")).withColumnRenamed("segment", "cluster")
 
 
@@ -281,6 +374,24 @@ def _baskets(
     return vocabulary, item_baskets(history, vocabulary)
 
 
+def _sampled_baskets(
+    spark: SparkSession, data_dir: str, top_names: int | None, size: int
+) -> tuple[Vocabulary, DataFrame]:
+    steps = [partial(_baskets, spark, data_dir, top_names), partial(estimate_baskets, open_history(spark, data_dir))]
+    (vocabulary, baskets), estimate = side_by_side(spark, steps)
+    return vocabulary, sample_exactly(baskets, "order_id", size, estimate=estimate)
+
+
+def _labelled_baskets(history: History, vocabulary: Vocabulary, labelled_users: DataFrame, label: str) -> DataFrame:
+    labelled_orders = salted_join(history.order_users(), labelled_users.select("user_id", label).dropna(), ["user_id"])
+    return item_baskets(history, vocabulary).join(labelled_orders, "order_id")
+
+
+def _by_size(found: DataFrame) -> DataFrame:
+    by_size = found.groupBy(F.size("itemset").alias("itemset_size"))
+    return by_size.agg(F.count("*").alias("itemset_count"), F.avg("support").alias("avg_support"))
+
+
 def _named_itemsets(vocabulary: Vocabulary, baskets: DataFrame, support: Support) -> DataFrame:
     named = vocabulary.decode_sets(itemsets.frequent_itemsets(baskets, support), "itemset")
     return named.withColumn("support", F.expr("support_count / basket_count"))

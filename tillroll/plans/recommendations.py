@@ -1,26 +1,32 @@
 """Recommendations for tables of carts.
 
 Jobs that take ``rules_dir`` read the business rules stored there, and stop if there are none. Without it they mine
-the rules from ``data_dir`` first.
+the rules from ``data_dir`` first, at ``min_support`` and among the ``top_names`` best sellers; None means all names.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import recommend, spelling
+from tillroll.operators import customers, recommend, spelling
 from tillroll.operators.best_sellers import BestSellers
 from tillroll.operators.recommend import DEFAULT_TOP_K, Cascade
 from tillroll.operators.rule_review import clean_rules
 from tillroll.operators.rules import PAIR, SIDES, rank_by_confidence
 from tillroll.operators.shopping import product_sales
 from tillroll.parallel import side_by_side
+from tillroll.plans.baskets import TOP_NAMES
 from tillroll.plans.merchandising import open_business_rules
-from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT
+from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT, cluster_customers, mine_pairs_by_label
 from tillroll.plans.rule_review import open_saved_rules
 from tillroll.plans.validation import Study
-from tillroll.sources.artifacts import PRICED_LINES
+from tillroll.sources.artifacts import PRICED_LINES, RECOMMENDATIONS
 from tillroll.sources.history import History, open_history
+from tillroll.sources.outputs import Outputs
+from tillroll.sources.scratch import stage, temporary_stages
 from tillroll.sources.tables import Tables
 
 
@@ -31,13 +37,14 @@ def prepare_cascade(
     lines_dir: str | None = None,
     min_lift: float = MIN_LIFT,
     min_confidence: float = MIN_CONFIDENCE,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
 ) -> Cascade:
     """Build the cascade recommender. Popularity comes from the priced lines stored in ``lines_dir``, if given."""
     history = open_history(spark, data_dir) if lines_dir is None else History(PRICED_LINES.read(spark, lines_dir))
     sales = product_sales(history, "product_name", "department")
-    rules, best_sellers = side_by_side(
-        spark, [lambda: open_business_rules(spark, data_dir, rules_dir), lambda: BestSellers.of(sales)]
-    )
+    open_rules = partial(_rules_to_filter, spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    rules, best_sellers = side_by_side(spark, [open_rules, partial(BestSellers.of, sales)])
     return Cascade.of(rules, best_sellers, min_lift, min_confidence)
 
 
@@ -50,6 +57,8 @@ def recommend_cascade(
     min_lift: float = MIN_LIFT,
     min_confidence: float = MIN_CONFIDENCE,
     avoid_similar: bool = True,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Suggest ``top_k`` products for each of the ``carts``, even where no rule applies.
 
@@ -58,12 +67,19 @@ def recommend_cascade(
     ``lines_dir``, if given, and the job stops if they are not there.
     """
     carts = Tables(spark, data_dir)["carts"]
-    cascade = prepare_cascade(spark, data_dir, rules_dir, lines_dir, min_lift, min_confidence)
+    cascade = prepare_cascade(spark, data_dir, rules_dir, lines_dir, min_lift, min_confidence, top_names, min_support)
     return cascade.recommend(carts, top_k, avoid_similar)
 
 
 def resolve_cart_terms(
-    spark: SparkSession, data_dir: str, rules_dir: str | None = None, cutoff: float = 0.6
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    cutoff: float = 0.6,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
     """Work out which products the customers meant in the ``typed_carts``.
 
@@ -71,7 +87,8 @@ def resolve_cart_terms(
     name resembles by at least ``cutoff`` stands for itself.
     """
     terms = spelling.cart_terms(Tables(spark, data_dir)["typed_carts"])
-    return spelling.resolve_terms(terms, recommend.rule_names(open_business_rules(spark, data_dir, rules_dir)), cutoff)
+    rules = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    return spelling.resolve_terms(terms, recommend.rule_names(rules), cutoff)
 
 
 def recommend_fuzzy(
@@ -81,6 +98,8 @@ def recommend_fuzzy(
     min_lift: float = MIN_LIFT,
     min_confidence: float = MIN_CONFIDENCE,
     avoid_similar: bool = True,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
     """Suggest products for each of the ``typed_carts``, forgiving typos and half-typed names.
 
@@ -88,10 +107,72 @@ def recommend_fuzzy(
     earn most overall, with the ``source`` 'fallback'.
     """
     carts = Tables(spark, data_dir)["typed_carts"]
-    rules = open_business_rules(spark, data_dir, rules_dir)
+    rules = _rules_to_filter(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
     return recommend.recommend_for_typed_carts(carts, rules, min_lift, min_confidence, avoid_similar)
 
 
+def publish_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+) -> DataFrame:
+    """Answer all ``carts`` and ``typed_carts``, and store the answers so that later jobs need not score them again.
+
+    Writes ``recommendations.csv`` and returns it as read back. ``cart_table`` tells which table a cart is from.
+    """
+    tables, folder = Tables(spark, data_dir), Outputs(spark, output_dir).folder
+    with temporary_stages(spark):
+        sales = product_sales(open_history(spark, data_dir), "product_name", "department")
+        open_rules = partial(open_business_rules, spark, data_dir, rules_dir, top_names, min_support)
+        rules, best_sellers = side_by_side(spark, [open_rules, partial(BestSellers.of, sales)])
+        recommenders = {
+            "carts": Cascade.of(rules, best_sellers).recommend,
+            "typed_carts": partial(recommend.recommend_for_typed_carts, rules=rules),
+        }
+        answers = side_by_side(spark, (partial(answer, tables[name]) for name, answer in recommenders.items()))
+        listed, typed = (rows.withColumn("cart_table", F.lit(name)) for name, rows in zip(recommenders, answers))
+        RECOMMENDATIONS.write(listed.union(typed), folder)
+    return stored_recommendations(spark, folder)
+
+
+def stored_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommendations that :func:`publish_recommendations` stored in a folder. Stops if there are none."""
+    return RECOMMENDATIONS.read(spark, folder)
+
+
+def recommend_for_customers(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None = None,
+    top_k: int = DEFAULT_TOP_K,
+    clusters: int = 4,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
+) -> DataFrame:
+    """Make each customer a personal offer, from their latest basket and the rules of their own segment.
+
+    The segment's one-to-one rules come first, by expected revenue, and then the business rules of the whole shop;
+    ``source`` tells which it was. A customer whose basket triggers no rule gets no offer.
+    """
+    history, mining = open_history(spark, data_dir), (top_names, min_support, min_confidence, min_lift)
+    clustered, shop_rules, latest = side_by_side(
+        spark,
+        [
+            partial(cluster_customers, history, clusters),
+            partial(open_business_rules, spark, data_dir, rules_dir, *mining),
+            lambda: stage(customers.latest_baskets(history)),
+        ],
+    )
+    own_rules = mine_pairs_by_label(history, clustered, "cluster", *mining)
+    shoppers = latest.join(clustered.select("user_id", "cluster"), "user_id")
+    return recommend.recommend_by_segment(shoppers, "cluster", own_rules, shop_rules, top_k)
+
+
 def recommend_by_confidence(spark: SparkSession, data_dir: str, top_k: int = DEFAULT_TOP_K) -> DataFrame:
     """Show for each cart the validated one-to-one rules most likely to come true.
 
@@ -112,3 +193,17 @@ def cart_matching_rules(spark: SparkSession, data_dir: str, rules_dir: str | Non
     shown = ("rule_id", *SIDES, "confidence", "lift")
     saved = clean_rules(open_saved_rules(spark, rules_dir or data_dir)).select(*shown)
     return recommend.triggered_rules(carts, saved, top_k).select("cart_id", "rank", *shown)
+
+
+def _rules_to_filter(
+    spark: SparkSession,
+    data_dir: str,
+    rules_dir: str | None,
+    top_names: int | None,
+    min_support: float,
+    min_confidence: float,
+    min_lift: float,
+) -> DataFrame:
+    """Business rules for a recommender. Stricter thresholds than usual bind its choice, but not the names it knows."""
+    thresholds = min(min_confidence, MIN_CONFIDENCE), min(min_lift, MIN_LIFT)
+    return open_business_rules(spark, data_dir, rules_dir, top_names, min_support, *thresholds)

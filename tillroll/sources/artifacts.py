@@ -21,9 +21,14 @@ class Artifact:
     schema: schemas.Schema
     optional: tuple[str, ...] = ()
 
+    @property
+    def folder_name(self) -> str:
+        """The name of the folder that holds the table's files."""
+        return f"{self.name}.{self.format}"
+
     def path(self, folder: str) -> str:
         """Where the table lies inside an output folder."""
-        return child(folder, f"{self.name}.{self.format}")
+        return child(folder, self.folder_name)
 
     def is_stored(self, spark: SparkSession, folder: str) -> bool:
         """Whether the table is there and was written to its end."""
@@ -57,5 +62,8 @@ CUSTOMER_SEGMENTS = Artifact("customer_segments", "segment", "csv", schemas.CUST
 ALL_RULES = Artifact("all_rules", "mine", "csv", schemas.ALL_RULES)
 BUSINESS_RULES = Artifact("business_rules", "mine", "csv", schemas.BUSINESS_RULES)
 TOP_RULES_PER_ITEM = Artifact("top_rules_per_item", "mine", "csv", schemas.TOP_RULES_PER_ITEM)
+ITEMSETS = Artifact("frequent_itemsets", "publish_itemsets", "csv", schemas.ITEMSETS)
+RECOMMENDATIONS = Artifact("recommendations", "publish_recommendations", "csv", schemas.PUBLISHED_RECOMMENDATIONS)
 
+# What a full refresh writes.
 ARTIFACTS = (MERGED_LINES, PRICED_LINES, CUSTOMER_SEGMENTS, ALL_RULES, BUSINESS_RULES, TOP_RULES_PER_ITEM)

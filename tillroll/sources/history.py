@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.operators.joins import broadcast_if_small, salted_join
+from tillroll.operators.joins import lookup_join, salted_join
 from tillroll.sources.artifacts import PRICED_LINES
 from tillroll.sources.schemas import GROCERY_ORDERS, SOURCE_TABLES
 from tillroll.sources.tables import Tables
@@ -27,15 +27,13 @@ class History:
 
     The lines may be the narrow source table, a stream of it, or the stored priced lines, which need no joins.
     Operators are written once against this class and get the cheap plan in each case. All joins are left joins on
-    unique keys: no line is lost or multiplied, and an id without a match leaves nulls.
-
-    A stream cannot be searched for huge orders, so it names those that it knows of in ``hot_orders``.
+    unique keys: no line is lost or multiplied, and an id without a match leaves nulls. A stream gets order
+    headers batch by batch, since only a batch can be searched for huge orders.
     """
 
-    def __init__(self, lines: DataFrame, tables: Lookups | None = None, hot_orders: Sequence[int] = ()):
+    def __init__(self, lines: DataFrame, tables: Lookups | None = None):
         self._lines = lines
         self._tables = {} if tables is None else tables
-        self._hot_orders = hot_orders if lines.isStreaming else None
 
     def lines(self, *columns: str) -> DataFrame:
         """One row per order line with just these columns."""
@@ -43,7 +41,7 @@ class History:
         rows = self._lines.select(*(name for name in self._lines.columns if name in wanted))
         headers = self._missing_headers(rows, columns)
         if headers is not None:
-            rows = salted_join(rows, headers, ["order_id"], "left", self._hot_orders)
+            rows = salted_join(rows, headers, ["order_id"], "left")
         return with_catalog(rows, self._tables, *columns).select(*columns)
 
     def per_order(self, attributes: Sequence[str], *totals: Column, using: Sequence[str] = ()) -> DataFrame:
@@ -64,9 +62,9 @@ class History:
         """``product_id`` and ``product_name`` of at least the ordered products."""
         return self._lookup("products", "product_id", "product_name")
 
-    def order_users(self) -> DataFrame:
-        """``order_id`` and ``user_id`` of at least the orders that have lines and a user."""
-        return self._lookup("grocery_orders", "order_id", "user_id")
+    def order_users(self, *attributes: str) -> DataFrame:
+        """``order_id``, ``user_id`` and further ``attributes`` of at least the orders that have lines and a user."""
+        return self._lookup("grocery_orders", "order_id", "user_id", *attributes)
 
     def _lookup(self, table: str, *columns: str) -> DataFrame:
         return self._tables[table].select(*columns) if table in self._tables else self.lines(*columns).distinct()
@@ -90,15 +88,19 @@ def with_catalog(rows: DataFrame, tables: Lookups, *columns: str) -> DataFrame:
             lookups.append((tables[table].select(key, *supplied), key))
             needed |= {key} - set(present)
     for lookup, key in reversed(lookups):
-        rows = rows.join(broadcast_if_small(lookup), key, "left")
+        rows = lookup_join(rows, lookup, [key], "left")
     return rows.select(*present, *added) if added else rows
 
 
 def open_history(spark: SparkSession, folder: str) -> History:
     """The history in a folder of source tables, or else in the folder where the priced lines were stored.
 
-    Raises :class:`~tillroll.sources.files.MissingInputError` if the folder holds neither.
+    Where both lie side by side, name the priced lines' own folder to read those. Raises
+    :class:`~tillroll.sources.files.MissingInputError` if there is neither.
     """
+    parent, _, name = str(folder).rstrip("/").rpartition("/")
+    if name == PRICED_LINES.folder_name:
+        return History(PRICED_LINES.read(spark, parent or "."))
     tables = Tables(spark, folder)
     if "order_products" in tables:
         return History(tables["order_products"], tables)

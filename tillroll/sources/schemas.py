@@ -69,6 +69,14 @@ ALL_RULES = {
 BUSINESS_RULES = {"antecedent": "string", "consequent": "string", "rule_rank": "bigint", **RULE_FIGURES, **_RULE_VALUE}
 TOP_RULES_PER_ITEM = {"antecedent": "string", "rank": "int", "consequent": "string", **RULE_FIGURES, **_RULE_VALUE}
 RECOMMENDATIONS = {"cart_id": "bigint", "rank": "int", "product_name": "string", "source": "string"}
+PUBLISHED_RECOMMENDATIONS = {"cart_table": "string", **RECOMMENDATIONS}
+ITEMSETS = {
+    "itemset": "array<string>",
+    "support_count": "bigint",
+    "support": "double",
+    "itemset_utility": "double",
+    "expected_revenue": "double",
+}
 
 
 def ddl(schema: Schema) -> str:

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.files import MARK_SUCCESS, OwnFolder, child, exists, finished_children, is_finished
+from tillroll.sources.files import MARK_SUCCESS, OwnFolder, child, exists, finished_children
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.scratch import small_table
 
-SNAPSHOT, CHANGES = "snapshot", "changes"
+SNAPSHOT, CHANGES, MERGED = "snapshot", "changes", "since"
 
 
 class _Version(NamedTuple):
@@ -21,32 +21,48 @@ class _Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The earliest version that this one makes unnecessary, or else its own number."""
+        if self.kind.startswith(MERGED):
+            return int(self.kind.removeprefix(MERGED))
+        return -1 if self.kind == SNAPSHOT else self.number
+
 
 class VersionedTable:
     """A table whose versions are subfolders: a full snapshot, or only the rows that changed.
 
     A version counts once its write has ended, so readers never see half of one, and writing a finished version
     again changes nothing. An upsert costs only its own rows; every ``compact_after`` upserts are folded into a
-    snapshot. Without a ``key``, rows are simply appended. One writer at a time is assumed.
+    snapshot. Without a ``key``, rows are appended, and runs of that many versions of like size are merged, so a row is
+    rewritten only a logarithmic number of times. Files are kept in the order ``sorted_by``, for readers to skip in.
+    One writer at a time is assumed.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: Schema, key: Sequence[str] = (), compact_after: int = 12
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        key: Sequence[str] = (),
+        compact_after: int = 12,
+        sorted_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._key = list(key)
         self._compact_after = compact_after
-        self._written: dict[int, OwnFolder] = {}
+        self._sorted_by = list(sorted_by)
+        self._written: dict[str, OwnFolder] = {}
 
     def latest_version(self) -> int | None:
         """The number of the newest finished version, or None for a table that was never written."""
-        return max((version.number for version in self._live_versions()), default=None)
+        return max((version.number for version in self._versions()), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current just ``before`` a version."""
-        versions = self._live_versions(before)
+        versions = _live(self._versions(), before)
         changes = [version for version in versions if version.kind == CHANGES]
         if not self._key or len(versions) < 2:
             return self._scan(versions)
@@ -59,50 +75,71 @@ class VersionedTable:
         return current.unionByName(self._scan(versions[:1]).join(self._scan(changes), self._key, "left_anti"))
 
     def read_version(self, number: int) -> DataFrame:
-        """Just the rows that were written as one live version."""
-        return self._scan([version for version in self._live_versions() if version.number == number])
+        """Just the rows that were written as the newest version, which has this number."""
+        return self._scan([version for version in _live(self._versions()) if version.number == number])
 
     def replace(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the whole table."""
-        still_read = self._live_versions(before=number)
-        self._write(rows, number, SNAPSHOT)
-        # The state before this version stays, for readers under way and for a repeat of this version.
-        for outdated in [own for own in self._written if still_read and own < still_read[0].number]:
-            self._written.pop(outdated).remove()
+        self._add_version(rows, number, SNAPSHOT)
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Add ``rows``, which replace any stored rows with the same key."""
-        if self._key and len(self._live_versions(before=number)) >= self._compact_after:
+        recent = _live(self._versions(), before=number)[-self._compact_after :]
+        is_due = len(recent) == self._compact_after
+        if is_due and self._key:
             untouched = self.read(before=number).join(rows, self._key, "left_anti")
             self.replace(rows.select(*self._schema).unionByName(untouched), number)
-        else:
-            self._write(rows, number, CHANGES)
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        writer = rows.select(*self._schema).write.mode("overwrite")
-        if any(is_finished(self._spark, self._path(number, known)) for known in (SNAPSHOT, CHANGES)):
+            return
+        if is_due and recent[0].number - recent[0].first < recent[-1].number - recent[0].number:
+            merged = self._scan(recent)
+            merged = merged.repartitionByRange(*self._sorted_by) if self._sorted_by else merged
+            self._write(merged, recent[-1].number, f"{MERGED}{recent[0].first}")
+        self._add_version(rows, number, CHANGES)
+
+    def outdated_folders(self) -> list[str]:
+        """The versions that neither a reader under way nor a repeat of the last write can need.
+
+        Those that this object wrote are removed as it goes. Those of earlier runs are left for their owner to delete.
+        """
+        versions = self._versions()
+        newest = max((version.number for version in versions), default=0)
+        # The last write may have begun with a merge, which its readers have not seen either.
+        older = [one for one in versions if one.number + one.kind.startswith(MERGED) < newest]
+        still_read = _live(older)
+        return [version.path for version in older if version not in still_read]
+
+    def _add_version(self, rows: DataFrame, number: int, kind: str) -> None:
+        if any(version.number == number for version in self._versions()):
             # A repeated stream batch must still be computed in full, or its state would not be committed.
-            writer.format("noop").save()
+            rows.write.mode("overwrite").format("noop").save()
             return
-        path = self._path(number, kind)
+        self._write(rows, number, kind)
+        for path in self._written.keys() & self.outdated_folders():
+            self._written.pop(path).remove()
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        path, rows = child(self._folder, f"{number:012d}-{kind}"), rows.select(*self._schema)
         if not exists(self._spark, path):
-            self._written[number] = OwnFolder(self._spark, path)
-        writer.options(**MARK_SUCCESS).parquet(path)
-
-    def _path(self, number: int, kind: str) -> str:
-        return child(self._folder, f"{number:012d}-{kind}")
-
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The newest snapshot, if any, and the changes after it."""
-        live = []
-        for name in finished_children(self._spark, self._folder):
-            number, kind = name.split("-")
-            if before is None or int(number) < before:
-                live = [] if kind == SNAPSHOT else live
-                live.append(_Version(int(number), kind, child(self._folder, name)))
-        return live
+            self._written[path] = OwnFolder(self._spark, path)
+        rows = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(path)
+
+    def _versions(self) -> list[_Version]:
+        """The finished versions, each after all that it replaces."""
+        names = ((name, *name.split("-", 1)) for name in finished_children(self._spark, self._folder))
+        versions = (_Version(int(number), kind, child(self._folder, name)) for name, number, kind in names)
+        return sorted(versions, key=lambda version: (version.number, -version.first))
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
             return small_table(self._spark, [], ddl(self._schema))
         return self._spark.read.schema(ddl(self._schema)).parquet(*(version.path for version in versions))
+
+
+def _live(versions: Sequence[_Version], before: int | None = None) -> list[_Version]:
+    """The versions that together make up the table, now or just ``before`` a version."""
+    live = []
+    for version in versions:
+        if before is None or version.number < before:
+            live = [*(earlier for earlier in live if earlier.number < version.first), version]
+    return live

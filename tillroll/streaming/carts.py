@@ -14,7 +14,7 @@ from tillroll.sources.files import child
 from tillroll.sources.schemas import RECOMMENDATIONS
 from tillroll.sources.scratch import cached, stage
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.runner import RunningJob, first_sightings, launch
+from tillroll.streaming.runner import RunningJob, first_sightings, for_each_batch, launch
 
 _RULE_ON_DATE = {"cart_date": "date", "antecedent": "string", "consequent": "string"}
 RULE_FIRING = {
@@ -46,7 +46,7 @@ def keep_recommendations(
             stored.upsert(cascade.recommend(rows, top_k, avoid_similar), batch)
 
     new_carts = first_sightings(carts.select("cart_id", "cart_items"), ["cart_id"])
-    return RunningJob(launch(new_carts.writeStream.foreachBatch(answer), folder, every), stored.read)
+    return RunningJob(launch(for_each_batch(new_carts, answer), folder, every), stored.read)
 
 
 def keep_rule_firing(carts: DataFrame, rules: DataFrame, folder: str, every: str | None = None) -> RunningJob:

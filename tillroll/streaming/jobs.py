@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillroll.operators.joins import find_hot_keys
+from tillroll.plans.baskets import TOP_NAMES
 from tillroll.plans.merchandising import open_business_rules
+from tillroll.plans.mining import MIN_CONFIDENCE, MIN_LIFT, MIN_SUPPORT
 from tillroll.plans.recommendations import prepare_cascade
 from tillroll.sources.tables import Tables
 from tillroll.streaming import carts, lines, pairs
@@ -29,8 +30,7 @@ def stream_enrich_lines(
     Each line is appended exactly once, also across restarts.
     """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    hot_orders = _hot_orders(spark, arrivals_dir)
-    return lines.keep_enriched_lines(arrivals, Tables(spark, data_dir), output_dir, every, hot_orders)
+    return lines.keep_enriched_lines(arrivals, Tables(spark, data_dir), output_dir, every)
 
 
 def stream_product_stats(
@@ -62,8 +62,7 @@ def stream_customer_features(
     The table has one exact row per customer, even if the lines of an order are batches apart.
     """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    hot_orders = _hot_orders(spark, arrivals_dir)
-    return lines.keep_customer_features(arrivals, Tables(spark, data_dir), output_dir, every, hot_orders)
+    return lines.keep_customer_features(arrivals, Tables(spark, data_dir), output_dir, every)
 
 
 def stream_pair_rules(
@@ -73,13 +72,17 @@ def stream_pair_rules(
     output_dir: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> RunningJob:
     """Follow the one-to-one rules of the whole catalog, as order lines come in.
 
     After each batch the table holds the rules of all lines so far; a rule that no longer qualifies is gone.
     """
     arrivals = read_arrivals(spark, arrivals_dir, "order_products", files_per_batch)
-    return pairs.keep_pair_rules(arrivals, Tables(spark, data_dir), output_dir, every)
+    tables = Tables(spark, data_dir)
+    return pairs.keep_pair_rules(arrivals, tables, output_dir, every, min_support, min_confidence, min_lift)
 
 
 def stream_cart_recommendations(
@@ -90,13 +93,18 @@ def stream_cart_recommendations(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> RunningJob:
     """Answer carts as they come in, with the suggestions of the cascade recommender.
 
     Rules and best sellers are fixed when the job starts. A cart that is sent again is not answered again.
     """
     arrivals = read_arrivals(spark, arrivals_dir, "carts", files_per_batch)
-    return carts.keep_recommendations(arrivals, prepare_cascade(spark, data_dir, rules_dir), output_dir, every)
+    cascade = prepare_cascade(spark, data_dir, rules_dir, None, min_lift, min_confidence, top_names, min_support)
+    return carts.keep_recommendations(arrivals, cascade, output_dir, every)
 
 
 def stream_rule_firing(
@@ -107,15 +115,15 @@ def stream_rule_firing(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     rules_dir: str | None = None,
+    top_names: int | None = TOP_NAMES,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_lift: float = MIN_LIFT,
 ) -> RunningJob:
     """Watch for business rules that go stale, by their daily support in the carts that come in.
 
     The table has a row per UTC date and rule whose antecedent was in a cart. Late carts correct their own date.
     """
     arrivals = read_arrivals(spark, arrivals_dir, "carts", files_per_batch)
-    return carts.keep_rule_firing(arrivals, open_business_rules(spark, data_dir, rules_dir), output_dir, every)
-
-
-def _hot_orders(spark: SparkSession, arrivals_dir: str) -> list[int]:
-    """The huge orders among the lines that have arrived so far. Such a backlog makes the largest batches."""
-    return find_hot_keys(spark.read.schema("order_id bigint").parquet(arrivals_dir), ["order_id"])
+    rules = open_business_rules(spark, data_dir, rules_dir, top_names, min_support, min_confidence, min_lift)
+    return carts.keep_rule_firing(arrivals, rules, output_dir, every)

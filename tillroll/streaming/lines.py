@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.operators.id_ranges import rows_with_ids
+from tillroll.operators.joins import lookup_join
 from tillroll.sources.files import child
 from tillroll.sources.history import History, Lookups
-from tillroll.sources.schemas import CUSTOMER_FEATURES, PRICED_LINES
+from tillroll.sources.schemas import CUSTOMER_FEATURES, GROCERY_ORDERS, PRICED_LINES
+from tillroll.sources.scratch import stage
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.runner import RunningJob, first_sightings, launch
+from tillroll.streaming.runner import RunningJob, for_each_batch, launch, launch_relay
 
 PRODUCT_STATS = {"product_name": "string", "frequency": "bigint", "reorder_rate": "double"}
+_CUSTOMER_LINES = {
+    **{name: PRICED_LINES[name] for name in ("order_id", "user_id", "product_id", "days_since_prior_order", "price")},
+    "is_marker": "boolean",
+}
 
 
-def keep_enriched_lines(
-    lines: DataFrame, tables: Lookups, folder: str, every: str | None = None, hot_orders: Sequence[int] = ()
-) -> RunningJob:
-    """Append each line, with all its lookups, to ``priced_lines``. Spark's file sink makes that exactly-once."""
-    priced, path = History(lines, tables, hot_orders).lines(*PRICED_LINES), child(folder, "priced_lines")
-    query = launch(priced.writeStream.format("parquet").option("path", path), folder, every)
-    return RunningJob(query, lambda: lines.sparkSession.read.schema(priced.schema).parquet(path))
+def keep_enriched_lines(lines: DataFrame, tables: Lookups, folder: str, every: str | None = None) -> RunningJob:
+    """Append each line, with all its lookups, to ``priced_lines``, exactly once."""
+    stored = VersionedTable(lines.sparkSession, child(folder, "priced_lines"), PRICED_LINES)
+    writer = for_each_batch(lines, lambda rows, batch: stored.upsert(_enrich(rows, tables, *PRICED_LINES), batch))
+    return RunningJob(launch(writer, folder, every), stored.read)
 
 
 def keep_product_stats(lines: DataFrame, tables: Lookups, folder: str, every: str | None = None) -> RunningJob:
@@ -39,30 +43,43 @@ def keep_product_stats(lines: DataFrame, tables: Lookups, folder: str, every: st
     return RunningJob(launch(writer, folder, every), stored.read)
 
 
-def keep_customer_features(
-    lines: DataFrame, tables: Lookups, folder: str, every: str | None = None, hot_orders: Sequence[int] = ()
-) -> RunningJob:
+def keep_customer_features(lines: DataFrame, tables: Lookups, folder: str, every: str | None = None) -> RunningJob:
     """Keep the six customer features current, upserting only the customers that a batch changes.
 
-    A customer's state is a few sums and their set of products, which cannot outgrow the product range. A set of
-    their orders could grow without bound, so an order instead adds one marker row when it is first seen.
+    Each batch first fetches the headers of its own orders, and is then relayed to the query that holds the state. A
+    customer's state is a few sums and their set of products, which cannot outgrow the product range. A set of their
+    orders could grow without bound, so a batch adds one marker row per order, and only the first ever counts.
     """
     stored = VersionedTable(lines.sparkSession, child(folder, "customer_features"), CUSTOMER_FEATURES, ["user_id"])
-    markers = first_sightings(lines.select("order_id"), ["order_id"]).withColumn("is_marker", F.lit(True))
-    features = (
-        History(lines.unionByName(markers, allowMissingColumns=True), tables, hot_orders)
-        .lines("user_id", "is_marker", "product_id", "days_since_prior_order", "price")
-        .filter("user_id IS NOT NULL")
-        .groupBy("user_id")
-        .agg(
-            F.expr("count(is_marker) AS total_orders"),
-            F.expr("count(product_id) AS total_products"),
-            F.expr("stddev_samp(days_since_prior_order) FILTER (WHERE is_marker IS NULL) AS order_gap_std"),
-            F.expr("bigint(size(collect_set(product_id))) AS unique_products"),
-            F.expr("sum(price) AS total_spent"),
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        markers = rows.select("order_id").distinct().withColumn("is_marker", F.lit(True))
+        marked = rows.unionByName(markers, allowMissingColumns=True)
+        return _enrich(marked, tables, *_CUSTOMER_LINES).filter("user_id IS NOT NULL")
+
+    def add_up(rows: DataFrame) -> DataStreamWriter:
+        features = (
+            rows.filter("is_marker IS NULL")
+            .union(rows.filter("is_marker").dropDuplicates(["order_id"]))
+            .groupBy("user_id")
+            .agg(
+                F.expr("count(is_marker) AS total_orders"),
+                F.expr("count(product_id) AS total_products"),
+                F.expr("stddev_samp(days_since_prior_order) FILTER (WHERE is_marker IS NULL) AS order_gap_std"),
+                F.expr("bigint(size(collect_set(product_id))) AS unique_products"),
+                F.expr("sum(price) AS total_spent"),
+            )
+            .fillna(0, ["order_gap_std", "total_spent"])
+            .withColumn("avg_basket_size", F.try_divide("total_products", "total_orders"))
         )
-        .fillna(0, ["order_gap_std", "total_spent"])
-        .withColumn("avg_basket_size", F.expr("total_products / total_orders"))
-    )
-    writer = features.writeStream.outputMode("update").foreachBatch(stored.upsert)
-    return RunningJob(launch(writer, folder, every), stored.read)
+        return features.writeStream.outputMode("update").foreachBatch(stored.upsert)
+
+    leader, follower = launch_relay(lines, look_up, _CUSTOMER_LINES, add_up, folder, every)
+    return RunningJob(leader, stored.read, follower)
+
+
+def _enrich(batch: DataFrame, tables: Lookups, *columns: str) -> DataFrame:
+    """These columns for a batch of lines. Only the headers of the batch's own orders are read."""
+    headers = tables["grocery_orders"].select(*(name for name in GROCERY_ORDERS if name in columns))
+    with_headers = lookup_join(batch, stage(rows_with_ids(headers, batch, "order_id")), ["order_id"], "left")
+    return History(with_headers, tables).lines(*columns)

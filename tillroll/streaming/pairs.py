@@ -1,9 +1,10 @@
 """One-to-one rules over a stream of order lines, in which a basket may grow over many batches.
 
 Counting every pair of names would square each basket and fill the state with pairs that never matter. Only pairs
-of *tracked* names are counted: those that had half the minimum support when the counts were last rebuilt. A batch
-normally just adds its own effect. If an untracked name ever reaches the minimum, the tracked names are chosen anew
-and their pairs recounted from the stored baskets, so the rules are exact after every batch.
+of *tracked* names are counted: those that have had half the minimum support ever since the counts were last rebuilt.
+A batch normally drops the names that fell below it, with their pairs, and adds its own effect. If an untracked name
+ever reaches the minimum, the tracked names are chosen anew and their pairs recounted from the stored baskets, so the
+rules are exact after every batch.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.id_ranges import rows_with_ids
 from tillroll.operators.itemsets import Support
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.operators.rules import derive_pairs
 from tillroll.sources.files import child
 from tillroll.sources.history import History, Lookups
 from tillroll.sources.schemas import RULE_FIGURES
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.runner import RunningJob, launch
+from tillroll.streaming.runner import RunningJob, for_each_batch, launch
 
 PAIR_RULES = {"antecedent": "string", "consequent": "string", "support_count": "bigint", **RULE_FIGURES}
 _GROWTH = {"order_id": "bigint", "earlier": "array<string>", "added": "array<string>"}
@@ -45,7 +47,7 @@ def keep_pair_rules(
         counts.add_batch(new_lines, batch)
         stored.replace(derive_pairs(counts.frequent_pairs(), min_confidence, min_lift), batch)
 
-    writer = lines.select("order_id", "product_id").writeStream.foreachBatch(refresh)
+    writer = for_each_batch(lines.select("order_id", "product_id"), refresh)
     return RunningJob(launch(writer, folder, every), stored.read)
 
 
@@ -54,12 +56,11 @@ class PairCounts:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Lookups, min_support: float):
         self._tables = tables
-        self._thresholds = F.struct(
-            "basket_count",
-            Support(min_support).min_count().alias("min_count"),
-            Support(min_support / 2).min_count().alias("tracking_count"),
-        )
-        self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH)
+        min_count = Support(min_support).min_count()
+        # Names that only one order has are tracked no longer than one order is enough support.
+        tracking_count = F.least(Support(min_support / 2, at_least=2).min_count(), min_count)
+        self._thresholds = F.struct("basket_count", min_count.alias("min_count"), tracking_count.alias("tracking_count"))
+        self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH, sorted_by=["order_id"])
         self._names = VersionedTable(spark, child(folder, "name_counts"), _NAME_COUNTS)
         self._tracked = VersionedTable(spark, child(folder, "tracked_names"), _TRACKED)
         self._pairs = VersionedTable(spark, child(folder, "pair_counts"), _PAIR_COUNTS)
@@ -82,10 +83,7 @@ class PairCounts:
 
     def _grow_baskets(self, lines: DataFrame, batch: int) -> DataFrame:
         """For each basket that the batch changes, its ``earlier`` names and the ``added`` ones."""
-        # The id range lets Parquet skip the bulk of a long history, and a small batch filters the rest in place.
-        is_nearby = F.col("order_id").between(*lines.agg(F.min("order_id"), F.max("order_id")).first())
-        known = self._growth.read(before=batch).filter(is_nearby)
-        known = known.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+        known = rows_with_ids(self._growth.read(before=batch), lines, "order_id")
         return (
             History(lines, self._tables)
             .lines("order_id", "product_name")
@@ -106,9 +104,20 @@ class PairCounts:
         return counts.select("*", "thresholds.*")
 
     def _count_pairs(self, growth: DataFrame, batch: int) -> DataFrame:
-        names, tracked = self._names.read(), self._tracked.read(before=batch)
-        if names.filter("support_count >= min_count").join(tracked, "name", "left_anti").isEmpty():
-            return _add_up(self._pairs.read(before=batch).union(_new_pairs(growth, tracked)), "low", "high")
+        names = self._names.read()
+        judged = names.join(self._tracked.read(before=batch), "name", "left")
+        risen, faded = judged.selectExpr(
+            "count_if(item IS NULL AND support_count >= min_count)",
+            "count_if(item IS NOT NULL AND support_count < tracking_count)",
+        ).first()
+        if not risen:
+            counts = self._pairs.read(before=batch)
+            if faded:
+                self._tracked.replace(judged.filter("item IS NOT NULL AND support_count >= tracking_count"), batch)
+                for end in ("low", "high"):
+                    left = broadcast_if_small(self._tracked.read().selectExpr(f"item AS {end}"))
+                    counts = counts.join(left, end, "left_semi")
+            return _add_up(counts.unionByName(_new_pairs(growth, self._tracked.read())), "low", "high")
         promising = names.filter("support_count >= tracking_count")
         self._tracked.replace(promising.withColumn("item", F.monotonically_increasing_id()), batch)
         return _add_up(_new_pairs(self._growth.read(), self._tracked.read()), "low", "high")
@@ -117,10 +126,9 @@ class PairCounts:
 def _new_pairs(growth: DataFrame, tracked: DataFrame) -> DataFrame:
     """The pairs of tracked names that each step of growth completes. Over all steps, a basket has each pair once."""
     names = "posexplode(concat(earlier, added)) AS (place, name)"
+    members = growth.filter("size(earlier) + size(added) > 1").selectExpr("order_id", "size(earlier) AS known", names)
     return (
-        growth.filter("size(earlier) + size(added) > 1")
-        .selectExpr("order_id", "size(earlier) AS known", names)
-        .join(broadcast_if_small(tracked), "name")
+        lookup_join(members, tracked, ["name"])
         .groupBy("order_id", "known")
         .agg(
             F.expr("collect_list(item) FILTER (WHERE place < known) AS earlier"),

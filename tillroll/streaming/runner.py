@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -10,24 +12,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.sources.files import child
-from tillroll.sources.schemas import SOURCE_TABLES, ddl
+from tillroll.sources.files import OwnFolder, child, exists, make_folder
+from tillroll.sources.schemas import SOURCE_TABLES, Schema, ddl
+from tillroll.sources.scratch import temporary_stages
 
 FILES_PER_BATCH = 1000
+_RELAY_POLLING = "200 milliseconds"
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started ``query``, and a way to ``read`` the table that it keeps current."""
+    """A started ``query``, a way to ``read`` the table that it keeps current, and any ``follower`` that it feeds."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    follower: StreamingQuery | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the query ends, then return the table."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.stop()
         return self.read()
 
+    def stop(self) -> None:
+        """End the job. Started again on the same folders, it goes on where it was."""
+        self.query.stop()
+        if self.follower:
+            self.follower.stop()
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream under the declared schema of a source table."""
@@ -52,6 +66,16 @@ def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands on each batch and its number, and then frees the tables that were staged for it."""
+
+    def tidily(rows: DataFrame, batch: int) -> None:
+        with temporary_stages(stream.sparkSession):
+            handle(rows, batch)
+
+    return stream.writeStream.foreachBatch(tidily)
+
+
 def launch(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a query whose progress is kept in ``folder``.
 
@@ -59,3 +83,39 @@ def launch(writer: DataStreamWriter, folder: str, every: str | None) -> Streamin
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", child(folder, "_checkpoint")).trigger(**trigger).start()
+
+
+def launch_relay(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    schema: Schema,
+    follow: Callable[[DataFrame], DataStreamWriter],
+    folder: str,
+    every: str | None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start a query that runs ``prepare`` on each batch as a plain table, and one that ``follow`` builds on its output.
+
+    This puts steps that only a table allows ahead of a stateful operator. A prepared batch is handed over by renaming
+    its folder, so the follower sees it whole and once. The leader waits for that before it counts the batch as done.
+    """
+    spark, relay, handed_over = stream.sparkSession, child(folder, "_relay"), deque()
+    inbox = child(folder, "relayed_batches")
+    make_folder(spark, inbox)
+    # A batch that is used up may be removed while the follower lists the folder.
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    follower = launch(follow(reader.parquet(inbox)), relay, _RELAY_POLLING)
+
+    def hand_over(rows: DataFrame, batch: int) -> None:
+        destination = child(inbox, f"{batch:012d}")
+        if not exists(spark, destination):
+            draft = OwnFolder(spark, child(relay, uuid.uuid4().hex))
+            prepare(rows).write.mode("append").parquet(draft.path)
+            draft.move_to(destination)
+            handed_over.append(draft)
+        # The first wait may end on a look at the folder that began before the batch was there.
+        follower.processAllAvailable()
+        follower.processAllAvailable()
+        while len(handed_over) > 1:
+            handed_over.popleft().remove()
+
+    return launch(for_each_batch(stream, hand_over), folder, every), follower
