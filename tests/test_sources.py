@@ -7,6 +7,7 @@ import pytest
 
 from tests.shops import AWKWARD_NAMES
 from tests.support import assert_same_rows, read_export, rows_of
+from tillroll.parallel import side_by_side
 from tillroll.plans import ingestion, rule_review
 from tillroll.sources import scratch
 from tillroll.sources.csv_files import read_csv, write_csv
@@ -82,6 +83,31 @@ def test_rule_files_can_be_read_as_they_were_handed_over(spark, tmp_path):
     assert_same_rows(rule_review.segment_rule_overlap(spark, str(tmp_path)), [("0", "new", 1)])
 
 
+def test_each_rule_file_is_read_by_its_own_header_and_every_row_counts(spark, tmp_path):
+    folder = tmp_path / "segment_rule_files"
+    folder.mkdir()
+    files = {
+        "damaged": "antecedents,consequents,support,confidence,lift\n['a'],['b'],0.1,n/a,2\n['a']\n['c'],['b'],0.1,0.5,4,5\n",
+        "swapped": '\ufefflift,confidence,consequents,antecedents\r\n7,0.25,[\'b\'],"[\'a\']"\r\n',
+        "wide": "note," * 40 + "lift\n" + '"two\nlines",' * 40 + "9\n",
+        "bare": "antecedents,consequents\n",
+        "empty": "",
+    }
+    for segment, text in files.items():
+        (folder / f"rules_segment_{segment}.csv").write_bytes(text.encode())
+    report = rule_review.segment_rule_report(spark, str(tmp_path)).drop("rank", "insight")
+    assert_same_rows(report, [("damaged", 3, 0.5, 3.0), ("swapped", 1, 0.25, 7.0), ("wide", 1, None, 9.0)])
+    assert ("damaged", "swapped", 1) in rows_of(rule_review.segment_rule_overlap(spark, str(tmp_path)))
+
+
+def test_temporary_stages_are_freed_also_when_made_on_other_threads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    with scratch.temporary_stages(spark) as keep:
+        (step,) = side_by_side(spark, [lambda: scratch.stage(spark.range(5))])
+        result = keep(step.filter("id > 2"))
+    assert len(list(tmp_path.glob("**/_SUCCESS"))) == 1 and result.count() == 2
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     def session(master: str, settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -114,6 +140,25 @@ def test_upserts_can_be_repeated_and_are_folded_into_snapshots(spark, tmp_path):
     assert not list(tmp_path.glob("*0-changes"))
 
 
+def test_appends_are_merged_into_few_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), STOCK, compact_after=3, sorted_by=["product_id"])
+    for version in range(14):
+        under_way = table.read()
+        for _ in range(2):
+            table.upsert(small_table(spark, [(version, 1)], ddl(STOCK)), version)
+        for earlier in (under_way, table.read(before=version)):
+            assert_same_rows(earlier, [(number, 1) for number in range(version)])
+    assert_same_rows(table.read(), [(number, 1) for number in range(14)])
+    assert len(list(tmp_path.iterdir())) <= 7 and not table.outdated_folders()
+
+
+def test_versions_of_earlier_runs_are_listed_but_never_removed(spark, tmp_path):
+    for version in range(4):
+        table = VersionedTable(spark, str(tmp_path), STOCK)
+        table.replace(small_table(spark, [(version, 1)], ddl(STOCK)), version)
+    assert table.outdated_folders() == sorted(map(str, tmp_path.iterdir()))[:-2] != []
+
+
 def test_only_finished_versions_count_even_where_markers_are_switched_off(spark, configure, tmp_path):
     configure(dict.fromkeys(MARK_SUCCESS, False))
     table = VersionedTable(spark, str(tmp_path), STOCK)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import top_per_group, with_rank
+from tillroll.operators.ranking import top_per_group, with_rank, with_rank_per_group
 from tillroll.operators.rules import SIDES
 from tillroll.operators.statistics import quantiles, value_counts
 from tillroll.sources.scratch import stage
@@ -58,3 +58,10 @@ def shared_rule_counts(rules: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("segment_a", "segment_b")
         .agg(F.sum("rules").alias("shared_rules"))
     )
+
+
+def rank_and_compare(rules: DataFrame) -> DataFrame:
+    """Add each rule's ``rank`` in its segment by lift, then confidence, and the other segments that it is ``also_in``."""
+    members = F.sort_array(F.collect_set("segment").over(Window.partitionBy(*SIDES)))
+    compared = rules.withColumn("also_in", F.array_remove(members, F.col("segment")))
+    return with_rank_per_group(compared, "rank", ["segment"], [F.desc("lift"), F.desc("confidence"), *SIDES])

@@ -2,6 +2,7 @@
 
 ``data_dir`` holds the ``saved_rules`` or ``segment_rule_files``, or is the folder that a mining run wrote to. A rule
 that is listed several times counts each time. Reviews that only look at figures keep rules whose sides are unreadable.
+Where a folder holds the mined segments of both kinds, ``labeling`` chooses 'cluster' or 'buyer_type'.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tillroll.operators.consensus import best_by_consensus
 from tillroll.operators.rules import FIGURES, SIDES, with_labels
 from tillroll.parallel import side_by_side, spread
 from tillroll.sources.artifacts import ALL_RULES
+from tillroll.sources.files import MissingInputError, child, is_finished
 from tillroll.sources.handovers import read_rule_files
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.scratch import stage
@@ -24,6 +26,7 @@ from tillroll.sources.tables import Tables
 
 LENGTHS = ("antecedent_len", "consequent_len")
 CORRELATED_METRICS = (*FIGURES, "rule_length", "leverage", "conviction", "jaccard")
+LABELINGS = ("cluster", "buyer_type")
 EXPORTED_BOARDS = ("confidence_top50", "lift_top15")
 
 
@@ -35,6 +38,26 @@ def open_saved_rules(spark: SparkSession, folder: str) -> DataFrame:
     return tables["saved_rules"]
 
 
+def mined_labelings(spark: SparkSession, folder: str) -> list[str]:
+    """The kinds of customer segment whose mined rules are stored in a folder."""
+    return [labeling for labeling in LABELINGS if is_finished(spark, child(folder, f"rules_by_{labeling}.csv"))]
+
+
+def open_segment_rules(spark: SparkSession, folder: str, labeling: str | None = None) -> DataFrame:
+    """The rules of each ``segment``, with sides as text: those mined for a ``labeling``, or else those handed over.
+
+    A folder without handed-over files stands for the first labeling that is stored in it.
+    """
+    tables, mined = Tables(spark, folder), mined_labelings(spark, folder)
+    if labeling is None and ("segment_rule_files" in tables or not mined):
+        return segment_rules.with_segment(tables["segment_rule_files"])
+    labeling = labeling or mined[0]
+    if labeling not in mined:
+        raise MissingInputError(f"Missing input: {folder} has no rules_by_{labeling}.csv.")
+    rows = read_rule_files(spark, child(folder, f"rules_by_{labeling}.csv"), partitions=[labeling])
+    return rows.withColumnRenamed(labeling, "segment")
+
+
 def import_saved_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make rules that arrive as text usable, with their sides as sorted arrays of names.
 
@@ -231,30 +254,30 @@ def quality_by_support_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_review.quality_by_support(_figures(spark, data_dir))
 
 
-def segment_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_rule_report(spark: SparkSession, data_dir: str, labeling: str | None = None) -> DataFrame:
     """Find out in which segments cross-selling works best, from their saved rule files.
 
     A file ``rules_segment_<segment>.csv`` makes a segment, and others are ignored. Segments rank by mean lift; one
     with fewer rules than the median is marked as having diverse baskets.
     """
-    return segment_rules.compare_segments(_segment_rows(spark, data_dir))
+    return segment_rules.compare_segments(open_segment_rules(spark, data_dir, labeling))
 
 
-def top_rules_per_segment(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def top_rules_per_segment(spark: SparkSession, data_dir: str, limit: int = 5, labeling: str | None = None) -> DataFrame:
     """Shortlist each segment's rules by lift, then confidence.
 
     Sides are shown as they were saved.
     """
-    best = segment_rules.strongest_per_segment(_segment_rows(spark, data_dir), limit)
+    best = segment_rules.strongest_per_segment(open_segment_rules(spark, data_dir, labeling), limit)
     return best.select("segment", "rank", "rule_id", *SIDES, "confidence", "lift")
 
 
-def segment_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_rule_overlap(spark: SparkSession, data_dir: str, labeling: str | None = None) -> DataFrame:
     """Show how alike the segments are, by the distinct rules that each two of them share.
 
     Rules are compared by their sides alone. Two segments that share nothing have a row with 0.
     """
-    rows = _segment_rows(spark, data_dir)
+    rows = open_segment_rules(spark, data_dir, labeling)
     return segment_rules.shared_rule_counts(rule_review.parse_sides(spread(rows, "rule_id")), rows)
 
 
@@ -270,7 +293,3 @@ def _with_sides(spark: SparkSession, data_dir: str, shortlist: DataFrame) -> Dat
 
 def _figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_saved_rules(spark, data_dir).filter(rule_review.has_figures())
-
-
-def _segment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segment_rules.with_segment(Tables(spark, data_dir)["segment_rule_files"])

@@ -28,16 +28,20 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.options(partitionOverwriteMode="static", **_DIALECT, **MARK_SUCCESS).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = (), pattern: str = "*"
-) -> DataFrame:
-    """Read a header CSV file, or the files of a folder that fit ``pattern``, matching the declared columns by name.
+def read_csv_fields(spark: SparkSession, path: str, width: int, pattern: str, partitions: Sequence[str]) -> DataFrame:
+    """Every record, headers included, as the text columns ``_0`` to ``width - 1``, and the subfolders' ``partitions``."""
+    columns = dict.fromkeys([*(f"_{place}" for place in range(width)), *partitions], "string")
+    options = {**_DIALECT, "header": False, "multiLine": True, "pathGlobFilter": pattern}
+    return spark.read.options(**options).schema(ddl(columns)).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
+    """Read a header CSV file, or the files of a folder, matching the declared columns by name.
 
     Other columns are ignored, absent ``optional`` ones are null, and so is an empty field. A value that does
     not fit its type stops the read, as does a file whose header disagrees with the others.
     """
-    options = {**_DIALECT, "pathGlobFilter": pattern}
-    header = spark.read.options(multiLine=True, **options).csv(path).columns
+    header = spark.read.options(multiLine=True, **_DIALECT).csv(path).columns
     absent = [name for name in schema if name not in header and name not in optional]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}.")
@@ -45,7 +49,7 @@ def read_csv(
     stored = {name: schema.get(name, "string").replace(_NAME_LIST_TYPE, "string") for name in header}
     # Only text can hold a line break. Files of numbers, which are the large ones, stay splittable.
     reader = spark.read.options(multiLine="string" in stored.values(), enforceSchema=False, mode="FAILFAST")
-    rows = reader.options(**options).schema(ddl(stored)).csv(path)
+    rows = reader.options(**_DIALECT).schema(ddl(stored)).csv(path)
 
     def restore(name: str, kind: str) -> Column | str:
         if name not in header:

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import with_rank, with_rank_per_group
-from tillroll.sources.csv_files import read_csv
+from tillroll.sources.csv_files import read_csv_fields
 from tillroll.sources.schemas import INTEREST_FIGURES, RULE_FIGURES, RULE_SIDES_AS_TEXT
+from tillroll.sources.scratch import stage
 
 _FILE_ORDER = ("_block", "_row")
+# The fields that are read of each record at first. If a header fills them all, the files are read again with more.
+_USUAL_WIDTH = 32
 
 
 def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,20 +22,36 @@ def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_rank_per_group(lines, "line_no", ["file_name"], _FILE_ORDER).select("file_name", "line_no", "line_text")
 
 
-def read_rule_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The rows of all matching rule files, which share one header, with their ``file_name`` and a ``rule_id``.
+def read_rule_files(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", partitions: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of all matching rule files, with their ``file_name``, a ``rule_id`` and any ``partitions`` as text.
 
-    The sides stay text. Interest figures that the files lack are null.
+    Each file is read by its own header, and no row is lost. The sides stay text. A figure that is damaged, or that a
+    file lacks, is null.
     """
+    width = _USUAL_WIDTH
+    while True:
+        records = _with_origin(read_csv_fields(spark, folder, width, pattern, partitions))
+        fields = F.array(*records.columns[:width]).alias("fields")
+        records = stage(records.select("_path", "file_name", "_row", *partitions, fields))
+        headers = stage(records.groupBy("_path").agg(F.min_by("fields", "_row").alias("header"), F.min("_row").alias("_top")))
+        if headers.filter(F.get("header", width - 1).isNotNull()).isEmpty():
+            break
+        width *= 4
+
     columns = {**RULE_SIDES_AS_TEXT, **RULE_FIGURES, **INTEREST_FIGURES}
-    rows = _with_origin(read_csv(spark, folder, columns, optional=INTEREST_FIGURES, pattern=pattern))
-    return with_rank(rows, "rule_id", ["file_name", *_FILE_ORDER]).select("rule_id", "file_name", *columns)
+    places = headers.select("_path", "_top", *(F.array_position("header", name).cast("int").alias(name) for name in columns))
+    values = {name: F.get("fields", F.col(name) - 1).try_cast(kind) for name, kind in columns.items()}
+    rows = lookup_join(records, places, ["_path"]).filter("_row > _top").withColumns(values).drop("fields")
+    return with_rank(rows, "rule_id", [*partitions, "file_name", "_row"]).select("rule_id", "file_name", *partitions, *columns)
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "*",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_path AS _path",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _row",
     )
