@@ -8,6 +8,7 @@ import logging
 import re
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from tillroll.plans import (
     baskets,
@@ -15,9 +16,11 @@ from tillroll.plans import (
     ingestion,
     merchandising,
     mining,
+    patterns,
     recommendations,
     refresh,
     rule_review,
+    segment_review,
     segmentation,
     shopping,
     validation,
@@ -35,20 +38,24 @@ JOB_MODULES = (
     segmentation,
     baskets,
     mining,
+    patterns,
     validation,
     merchandising,
     recommendations,
     rule_review,
+    segment_review,
     streaming_jobs,
 )
 
+ABOUT = "Basket analytics for grocery order histories."
+
 _DOCSTRING_MARKUP = r":\w+:(?=`)|`"
 
 
-def find_jobs() -> dict[str, Callable]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions that take a session and a data folder, and return a table or a running stream."""
     jobs = {}
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(function)
@@ -58,25 +65,27 @@ def find_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES, about: str = ABOUT) -> argparse.ArgumentParser:
     """A parser whose help texts and defaults come from the jobs themselves."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Basket analytics for grocery order histories.")
+    parser = argparse.ArgumentParser(prog="tillroll", description=about)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     parser.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
-        about = re.sub(_DOCSTRING_MARKUP, "", inspect.getdoc(job))
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+    for name, job in find_jobs(modules).items():
+        purpose = re.sub(_DOCSTRING_MARKUP, "", inspect.getdoc(job))
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, about: str = ABOUT
+) -> int:
     """Run one job and print the head of its result. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules, about).parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
@@ -102,9 +111,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(parameter.name)
     elif default is None:
         command.add_argument(flag)
+    elif parameter.annotation == "int | None":
+        command.add_argument(flag, default=default, type=_count_or_all, help="a number or 'all'; default: %(default)s")
     elif isinstance(default, bool):
         command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
     elif isinstance(default, tuple):
         command.add_argument(flag, default=default, type=type(default[0]), nargs="+", help="default: %(default)s")
     else:
         command.add_argument(flag, default=default, type=type(default), help="default: %(default)s")
+
+
+def _count_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
