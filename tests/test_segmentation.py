@@ -72,6 +72,12 @@ def rand_index(table: np.ndarray) -> float:
     return (both - chance) / ((first + second) / 2 - chance)
 
 
+def test_segments_fit_as_well_on_several_partitions(spark, known, monkeypatch):
+    monkeypatch.setattr(clustering, "_POINTS_PER_PARTITION", len(known.ids) // 5)
+    labels = by_user(segmentation.segment_customers(spark, known.shop))[:, -1].astype(int)
+    assert_good_clusters(known.points, labels, known.features[:, 0])
+
+
 def test_segments_keep_the_features_and_fit_them_well(known):
     assert known.segments[:, :-1] == pytest.approx(known.features)
     assert_good_clusters(known.points, known.labels, known.features[:, 0])
