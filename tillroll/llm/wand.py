@@ -20,9 +20,9 @@ from tillroll.llm.batches import Words, find_sorted, offsets_of, run_starts
 
 # Scores are sums of whole multiples of this unit. They are thus exact, and equal in every shard and order.
 SCORE_UNIT = 2.0**-24
-BLOCK_DOCUMENTS = 8
+BLOCK_DOCUMENTS = 4
 # A list is long if it holds this share of the shard's documents.
-LONG_LIST_SHARE = 1 / 8
+LONG_LIST_SHARE = 1 / 12
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -90,23 +90,26 @@ class ShardSearcher:
         in_asked, sizes = np.repeat(asked, shard.list_lengths), shard.list_lengths[asked]
         documents, frequencies = shard.documents[in_asked], shard.frequencies[in_asked]
         saturation = frequencies * (k1 + 1) / (frequencies + (k1 * (1 - b + b * shard.lengths / mean_length))[documents])
-        impacts = np.ceil(np.repeat(idf[asked] / SCORE_UNIT, sizes) * saturation)
-        self._terms, self._tie_order = shard.terms[asked], tie_order
-        self._size = len(shard.lengths) + -len(shard.lengths) % BLOCK_DOCUMENTS
+        impacts = np.ceil(np.repeat(idf[asked] / SCORE_UNIT, sizes) * saturation).astype(np.int64)
+        self._terms, self._tie_order, self.scored = shard.terms[asked], tie_order, 0
+        blocks = -(-len(shard.lengths) // BLOCK_DOCUMENTS)
+        self._size = blocks * BLOCK_DOCUMENTS
 
         is_long = sizes >= LONG_LIST_SHARE * self._size
-        in_long = np.repeat(is_long, sizes)
+        in_long, count = np.repeat(is_long, sizes), is_long.sum()
         self._long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
         # Long lists are laid out by document, so that seeking to a pivot is a single look-up.
-        self._long_impacts = np.zeros((self._size, is_long.sum()))
-        self._long_impacts[documents[in_long], np.repeat(np.arange(is_long.sum()), sizes[is_long])] = impacts[in_long]
-        in_blocks = self._long_impacts.reshape(self._size // BLOCK_DOCUMENTS, BLOCK_DOCUMENTS, is_long.sum())
-        self._block_maxima = np.ascontiguousarray(in_blocks.max(axis=1).T)
+        self._long_impacts = np.zeros((self._size, count), np.min_scalar_type(impacts.max(initial=0)))
+        self._long_impacts[documents[in_long], np.repeat(np.arange(count), sizes[is_long])] = impacts[in_long]
+        # Their block maxima are rounded up to a step so coarse that those of one block add up within few bits.
+        maxima = self._long_impacts.reshape(blocks, BLOCK_DOCUMENTS, count).max(axis=1).astype(np.int64)
+        self._step = maxima.sum(axis=1).max() // 2**15 + 1
+        steps = -(-maxima // self._step)
+        self._block_maxima = np.ascontiguousarray(steps.T, np.min_scalar_type(steps.sum(axis=1).max()))
         # Short lists are byte strings, which are the quickest thing to join by the hundred.
-        offsets = offsets_of(np.where(is_long, 0, sizes)) * 8
-        self._short_documents = _cut(documents[~in_long].astype(np.int64).tobytes(), offsets)
-        self._short_impacts = _cut(impacts[~in_long].tobytes(), offsets)
-        self.scored = 0
+        self._document_bits = self._size.bit_length()
+        postings = (impacts << self._document_bits | documents)[~in_long]
+        self._short_lists = _cut(postings.tobytes(), offsets_of(np.where(is_long, 0, sizes)) * postings.itemsize)
 
     def list_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term's posting list, or -1 if it has none here."""
@@ -116,19 +119,18 @@ class ShardSearcher:
         numbers[found] = places
         return numbers[coded.indices.to_numpy()]
 
-    def top_k(self, lists: np.ndarray, k: int, threshold: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    def top_k(self, lists: np.ndarray, k: int, threshold: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` documents for a query's distinct lists, and their scores, of those that reach ``threshold``."""
         lists = lists[lists >= 0]
         long = self._long_number[lists]
         short, long = lists[long < 0], long[long >= 0]
-        postings = np.frombuffer(b"".join(self._short_documents[short].tolist()), np.int64)
-        short_sums = np.bincount(postings, np.frombuffer(b"".join(self._short_impacts[short].tolist())), self._size)
-        long_bounds = self._block_maxima[long].sum(axis=0)
+        postings = np.frombuffer(b"".join(self._short_lists[short].tolist()), np.int64)
+        short_sums = np.zeros(self._size, np.int64)
+        np.add.at(short_sums, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
+        long_bounds = self._block_maxima.take(long, axis=0).sum(axis=0, dtype=self._block_maxima.dtype) * self._step
         bounds = short_sums + long_bounds.repeat(BLOCK_DOCUMENTS)
 
-        wanted = np.zeros(len(self._block_maxima))
-        wanted[long] = 1
-        best, scores = np.empty(0, np.int64), np.empty(0)
+        best = scores = np.empty(0, np.int64)
         pivots, batch = np.flatnonzero(bounds >= threshold), 4 * k
         while len(pivots):
             if len(pivots) > batch:
@@ -136,7 +138,8 @@ class ShardSearcher:
             chosen, pivots = pivots[:batch], pivots[batch:]
             self.scored += len(chosen)
             best = np.concatenate([best, chosen])
-            scores = np.concatenate([scores, short_sums[chosen] + self._long_impacts[chosen] @ wanted])
+            long_sums = self._long_impacts.take(chosen, axis=0).take(long, axis=1).sum(axis=1, dtype=np.int64)
+            scores = np.concatenate([scores, short_sums[chosen] + long_sums])
             order = np.flatnonzero(scores >= threshold)
             order = order[np.lexsort((self._tie_order[best[order]], -scores[order]))[:k]]
             best, scores = best[order], scores[order]
