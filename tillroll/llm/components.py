@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.sources.scratch import Stage
+from tillroll.operators.joins import as_lookup
+from tillroll.sources.scratch import stage
 
 
-def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to a smaller one, with the smallest it can reach as its ``component``.
 
     ``links`` has two columns of node numbers. A node's neighbours are only ever reduced to their minimum, never
@@ -19,17 +19,17 @@ def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     edges = stage(ends.filter(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         # Large star: a node hands its larger neighbours over to its smallest one.
-        lowered = _with_smallest_neighbour(edges, "low", stage).select("high", F.coalesce("smallest", "low").alias("low"))
+        lowered = _with_smallest_neighbour(edges, "low").select("high", F.coalesce("smallest", "low").alias("low"))
         # Small star: a node hands its other smaller neighbours over as well.
         moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-        joined = _with_smallest_neighbour(lowered, "high", stage)
+        joined = _with_smallest_neighbour(lowered, "high")
         edges = stage(joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct())
     return edges.toDF("node", "component")
 
 
-def _with_smallest_neighbour(edges: DataFrame, end: str, stage: Stage) -> DataFrame:
-    smallest = stage(edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"))
-    return edges.join(broadcast_if_small(smallest), end, "left")
+def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    smallest = as_lookup(edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest"))
+    return edges.join(smallest, end, "left")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -10,10 +10,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup
 from tillroll.parallel import spread
 from tillroll.sources.files import MissingInputError, child, exists
-from tillroll.sources.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,12 +60,12 @@ def repeat_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     ``decisions`` has the :func:`row_key` ``doc``, the number of ``copies`` of that row in ``documents`` and the number
     ``wanted``. Only the changes are joined, so the texts are not shuffled while those are few enough to broadcast.
     """
-    changes = stage(decisions.filter(F.col("copies") != F.col("wanted")).select("doc", "copies", "wanted"))
+    changes = as_lookup(decisions.filter(F.col("copies") != F.col("wanted")).select("doc", "copies", "wanted"))
     keyed = documents.select(whole_row(documents), row_key(documents))
-    chosen = keyed.join(broadcast_if_small(changes), "doc", "left").filter(F.coalesce("copies", F.lit(1)) == 1)
+    chosen = keyed.join(changes, "doc", "left").filter(F.coalesce("copies", F.lit(1)) == 1)
     repeated = changes.filter((F.col("copies") > 1) & (F.col("wanted") > 0))
     if not repeated.isEmpty():
-        chosen = chosen.unionByName(keyed.join(broadcast_if_small(repeated), "doc").dropDuplicates(["doc"]))
+        chosen = chosen.unionByName(keyed.join(repeated, "doc").dropDuplicates(["doc"]))
     times = F.coalesce("wanted", F.lit(1)).cast("int")
     return chosen.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED
 from tillroll.llm.corpus import repeat_rows, row_key, whole_text
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.joins import as_lookup
 from tillroll.operators.ranking import top
 from tillroll.parallel import shuffle_partitions
-from tillroll.sources.scratch import Stage, stage, staging
+from tillroll.sources.scratch import stage, temporary_stages
 
 BLOCK_BYTES = 2048
 # The share of the rows that is searched for values too frequent to be sorted by one task. No result depends on it.
@@ -60,22 +60,22 @@ def name_documents(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     """
     rows, sample = _blocks(documents, block_bytes), _blocks(documents.sample(SAMPLE_SHARE, SEED), block_bytes)
     finished = []
-    with staging(documents.sparkSession) as stage_level:
+    with temporary_stages(documents.sparkSession) as keep:
         for level in count():
-            pairs = stage_level(_pair_up(_name(rows, sample, stage_level)))
+            pairs = stage(_pair_up(_name(rows, sample)))
             identity = F.struct(F.lit(level).alias("level"), "value.left", "value.right").alias("identity")
             finished.append(pairs.filter(F.col("last") == 0).select(*_DOCUMENT, "copies", identity))
             rows = pairs.filter(F.col("last") > 0)
             if rows.isEmpty():
-                return stage(reduce(DataFrame.unionByName, finished))
+                return keep(reduce(DataFrame.unionByName, finished))
             sample = rows.sample(SAMPLE_SHARE, SEED)
 
 
 def _groups(documents: DataFrame, block_bytes: int) -> DataFrame:
     named = name_documents(documents, block_bytes)
     groups = named.groupBy("identity").agg(F.min("doc").alias("keeper"), F.sum("copies").alias("group_size"))
-    shared = stage(groups.filter(F.col("group_size") > 1))
-    return named.join(broadcast_if_small(shared), "identity", "left").withColumns(
+    shared = as_lookup(groups.filter(F.col("group_size") > 1))
+    return named.join(shared, "identity", "left").withColumns(
         {"keeper": F.coalesce("keeper", "doc"), "group_size": F.coalesce("group_size", "copies")}
     )
 
@@ -94,7 +94,7 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return positions.select(*_DOCUMENT, "last", "position", F.lit(1).alias("copies"), block.alias("value"))
 
 
-def _name(rows: DataFrame, sample: DataFrame, stage_level: Stage) -> DataFrame:
+def _name(rows: DataFrame, sample: DataFrame) -> DataFrame:
     """Replace each ``value`` by a ``name``: a hash picks its bucket, and its rank in the sorted bucket does the rest.
 
     The values that are most frequent in the sample, two per shuffle partition at most, get negative names from a
@@ -102,7 +102,7 @@ def _name(rows: DataFrame, sample: DataFrame, stage_level: Stage) -> DataFrame:
     """
     repeated = sample.groupBy("value").count().filter(F.col("count") > 1)
     most = 2 * shuffle_partitions(rows.sparkSession)
-    frequent = stage_level(top(repeated, [F.desc("count")], most).select("value", "rank"))
+    frequent = stage(top(repeated, [F.desc("count")], most).select("value", "rank"))
     is_rare = F.col("rank").isNull()
     bucket = F.when(is_rare, F.hash("value")).otherwise(F.hash("doc", "position"))
     routed = rows.join(F.broadcast(frequent), "value", "left").withColumns(

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import staging
+from tillroll.sources.scratch import stage, temporary_stages
 
 PROBES_PER_SPLITTER = 16
 # Parts only have to keep tasks about equally busy. This is their tolerance, as a share of one part.
@@ -50,7 +50,7 @@ def histogram_sort(rows: DataFrame, tolerances: Sequence[float], restart_every:
     There is one splitter per tolerance, and one part more. Adds ``part``, and ``rows_before`` and ``weight_before``
     over the whole table or over each run of ``restart_every`` parts. Equal keys stay in one part, in no set order.
     """
-    with staging(rows.sparkSession) as stage:
+    with temporary_stages(rows.sparkSession):
         splitters = find_splitters(stage(rows.select("key", "weight")), tolerances)
     parted = rows.withColumn("part", _bounds_reached([splitter.key for splitter in splitters]))
     earlier = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)

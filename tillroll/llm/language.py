@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches, offsets_of, run_starts, ship_library
 from tillroll.llm.corpus import whole_text
 from tillroll.operators.ranking import top_per_group
-from tillroll.sources.scratch import staging
+from tillroll.sources.scratch import stage, temporary_stages
 
 UNDETERMINED = "und"
 # A byte that UTF-8 never uses. It is the context at the start of a text, and keeps the texts of a batch apart.
@@ -124,7 +124,7 @@ def train_language_model(
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}.")
     texts = labelled.filter(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     partial_counts = map_batches(texts, _count_grams, "lang string, gram bigint, count bigint", order=order)
-    with staging(labelled.sparkSession) as stage:
+    with temporary_stages(labelled.sparkSession):
         counts = stage(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
         sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
         languages = sizes.orderBy(F.desc("size"), "lang").limit(max_languages)

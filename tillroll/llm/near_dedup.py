@@ -24,8 +24,8 @@ from tillroll.llm.batches import Batches, binary_rows, in_groups, in_steps, map_
 from tillroll.llm.components import connected_components
 from tillroll.llm.corpus import repeat_rows, row_key, whole_text
 from tillroll.llm.minhash import MinHash
-from tillroll.operators.joins import broadcast_if_small
-from tillroll.sources.scratch import Stage, stage, staging
+from tillroll.operators.joins import as_lookup, broadcast_if_small
+from tillroll.sources.scratch import stage, temporary_stages
 
 BLOCK_SHINGLES = 500_000
 BLOCK_NODES = 1000
@@ -57,65 +57,65 @@ def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
     """Each distinct row's key ``doc``, ``n_shingles``, ``keeper``, and how many ``copies`` there are and are ``wanted``."""
     texts = documents.select(row_key(documents), whole_text())
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, {_SKETCH_SCHEMA}"
-    with staging(documents.sparkSession) as stage_step:
+    with temporary_stages(documents.sparkSession) as keep:
         sketched = map_batches(texts, _sketch, schema, minhash=minhash)
-        sketches = stage_step(sketched.withColumn("node", F.monotonically_increasing_id()))
+        sketches = stage(sketched.withColumn("node", F.monotonically_increasing_id()))
         sets = sketches.filter("n_shingles > 0").groupBy("set_digest")
-        sets = stage_step(sets.agg(F.min("node").alias("node"), F.min("doc").alias("keeper")))
+        sets = stage(sets.agg(F.min("node").alias("node"), F.min("doc").alias("keeper")))
         nodes = sketches.join(broadcast_if_small(sets.select("node")), "node", "left_semi")
-        linked = _with_component(sets, _link(nodes, texts, minhash, stage_step))
-        keepers = stage_step(linked.groupBy("component").agg(F.min("keeper").alias("keeper")))
-        decided = stage_step(linked.drop("keeper").join(keepers, "component").select("set_digest", "keeper"))
+        linked = _with_component(sets, _link(nodes, texts, minhash))
+        keepers = stage(linked.groupBy("component").agg(F.min("keeper").alias("keeper")))
+        decided = stage(linked.drop("keeper").join(keepers, "component").select("set_digest", "keeper"))
         rows = sketches.groupBy("doc", "n_shingles", "set_digest").agg(F.count("*").alias("copies"))
         wanted = F.coalesce((F.col("doc") == F.col("keeper")).cast("bigint"), "copies").alias("wanted")
         keeper = F.coalesce("keeper", "doc").alias("keeper")
-        return stage(rows.join(decided, "set_digest", "left").select("doc", "n_shingles", keeper, "copies", wanted))
+        return keep(rows.join(decided, "set_digest", "left").select("doc", "n_shingles", keeper, "copies", wanted))
 
 
-def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash, stage_step: Stage) -> DataFrame:
+def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the nodes, as :func:`connected_components` gives them."""
-    candidates = _in_blocks(nodes, _with_hubs(nodes, stage_step), stage_step)
+    candidates = _in_blocks(nodes, _with_hubs(nodes))
     with_texts = texts.join(broadcast_if_small(candidates.drop("buckets")), "doc")
-    members = stage_step(with_texts.select("node", "block", "signature", "text").dropDuplicates(["node"]))
+    members = stage(with_texts.select("node", "block", "signature", "text").dropDuplicates(["node"]))
 
     def confirm(visits: DataFrame) -> DataFrame:
         gathered = members.join(broadcast_if_small(visits), "node")
         return map_batches(_sorted_by(gathered, "meeting"), _confirm, "node bigint, component bigint", minhash=minhash)
 
     with_hub = candidates.select(F.explode(F.array("node", "hub")).alias("node"), F.col("block").alias("meeting"))
-    first_visits = stage_step(with_hub.distinct().withColumns({"component": F.col("node"), "side": F.col("node")}))
-    components = connected_components(confirm(first_visits), stage_step)
+    first_visits = stage(with_hub.distinct().withColumns({"component": F.col("node"), "side": F.col("node")}))
+    components = connected_components(confirm(first_visits))
 
-    tiles = _sorted_by(_open_tiles(_with_component(candidates, components), stage_step), "tile")
+    tiles = _sorted_by(_open_tiles(_with_component(candidates, components)), "tile")
     schema = "node bigint, component bigint, side bigint, other_side bigint"
     needed = map_batches(tiles, _screen, schema, minhash=minhash).distinct()
-    visits = stage_step(needed.withColumn("meeting", _pair_key(F.col("side"), F.col("other_side"))).drop("other_side"))
-    return components if visits.isEmpty() else connected_components(components.union(confirm(visits)), stage_step)
+    visits = stage(needed.withColumn("meeting", _pair_key(F.col("side"), F.col("other_side"))).drop("other_side"))
+    return components if visits.isEmpty() else connected_components(components.union(confirm(visits)))
 
 
-def _with_hubs(nodes: DataFrame, stage_step: Stage) -> DataFrame:
+def _with_hubs(nodes: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another, with those ``buckets`` and the ``hub`` that leads most of them."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = stage_step(entries.groupBy("bucket").count().filter(F.col("count") > 1))
-    by_node = entries.join(broadcast_if_small(shared), "bucket").groupBy("node")
-    reach = stage_step(by_node.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach")))
+    shared = as_lookup(entries.groupBy("bucket").count().filter(F.col("count") > 1))
+    by_node = entries.join(shared, "bucket").groupBy("node")
+    reach = stage(by_node.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("reach")))
     entries = reach.select("node", "reach", F.explode("buckets").alias("bucket"))
-    leaders = stage_step(entries.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader")))
-    by_node = entries.join(broadcast_if_small(leaders), "bucket").groupBy("node")
+    leaders = as_lookup(entries.groupBy("bucket").agg(F.max(F.struct("reach", "node"))["node"].alias("leader")))
+    by_node = entries.join(leaders, "bucket").groupBy("node")
     return by_node.agg(F.collect_list("bucket").alias("buckets"), F.mode("leader", deterministic=True).alias("hub"))
 
 
-def _in_blocks(nodes: DataFrame, hubs: DataFrame, stage_step: Stage) -> DataFrame:
+def _in_blocks(nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Give each candidate a ``block``, which it shares with a bounded share of its hub's followers."""
-    candidates = stage_step(hubs.join(nodes.select("node", "doc", "n_shingles", "signature"), "node"))
+    candidates = stage(hubs.join(nodes.select("node", "doc", "n_shingles", "signature"), "node"))
     load = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)
-    crowded = stage_step(candidates.groupBy("hub").agg(F.ceil(load).alias("blocks")).filter("blocks > 1"))
+    crowded = as_lookup(candidates.groupBy("hub").agg(F.ceil(load).alias("blocks")).filter("blocks > 1"))
     block = F.xxhash64("hub", _dealt_to(F.coalesce("blocks", F.lit(1)))).alias("block")
-    counted = candidates.join(broadcast_if_small(crowded), "hub", "left")
+    counted = candidates.join(crowded, "hub", "left")
     return counted.select("node", "doc", "hub", "signature", "buckets", block)
 
 
-def _open_tiles(candidates: DataFrame, stage_step: Stage) -> DataFrame:
+def _open_tiles(candidates: DataFrame) -> DataFrame:
     """Copy the members of unsettled buckets into tiles, so that any two of different components share a ``tile``.
 
     A bucket's largest component and its other members are each cut into strips, and a tile is a pair of strips.
@@ -130,11 +130,11 @@ def _open_tiles(candidates: DataFrame, stage_step: Stage) -> DataFrame:
         F.ceil((F.sum("nodes") - F.max("nodes")) / TILE_NODES).alias("outer"),
         (F.min("low_block") < F.max("high_block")).alias("spans_blocks"),
     )
-    unsettled = stage_step(layouts.filter((F.col("outer") > 0) & F.col("spans_blocks")))
+    unsettled = as_lookup(layouts.filter((F.col("outer") > 0) & F.col("spans_blocks")))
     inside, inner, outer = F.col("component") == F.col("largest"), F.col("inner"), F.col("outer")
     strip = F.when(inside, outer + _dealt_to(inner)).otherwise(_dealt_to(outer))
     other_strips = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    copied = entries.join(broadcast_if_small(unsettled), "bucket").withColumn("other", F.explode(other_strips))
+    copied = entries.join(unsettled, "bucket").withColumn("other", F.explode(other_strips))
     tile = F.xxhash64("bucket", _pair_key(strip, F.col("other")))
     return copied.filter(F.col("other") != strip).select(tile.alias("tile"), "node", "component", "block", "signature")
 

@@ -26,7 +26,7 @@ from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches
 from tillroll.llm.corpus import doc_id, whole_text
 from tillroll.llm.wand import SCORE_UNIT, Shard, ShardSearcher, TermCounts
 from tillroll.operators.ranking import top_per_group
-from tillroll.sources.scratch import scratch_folder, small_table, stage, staging
+from tillroll.sources.scratch import scratch_folder, small_table, stage, temporary_stages
 
 SHARD_POSTINGS = 3_000_000
 QUERIES_PER_BLOCK = 2048
@@ -72,22 +72,22 @@ class SearchIndex:
         spark = queries.sparkSession
         count, term_count, last_split = self.shards.agg(F.sum("doc_count"), F.sum("term_count"), F.max("split")).first()
         texts = queries.select(F.col("query_id").cast("bigint"), whole_text())
-        with staging(spark) as stage_step:
+        with temporary_stages(spark) as keep:
             parsed = map_batches(texts, _query_terms, "query_id bigint, terms array<bigint>")
-            parsed = stage_step(parsed.withColumn("query", F.monotonically_increasing_id()))
+            parsed = stage(parsed.withColumn("query", F.monotonically_increasing_id()))
             scoring = {"k": k, "k1": k1, "b": b, "mean_length": (term_count or 1) / (count or 1)}
-            scoring["idf_files"] = stage_step(self._idf(parsed, count or 0).hint("rebalance")).inputFiles()
+            scoring["idf_files"] = stage(self._idf(parsed, count or 0).hint("rebalance")).inputFiles()
             best, done = small_table(spark, [], f"{_HIT_SCHEMA}, rank int"), 0
             while term_count and done <= last_split:
                 reached = max(done * WAVE_GROWTH, spark.sparkContext.defaultParallelism)
                 thresholds = best.filter(F.col("rank") == k).select("query", F.col("units").alias("threshold"))
-                blocks = stage_step(parsed.join(thresholds, "query", "left").fillna(1, ["threshold"]))
+                blocks = stage(parsed.join(thresholds, "query", "left").fillna(1, ["threshold"]))
                 wave = self.shards.filter(F.col("split").between(done, reached - 1))
                 hits = map_batches(wave, _search, _HIT_SCHEMA, query_files=blocks.inputFiles(), **scoring)
                 order = [F.desc("units"), F.asc_nulls_last("doc_id")]
-                best, done = stage_step(top_per_group(hits.union(best.drop("rank")), ["query"], order, k)), reached
+                best, done = stage(top_per_group(hits.union(best.drop("rank")), ["query"], order, k)), reached
             score = (F.col("units") * SCORE_UNIT).alias("score")
-            return stage(best.join(parsed, "query").select("query_id", "rank", "doc_id", score))
+            return keep(best.join(parsed, "query").select("query_id", "rank", "doc_id", score))
 
     def _idf(self, queries: DataFrame, doc_count: int) -> DataFrame:
         """The inverse document frequency, over all shards, of each term that a query has."""
