@@ -46,16 +46,6 @@ def temporary_stages(spark: SparkSession) -> Iterator[Stage]:
         folder.remove()
 
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
-    """A :func:`stage` for tables that are used up within a block. Their files are removed when it ends."""
-    folder = OwnFolder(spark, scratch_folder(spark))
-    try:
-        yield lambda rows: _store(rows, folder.path)
-    finally:
-        folder.remove()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that scans them several times."""
