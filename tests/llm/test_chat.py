@@ -99,10 +99,8 @@ def test_escaping_hides_control_strings_and_can_be_undone(spark):
 
 
 def test_a_huge_conversation_is_spread_over_the_tasks_by_one_shuffle(spark, spread_out):
-    events = spark.range(30_000).selectExpr(
-        "0L AS conv_id", "id AS turn", "0 AS message_id", "0 AS seq", "'message' AS kind", "'user' AS role", "'a' AS text"
-    )
-    rendered = chat.render(chat.fold_events(events.withColumn("conv_id", F.expr("if(turn % 100 = 0, turn, 0)"))))
+    events = spark.range(30_000).selectExpr("if(id % 100 = 0, id, 0)", "id", "0", "0", "'message'", "'user'", "'a'")
+    rendered = chat.render(chat.fold_events(events.toDF(*small_table(spark, [], EVENTS).columns)))
     turns = rendered.select(F.explode(chat.parse_turns(F.col("formatted"))))
     assert turns.count() == 30_000 and largest_share(turns) < 1 / 4
     assert plan_of(rendered).count(") Exchange") == 1 and "Python" not in plan_of(rendered)

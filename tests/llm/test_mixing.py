@@ -53,8 +53,8 @@ def test_odd_rows_are_mixed_like_any_others(spark, spread_out, rows):
 
 def test_every_first_part_of_the_schedule_is_close_to_the_shares(spark, spread_out):
     blocks = {"large": 3000, "middle": 1234, None: 700, "tiny": 3}
-    quotas = small_table(spark, [(source, 10 * count - 3) for source, count in blocks.items()], "source string, quota bigint")
-    seen = Counter()
+    words = [(source, 10 * count - 3) for source, count in blocks.items()]
+    quotas, seen = small_table(spark, words, "source string, quota bigint"), Counter()
     for _, source, rank in sorted(rows_of(schedule_slots(quotas, 10))):
         seen[source] += 1
         assert rank == seen[source]

@@ -14,7 +14,7 @@ from tillroll.llm import jobs, jobs_sql, near_dedup
 from tillroll.llm.components import connected_components
 from tillroll.llm.minhash import MinHash
 from tillroll.llm.near_dedup import drop_near_duplicates, find_near_duplicates
-from tillroll.sources.scratch import small_table, stage
+from tillroll.sources.scratch import small_table
 
 
 def shingles_of(text: str | None, width: int) -> set[tuple]:
@@ -57,7 +57,7 @@ def test_the_threshold_is_exact(spark):
     def text(name: str, shingles: int) -> str:
         return " ".join(f"{name}{number}" for number in range(shingles + 1))
 
-    rows = list(enumerate([text("a", 1000), text("A", 800), text("b", 1000), text("b", 799), "é", "É", "one", " ONE\n"]))
+    rows = enumerate([text("a", 1000), text("A", 800), text("b", 1000), text("b", 799), "é", "É", "one", " ONE\n"])
     found = find_near_duplicates(documents_of(spark, rows), MinHash(2))
     assert_same_rows(found.select("doc_id", "component_id"), enumerate([0, 0, 2, 3, 4, 5, 6, 6]))
 
@@ -92,7 +92,8 @@ def test_a_huge_group_of_near_copies_is_settled_without_tiles(spark, monkeypatch
 @pytest.mark.parametrize("shared", [0, 30, 80])
 def test_estimates_are_unbiased_and_spread_as_independent_minima_do(bits, shared):
     minhash, own = MinHash(1, bits=bits), (100 - shared) // 2
-    texts = [" ".join(f"{pair}/{n}" for n in range(first, first + shared + own)) for pair in range(300) for first in (0, own)]
+    sides = (range(shared + own), range(own, 100))
+    texts = [" ".join(f"{pair}/{word}" for word in side) for pair in range(300) for side in sides]
     signatures = minhash.signatures(minhash.minima(minhash.shingle_sets(pa.array(texts))))
     estimates = np.diag(minhash.estimates(signatures[::2], signatures[1::2]))
     differing = (1 - shared / 100) * (1 - 2**-bits)
@@ -103,7 +104,7 @@ def test_estimates_are_unbiased_and_spread_as_independent_minima_do(bits, shared
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(13).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 300)), (400, 400), (chain[1], chain[0])]
-    found = connected_components(small_table(spark, links, "one bigint, other bigint"), stage)
+    found = connected_components(small_table(spark, links, "one bigint, other bigint"))
     assert_same_rows(found, [*((node, 0) for node in range(1, 100)), *((node, 200) for node in range(201, 301))])
 
 

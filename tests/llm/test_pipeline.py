@@ -50,5 +50,5 @@ def test_odd_rows_pass_through_unchanged_or_not_at_all(spark, ids_of, rows):
 
 
 def test_a_whole_run_fills_its_sequences(spark, small_shop):
-    lengths = rows_of(corpus_pipeline.run(spark, small_shop).groupBy("sequence_id").sum("length").orderBy("sequence_id"))
+    lengths = sorted(rows_of(corpus_pipeline.run(spark, small_shop).groupBy("sequence_id").sum("length")))
     assert len(lengths) > 10 and lengths[:-1] == [(number, 4096) for number in range(len(lengths) - 1)]

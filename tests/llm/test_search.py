@@ -58,7 +58,8 @@ def test_ties_and_odd_rows_rank_alike_in_any_shards_and_waves(spark, monkeypatch
     rows = [*ODD_ROWS, *((number, "Tea, milk & TEA!") for number in range(100, 160))]
     queries = [row[:2] for row in ODD_ROWS[55:]] + [(1, "tea"), (2, "unheard"), (None, "milk kaki")]
     index = SearchIndex.build(cluttered(documents_of(spark, rows, partitions)), shard_postings=postings)
-    assert_same_hits(rows_of(index.search(queries_of(spark, queries), *settings)), by_scoring_all(rows, queries, *settings))
+    found = index.search(queries_of(spark, queries), *settings)
+    assert_same_hits(rows_of(found), by_scoring_all(rows, queries, *settings))
 
 
 def test_a_stored_index_can_be_opened_again(spark, tmp_path):

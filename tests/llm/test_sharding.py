@@ -23,10 +23,11 @@ def assert_gapless(places: list[tuple[int, int]]) -> None:
 
 def test_clustered_keys_get_exact_running_totals_and_even_parts(spark):
     dice = random.Random(2)
-    keys = {(dice.choice([0, 0, 5, 2**40, -1]), dice.choice([dice.getrandbits(12), -dice.getrandbits(62)])) for _ in range(3000)}
-    rows = [(*key, dice.randint(1, 9)) for key in sorted(keys | {(-1, -1)}, key=lambda key: [half % 2**64 for half in key])]
+    minors = [dice.choice([dice.getrandbits(12), -dice.getrandbits(62)]) for _ in range(3000)]
+    keys = {(-1, -1), *((dice.choice([0, 0, 5, 2**40, -1]), minor) for minor in minors)}
+    rows = [(*key, dice.randint(1, 9)) for key in sorted(keys, key=lambda key: [half % 2**64 for half in key])]
     table = small_table(spark, rows, "major bigint, minor bigint, weight bigint")
-    found = histogram_sort(table.select("*", sort_key(F.col("major"), F.col("minor"))), [0.01] * 6).drop("key").collect()
+    found = histogram_sort(table.select("*", sort_key(F.col("major"), F.col("minor"))), [0.01] * 6).collect()
 
     totals = list(accumulate((weight for *_, weight in rows), initial=0))
     expected = [(*row, number, totals[number]) for number, row in enumerate(rows)]
@@ -72,5 +73,6 @@ def test_the_job_stores_the_shards_that_it_reports(spark, small_shop, tmp_path):
     reported = rows_of(jobs.shard_documents(spark, small_shop, 4))
     assert_same_rows(jobs.shard_documents(spark, small_shop, 4, str(tmp_path / "shards")), reported)
     assert len(list(tmp_path.glob("shards/shard=*"))) == 4
-    expected = [(row[0], len(row[1].encode()) + 1, zlib.crc32(row[1].encode()), "bytes") for row in stored_rows(small_shop)]
+    texts = {row[0]: row[1].encode() for row in stored_rows(small_shop)}
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
     assert_same_rows([row[:4] for row in reported], expected)

@@ -18,10 +18,10 @@ from tillroll.llm.tokenizing import END_ID, Encoder
 from tillroll.sources.files import MissingInputError
 
 
-@pytest.mark.parametrize("file, cached", [("word_bpe_49k.json", 10**6), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 10**6)])
+@pytest.mark.parametrize("file, cached", [("word_bpe_49k", 10**6), ("word_bpe_49k", 0), ("byte_bpe_50k", 10**6)])
 def test_encoding_equals_the_library_on_whole_texts(spark, monkeypatch, file, cached):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", cached)
-    path, dice = os.path.join(os.environ["TOKENIZER_DIR"], file), random.Random(cached)
+    path, dice = os.path.join(os.environ["TOKENIZER_DIR"], f"{file}.json"), random.Random(cached)
     pieces = [*"ab ÉΣİ9.'\n\t\x0b\x1c\x85  ́​🌶", "  ", "'s", "'ll", "<|endoftext|>"]
     encoder, tokenizer = Encoder.load(spark, path), Tokenizer.from_file(path)
     for _ in range(3):
@@ -45,7 +45,8 @@ def test_documents_come_back_whole_and_in_order(spark, spread_out, encoder, ids_
 def test_any_sequence_can_be_read_without_a_copy(spark, encoder, ids_of, tmp_path):
     repeats = TOKENS_PER_BATCH // 3 + 100
     stream = [*ids_of("one two three")[:-1] * repeats, END_ID]
-    (entry,) = write_token_files(documents_of(spark, [(1, "one two three " * repeats)]), str(tmp_path), encoder, 1000).collect()
+    documents = documents_of(spark, [(1, "one two three " * repeats)])
+    (entry,) = write_token_files(documents, str(tmp_path), encoder, 1000).collect()
     file = TokenFile((tmp_path / entry.file_name).as_uri())
     assert (len(file), entry.sequences, entry.tokens) == (len(stream) // 1000 + 1, len(file), len(stream))
 
@@ -70,7 +71,8 @@ def test_only_files_in_the_manifest_count(spark, small_shop, ids_of, tmp_path):
     (tmp_path / "tokens-000000-lost.arrow").write_text("left by an attempt that died")
     with pytest.raises(MissingInputError):
         read_token_files(spark, str(tmp_path))
-    ids = [(row[0], ids_of(row[1])) for row in sorted(stored_rows(small_shop))]
-    starts = accumulate((len(own) for _, own in ids), initial=0)
-    expected = [(doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, own), start in zip(ids, starts)]
+    expected, start = [], 0
+    for doc_id, text, *_ in sorted(stored_rows(small_shop)):
+        expected.append((doc_id, start, len(ids_of(text)), zlib.crc32(np.array(ids_of(text), "<u4"))))
+        start += len(ids_of(text))
     assert_same_rows(jobs.export_token_files(spark, small_shop, str(tmp_path)), expected)
