@@ -55,7 +55,8 @@ def test_rules_are_put_into_words(spark, awkward_shop, shop):
 
     expected = []
     for rule in validated_rules(shop.split()[0]):
-        left, right, confidence, lift = ", ".join(rule.left), ", ".join(rule.right), rounded(rule.confidence), rounded(rule.lift)
+        left, right = ", ".join(rule.left), ", ".join(rule.right)
+        confidence, lift = rounded(rule.confidence), rounded(rule.lift)
         plain = f"If a customer buys [{left}], they are likely to buy [{right}] (confidence={confidence}, lift={lift})"
         by_lift = f"When customers buy {left}, they are {lift}× more likely to buy {right} (confidence={confidence})."
         expected.append((list(rule.left), list(rule.right), plain, by_lift))
@@ -67,7 +68,8 @@ def test_interest_measures_follow_their_formulas(spark, awkward_shop, shop):
     expected = []
     for left, right, both, one, other in by_hand.rules_of(list(shop.baskets.values()), "0.002", "0.1", "1"):
         conviction = math.inf if both == one else (1 - other) / (1 - both / one)
-        figures = (one, other, both - one * other, conviction, both / (one + other - both), (both / one + both / other) / 2)
+        jaccard, kulczynski = both / (one + other - both), (both / one + both / other) / 2
+        figures = (one, other, both - one * other, conviction, jaccard, kulczynski)
         expected.append((list(left), list(right), ", ".join(left), ", ".join(right), *map(float, figures)))
     assert_same_rows(mining.rule_interest_metrics(spark, awkward_shop), expected)
 
@@ -82,7 +84,7 @@ def test_business_rules_rank_by_revenue(spark, awkward_shop, shop):
 
     rules = filter(is_cross_sell, by_hand.rules_of(list(shop.baskets.values()), "0.002", "0.1", "1"))
     ranked = sorted(rules, key=lambda rule: (-revenue(rule), -rule.lift, -rule.confidence, rule.names))
-    found = merchandising.business_rules(spark, awkward_shop).select("antecedent", "consequent", "rule_rank", "expected_revenue")
+    found = merchandising.business_rules(spark, awkward_shop).drop("support", "confidence", "lift", "rule_utility")
     assert_same_rows(found, [(*rule.names, rank, float(revenue(rule))) for rank, rule in enumerate(ranked, 1)])
 
 
@@ -148,6 +150,6 @@ def test_a_small_spread_among_huge_gaps_is_not_lost(spark, tmp_path):
     lines = [(order[0], 1) for order in orders]
     folder = write_shop(tmp_path / "shop", grocery_orders=orders, order_products=lines)
     write_table(tmp_path / "arrivals" / "0.parquet", "order_products", lines)
-    streamed = jobs.stream_customer_features(spark, folder, str(tmp_path / "arrivals"), str(tmp_path / "output")).finish()
-    for features in (customers.customer_features(spark, folder), streamed):
+    streamed = jobs.stream_customer_features(spark, folder, str(tmp_path / "arrivals"), str(tmp_path / "output"))
+    for features in (customers.customer_features(spark, folder), streamed.finish()):
         assert dict(rows_of(features.select("user_id", "order_gap_std"))) == pytest.approx({1: 1, 2: 2, 3: 3, 4: 500})

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, largest_share, measured, plan_of
 from tillroll.operators import containment, joins, scenarios

@@ -48,7 +48,8 @@ def test_the_review_ranks_the_stored_rules_and_finds_those_shared(spark, mined,
     overlaps = [(kind, *map(str, row)) for kind, segments in rules.items() for row in overlaps_of(segments)]
     assert_same_rows(exported("comparison", "labeling", "segment", "num_rules"), counts)
     assert_same_rows(exported("overlap", "labeling", "segment_a", "segment_b", "shared_rules"), overlaps)
-    assert exported("top_rules", "labeling", "segment", "rank") == sorted((*r[:2], str(r[2])) for r in expected if r[-2])
+    shortlisted = sorted((*row[:2], str(row[2])) for row in expected if row[-2])
+    assert exported("top_rules", "labeling", "segment", "rank") == shortlisted
 
 
 @pytest.mark.parametrize("labeling", [None, "buyer_type"])

@@ -87,7 +87,7 @@ def test_each_rule_file_is_read_by_its_own_header_and_every_row_counts(spark, tm
     folder = tmp_path / "segment_rule_files"
     folder.mkdir()
     files = {
-        "damaged": "antecedents,consequents,support,confidence,lift\n['a'],['b'],0.1,n/a,2\n['a']\n['c'],['b'],0.1,0.5,4,5\n",
+        "damaged": "antecedents,consequents,confidence,lift\n['a'],['b'],n/a,2\n['a']\n['c'],['b'],0.5,4,5\n",
         "swapped": '\ufefflift,confidence,consequents,antecedents\r\n7,0.25,[\'b\'],"[\'a\']"\r\n',
         "wide": "note," * 40 + "lift\n" + '"two\nlines",' * 40 + "9\n",
         "bare": "antecedents,consequents\n",

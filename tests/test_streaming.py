@@ -126,7 +126,8 @@ def test_pair_rules_are_exact_after_every_batch_as_tastes_change(spark, tmp_path
 
 def test_a_bulk_order_leaves_the_pair_state_once_its_names_are_rare(spark, tmp_path):
     products = [(product_id, f"name {product_id}") for product_id in range(1500)]
-    shop, arrivals, output = write_shop(tmp_path / "shop", products=products), tmp_path / "arrivals", tmp_path / "output"
+    shop = write_shop(tmp_path / "shop", products=products)
+    arrivals, output = tmp_path / "arrivals", tmp_path / "output"
     bulk = [(-1, product_id) for product_id in range(1500)] + [(-2, product_id) for product_id in range(30)]
 
     def stored_pairs(number: int, extra: list[tuple], orders: range) -> int:

@@ -27,8 +27,9 @@ def anchor_statistics(history: History) -> DataFrame:
     numbered = Vocabulary(stage(products.join(names, "product_name").select("product_id", "item")))
 
     bit = "shiftleft(1L, int(item % 64))"
+    bit_if_first = f"if(add_to_cart_order = 1, {bit}, 0)"
     words = basket_lines(history, numbered, "add_to_cart_order").groupBy("order_id", F.expr("item DIV 64 AS word"))
-    words = words.agg(F.expr(f"bit_or({bit}) AS bits"), F.expr(f"bit_or(if(add_to_cart_order = 1, {bit}, 0)) AS firsts"))
+    words = words.agg(F.expr(f"bit_or({bit}) AS bits"), F.expr(f"bit_or({bit_if_first}) AS firsts"))
     bitmaps = stage(words.groupBy("order_id").agg(F.collect_list(F.struct("word", "bits", "firsts")).alias("bitmap")))
     members = (
         bitmaps.selectExpr("bitmap", "inline(bitmap)")

@@ -31,7 +31,7 @@ _VISIT = ("cart_id", "top_k", "listing")
 
 @dataclass(frozen=True)
 class BestSellers:
-    """The ``departments`` of each of the ``names``, each list's ``offer`` in all its ``slots``, and its leading ``pages``."""
+    """The ``departments`` of the ``names``, the ``offer`` in each list's ``slots``, and its leading ``pages``."""
 
     names: DataFrame
     slots: DataFrame
@@ -57,11 +57,13 @@ class BestSellers:
 
         The result is in order, but may repeat names and hold more than ``top_k`` of them.
         """
-        visits, is_short = carts.selectExpr("cart_id", "top_k", "cart", "picks", _EACH_LIST), F.expr("size(picks) < top_k")
+        visits = carts.selectExpr("cart_id", "top_k", "cart", "picks", _EACH_LIST)
+        is_short = F.size("picks") < F.col("top_k")
         picks = F.coalesce(F.when(is_short, picker.top_up("picks", "offers")), "picks")
         for page, _ in enumerate(LEADING_PAGES, 1):
             pages = self.pages.filter(F.col("page") == page)
-            visits = lookup_join(visits.select(*_VISIT, "cart", "picks"), pages, ["listing"], "left").withColumn("picks", picks)
+            visits = lookup_join(visits.select(*_VISIT, "cart", "picks"), pages, ["listing"], "left")
+            visits = visits.withColumn("picks", picks)
         goes_on = F.when(is_short & (F.col("last_slot") == LEADING_PAGES[-1]), F.struct("listing", "cart"))
         pooled = F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks")
         served = stage(visits.groupBy("cart_id", "top_k").agg(pooled, F.collect_list(goes_on).alias("open")))
@@ -99,4 +101,5 @@ class BestSellers:
             barred = slots.join(names, F.col("name") == F.col("own"))
         marked = barred.unionByName(slots, allowMissingColumns=True)
         words = marked.groupBy("listing", F.struct("name").alias("name"), F.expr(f"slot DIV {SLOTS_PER_WORD} AS word"))
-        return stage(words.agg(F.expr(f"bit_or(shiftleft(1L, int(slot % {SLOTS_PER_WORD}))) AS bits")), compressed=False)
+        bits = F.expr(f"bit_or(shiftleft(1L, int(slot % {SLOTS_PER_WORD}))) AS bits")
+        return stage(words.agg(bits), compressed=False)

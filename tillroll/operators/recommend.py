@@ -124,7 +124,8 @@ def recommend_by_segment(
     picker = Picker()
     visits = customers.withColumns({"top_k": F.lit(max(top_k, 0)), "cart": F.transform("cart_items", picker.cart_name)})
     visits = visits.withColumn("antecedent", F.explode("cart_items")).drop("cart_items")
-    for source, rules, keys in (("segment", segment_rules, [label, "antecedent"]), ("shop", shop_rules, ["antecedent"])):
+    for source, rules, scope in (("segment", segment_rules, [label]), ("shop", shop_rules, [])):
+        keys = [*scope, "antecedent"]
         offers = stage(rules.groupBy(*keys).agg(_consequents(source).alias("offers")), compressed=False)
         visits = lookup_join(visits, offers, keys, "left").withColumn(source, picker.first_of("offers")).drop("offers")
     picks = F.sort_array(F.flatten(F.concat(F.collect_list("segment"), F.collect_list("shop")))).alias("picks")

@@ -55,4 +55,5 @@ def _under_each_scenario(rules: DataFrame, scenarios: DataFrame) -> DataFrame:
         return dealt.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
 
     planned = in_tiles(scenarios.fillna(SCENARIO_DEFAULTS), "block", blocks, "bucket", buckets)
-    return in_tiles(rules, "bucket", buckets, "block", blocks).join(planned, ["block", "bucket"]).drop("block", "bucket")
+    tiled = in_tiles(rules, "bucket", buckets, "block", blocks)
+    return tiled.join(planned, ["block", "bucket"]).drop("block", "bucket")

@@ -61,7 +61,7 @@ def shared_rule_counts(rules: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def rank_and_compare(rules: DataFrame) -> DataFrame:
-    """Add each rule's ``rank`` in its segment by lift, then confidence, and the other segments that it is ``also_in``."""
+    """Add each rule's ``rank`` in its segment by lift, then confidence, and the others that it is ``also_in``."""
     members = F.sort_array(F.collect_set("segment").over(Window.partitionBy(*SIDES)))
     compared = rules.withColumn("also_in", F.array_remove(members, F.col("segment")))
     return with_rank_per_group(compared, "rank", ["segment"], [F.desc("lift"), F.desc("confidence"), *SIDES])

@@ -17,7 +17,7 @@ _ANY_LENGTH = 2**31 - 1
 
 
 def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
-    """Every ``pattern``, a list of name sets, that enough customers follow, with its ``customer_count`` and ``support``.
+    """Every ``pattern`` of name sets that enough customers follow, with its ``customer_count`` and ``support``.
 
     ``purchases`` has a ``user_id``, a ``step`` and a ``product_name``; rows with a null are ignored. A customer follows
     a pattern if its sets lie within their purchases at strictly rising steps, adjacent or not.

@@ -54,7 +54,7 @@ def resolve_terms(terms: DataFrame, names: DataFrame, cutoff: float = 0.6) -> Da
 
 def _best_matches(spellings: DataFrame, known: DataFrame, cutoff: float) -> DataFrame:
     known = known.withColumn("name_block", F.expr(f"int((place - 1) DIV {NAMES_PER_BLOCK})"))
-    spans = known.groupBy("name_block").agg(F.min(F.length("folded")).alias("low"), F.max(F.length("folded")).alias("high"))
+    spans = known.groupBy("name_block").agg(F.expr("min(length(folded)) AS low"), F.expr("max(length(folded)) AS high"))
     all_spans = spans.agg(F.collect_list(F.struct("*"))).scalar()
     term_count, spans = spellings.groupBy().count().select("count", all_spans).first()
     cores = spellings.sparkSession.sparkContext.defaultParallelism

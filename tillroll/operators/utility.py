@@ -24,7 +24,7 @@ _WHOLE_BRANCH = "aggregate(tail.cents, earned, (total, cents) -> total + cents)"
 
 
 def high_utility_itemsets(lines: DataFrame, min_share: float, min_count: int = 1) -> DataFrame:
-    """Each sorted ``itemset`` whose ``cents`` are a ``revenue_share`` of at least ``min_share``, and its ``support_count``.
+    """Each sorted ``itemset`` whose ``revenue_share`` reaches ``min_share``, with ``support_count`` and ``cents``.
 
     ``lines`` has an ``order_id``, an ``item`` and the ``cents``, never negative, of one unit sold. A set earns what its
     items do in the baskets that hold all of them, and there must be ``min_count`` such baskets.

@@ -1,7 +1,7 @@
 """The business rules, and the tables that merchandisers and planners build on them.
 
 Jobs that take ``rules_dir`` read the business rules stored there, and stop if there are none. Without it they mine
-the rules from ``data_dir`` first, at the given thresholds and among the ``top_names`` best sellers; None means all names.
+the rules from ``data_dir`` first, at the given thresholds and among the ``top_names`` best sellers, or all if None.
 """
 
 from __future__ import annotations

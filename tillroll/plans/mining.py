@@ -343,7 +343,8 @@ def rules_by_cluster(
     and none left from an earlier run.
     """
     history = open_history(spark, data_dir)
-    mined = mine_rules_by_label(history, cluster_customers(history, clusters), "cluster", top_names, min_support, min_confidence, min_lift)
+    clustered = cluster_customers(history, clusters)
+    mined = mine_rules_by_label(history, clustered, "cluster", top_names, min_support, min_confidence, min_lift)
     Outputs(spark, output_dir).csv("rules_by_cluster", mined, partition_by=["cluster"])
     return mined
 

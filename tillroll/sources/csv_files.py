@@ -29,7 +29,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_csv_fields(spark: SparkSession, path: str, width: int, pattern: str, partitions: Sequence[str]) -> DataFrame:
-    """Every record, headers included, as the text columns ``_0`` to ``width - 1``, and the subfolders' ``partitions``."""
+    """Every record, headers included, as ``width`` text columns, followed by the subfolders' ``partitions``."""
     columns = dict.fromkeys([*(f"_{place}" for place in range(width)), *partitions], "string")
     options = {**_DIALECT, "header": False, "multiLine": True, "pathGlobFilter": pattern}
     return spark.read.options(**options).schema(ddl(columns)).csv(path)

@@ -30,21 +30,27 @@ def read_rule_files(
     Each file is read by its own header, and no row is lost. The sides stay text. A figure that is damaged, or that a
     file lacks, is null.
     """
-    width = _USUAL_WIDTH
-    while True:
-        records = _with_origin(read_csv_fields(spark, folder, width, pattern, partitions))
-        fields = F.array(*records.columns[:width]).alias("fields")
-        records = stage(records.select("_path", "file_name", "_row", *partitions, fields))
-        headers = stage(records.groupBy("_path").agg(F.min_by("fields", "_row").alias("header"), F.min("_row").alias("_top")))
-        if headers.filter(F.get("header", width - 1).isNotNull()).isEmpty():
-            break
-        width *= 4
-
+    records, headers = _records_and_headers(spark, folder, pattern, partitions, _USUAL_WIDTH)
     columns = {**RULE_SIDES_AS_TEXT, **RULE_FIGURES, **INTEREST_FIGURES}
-    places = headers.select("_path", "_top", *(F.array_position("header", name).cast("int").alias(name) for name in columns))
+    places = headers.withColumns({name: F.array_position("header", name).cast("int") for name in columns})
     values = {name: F.get("fields", F.col(name) - 1).try_cast(kind) for name, kind in columns.items()}
-    rows = lookup_join(records, places, ["_path"]).filter("_row > _top").withColumns(values).drop("fields")
-    return with_rank(rows, "rule_id", [*partitions, "file_name", "_row"]).select("rule_id", "file_name", *partitions, *columns)
+    rows = lookup_join(records, places.drop("header"), ["_path"]).filter("_row > _top").withColumns(values)
+    order = [*partitions, "file_name", "_row"]
+    numbered = with_rank(rows.select(*order, *columns), "rule_id", order)
+    return numbered.select("rule_id", "file_name", *partitions, *columns)
+
+
+def _records_and_headers(
+    spark: SparkSession, folder: str, pattern: str, partitions: Sequence[str], width: int
+) -> tuple[DataFrame, DataFrame]:
+    records = _with_origin(read_csv_fields(spark, folder, width, pattern, partitions))
+    fields = F.array(*records.columns[:width]).alias("fields")
+    records = stage(records.select("_path", "file_name", "_row", *partitions, fields))
+    headers = records.groupBy("_path").agg(F.min_by("fields", "_row").alias("header"), F.min("_row").alias("_top"))
+    headers = stage(headers)
+    if headers.filter(F.get("header", width - 1).isNotNull()).isEmpty():
+        return records, headers
+    return _records_and_headers(spark, folder, pattern, partitions, 4 * width)
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -56,10 +56,10 @@ class PairCounts:
 
     def __init__(self, spark: SparkSession, folder: str, tables: Lookups, min_support: float):
         self._tables = tables
-        min_count = Support(min_support).min_count()
+        min_count = Support(min_support).min_count().alias("min_count")
         # Names that only one order has are tracked no longer than one order is enough support.
         tracking_count = F.least(Support(min_support / 2, at_least=2).min_count(), min_count)
-        self._thresholds = F.struct("basket_count", min_count.alias("min_count"), tracking_count.alias("tracking_count"))
+        self._thresholds = F.struct("basket_count", min_count, tracking_count.alias("tracking_count"))
         self._growth = VersionedTable(spark, child(folder, "basket_growth"), _GROWTH, sorted_by=["order_id"])
         self._names = VersionedTable(spark, child(folder, "name_counts"), _NAME_COUNTS)
         self._tracked = VersionedTable(spark, child(folder, "tracked_names"), _TRACKED)
