@@ -24,17 +24,28 @@ from tillroll.sources.scratch import scratch_folder
 Batches = Iterable[pa.RecordBatch]
 
 STEP_BYTES = 4 * 2**20
-STEP_ROWS = 4096
+STEP_ROWS = 10_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
     """Run ``task(batches, **arguments)`` on each partition."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: task(batches, **arguments), schema)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks on texts. Unless it has its own limit, Arrow batches become one step large.
+
+    Each task copies a batch through buffers outside the heap, which pile up until the JVM next collects its garbage.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, STEP_BYTES)
+
+
 @functools.cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
     package, archive = Path(tillroll.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as zipped:
@@ -51,7 +62,9 @@ def in_steps(batches: Batches, step_bytes: int = STEP_BYTES) -> Iterator[pa.Reco
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         start = 0
         while start < len(batch):
-            fitting = np.searchsorted(offsets, offsets[start] + step_bytes, "right") - 1 - start
+            rest = offsets[-1] - offsets[start]
+            even_share = rest // max(round(rest / step_bytes), 1)
+            fitting = np.searchsorted(offsets, offsets[start] + even_share, "right") - 1 - start
             length = int(np.clip(fitting, 1, STEP_ROWS))
             yield batch.slice(start, length)
             start += length

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillroll.llm.batches import ship_library
+from tillroll.llm.batches import prepare_workers
 from tillroll.llm.corpus import whole_text
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -84,7 +84,7 @@ class _Part(NamedTuple):
 def find_credentials(
     documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, link_distance: int = LINK_DISTANCE
 ) -> DataFrame:
-    """Add ``findings``: the ``kind``, ``role``, ``start`` and ``end`` of each reported part, and whether it is ``linked``.
+    """Add ``findings``: each reported part's ``kind``, ``role``, ``start`` and ``end``, and whether it is ``linked``.
 
     Two parts are linked if at most ``link_distance`` code points and no blank line lie between them. Offsets count
     code points, the end exclusive; findings are ordered by start, then as the detectors are listed. A weak part is
@@ -93,7 +93,7 @@ def find_credentials(
     Every row is scanned by itself and in full, so repeated rows get the same findings, and null or empty texts get
     none. Other columns are kept, but one named ``findings`` is replaced. An empty table gives an empty table.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(texts: pa.Array) -> pa.Array:

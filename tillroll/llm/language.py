@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches, offsets_of, run_starts, ship_library
+from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches, offsets_of, prepare_workers, run_starts
 from tillroll.llm.corpus import whole_text
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.scratch import stage, temporary_stages
@@ -164,7 +164,7 @@ def keep_identified(
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
