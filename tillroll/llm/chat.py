@@ -65,7 +65,8 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """
     # A role takes up one line, so its line breaks are percent-encoded.
     role = _replaced(escape(F.col("role")), ("%", "%25"), ("\n", "%0A"))
-    turns = messages.withColumns({"head": F.concat(F.lit(TURN_START), role, F.lit("\n")), "body": escape(F.col("text"))})
+    head = F.concat(F.lit(TURN_START), role, F.lit("\n"))
+    turns = messages.withColumns({"head": head, "body": escape(F.col("text"))})
     rendered = F.concat("head", "body", F.lit(TURN_END))
     earlier = Window.partitionBy(*_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     placed = turns.withColumn("start", F.coalesce(F.sum(F.length(rendered)).over(earlier), F.lit(0)))

@@ -50,7 +50,7 @@ def row_key(documents: DataFrame) -> Column:
 
 
 def whole_row(rows: DataFrame, without: Collection[str] = ()) -> Column:
-    """The columns of a table as the one struct ``row``, where their names cannot clash with those of working columns."""
+    """The columns of a table as the one struct ``row``, where their names cannot clash with working columns."""
     return _as_struct(rows, without).alias("row")
 
 

@@ -66,7 +66,7 @@ def plan_mix(
     block_words: int = BLOCK_WORDS,
     seed: int = SEED,
 ) -> Mix:
-    """Share ``budget_share`` times the words of all documents among their sources, by the ``weight`` of each ``source``.
+    """Share ``budget_share`` times the words of all documents by the ``weight`` of each ``source``.
 
     No source gives more than ``max_epochs`` times its own words; what it cannot give is shared again among the others.
     Each source gives its target, rounded to a word, and finishes one epoch before it starts the next.
@@ -76,12 +76,13 @@ def plan_mix(
     other, and other columns are ignored. The same rows and seed give the same mix; an empty table gives an empty one.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size")
-    sizes = stage(documents.select(row_key(documents), "source", size, F.monotonically_increasing_id().alias("row_number")))
+    row_number = F.monotonically_increasing_id().alias("row_number")
+    sizes = stage(documents.select(row_key(documents), "source", size, row_number))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = _join_on_source(totals, weights.groupBy("source").agg(F.sum("weight").alias("weight")), "left")
     sources = stage(weighed.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     targets = _with_targets(sources, budget_share, max_epochs)
-    quotas = targets.select("source", "source_size", F.round("target").cast("bigint").alias("quota")).filter("quota > 0")
+    quotas = targets.selectExpr("source", "source_size", "bigint(round(target)) AS quota").filter("quota > 0")
     slots, blocks = schedule_slots(quotas, block_words), _cut_blocks(sizes, quotas, block_words, seed)
     same_block = blocks["source"].eqNullSafe(F.col("slot_source")) & (blocks["block"] == F.col("rank") - 1)
     pieces = blocks.join(slots.withColumnRenamed("source", "slot_source"), same_block)

@@ -54,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
 
 def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each distinct row's key ``doc``, ``n_shingles``, ``keeper``, and how many ``copies`` there are and are ``wanted``."""
+    """Each distinct row's key ``doc``, ``n_shingles``, ``keeper``, its ``copies`` and how many are ``wanted``."""
     texts = documents.select(row_key(documents), whole_text())
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, {_SKETCH_SCHEMA}"
     with temporary_stages(documents.sparkSession) as keep:

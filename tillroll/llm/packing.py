@@ -67,7 +67,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -159,8 +159,8 @@ def _read_files(batches: Batches, folder: str) -> Batches:
         start, unfinished = file["start"], np.empty(0, "<u4")
         for sequences in TokenFile(child(folder, file["file_name"])).batches():
             ids = np.concatenate([unfinished, sequences["input_ids"].flatten().to_numpy()])
-            rows, length = sequences["doc_ends"].value_parent_indices().to_numpy(), sequences["input_ids"].type.list_size
-            offsets = np.append(0, len(unfinished) + rows * length + sequences["doc_ends"].flatten().to_numpy())
+            row_starts = sequences["doc_ends"].value_parent_indices().to_numpy() * sequences["input_ids"].type.list_size
+            offsets = np.append(0, len(unfinished) + row_starts + sequences["doc_ends"].flatten().to_numpy())
             yield pa.record_batch(
                 {
                     "doc_id": sequences["doc_ids"].flatten(),
