@@ -62,7 +62,7 @@ def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
         sketches = stage(sketched.withColumn("node", F.monotonically_increasing_id()))
         sets = sketches.filter("n_shingles > 0").groupBy("set_digest")
         sets = stage(sets.agg(F.min("node").alias("node"), F.min("doc").alias("keeper")))
-        nodes = sketches.join(broadcast_if_small(sets.select("node")), "node", "left_semi")
+        nodes = stage(sketches.drop("set_digest").join(sets, "node", "left_semi"))
         linked = _with_component(sets, _link(nodes, texts, minhash))
         keepers = stage(linked.groupBy("component").agg(F.min("keeper").alias("keeper")))
         decided = stage(linked.drop("keeper").join(keepers, "component").select("set_digest", "keeper"))
@@ -75,21 +75,21 @@ def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
 def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The components of the nodes, as :func:`connected_components` gives them."""
     candidates = _in_blocks(nodes, _with_hubs(nodes))
-    with_texts = texts.join(broadcast_if_small(candidates.drop("buckets")), "doc")
-    members = stage(with_texts.select("node", "block", "signature", "text").dropDuplicates(["node"]))
+    with_texts = texts.join(as_lookup(candidates.select("doc", "node", "signature")), "doc")
+    members = stage(with_texts.drop("doc").dropDuplicates(["node"]))
 
     def confirm(visits: DataFrame) -> DataFrame:
-        gathered = members.join(broadcast_if_small(visits), "node")
+        gathered = members.join(visits, "node")
         return map_batches(_sorted_by(gathered, "meeting"), _confirm, "node bigint, component bigint", minhash=minhash)
 
     with_hub = candidates.select(F.explode(F.array("node", "hub")).alias("node"), F.col("block").alias("meeting"))
-    first_visits = stage(with_hub.distinct().withColumns({"component": F.col("node"), "side": F.col("node")}))
+    first_visits = as_lookup(with_hub.distinct().withColumns({"component": F.col("node"), "side": F.col("node")}))
     components = connected_components(confirm(first_visits))
 
     tiles = _sorted_by(_open_tiles(_with_component(candidates, components)), "tile")
     schema = "node bigint, component bigint, side bigint, other_side bigint"
     needed = map_batches(tiles, _screen, schema, minhash=minhash).distinct()
-    visits = stage(needed.withColumn("meeting", _pair_key(F.col("side"), F.col("other_side"))).drop("other_side"))
+    visits = as_lookup(needed.withColumn("meeting", _pair_key(F.col("side"), F.col("other_side"))).drop("other_side"))
     return components if visits.isEmpty() else connected_components(components.union(confirm(visits)))
 
 
@@ -199,7 +199,8 @@ def _confirm(batches: Batches, minhash: MinHash) -> Batches:
         involved = np.flatnonzero(promising.any(axis=1))
         if len(involved):
             before = meeting["component"].to_numpy()[involved]
-            sets = minhash.shingle_sets(meeting["text"].take(involved))
+            steps = in_steps([meeting.select(["text"]).take(involved)], _SKETCH_STEP_BYTES)
+            sets = [shingles for step in steps for shingles in minhash.shingle_sets(step["text"])]
             after = _merge(sets, np.triu(promising[np.ix_(involved, involved)]), before.copy(), minhash)
             found.append(np.stack([before, after])[:, before != after])
         if len(found) >= 1000:
