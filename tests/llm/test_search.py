@@ -78,6 +78,6 @@ def test_most_documents_are_never_scored_in_full(medium_shop):
     shard = Shard.invert([TermCounts.of(texts)])
     idf = np.log1p((len(texts) - shard.list_lengths + 0.5) / (shard.list_lengths + 0.5))
     searcher = ShardSearcher(shard, idf, shard.lengths.mean(), 1.2, 0.75, np.arange(len(texts)))
-    for number in range(50):
-        searcher.top_k(searcher.list_numbers(TermCounts.of(texts[number : number + 1]).terms), 5)
+    queries = pa.array([TermCounts.of(texts[number : number + 1]).terms for number in range(50)])
+    assert sum(len(hits) for hits, _ in searcher.search(queries, 5, [1] * 50)) == 250
     assert searcher.scored < 0.2 * 50 * len(texts)

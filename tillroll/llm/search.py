@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,22 +90,24 @@ class SearchIndex:
 
     def _idf(self, queries: DataFrame, doc_count: int) -> DataFrame:
         """The inverse document frequency, over all shards, of each term that a query has."""
-        lists = self.shards.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "documents")
-        asked = queries.select(F.explode("terms").alias("term"), F.lit(0).alias("documents"))
-        terms = lists.union(asked).groupBy("term").agg(F.sum("documents").alias("df"), F.min("documents").alias("least"))
+        lists = self.shards.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "df")
+        asked = queries.select(F.explode("terms").alias("term"), F.lit(0).alias("df"))
+        terms = lists.union(asked).groupBy("term").agg(F.sum("df").alias("df"), (F.min("df") == 0).alias("is_asked"))
         idf = F.log1p((doc_count - F.col("df") + 0.5) / (F.col("df") + 0.5))
-        return terms.filter("least = 0").select("term", idf.alias("idf"))
+        return terms.filter("is_asked").select("term", idf.alias("idf"))
 
 
 def _invert(batches: Batches, limit: int) -> Batches:
-    parts, doc_ids, load = [], [], 0
+    """Cut a task's documents into shards of about ``limit`` postings. A small rest joins the last shard."""
+    parts, doc_ids, loads = [], [], []
     for step in in_steps(batches):
         parts.append(TermCounts.of(step["text"]))
         doc_ids.append(pa.concat_arrays([step["doc_id"]]))
-        load += len(parts[-1].terms) + len(step)
-        if load >= limit:
-            yield _as_row(Shard.invert(parts), pa.concat_arrays(doc_ids))
-            parts, doc_ids, load = [], [], 0
+        loads.append(len(parts[-1].terms) + len(step))
+        if sum(loads) >= 1.25 * limit:
+            full = np.searchsorted(np.cumsum(loads), limit) + 1
+            yield _as_row(Shard.invert(parts[:full]), pa.concat_arrays(doc_ids[:full]))
+            parts, doc_ids, loads = parts[full:], doc_ids[full:], loads[full:]
     if parts:
         yield _as_row(Shard.invert(parts), pa.concat_arrays(doc_ids))
 
@@ -126,16 +127,14 @@ def _query_terms(batches: Batches) -> Batches:
 
 def _search(batches: Batches, query_files: Sequence[str], idf_files: Sequence[str], k: int, **bm25: float) -> Batches:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        shard, doc_ids = Shard(*(row[field.name].flatten().to_numpy() for field in fields(Shard))), row["doc_ids"].flatten()
-        idf = np.zeros(len(shard.terms))
+        shard = Shard(*(row[field.name].flatten().to_numpy() for field in fields(Shard)))
+        doc_ids, idf = row["doc_ids"].flatten(), np.zeros(len(shard.terms))
         for block in _read_blocks(idf_files, 2**16):
             found, places = find_sorted(shard.terms, block["term"].to_numpy())
             idf[places] = block["idf"].to_numpy()[found]
         searcher = ShardSearcher(shard, idf, tie_order=pc.rank(doc_ids).to_numpy(), **bm25)
         for block in _read_blocks(query_files, QUERIES_PER_BLOCK):
-            lists, offsets = searcher.list_numbers(block["terms"].values.to_numpy()), block["terms"].offsets.to_pylist()
-            asked = zip(pairwise(offsets), block["threshold"].to_pylist())
-            hits, units = zip(*(searcher.top_k(lists[start:end], k, threshold) for (start, end), threshold in asked))
+            hits, units = zip(*searcher.search(block["terms"], k, block["threshold"].to_pylist()))
             yield pa.record_batch(
                 {
                     "query": np.repeat(block["query"].to_numpy(), list(map(len, hits))),

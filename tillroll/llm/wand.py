@@ -8,21 +8,26 @@ vary with the list (Mallia et al., 2017): a long list has one per few documents,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.batches import Words, find_sorted, offsets_of, run_starts
+from tillroll.llm.batches import Words, offsets_of, run_starts
 
 # Scores are sums of whole multiples of this unit. They are thus exact, and equal in every shard and order.
 SCORE_UNIT = 2.0**-24
 BLOCK_DOCUMENTS = 4
 # A list is long if it holds this share of the shard's documents.
 LONG_LIST_SHARE = 1 / 12
+# The pivots with the highest bounds are scored first, this many at once.
+FIRST_BATCH = 64
+
+Hits = tuple[np.ndarray, np.ndarray]
 
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
@@ -69,7 +74,7 @@ class Shard:
     @classmethod
     def invert(cls, parts: Sequence[TermCounts]) -> Shard:
         """Turn the terms of each document into the documents of each term."""
-        counts = TermCounts(*(np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(TermCounts)))
+        counts = TermCounts(*map(np.concatenate, zip(*(vars(part).values() for part in parts))))
         order = np.argsort(counts.terms, kind="stable")
         terms = counts.terms[order]
         firsts = run_starts(terms)
@@ -89,9 +94,10 @@ class ShardSearcher:
         asked = idf > 0
         in_asked, sizes = np.repeat(asked, shard.list_lengths), shard.list_lengths[asked]
         documents, frequencies = shard.documents[in_asked], shard.frequencies[in_asked]
-        saturation = frequencies * (k1 + 1) / (frequencies + (k1 * (1 - b + b * shard.lengths / mean_length))[documents])
+        norms = k1 * (1 - b + b * shard.lengths / mean_length)
+        saturation = frequencies * (k1 + 1) / (frequencies + norms[documents])
         impacts = np.ceil(np.repeat(idf[asked] / SCORE_UNIT, sizes) * saturation).astype(np.int64)
-        self._terms, self._tie_order, self.scored = shard.terms[asked], tie_order, 0
+        self._terms, self._tie_order, self.scored = pa.array(shard.terms[asked]), tie_order, 0
         blocks = -(-len(shard.lengths) // BLOCK_DOCUMENTS)
         self._size = blocks * BLOCK_DOCUMENTS
 
@@ -111,42 +117,41 @@ class ShardSearcher:
         postings = (impacts << self._document_bits | documents)[~in_long]
         self._short_lists = _cut(postings.tobytes(), offsets_of(np.where(is_long, 0, sizes)) * postings.itemsize)
 
-    def list_numbers(self, terms: np.ndarray) -> np.ndarray:
-        """The number of each term's posting list, or -1 if it has none here."""
-        coded = pa.array(terms).dictionary_encode()
-        found, places = find_sorted(self._terms, coded.dictionary.to_numpy())
-        numbers = np.full(len(found), -1)
-        numbers[found] = places
-        return numbers[coded.indices.to_numpy()]
-
-    def top_k(self, lists: np.ndarray, k: int, threshold: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` documents for a query's distinct lists, and their scores, of those that reach ``threshold``."""
-        lists = lists[lists >= 0]
-        long = self._long_number[lists]
-        short, long = lists[long < 0], long[long >= 0]
+    def search(self, queries: pa.ListArray, k: int, thresholds: Iterable[int]) -> Iterator[Hits]:
+        """For each list of distinct terms, the best ``k`` documents that reach its threshold, and their scores."""
+        lists = pc.index_in(queries.flatten(), self._terms).fill_null(-1).to_numpy()
+        long = np.append(self._long_number, -1)[lists]
+        offsets = offsets_of(queries.value_lengths().to_numpy())
+
+        def by_query(places: np.ndarray, values: Sequence) -> Iterator[Sequence]:
+            return (values[start:end] for start, end in pairwise(np.searchsorted(places, offsets).tolist()))
+
+        in_short, in_long = np.flatnonzero((lists >= 0) & (long < 0)), np.flatnonzero(long >= 0)
+        short_lists = by_query(in_short, lists[in_short])
+        return map(partial(self._top_k, k), short_lists, by_query(in_long, long[in_long]), thresholds)
+
+    def _top_k(self, k: int, short: np.ndarray, long: np.ndarray, threshold: int) -> Hits:
         postings = np.frombuffer(b"".join(self._short_lists[short].tolist()), np.int64)
-        short_sums = np.zeros(self._size, np.int64)
-        np.add.at(short_sums, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
-        long_bounds = self._block_maxima.take(long, axis=0).sum(axis=0, dtype=self._block_maxima.dtype) * self._step
-        bounds = short_sums + long_bounds.repeat(BLOCK_DOCUMENTS)
+        scores = np.zeros(self._size, np.int64)
+        np.add.at(scores, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
+        long_bounds = np.add.reduce(self._block_maxima.take(long, axis=0), dtype=self._block_maxima.dtype) * self._step
+        bounds = scores + long_bounds.repeat(BLOCK_DOCUMENTS)
 
-        best = scores = np.empty(0, np.int64)
-        pivots, batch = np.flatnonzero(bounds >= threshold), 4 * k
+        (pivots,) = (bounds >= threshold).nonzero()
+        best, batch = pivots[:0], max(FIRST_BATCH, k)
         while len(pivots):
             if len(pivots) > batch:
-                pivots = pivots[np.argpartition(-bounds[pivots], batch)]
-            chosen, pivots = pivots[:batch], pivots[batch:]
+                pivots = pivots[bounds[pivots].argpartition(-batch)]
+            pivots, chosen = pivots[:-batch], pivots[-batch:]
+            scores[chosen] += self._long_impacts.take(chosen, axis=0).take(long, axis=1).sum(axis=1, dtype=np.int64)
             self.scored += len(chosen)
-            best = np.concatenate([best, chosen])
-            long_sums = self._long_impacts.take(chosen, axis=0).take(long, axis=1).sum(axis=1, dtype=np.int64)
-            scores = np.concatenate([scores, short_sums[chosen] + long_sums])
-            order = np.flatnonzero(scores >= threshold)
-            order = order[np.lexsort((self._tie_order[best[order]], -scores[order]))[:k]]
-            best, scores = best[order], scores[order]
-            if len(best) == k:
-                threshold = scores[-1]
-            pivots, batch = pivots[bounds[pivots] >= threshold], 4 * batch
-        return best, scores
+            best = np.concatenate([best, chosen[scores[chosen] >= threshold]])
+            if len(best) >= k:
+                best = best[np.lexsort((self._tie_order[best], -scores[best]))[:k]]
+                threshold = scores[best[-1]]
+                pivots = pivots[bounds[pivots] >= threshold]
+            batch *= 4
+        return best, scores[best]
 
 
 def _cut(content: bytes, offsets: np.ndarray) -> np.ndarray:
