@@ -12,7 +12,7 @@ ignored. The events of a message share the first three, and take effect in the o
 ==============  ==========================================================
 
 A conversation is handled in parts of consecutive turn numbers, so that a huge one is spread over many tasks and no
-row has to hold all of it. The log is shuffled once, by conversation and part.
+row has to hold all of it. The texts are shuffled once, by conversation and part.
 """
 
 from __future__ import annotations
@@ -20,24 +20,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import is_small
+from tillroll.sources.scratch import stage
+
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 256
 
+_EVENT = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
 _PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "is_whole", "turn", "message_id")
 _RENDERED_TURN = r"(?s)<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n"
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
+    Where ``is_whole`` is true, the conversation is known to have no other part.
+
     An event that was delivered twice counts once. Events without ``seq`` come first, and ties are broken by kind, role
     and text. Events of a null or unknown kind are ignored. A null text is empty, and a message has the last role that
     any of its events names, or an empty one. A null id is an id like any other; null turns form a part of their own.
     """
-    known = events.filter(F.col("kind").isin(*KINDS)).withColumn("part", F.expr(f"turn div {int(turns_per_part)}"))
+    known = events.filter(F.col("kind").isin(*KINDS)).selectExpr(*_EVENT, f"turn div {int(turns_per_part)} AS part")
     event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", "role", "text")
-    logs = known.repartition(*_PART).groupBy(*_PART, "turn", "message_id")
+    logs = _with_whole_mark(known).repartition(*_PART).groupBy(*_MESSAGE)
     log = F.col("log")
     # Whatever precedes the last event that replaced the text has no effect on it.
     replacements = F.transform(log, lambda event, place: F.when(~event["appends"], place + 1))
@@ -47,9 +54,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         .withColumn("in_effect", in_effect)
         .filter(F.col("in_effect")[0]["kind"] != DELETE)
         .select(
-            *_PART,
-            "turn",
-            "message_id",
+            *_MESSAGE,
             F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit("")).alias("role"),
             F.array_join("in_effect.text", "").alias("text"),
         )
@@ -71,7 +76,7 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     earlier = Window.partitionBy(*_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     placed = turns.withColumn("start", F.coalesce(F.sum(F.length(rendered)).over(earlier), F.lit(0)))
     span = F.struct((F.col("start") + F.length("head")).cast("int").alias("start"), F.length("body").alias("length"))
-    return placed.groupBy(*_PART).agg(
+    return placed.groupBy(*_PART, "is_whole").agg(
         F.array_join(_in_order(rendered, F.col("start")), "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
     )
@@ -83,24 +88,25 @@ def summarize(rendered: DataFrame) -> DataFrame:
     ``turns_sha256`` covers the role and the text of each turn, each followed by a line break, and ``loss_sha256`` the
     text under the loss spans. A digest cannot be put together from parts, so here a conversation has to fit in a row.
     """
-    turns = parse_turns(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    trained = text_under_loss(F.col("formatted"), F.col("loss_spans"))
-    order = (F.col("part").isNull(), F.col("part"))
-    conversations = rendered.withColumn("turns", turns).groupBy("conv_id")
-    return conversations.agg(
+    read_back = rendered.withColumn("turns", parse_turns(F.col("formatted"))).withColumns(
+        {"lines": F.array_join(lines, ""), "trained": text_under_loss(F.col("formatted"), F.col("loss_spans"))}
+    )
+
+    def digest(text: Column) -> Column:
+        """A whole conversation is digested where it lies, so only the texts of those in parts are shuffled."""
+        piece = F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+        joined = F.array_join(_in_order(piece, F.col("part").isNull(), F.col("part")), "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    summaries = read_back.groupBy("conv_id", "is_whole").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.array_join(_in_order(F.array_join(lines, ""), *order), "").alias("lines"),
-        F.array_join(_in_order(trained, *order), "").alias("trained"),
+        digest(F.col("lines")).alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
-    ).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("lines", 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
     )
+    return summaries.drop("is_whole")
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -129,6 +135,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*\|)", "<")
 
 
+def _with_whole_mark(events: DataFrame) -> DataFrame:
+    """Find the conversations with several parts from ids alone. Should they be too many to broadcast, mark none."""
+    in_parts = events.select(*_PART).distinct().groupBy("conv_id").count().filter(F.col("count") > 1)
+    long_ids = stage(in_parts.select(F.struct("conv_id").alias("long_id")), compressed=False)
+    if not is_small(long_ids):
+        return events.withColumn("is_whole", F.lit(False))
+    marked = events.join(F.broadcast(long_ids), F.struct("conv_id") == F.col("long_id"), "left")
+    return marked.withColumn("is_whole", F.isnull("long_id"))
+
+
 def _in_order(value: Column, *order: Column) -> Column:
     """Aggregate a group's values into an array in the given order."""
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("value"))))["value"]
