@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches, offsets_of, prepare_workers, run_starts
 from tillroll.llm.corpus import whole_text
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import with_rank_per_group
 from tillroll.sources.scratch import stage, temporary_stages
 
 UNDETERMINED = "und"
@@ -129,7 +129,8 @@ def train_language_model(
         sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
         languages = sizes.orderBy(F.desc("size"), "lang").limit(max_languages)
         learned = counts.join(F.broadcast(languages), "lang", "left_semi")
-        kept = top_per_group(learned, ["lang"], [F.desc("count"), "gram"], max_grams).drop("rank").toArrow()
+        ranked = with_rank_per_group(learned, "rank", ["lang"], [F.desc("count"), "gram"])
+        kept = ranked.filter(F.col("rank") <= max_grams).drop("rank").toArrow()
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.field("lang") == language)
