@@ -12,6 +12,7 @@ from tillroll.operators import shopping, statistics
 from tillroll.operators.statistics import value_counts
 from tillroll.sources.history import open_history
 from tillroll.sources.scratch import stage
+from tillroll.sources.scratch import stage
 from tillroll.sources.tables import Tables
 
 SEARCH_TERMS = ("chips", "soda", "yogurt", "milk")
@@ -25,12 +26,12 @@ def shopping_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history, orders = open_history(spark, data_dir), Tables(spark, data_dir)["grocery_orders"]
     per_basket = {"basket_size": "basket_size", "basket_diversity": "department_count"}
+    sales = stage(shopping.product_sales(history, "price", "reordered"))
     values = [
         value_counts(shopping.basket_contents(history), per_basket),
         value_counts(shopping.orders_per_customer(orders), ["orders_per_customer"]),
         value_counts(shopping.order_gaps(orders), ["order_gap"]),
-        value_counts(history.lines("reordered"), ["reordered"]),
-        value_counts(shopping.product_sales(history, "price"), {"line_price": "price"}, weight="line_count"),
+        value_counts(sales, {"reordered": "reordered", "line_price": "price"}, weight="line_count"),
     ]
     measures = [*per_basket, "orders_per_customer", "order_gap", "reordered", "line_price"]
     return statistics.describe(reduce(DataFrame.union, values), measures)
