@@ -50,6 +50,14 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_small_ones_are_not(spark)
     assert_gapless(rows_of(sharded.select("shard", "slot")))
 
 
+def test_even_without_tolerance_groups_lighter_than_one_document_stay_whole(spark):
+    rows = list(enumerate([*(f"text {number}" for number in range(300))] * 3 + ["x" * 40]))
+    sharded = assign_shards(documents_of(spark, rows), 16, tolerance=0)
+    assert sharded.select("text", "shard").distinct().count() == 301
+    sizes = [size for _, size in rows_of(sharded.groupBy("shard").sum("size"))]
+    assert sizes == pytest.approx([sum(sizes) / 16] * 16, abs=41)
+
+
 def test_few_shards_are_still_sorted_by_many_tasks_in_one_exchange(spark):
     sharded = assign_shards(spark.range(4000).selectExpr("id AS doc_id", "string(id) AS text"), 2)
     assert largest_share(sharded) < 1 / 5

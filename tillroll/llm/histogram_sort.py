@@ -22,6 +22,7 @@ PROBES_PER_SPLITTER = 16
 # Parts only have to keep tasks about equally busy. This is their tolerance, as a share of one part.
 PART_TOLERANCE = 0.2
 _KEY_DIGITS = 32
+_MINOR_BITS = 64
 
 
 class Splitter(NamedTuple):
@@ -37,10 +38,14 @@ class _Bucket(NamedTuple):
     highest: int
     rows: int
     weight: int
+    heaviest_row: int
 
 
 def sort_key(major: Column, minor: Column) -> Column:
-    """The column ``key``: two longs, read as unsigned, in hexadecimal digits that sort as the numbers do."""
+    """The column ``key``: two longs, read as unsigned, in hexadecimal digits that sort as the numbers do.
+
+    Rows with the same ``major`` half are a group, which splitters go around where they can.
+    """
     return F.concat(*(F.lpad(F.hex(half), _KEY_DIGITS // 2, "0") for half in (major, minor))).alias("key")
 
 
@@ -72,7 +77,8 @@ def histogram_sort(rows: DataFrame, tolerances: Sequence[float], restart_every:
 def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitter]:
     """Boundaries that cut the keys into parts of equal weight, each within its tolerance, a share of one part.
 
-    A splitter misses its tolerance only where a single key is too heavy; it then takes that key's nearer side.
+    A splitter misses its tolerance only at a single key, or at a group that weighs no more than the heaviest row. It
+    then takes the nearer side of that.
     """
     parts = len(tolerances) + 1
     probes = _probes_between(0, 16**_KEY_DIGITS - 1, parts * PROBES_PER_SPLITTER)
@@ -80,6 +86,7 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
         edges = [*(bucket.lowest for bucket in buckets), buckets[-1].highest + 1]
         rows_below = list(accumulate((bucket.rows for bucket in buckets), initial=0))
         below = list(accumulate((bucket.weight for bucket in buckets), initial=0))
+        heaviest_row = max(bucket.heaviest_row for bucket in buckets)
         splitters, unsettled, probes = [], Counter(), set()
         for number, tolerance in enumerate(tolerances, 1):
             goal = below[-1] * number / parts
@@ -87,8 +94,8 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
             nearest = holder if goal - below[holder] <= below[holder + 1] - goal else holder + 1
             splitters.append(Splitter(edges[nearest], rows_below[nearest], below[nearest]))
             probes.update(edges[holder : holder + 2])
-            divisible = buckets[holder].lowest < buckets[holder].highest
-            if divisible and abs(below[nearest] - goal) > tolerance * below[-1] / parts:
+            is_off = abs(below[nearest] - goal) > tolerance * below[-1] / parts
+            if is_off and _may_be_cut(buckets[holder], heaviest_row):
                 unsettled[buckets[holder]] += 1
         if not unsettled:
             return splitters
@@ -97,14 +104,22 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
     return [Splitter(0, 0, 0)] * len(tolerances)
 
 
+def _may_be_cut(bucket: _Bucket, heaviest_row: int) -> bool:
+    is_one_group = bucket.lowest >> _MINOR_BITS == bucket.highest >> _MINOR_BITS
+    return bucket.lowest < bucket.highest and not (is_one_group and bucket.weight <= heaviest_row)
+
+
 def _probes_between(lowest: int, highest: int, count: int) -> set[int]:
-    return {highest - (highest - lowest) * step // count for step in range(count)}
+    """Evenly spaced keys above the lowest, up to the highest. They lie between groups unless there is only one."""
+    shift = _MINOR_BITS if lowest >> _MINOR_BITS < highest >> _MINOR_BITS else 0
+    low, high = lowest >> shift, highest >> shift
+    return {(high - (high - low) * step // count) << shift for step in range(count)}
 
 
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Bucket]:
     counted = keys.groupBy(_bounds_reached(probes).alias("bucket"))
-    buckets = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("weight")).collect()
-    return sorted(_Bucket(int(low, 16), int(high, 16), rows, weight) for _, low, high, rows, weight in buckets)
+    buckets = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("weight"), F.max("weight")).collect()
+    return sorted(_Bucket(int(low, 16), int(high, 16), *totals) for _, low, high, *totals in buckets)
 
 
 def _bounds_reached(bounds: Sequence[int]) -> Column:

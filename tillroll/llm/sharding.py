@@ -17,8 +17,9 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.002, s
     """Add each document's ``size`` (UTF-8 bytes plus 1), its ``shard`` and its ``slot`` there, both from 0.
 
     Documents are ordered by a seeded hash of their text, then of their id, so shards come shuffled and equal texts
-    lie side by side. Such a group is cut only if a boundary could not otherwise come within ``tolerance``, a share of
-    the mean shard size. Each shard is sorted by several tasks, so few shards do not mean few tasks.
+    lie side by side. Such a group is cut only if it outweighs the largest document and a boundary could not otherwise
+    come within ``tolerance``, a share of the mean shard size. Each shard is sorted by several tasks, so few shards do
+    not mean few tasks.
 
     A null text counts as empty and a null id as one more id. Rows that repeat both id and text get consecutive slots
     in one shard. A document is never cut, so one larger than a shard can leave others empty. Other columns are kept,
