@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import as_lookup
-from tillroll.parallel import spread
+from tillroll.parallel import shuffle_partitions, spread
 from tillroll.sources.files import MissingInputError, child, exists
 
 WORD = r"[^\x20\x09-\x0D]+"
+_COPIES_PER_RUN = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,12 +63,20 @@ def repeat_rows(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     changes = as_lookup(decisions.filter(F.col("copies") != F.col("wanted")).select("doc", "copies", "wanted"))
     keyed = documents.select(whole_row(documents), row_key(documents))
-    chosen = keyed.join(changes, "doc", "left").filter(F.coalesce("copies", F.lit(1)) == 1)
-    repeated = changes.filter((F.col("copies") > 1) & (F.col("wanted") > 0))
-    if not repeated.isEmpty():
-        chosen = chosen.unionByName(keyed.join(repeated, "doc").dropDuplicates(["doc"]))
-    times = F.coalesce("wanted", F.lit(1)).cast("int")
-    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+    # Every copy of a row gives its equal share of what is wanted, and one of them also gives the remainder.
+    chosen = keyed.join(changes, "doc", "left").select("row", F.expr("coalesce(wanted div copies, 1) AS times"))
+    remainders = changes.select("doc", F.expr("wanted % copies AS times")).filter("times > 0")
+    if not remainders.isEmpty():
+        chosen = chosen.union(keyed.join(remainders, "doc").dropDuplicates(["doc"]).select("row", "times"))
+    return chosen.select("row", F.expr("explode(array_repeat(0, int(times)))")).select("row.*")
+
+
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """A row for each of the ``copies`` of every row, numbered by ``copy`` from 1. Many copies take many tasks."""
+    first = rows.withColumn("copy", F.lit(1).cast("bigint"))
+    runs = rows.filter("copies > 1").withColumn("run", F.expr(f"explode(sequence(2L, copies, {_COPIES_PER_RUN}L))"))
+    run = F.expr(f"explode(sequence(run, least(run + {_COPIES_PER_RUN - 1}, copies)))")
+    return first.union(runs.repartition(shuffle_partitions(rows.sparkSession)).withColumn("copy", run).drop("run"))
 
 
 def _as_struct(rows: DataFrame, without: Collection[str]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import SEED
-from tillroll.llm.corpus import repeat_rows, row_key, whole_text
+from tillroll.llm.corpus import repeat_rows, row_key, whole_text, with_copy_numbers
 from tillroll.operators.joins import as_lookup
 from tillroll.operators.ranking import top
 from tillroll.parallel import shuffle_partitions
@@ -37,7 +37,7 @@ def find_exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES)
     largest, and of rows that share the smallest id, repeated ones included, a hash of their content picks one.
     Other columns are not returned. An empty table gives an empty table.
     """
-    rows = _groups(documents, block_bytes).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = with_copy_numbers(_groups(documents, block_bytes))
     return rows.select(
         "doc.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -104,7 +104,7 @@ def _name(rows: DataFrame, sample: DataFrame) -> DataFrame:
     most = 2 * shuffle_partitions(rows.sparkSession)
     frequent = stage(top(repeated, [F.desc("count")], most).select("value", "rank"))
     is_rare = F.col("rank").isNull()
-    bucket = F.when(is_rare, F.hash("value")).otherwise(F.hash("doc", "position"))
+    bucket = F.when(is_rare, F.hash("value")).otherwise(F.hash("doc", "position", F.spark_partition_id()))
     routed = rows.join(F.broadcast(frequent), "value", "left").withColumns(
         {"bucket": bucket.bitwiseAND(2**31 - 1).cast("bigint"), "value": F.when(is_rare, F.col("value"))}
     )

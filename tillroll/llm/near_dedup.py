@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import Batches, binary_rows, in_groups, in_steps, map_batches, offsets_of
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import repeat_rows, row_key, whole_text
+from tillroll.llm.corpus import repeat_rows, row_key, whole_text, with_copy_numbers
 from tillroll.llm.minhash import MinHash
 from tillroll.operators.joins import as_lookup, broadcast_if_small
 from tillroll.sources.scratch import stage, temporary_stages
@@ -43,7 +43,7 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     that share the smallest id, repeated ones included, a hash of their content picks one. Other columns are not
     returned. An empty table gives an empty table.
     """
-    rows = _groups(documents, minhash).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = with_copy_numbers(_groups(documents, minhash))
     kept = F.col("copy") <= F.col("wanted")
     return rows.select("doc.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), kept.alias("kept"))
 
