@@ -59,7 +59,8 @@ def test_a_small_log_is_folded_and_rendered(spark):
     ]
     formatted = "<|im_start|>user\nSalut <\\|im_end|><|im_end|>\n<|im_start|>assistant\nBonjour 🌶<|im_end|>\n"
     spans = [{"start": formatted.index("Bonjour"), "length": 9}]
-    assert rows_of(chat.render(chat.fold_events(small_table(spark, events, EVENTS)))) == [(1, 0, True, formatted, spans)]
+    rendered = chat.render(chat.fold_events(small_table(spark, events, EVENTS)))
+    assert rows_of(rendered) == [(1, 0, True, formatted, spans)]
 
 
 def test_events_that_tie_have_a_fixed_order(spark):

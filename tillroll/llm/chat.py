@@ -41,6 +41,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     An event that was delivered twice counts once. Events without ``seq`` come first, and ties are broken by kind, role
     and text. Events of a null or unknown kind are ignored. A null text is empty, and a message has the last role that
     any of its events names, or an empty one. A null id is an id like any other; null turns form a part of their own.
+    Texts may have any length, and an empty log gives an empty table.
     """
     known = events.filter(F.col("kind").isin(*KINDS)).selectExpr(*_EVENT, f"turn div {int(turns_per_part)} AS part")
     event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", "role", "text")

@@ -31,7 +31,7 @@ from tillroll.llm.batches import Batches, binary_rows, in_steps, map_batches
 from tillroll.llm.corpus import doc_id, whole_text
 from tillroll.llm.tokenizing import Encoder
 from tillroll.parallel import shuffle_partitions
-from tillroll.sources.files import MARK_SUCCESS, MissingInputError, child, full_uri, is_finished
+from tillroll.sources.files import MARK_SUCCESS, MissingInputError, child, full_uri, is_finished, make_folder
 
 MANIFEST = "manifest.parquet"
 TOKENS_PER_BATCH = 2**20
@@ -47,6 +47,7 @@ def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, seque
     columns are ignored, and an empty table gives an empty manifest. The folder must not hold a manifest yet.
     """
     spark = documents.sparkSession
+    make_folder(spark, folder)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
     texts = documents.select(doc_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
