@@ -68,6 +68,8 @@ def in_steps(batches: Batches, step_bytes: int = STEP_BYTES) -> Iterator[pa.Reco
             length = int(np.clip(fitting, 1, STEP_ROWS))
             yield batch.slice(start, length)
             start += length
+        # Arrow's allocator would otherwise hold on to several times what a step needs.
+        pa.default_memory_pool().release_unused()
 
 
 def in_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:

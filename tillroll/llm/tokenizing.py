@@ -20,7 +20,7 @@ from tillroll.sources.files import MissingInputError, child, read_text
 
 DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 2048
 _SPACING_PROBE = " One  two's,\tthree\n\n45 (six) "
 
