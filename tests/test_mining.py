@@ -47,6 +47,13 @@ def test_itemsets_equal_counting_every_subset(spark, monkeypatch, short_tail, ma
     assert_same_rows(found, [(150, list(s), count) for s, count in expected.items() if len(s) <= (max_size or 99)])
 
 
+def test_more_frequent_items_than_a_plan_can_list_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "LISTED_ITEMS", 3)
+    drawn = some_baskets(seed=1, count=150)
+    found = itemsets.frequent_itemsets(small_table(spark, zip(drawn), "items array<bigint>"), Support(0.13))
+    assert_same_rows(found, [(150, list(names), count) for names, count in count_every_subset(drawn, 0.13).items()])
+
+
 def test_groups_of_names_are_mined_apart_without_broadcasts(spark, spread_out):
     sizes = {"large": 200, "small": 30, "lone": 1}
     groups = {name: [list(map(str, basket)) for basket in some_baskets(size, size)] for name, size in sizes.items()}

@@ -105,7 +105,7 @@ def test_temporary_stages_are_freed_also_when_made_on_other_threads(spark, tmp_p
     with scratch.temporary_stages(spark) as keep:
         (step,) = side_by_side(spark, [lambda: scratch.stage(spark.range(5))])
         result = keep(step.filter("id > 2"))
-    assert len(list(tmp_path.glob("**/_SUCCESS"))) == 1 and result.count() == 2
+    assert len({path.parent for path in tmp_path.glob("**/*.parquet")}) == 1 and result.count() == 2
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):

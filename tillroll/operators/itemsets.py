@@ -14,22 +14,23 @@ prefix. Equal branches are merged, so the work after the pairs soon stops depend
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillroll.functions.exact import share_of
 from tillroll.functions.sets import subset, subset_masks
 from tillroll.operators.joins import broadcast_if_small
-from tillroll.sources.scratch import cached, stage
+from tillroll.sources.scratch import cached, stage, temporary_stages
 
 # Once no prefix has more extensions than this, all remaining sizes are counted in a single pass.
 SHORT_TAIL = 10
 
-# Up to this many frequent item numbers are written into the plan, to prune baskets without a join.
+# Up to this many frequent items are written into the plan, to prune baskets without a join.
 LISTED_ITEMS = 10_000
 
 # A group's size and the count that makes a set frequent in it. They travel with the group's columns.
@@ -71,8 +72,7 @@ def frequent_items(baskets: DataFrame, support: Support, by: Sequence[str] = ())
 def frequent_pairs(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> DataFrame:
     """Each pair of a ``rare`` and a ``common`` item that reaches ``support``, with the counts of both and of each."""
     with cached(baskets.select(*by, "items")) as rows:
-        singles = stage(frequent_items(rows, support, by))
-        return stage(_count_pairs(_pruned(rows, singles), singles, by))
+        return stage(_count_pairs(*_prune(rows, support, by), by))
 
 
 def frequent_itemsets(
@@ -84,10 +84,9 @@ def frequent_itemsets(
     ``basket_count``, the sorted ``itemset`` and its ``support_count``.
     """
     with cached(baskets.select(*by, "items")) as rows:
-        singles = stage(frequent_items(rows, support, by))
+        rows, singles = _prune(rows, support, by)
         found = [singles.withColumn("itemset", F.array("item"))]
         if max_size != 1:
-            rows = _pruned(rows, singles)
             pairs = stage(_count_pairs(rows, singles, by)).withColumn("itemset", F.array("rare", "common"))
             found += [pairs, *_larger_sets(rows, pairs, by, max_size)]
     columns = [*by, "basket_count", "itemset", "support_count"]
@@ -95,12 +94,17 @@ def frequent_itemsets(
     return itemsets.withColumn("itemset", F.sort_array("itemset"))
 
 
-def _pruned(baskets: DataFrame, singles: DataFrame) -> DataFrame:
-    """The baskets that may hold a frequent pair, sorted, and rid of their rare items where that is cheap."""
-    items, listed = "items", [row.item for row in singles.select("item").take(LISTED_ITEMS + 1)]
-    if 0 < len(listed) <= LISTED_ITEMS and all(isinstance(item, int) for item in listed):
-        items = f"filter(items, item -> item IN ({', '.join(map(str, listed))}))"
-    return baskets.filter("size(items) > 1").withColumn("items", F.expr(f"sort_array({items})"))
+def _prune(baskets: DataFrame, support: Support, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The baskets that may hold a frequent pair, sorted and if possible without rare items, and the frequent items."""
+    singles, items = frequent_items(baskets, support, by), "items"
+    listed = singles.limit(LISTED_ITEMS + 1).toArrow()
+    if len(listed) > LISTED_ITEMS:
+        singles = stage(singles)
+    else:
+        singles = baskets.sparkSession.createDataFrame(listed, singles.schema)
+        if len(listed) and isinstance(singles.schema["item"].dataType, IntegralType):
+            items = f"filter(items, item -> item IN ({', '.join(map(str, listed['item'].unique()))}))"
+    return baskets.filter("size(items) > 1").withColumn("items", F.expr(f"sort_array({items})")), singles
 
 
 def _count_pairs(baskets: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -127,22 +131,23 @@ def _count_pairs(baskets: DataFrame, singles: DataFrame, by: Sequence[str]) -> D
     )
 
 
-def _larger_sets(baskets: DataFrame, pairs: DataFrame, by: Sequence[str], max_size: int | None) -> Iterator[DataFrame]:
+def _larger_sets(baskets: DataFrame, pairs: DataFrame, by: Sequence[str], max_size: int | None) -> list[DataFrame]:
     branches = baskets.filter("size(items) > 2")
     branches = branches.selectExpr(*by, "slice(items, 1, 0) AS prefix", "items AS tail", "1L AS weight")
-    level, size = pairs, 2
-    while size != max_size:
-        extensions = _extensions(level, size, by)
-        longest = extensions.select(F.size("options").alias("length")).orderBy(F.desc("length")).first()
-        if longest is None:
-            return
-        branches = _descend(branches, extensions, by)
-        if longest.length <= SHORT_TAIL:
-            yield stage(_count_all_subsets(branches, by, max_size))
-            return
-        branches = stage(branches)
-        level, size = stage(_count_next_size(branches, by)), size + 1
-        yield level
+    levels, size = [pairs], 2
+    with temporary_stages(baskets.sparkSession) as keep:
+        while size != max_size:
+            extensions = _extensions(levels[-1], size, by)
+            longest = extensions.select(F.size("options").alias("length")).orderBy(F.desc("length")).first()
+            if longest is None:
+                break
+            branches = _descend(branches, extensions, by)
+            if longest.length <= SHORT_TAIL:
+                levels.append(keep(_count_all_subsets(branches, by, max_size)))
+                break
+            branches, size = stage(branches), size + 1
+            levels.append(keep(_count_next_size(branches, by)))
+    return levels[1:]
 
 
 def _extensions(level: DataFrame, size: int, by: Sequence[str]) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.sources.files import OwnFolder, child
+from tillroll.sources.files import MARK_SUCCESS, OwnFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_NO_MARKER = dict.fromkeys(MARK_SUCCESS, False)
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": False}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -84,7 +85,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def _store(rows: DataFrame, folder: str | None, compressed: bool = True) -> DataFrame:
     path = child(folder, uuid.uuid4().hex) if folder else scratch_folder(rows.sparkSession)
-    rows.write.options(**({} if compressed else _UNCOMPRESSED)).parquet(path)
+    rows.write.options(**_NO_MARKER, **({} if compressed else _UNCOMPRESSED)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
