@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tillroll.operators.containment import join_substrings
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.offers import Picker, offer
-from tillroll.operators.ranking import with_rank_per_group
+from tillroll.operators.ranking import top_per_group, with_rank_per_group
 from tillroll.parallel import shuffle_partitions
 from tillroll.sources.scratch import stage
 
 # The last slot of each leading page.
-LEADING_PAGES = (10, 100)
+LEADING_PAGES = (10, 250)
+# So few visits read their lists to the end sooner than bitmaps are built.
+FEW_VISITS = 64
 SLOTS_PER_WORD = 64
 
 # A list is named by a slash and its department, or by the empty text if it is that of the whole catalog.
@@ -50,56 +52,64 @@ class BestSellers:
         page = sum((F.col("slot") > end).cast("int") for end in (0, *LEADING_PAGES[:-1])).alias("page")
         leading = slots.filter(F.col("slot") <= LEADING_PAGES[-1]).groupBy("listing", page)
         pages = leading.agg(F.sort_array(F.collect_list("offer")).alias("offers"), F.max("slot").alias("last_slot"))
-        return cls(names, slots, stage(pages, compressed=False))
+        dealt_out = slots.repartition(sales.sparkSession.sparkContext.defaultParallelism, "slot")
+        return cls(names, stage(dealt_out), stage(pages, compressed=False))
 
-    def fill_up(self, carts: DataFrame, picker: Picker) -> DataFrame:
+    def fill_up(self, carts: DataFrame, picker: Picker, top_k: int) -> DataFrame:
         """Extend each cart's ``picks`` from the pooled lists of its ``departments``, then from the whole catalog.
 
-        The result is in order, but may repeat names and hold more than ``top_k`` of them.
+        No cart may want more than ``top_k`` names. The result is in order, but may repeat names and hold more of them.
         """
         visits = carts.selectExpr("cart_id", "top_k", "cart", "picks", _EACH_LIST)
         is_short = F.size("picks") < F.col("top_k")
-        picks = F.coalesce(F.when(is_short, picker.top_up("picks", "offers")), "picks")
+        picks = F.coalesce(picker.top_up("picks", "offers"), "picks")
         for page, _ in enumerate(LEADING_PAGES, 1):
-            pages = self.pages.filter(F.col("page") == page)
-            visits = lookup_join(visits.select(*_VISIT, "cart", "picks"), pages, ["listing"], "left")
-            visits = visits.withColumn("picks", picks)
+            pages = self.pages.filter(F.col("page") == page).withColumnRenamed("listing", "wanted")
+            visits = visits.select(*_VISIT, "cart", "picks", F.when(is_short, F.col("listing")).alias("wanted"))
+            visits = lookup_join(visits, pages, ["wanted"], "left").withColumn("picks", picks)
         goes_on = F.when(is_short & (F.col("last_slot") == LEADING_PAGES[-1]), F.struct("listing", "cart"))
         pooled = F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks")
         served = stage(visits.groupBy("cart_id", "top_k").agg(pooled, F.collect_list(goes_on).alias("open")))
         open_visits = served.select("cart_id", "top_k", F.inline("open"))
-        if open_visits.isEmpty():
-            return served.drop("open")
-        found = lookup_join(self._first_free_slots(open_visits, picker), stage(self.slots), ["listing", "slot"])
-        more = found.select("cart_id", "top_k", F.array("offer"))
-        return served.drop("open").union(more).groupBy("cart_id", "top_k").agg(pooled)
-
-    def _first_free_slots(self, visits: DataFrame, picker: Picker) -> DataFrame:
-        """For each visit of a ``cart`` to a list, the first ``top_k`` slots that none of its names bars."""
-        bitmaps = self._bitmaps(stage(visits.select(F.explode("cart").alias("name")).distinct()), picker)
-        entries = visits.repartition(shuffle_partitions(visits.sparkSession), "cart_id").select(
-            *_VISIT, F.explode(F.array_append("cart", None)).alias("name")
-        )
-        words = lookup_join(entries.withColumn("name", F.struct("name")), bitmaps, ["listing", "name"])
-        listed, barred = (f"bit_or(if(name.name IS {null}, bits, 0L))" for null in ("NULL", "NOT NULL"))
-        free = words.groupBy(*_VISIT, "word").agg(F.expr(f"{listed} & ~{barred} AS free")).filter("free != 0")
-
-        earlier = Window.partitionBy(*_VISIT).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
-        missing = F.col("top_k") - F.coalesce(F.sum(F.bit_count("free")).over(earlier), F.lit(0))
-        free_bits = f"filter(sequence(0, {SLOTS_PER_WORD - 1}), bit -> getbit(free, bit) = 1)"
-        needed = free.withColumn("missing", missing).filter("missing > 0")
-        taken = needed.withColumn("bit", F.expr(f"explode(slice({free_bits}, 1, int(missing)))"))
-        return taken.select(*_VISIT, (F.col("word") * SLOTS_PER_WORD + F.col("bit")).alias("slot"))
-
-    def _bitmaps(self, names: DataFrame, picker: Picker) -> DataFrame:
-        """Per list and ``word``, the ``bits`` of the slots that each ``name`` bars. The null name marks all slots."""
-        slots = self.slots.select("listing", "slot", picker.cart_name(F.col("offer.product_name")).alias("own"))
-        if picker.avoid_similar:
-            within = join_substrings(names, "name", slots, "own")
-            barred = within.unionByName(join_substrings(slots, "own", names, "name"))
+        open_count = open_visits.count()
+        if open_count > FEW_VISITS:
+            found = lookup_join(_first_free_slots(open_visits, self.slots, picker), self.slots, ["listing", "slot"])
+        elif open_count:
+            suitable = self.slots.join(F.broadcast(open_visits), "listing").filter(~picker.clashes(F.col("offer")))
+            found = top_per_group(suitable, _VISIT, ["slot"], top_k)
         else:
-            barred = slots.join(names, F.col("name") == F.col("own"))
-        marked = barred.unionByName(slots, allowMissingColumns=True)
-        words = marked.groupBy("listing", F.struct("name").alias("name"), F.expr(f"slot DIV {SLOTS_PER_WORD} AS word"))
-        bits = F.expr(f"bit_or(shiftleft(1L, int(slot % {SLOTS_PER_WORD}))) AS bits")
-        return stage(words.agg(bits), compressed=False)
+            return served.drop("open")
+        short = served.filter("size(open) > 0").drop("open").union(found.select("cart_id", "top_k", F.array("offer")))
+        return served.filter("size(open) = 0").drop("open").union(short.groupBy("cart_id", "top_k").agg(pooled))
+
+
+def _first_free_slots(visits: DataFrame, slots: DataFrame, picker: Picker) -> DataFrame:
+    """For each visit of a ``cart`` to a list, the first ``top_k`` slots that none of its names bars."""
+    bitmaps = _bitmaps(visits.select(F.explode("cart").alias("name")).distinct(), slots, picker)
+    entries = visits.repartition(shuffle_partitions(visits.sparkSession), "cart_id").select(
+        *_VISIT, F.explode(F.array_append("cart", None)).alias("name")
+    )
+    words = lookup_join(entries.withColumn("name", F.struct("name")), bitmaps, ["listing", "name"])
+    listed, barred = (f"bit_or(if(name.name IS {null}, bits, 0L))" for null in ("NULL", "NOT NULL"))
+    free = words.groupBy(*_VISIT, "word").agg(F.expr(f"{listed} & ~{barred} AS free")).filter("free != 0")
+
+    earlier = Window.partitionBy(*_VISIT).orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("top_k") - F.coalesce(F.sum(F.bit_count("free")).over(earlier), F.lit(0))
+    free_bits = f"filter(sequence(0, {SLOTS_PER_WORD - 1}), bit -> getbit(free, bit) = 1)"
+    needed = free.withColumn("missing", missing).filter("missing > 0")
+    taken = needed.withColumn("bit", F.expr(f"explode(slice({free_bits}, 1, int(missing)))"))
+    return taken.select(*_VISIT, (F.col("word") * SLOTS_PER_WORD + F.col("bit")).alias("slot"))
+
+
+def _bitmaps(names: DataFrame, slots: DataFrame, picker: Picker) -> DataFrame:
+    """Per list and ``word``, the ``bits`` of the slots that each ``name`` bars. The null name marks all slots."""
+    slots = slots.select("listing", "slot", picker.cart_name(F.col("offer.product_name")).alias("own"))
+    if picker.avoid_similar:
+        within = join_substrings(names, "name", slots, "own")
+        barred = within.unionByName(join_substrings(slots, "own", names, "name"))
+    else:
+        barred = slots.join(names, F.col("name") == F.col("own"))
+    marked = barred.unionByName(slots, allowMissingColumns=True)
+    words = marked.groupBy("listing", F.struct("name").alias("name"), F.expr(f"slot DIV {SLOTS_PER_WORD} AS word"))
+    bits = F.expr(f"bit_or(shiftleft(1L, int(slot % {SLOTS_PER_WORD}))) AS bits")
+    return stage(words.agg(bits), compressed=False)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.sources.scratch import stage
 
 _GRAM = 4
@@ -50,5 +50,5 @@ def join_substrings(parts: DataFrame, part: str, wholes: DataFrame, whole: str)
     starts = f"explode(sequence(1, if(_width = 0, 1, length({whole}) - _width + 1)))"
     runs = wholes.withColumn("_width", F.expr(f"explode(sequence(0, least({_GRAM}, length({whole}))))"))
     runs = runs.withColumn("_start", F.expr(starts)).withColumn("_gram", F.substring(whole, "_start", "_width"))
-    matches = lookup_join(runs, parts.withColumn("_gram", F.substring(part, 1, _GRAM)), ["_gram"])
+    matches = runs.join(broadcast_if_small(parts).withColumn("_gram", F.substring(part, 1, _GRAM)), "_gram")
     return matches.filter(f"instr({whole}, {part}) = _start").select(*parts.columns, *wholes.columns)

@@ -44,20 +44,20 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join that no hot key of ``rows`` can slow down: a broadcast if ``lookup`` is small, else a salted shuffle.
-
-    A stream cannot be searched for hot keys, so it should join large tables batch by batch.
-    """
+    """A join that no hot key of ``rows`` slows down: a broadcast if ``lookup`` is small, else a salted shuffle."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, {} if rows.isStreaming else None)
+    return salted_join(rows, lookup, keys, how)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of every key that would overload a task, with the number of salts that it needs, judged by a sample.
 
     Such a key has about :data:`HOT_KEY_ROWS` rows or more, and a share so large that only a few per partition can.
+    A stream cannot be sampled and so has none; it should join large tables batch by batch.
     """
+    if rows.isStreaming:
+        return {}
     partitions = shuffle_partitions(rows.sparkSession)
     most = _HOT_KEYS_PER_PARTITION * partitions
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_SHARE, SEED).rollup("key").count()

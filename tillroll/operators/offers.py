@@ -51,12 +51,13 @@ class Picker:
 
         def consider(picked: Column, candidate: Column) -> Column:
             is_picked = F.exists(picked, lambda pick: pick["product_name"] == candidate["product_name"])
-            is_passed_over = (F.size(picked) >= F.col("top_k")) | is_picked | self._clashes(candidate)
+            is_passed_over = (F.size(picked) >= F.col("top_k")) | self.clashes(candidate) | is_picked
             return F.when(is_passed_over, picked).otherwise(F.array_append(picked, candidate))
 
         return F.aggregate(offers, picks, consider)
 
-    def _clashes(self, candidate: Column) -> Column:
+    def clashes(self, candidate: Column) -> Column:
+        """Whether the ``cart`` rules an offer out."""
         if self.avoid_similar:
             return F.exists("cart", lambda name: overlaps(name, candidate["folded"]))
         return F.array_contains("cart", candidate["product_name"])

@@ -68,7 +68,7 @@ class Cascade:
                 "departments": F.expr("if(size(triggered) = 0, array_distinct(departments), array())"),
             }
         )
-        return as_suggestions(self.best_sellers.fill_up(started, picker))
+        return as_suggestions(self.best_sellers.fill_up(started, picker, top_k))
 
 
 def rule_names(rules: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def recommend_for_typed_carts(
     terms = terms.fillna({"top_k": DEFAULT_TOP_K}).filter("top_k > 0")
     parts = terms.select(F.lower("resolved_name").alias("part")).distinct()
     strong = _strong(rules, min_lift, min_confidence).select(F.lower("antecedent").alias("whole"), *_RANKED_NAME)
-    matches = _best_rules(join_substrings(stage(parts), "part", strong, "whole"), "part")
+    matches = _best_rules(join_substrings(parts, "part", strong, "whole"), "part")
     offers = stage(matches.groupBy("part").agg(_consequents("rule").alias("offers")), compressed=False)
 
     picker, exact = Picker(avoid_similar), Picker(avoid_similar=False)

@@ -12,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from difflib import SequenceMatcher
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import split_terms
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import with_rank
+from tillroll.parallel import side_by_side
 from tillroll.sources.scratch import stage
 
 TERMS_PER_BLOCK = 20_000
@@ -41,9 +43,10 @@ def resolve_terms(terms: DataFrame, names: DataFrame, cutoff: float = 0.6) -> Da
     Ties go to the greatest lower-cased ``product_name`` of ``names``, then to its smallest spelling. A term with
     no name as similar as ``cutoff`` stands for itself and has no similarity.
     """
-    typed = stage(terms.withColumn("typed", F.lower("term")))
     known = names.groupBy(F.lower("product_name").alias("folded")).agg(F.min("product_name").alias("spelled"))
-    known = with_rank(known, "place", [F.length("folded"), "folded"])
+    by_length = partial(with_rank, known, "place", [F.length("folded"), "folded"])
+    typed = terms.withColumn("typed", F.lower("term"))
+    typed, known = side_by_side(terms.sparkSession, [partial(stage, typed), by_length])
     exact = known.selectExpr("folded AS typed", "1D AS similarity", "spelled")
     misspelt = typed.select("typed").distinct().join(exact, "typed", "left_anti")
     matches = stage(_best_matches(misspelt, known, cutoff).union(exact.filter(F.col("similarity") >= cutoff)))
