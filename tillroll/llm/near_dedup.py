@@ -62,7 +62,7 @@ def _groups(documents: DataFrame, minhash: MinHash) -> DataFrame:
         sketches = stage(sketched.withColumn("node", F.monotonically_increasing_id()))
         sets = sketches.filter("n_shingles > 0").groupBy("set_digest")
         sets = stage(sets.agg(F.min("node").alias("node"), F.min("doc").alias("keeper")))
-        nodes = stage(sketches.drop("set_digest").join(sets, "node", "left_semi"))
+        nodes = sketches.join(as_lookup(sets.select("node")), "node", "left_semi")
         linked = _with_component(sets, _link(nodes, texts, minhash))
         keepers = stage(linked.groupBy("component").agg(F.min("keeper").alias("keeper")))
         decided = stage(linked.drop("keeper").join(keepers, "component").select("set_digest", "keeper"))
