@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, documents_of, prose, stored_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_share, rows_of
 from tillroll.llm import jobs
 from tillroll.llm.packing import hilbert_keys, pack_documents
 
@@ -48,6 +48,17 @@ def test_neighbours_are_alike_however_the_input_is_dealt(spark, encoder):
     assert_same_rows(again.select("doc_rank", "doc_id").distinct(), pieces)
 
 
+def test_the_copies_of_one_row_are_packed_by_many_tasks(spark, encoder, ids_of):
+    text, copies = "the same old row, again and again", 2000
+    pieces = pack_documents(documents_of(spark, [(7, text)] * copies), encoder, 64)
+    place = 0
+    for sequence_id, offset, length in sorted(rows_of(pieces.select("sequence_id", "offset", "length"))):
+        assert (sequence_id, offset) == divmod(place, 64)
+        place += length
+    assert place == copies * len(ids_of(text))
+    assert largest_share(pieces) < 1 / 5
+
+
 def test_the_job_stores_the_sequences_that_its_pieces_describe(spark, small_shop, ids_of, tmp_path):
     pieces = jobs.pack_sequences(spark, small_shop, str(tmp_path / "sequences")).collect()
     sequences = {row.sequence_id: row for row in spark.read.parquet(str(tmp_path / "sequences")).collect()}

@@ -50,6 +50,34 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_small_ones_are_not(spark)
     assert_gapless(rows_of(sharded.select("shard", "slot")))
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_one_row_repeated_in_a_third_of_the_table_is_dealt_over_shards_and_tasks(spark, repeated_id):
+    dice = random.Random(4)
+    rows = [*enumerate(prose(dice, dice.randint(1, 12)) for _ in range(4000))]
+    rows += [(repeated_id, "the same old row, again and again and again")] * 2000
+    sharded = assign_shards(documents_of(spark, rows), 8, tolerance=0.01)
+    found, sizes = rows_of(sharded.select("doc_id", "text", "size", "shard", "slot")), Counter()
+    for *_, size, shard, _ in found:
+        sizes[shard] += size
+    assert list(sizes.values()) == pytest.approx([sizes.total() / 8] * 8, rel=0.02)
+    assert Counter(row[:2] for row in found) == Counter(rows)
+    assert_gapless([row[3:] for row in found])
+    assert largest_share(sharded) < 1 / 5
+
+
+def test_crowded_keys_are_cut_without_changing_the_order(spark):
+    minor = F.expr("CASE id % 3 WHEN 0 THEN 0L WHEN 1 THEN 256L ELSE id END").alias("minor")
+    table = spark.range(3000).select(minor, (F.col("id") % 7 + 1).alias("weight"))
+    found = histogram_sort(table.select("*", sort_key(F.lit(0), F.col("minor"))), [0.02] * 9).collect()
+
+    found.sort(key=lambda row: row.rows_before)
+    totals = list(accumulate((row.weight for row in found), initial=0))
+    assert [row.minor for row in found] == sorted(row.minor for row in found)
+    assert [(row.rows_before, row.weight_before) for row in found] == list(enumerate(totals[:3000]))
+    for part in range(10):
+        assert sum(row.weight for row in found if row.part == part) == pytest.approx(totals[-1] / 10, rel=0.04)
+
+
 def test_even_without_tolerance_groups_lighter_than_one_document_stay_whole(spark):
     rows = list(enumerate([*(f"text {number}" for number in range(300))] * 3 + ["x" * 40]))
     sharded = assign_shards(documents_of(spark, rows), 16, tolerance=0)

@@ -21,16 +21,23 @@ from tillroll.sources.scratch import stage, temporary_stages
 PROBES_PER_SPLITTER = 16
 # Parts only have to keep tasks about equally busy. This is their tolerance, as a share of one part.
 PART_TOLERANCE = 0.2
-_KEY_DIGITS = 32
-_MINOR_BITS = 64
+# A key is read as a number of three words: major, minor and a salt. Only crowded keys have one; it is 0 in the others.
+_WORD_BITS = 64
+_WORD_DIGITS = 16
+_KEY_DIGITS = 3 * _WORD_DIGITS
+_BITS_BELOW_MAJOR = 2 * _WORD_BITS
 
 
 class Splitter(NamedTuple):
-    """The least key of a part, and the number and weight of all rows below it."""
+    """The least key of a part, and the number and weight of all rows below it.
+
+    ``crowded_key`` is set if the splitter misses its goal because that lies among many rows with this same key.
+    """
 
     key: int
     rows_below: int
     weight_below: int
+    crowded_key: int | None = None
 
 
 class _Bucket(NamedTuple):
@@ -46,17 +53,17 @@ def sort_key(major: Column, minor: Column) -> Column:
 
     Rows with the same ``major`` half are a group, which splitters go around where they can.
     """
-    return F.concat(*(F.lpad(F.hex(half), _KEY_DIGITS // 2, "0") for half in (major, minor))).alias("key")
+    return F.concat(_word(major), _word(minor)).alias("key")
 
 
 def histogram_sort(rows: DataFrame, tolerances: Sequence[float], restart_every: int | None = None) -> DataFrame:
     """Sort rows by their :func:`sort_key` into parts of about equal ``weight``, which must be positive.
 
     There is one splitter per tolerance, and one part more. Adds ``part``, and ``rows_before`` and ``weight_before``
-    over the whole table or over each run of ``restart_every`` parts. Equal keys stay in one part, in no set order.
+    over the whole table or over each run of ``restart_every`` parts. Rows with equal keys come in no set order. Where
+    they are too many for a splitter to go around them, their keys get a salt appended, and it passes between them.
     """
-    with temporary_stages(rows.sparkSession):
-        splitters = find_splitters(stage(rows.select("key", "weight")), tolerances)
+    rows, splitters = _with_splitters(rows, tolerances)
     parted = rows.withColumn("part", _bounds_reached([splitter.key for splitter in splitters]))
     earlier = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -92,11 +99,15 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
             goal = below[-1] * number / parts
             holder = bisect_right(below, goal) - 1
             nearest = holder if goal - below[holder] <= below[holder + 1] - goal else holder + 1
-            splitters.append(Splitter(edges[nearest], rows_below[nearest], below[nearest]))
+            bucket, splitter = buckets[holder], Splitter(edges[nearest], rows_below[nearest], below[nearest])
             probes.update(edges[holder : holder + 2])
             is_off = abs(below[nearest] - goal) > tolerance * below[-1] / parts
-            if is_off and _may_be_cut(buckets[holder], heaviest_row):
-                unsettled[buckets[holder]] += 1
+            if is_off and _may_be_cut(bucket, heaviest_row):
+                if bucket.lowest < bucket.highest:
+                    unsettled[bucket] += 1
+                else:
+                    splitter = splitter._replace(crowded_key=bucket.lowest)
+            splitters.append(splitter)
         if not unsettled:
             return splitters
         for bucket, goals in unsettled.items():
@@ -104,14 +115,29 @@ def find_splitters(keys: DataFrame, tolerances: Sequence[float]) -> list[Splitte
     return [Splitter(0, 0, 0)] * len(tolerances)
 
 
+def _with_splitters(rows: DataFrame, tolerances: Sequence[float]) -> tuple[DataFrame, list[Splitter]]:
+    """The rows, with crowded keys salted, and their splitters. Salts are stored, so a retried task sees the same."""
+    with temporary_stages(rows.sparkSession) as keep:
+        keys = stage(rows.select("key", "weight"))
+        splitters = find_splitters(keys, tolerances)
+        crowded = {splitter.crowded_key for splitter in splitters} - {None}
+        if not crowded:
+            return rows, splitters
+        is_crowded = F.col("key").isin([_digits(key)[:-_WORD_DIGITS] for key in crowded])
+        salt = _word(F.xxhash64(F.monotonically_increasing_id()))
+        salted = keep(rows.filter(is_crowded).withColumn("key", F.concat("key", salt)))
+        rows, keys = (table.filter(~is_crowded).union(salted.select(*table.columns)) for table in (rows, keys))
+        return rows, find_splitters(keys, tolerances)
+
+
 def _may_be_cut(bucket: _Bucket, heaviest_row: int) -> bool:
-    is_one_group = bucket.lowest >> _MINOR_BITS == bucket.highest >> _MINOR_BITS
-    return bucket.lowest < bucket.highest and not (is_one_group and bucket.weight <= heaviest_row)
+    is_one_group = bucket.lowest >> _BITS_BELOW_MAJOR == bucket.highest >> _BITS_BELOW_MAJOR
+    return bucket.rows > 1 and not (is_one_group and bucket.weight <= heaviest_row)
 
 
 def _probes_between(lowest: int, highest: int, count: int) -> set[int]:
     """Evenly spaced keys above the lowest, up to the highest. They lie between groups unless there is only one."""
-    shift = _MINOR_BITS if lowest >> _MINOR_BITS < highest >> _MINOR_BITS else 0
+    shift = next(bits for bits in (_BITS_BELOW_MAJOR, _WORD_BITS, 0) if lowest >> bits < highest >> bits)
     low, high = lowest >> shift, highest >> shift
     return {(high - (high - low) * step // count) << shift for step in range(count)}
 
@@ -119,12 +145,13 @@ def _probes_between(lowest: int, highest: int, count: int) -> set[int]:
 def _histogram(keys: DataFrame, probes: Sequence[int]) -> list[_Bucket]:
     counted = keys.groupBy(_bounds_reached(probes).alias("bucket"))
     buckets = counted.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("weight"), F.max("weight")).collect()
-    return sorted(_Bucket(int(low, 16), int(high, 16), *totals) for _, low, high, *totals in buckets)
+    return sorted(_Bucket(_number(low), _number(high), *totals) for _, low, high, *totals in buckets)
 
 
 def _bounds_reached(bounds: Sequence[int]) -> Column:
     """How many of the sorted bounds are at or below ``key``, by binary search."""
-    digits = [f"{bound:0{_KEY_DIGITS}X}" for bound in bounds if bound < 16**_KEY_DIGITS]
+    # Without its trailing zeros, a bound compares rightly with keys of either length.
+    digits = [_digits(bound).rstrip("0") for bound in bounds if bound < 16**_KEY_DIGITS]
     if not digits:
         return F.lit(0)
     table, strides = _literal_array(digits), [2**bit for bit in reversed(range(len(digits).bit_length()))]
@@ -135,6 +162,18 @@ def _bounds_reached(bounds: Sequence[int]) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+def _word(number: Column) -> Column:
+    return F.lpad(F.hex(number), _WORD_DIGITS, "0")
+
+
+def _number(key: str) -> int:
+    return int(key.ljust(_KEY_DIGITS, "0"), 16)
+
+
+def _digits(key: int) -> str:
+    return f"{key:0{_KEY_DIGITS}X}"
+
+
 def _literal_array(values: Sequence) -> Column:
     """Values as an array of strings. Spark folds the split into one literal, however many there are."""
     return F.split(F.lit(",".join(map(str, values))), ",")

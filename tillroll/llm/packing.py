@@ -36,8 +36,8 @@ def pack_documents(
     of the encoder's type. ``dimensions`` may be 2 to 8.
 
     A null or empty text is the end id alone, and a long one runs through several sequences. Every row is packed, also
-    a repeated one or one with a null id; ``doc_rank`` tells such rows apart. Ties on the curve are broken by a hash of
-    id and length. Other columns are ignored. An empty table gives an empty table.
+    a repeated one or one with a null id; ``doc_rank`` tells such rows apart, and many of them take many tasks. Ties on
+    the curve are broken by a hash of id and length. Other columns are ignored. An empty table gives an empty table.
     """
     if not 2 <= dimensions <= 8:
         raise ValueError("The curve must have 2 to 8 dimensions.")

@@ -21,9 +21,10 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.002, s
     come within ``tolerance``, a share of the mean shard size. Each shard is sorted by several tasks, so few shards do
     not mean few tasks.
 
-    A null text counts as empty and a null id as one more id. Rows that repeat both id and text get consecutive slots
-    in one shard. A document is never cut, so one larger than a shard can leave others empty. Other columns are kept,
-    except that those named like the three new ones are replaced. An empty table gives an empty table.
+    A null text counts as empty and a null id as one more id. Rows that repeat both id and text get consecutive slots,
+    and are cut like any other group if they are many. A document is never cut, so one larger than a shard can leave
+    others empty. Other columns are kept, except that those named like the three new ones are replaced. An empty table
+    gives an empty table.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
