@@ -62,6 +62,25 @@ def test_ties_and_odd_rows_rank_alike_in_any_shards_and_waves(spark, monkeypatch
     assert_same_hits(rows_of(found), by_scoring_all(rows, queries, *settings))
 
 
+def test_many_queries_are_answered_in_passes_with_the_same_hits(spark, monkeypatch):
+    rows, pass_sizes = ODD_ROWS[:60], []
+    queries = [row[:2] for row in rows[:30]]
+
+    def counting(index, asked, *arguments, best_hits=SearchIndex._best_hits, **bm25):
+        pass_sizes.append(asked.count())
+        return best_hits(index, asked, *arguments, **bm25)
+
+    monkeypatch.setattr(SearchIndex, "_best_hits", counting)
+    found = SearchIndex.build(documents_of(spark, rows)).search(queries_of(spark, queries).repartition(3), pass_bytes=1)
+    assert_same_hits(rows_of(found), by_scoring_all(rows, queries, 10))
+    assert len(pass_sizes) == 3 and sum(pass_sizes) == len(queries)
+
+
+def test_a_search_for_no_hits_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one hit"):
+        SearchIndex.build(documents_of(spark, [(1, "tea")])).search(queries_of(spark, [(1, "tea")]), k=0)
+
+
 def test_a_stored_index_can_be_opened_again(spark, tmp_path):
     SearchIndex.build(documents_of(spark, [(1, "green tea"), (2, "milk")]), str(tmp_path / "index"))
     found = SearchIndex.open(spark, str(tmp_path / "index")).search(queries_of(spark, [(7, "tea")]))

@@ -6,10 +6,14 @@ blocks from the shared folder, prunes with block-max WAND, and the shards' best
 
 Shards take their turn in waves of growing size. The k-th best score so far is a threshold that later waves start
 from, so each wave returns only a few times k hits per query, however many shards it has.
+
+A large table of queries is answered in passes of bounded size. That bounds the length of a task, and so the work that
+is lost with an executor, as well as the statistics that each shard reads and the hits that wait to be merged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 
@@ -25,10 +29,12 @@ from tillroll.llm.batches import Batches, find_sorted, in_steps, map_batches
 from tillroll.llm.corpus import doc_id, whole_text
 from tillroll.llm.wand import SCORE_UNIT, Shard, ShardSearcher, TermCounts
 from tillroll.operators.ranking import top_per_group
+from tillroll.sources.files import stored_bytes
 from tillroll.sources.scratch import scratch_folder, small_table, stage, temporary_stages
 
 SHARD_POSTINGS = 3_000_000
 QUERIES_PER_BLOCK = 2048
+QUERY_BYTES_PER_PASS = 64 * 2**20
 WAVE_GROWTH = 8
 
 _SHARD_SCHEMA = (
@@ -36,6 +42,7 @@ _SHARD_SCHEMA = (
     "list_lengths array<int>, documents array<int>, frequencies array<int>"
 )
 _HIT_SCHEMA = "query bigint, doc_id bigint, units bigint"
+_RESULT_SCHEMA = "query_id bigint, rank int, doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -61,32 +68,46 @@ class SearchIndex:
         """An index that was built earlier."""
         return cls(spark.read.schema(f"{_SHARD_SCHEMA}, split int").parquet(path))
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, pass_bytes: int = QUERY_BYTES_PER_PASS
+    ) -> DataFrame:
         """The ``k`` best documents for each ``query_id`` and ``text``: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
         Each distinct term of a query counts once, with idf = ln(1 + (N - df + 0.5) / (df + 0.5)). A query may be of
         any length. Only documents that share a term with it are hits, so a null or empty one has none. Equal scores
         are ranked by ``doc_id``, nulls last. Every query row is answered by itself, also if its id is null or repeated.
+        A pass takes about ``pass_bytes`` of stored query terms; no result depends on that.
         """
-        spark = queries.sparkSession
+        if k < 1:
+            raise ValueError("A search must ask for at least one hit.")
+        spark, results = queries.sparkSession, scratch_folder(queries.sparkSession)
         count, term_count, last_split = self.shards.agg(F.sum("doc_count"), F.sum("term_count"), F.max("split")).first()
+        if not term_count:
+            return small_table(spark, [], _RESULT_SCHEMA)
         texts = queries.select(F.col("query_id").cast("bigint"), whole_text())
-        with temporary_stages(spark) as keep:
+        score = (F.col("units") * SCORE_UNIT).alias("score")
+        with temporary_stages(spark):
             parsed = map_batches(texts, _query_terms, "query_id bigint, terms array<bigint>")
-            parsed = stage(parsed.withColumn("query", F.monotonically_increasing_id()))
-            scoring = {"k": k, "k1": k1, "b": b, "mean_length": (term_count or 1) / (count or 1)}
-            scoring["idf_files"] = stage(self._idf(parsed, count or 0).hint("rebalance")).inputFiles()
-            best, done = small_table(spark, [], f"{_HIT_SCHEMA}, rank int"), 0
-            while term_count and done <= last_split:
-                reached = max(done * WAVE_GROWTH, spark.sparkContext.defaultParallelism)
-                thresholds = best.filter(F.col("rank") == k).select("query", F.col("units").alias("threshold"))
-                blocks = stage(parsed.join(thresholds, "query", "left").fillna(1, ["threshold"]))
-                wave = self.shards.filter(F.col("split").between(done, reached - 1))
-                hits = map_batches(wave, _search, _HIT_SCHEMA, query_files=blocks.inputFiles(), **scoring)
-                order = [F.desc("units"), F.asc_nulls_last("doc_id")]
-                best, done = stage(top_per_group(hits.union(best.drop("rank")), ["query"], order, k)), reached
-            score = (F.col("units") * SCORE_UNIT).alias("score")
-            return keep(best.join(parsed, "query").select("query_id", "rank", "doc_id", score))
+            for asked in _in_passes(stage(parsed.withColumn("query", F.monotonically_increasing_id())), pass_bytes):
+                with temporary_stages(spark):
+                    best = self._best_hits(asked, count, last_split, k, k1=k1, b=b, mean_length=term_count / count)
+                    hits = best.join(asked, "query").select("query_id", "rank", "doc_id", score)
+                    hits.write.mode("append").parquet(results)
+        return spark.read.schema(_RESULT_SCHEMA).parquet(results)
+
+    def _best_hits(self, queries: DataFrame, doc_count: int, last_split: int, k: int, **bm25: float) -> DataFrame:
+        """Take the queries of one pass through all shards, wave by wave."""
+        spark, order = queries.sparkSession, [F.desc("units"), F.asc_nulls_last("doc_id")]
+        scoring = {"k": k, **bm25, "idf_files": stage(self._idf(queries, doc_count).hint("rebalance")).inputFiles()}
+        best, done = small_table(spark, [], f"{_HIT_SCHEMA}, rank int"), 0
+        while done <= last_split:
+            reached = max(done * WAVE_GROWTH, spark.sparkContext.defaultParallelism)
+            thresholds = best.filter(F.col("rank") == k).select("query", F.col("units").alias("threshold"))
+            blocks = stage(queries.join(thresholds, "query", "left").fillna(1, ["threshold"]))
+            wave = self.shards.filter(F.col("split").between(done, reached - 1))
+            hits = map_batches(wave, _search, _HIT_SCHEMA, query_files=blocks.inputFiles(), **scoring)
+            best, done = stage(top_per_group(hits.union(best.drop("rank")), ["query"], order, k)), reached
+        return best
 
     def _idf(self, queries: DataFrame, doc_count: int) -> DataFrame:
         """The inverse document frequency, over all shards, of each term that a query has."""
@@ -97,6 +118,13 @@ class SearchIndex:
         return terms.filter("is_asked").select("term", idf.alias("idf"))
 
 
+def _in_passes(stored: DataFrame, pass_bytes: int) -> Iterator[DataFrame]:
+    """Deal the files of a stored table into tables of about ``pass_bytes``."""
+    files = sorted(stored.inputFiles())
+    passes = min(len(files), math.ceil(stored_bytes(stored) / pass_bytes))
+    return (stored.sparkSession.read.schema(stored.schema).parquet(*files[first::passes]) for first in range(passes))
+
+
 def _invert(batches: Batches, limit: int) -> Batches:
     """Cut a task's documents into shards of about ``limit`` postings. A small rest joins the last shard."""
     parts, doc_ids, loads = [], [], []
