@@ -9,7 +9,7 @@ import pytest
 
 from tests import by_hand
 from tests.support import assert_same_rows, write_shop
-from tillroll.operators import sequences
+from tillroll.operators import sequences, utility
 from tillroll.plans import patterns
 
 
@@ -30,11 +30,7 @@ def test_anchors_count_their_baskets_and_partners(spark, spread_out, request, fo
     assert_same_rows(patterns.basket_anchors(spark, folder), [(row[0], n, *row[1:]) for n, row in enumerate(rows, 1)])
 
 
-@pytest.mark.parametrize("folder", ["small_shop", "awkward_shop", "tiny_shop", "empty_shop"])
-def test_no_set_that_earns_enough_is_missed(spark, request, folder):
-    if folder == "awkward_shop":
-        request.getfixturevalue("spread_out")
-    folder = request.getfixturevalue(folder)
+def sets_that_earn_enough(folder: str) -> list[tuple]:
     shop, earnings, expected = by_hand.Shop(folder), defaultdict(Counter), []
     for line in shop.lines:
         earnings[line["order_id"]][line["name"]] += max(round(shop.prices.get(line["product_id"], 0) * 100), 0)
@@ -44,7 +40,34 @@ def test_no_set_that_earns_enough_is_missed(spark, request, folder):
         cents = sum(baskets[place][name] for place in places for name in names)
         if total and Fraction(cents, total) >= Fraction(1, 1000):
             expected.append((list(names), len(places), cents / 100, cents / total))
+    return expected
+
+
+@pytest.mark.parametrize("folder", ["small_shop", "awkward_shop", "tiny_shop", "empty_shop"])
+def test_no_set_that_earns_enough_is_missed(spark, request, folder):
+    if folder == "awkward_shop":
+        request.getfixturevalue("spread_out")
+    folder = request.getfixturevalue(folder)
+    assert_same_rows(patterns.high_utility_itemsets(spark, folder), sets_that_earn_enough(folder))
+
+
+def test_bulk_orders_count_in_full_but_are_never_paired_up(spark, tmp_path, monkeypatch):
+    dice, catalog, tails = random.Random(6), range(120), []
+    ordinary = [[*dice.sample(catalog[:8], 3), *dice.sample(catalog, 3)] for _ in range(150)]
+    bulk = [dice.choices(catalog, k=size) for size in (450, 200, 100, 50)]
+    lines = [(order_id, product_id) for order_id, basket in enumerate(ordinary + bulk) for product_id in basket]
+    products = [(product_id, f"name {product_id}") for product_id in catalog]
+    prices = [(product_id, dice.randint(0, 900) / 100) for product_id in catalog]
+    folder = write_shop(tmp_path, order_products=lines, products=products, product_prices=prices)
+
+    def measuring(branches, descend=utility._descend):
+        tails.append(branches.selectExpr("max(size(tail))").first()[0])
+        return descend(branches)
+
+    monkeypatch.setattr(utility, "_descend", measuring)
+    expected = sets_that_earn_enough(folder)
     assert_same_rows(patterns.high_utility_itemsets(spark, folder), expected)
+    assert max(len(names) for names, *_ in expected) >= 4 and max(tails) <= 6
 
 
 def test_a_set_can_earn_enough_although_no_part_of_it_does(spark, tmp_path):

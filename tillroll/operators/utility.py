@@ -5,6 +5,10 @@ utility of Zida et al. (2015). Sets grow in one fixed order of the items, and a
 ``prefix`` that it holds, what that prefix earns in it, and the ``tail`` of later items with what each earns. No set of
 a prefix and a tail item earns more than the whole of the branches that have the item; where that is too little, the
 item leaves the tail. Equal branches are merged, and tasks exchange only branches and partial sums.
+
+The largest baskets, one fewer than a set needs, are set aside as *bulk* and never branch. No set is lost by that, since
+each must lie in some other basket too. Items carry which bulk baskets hold them and what they earn there, so a huge
+order is neither paired up nor lends its whole value to the bound of every set within it.
 """
 
 from __future__ import annotations
@@ -12,15 +16,17 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import as_fraction
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.ranking import top
 from tillroll.parallel import spread
 from tillroll.sources.scratch import stage, temporary_stages
 
-_WHOLE_BRANCH = "aggregate(tail.cents, earned, (total, cents) -> total + cents)"
+# The bulk baskets that hold an item or a set are the bits of one long, numbered by their rank from 1.
+_BULK_BITS = 63
 
 
 def high_utility_itemsets(lines: DataFrame, min_share: float, min_count: int = 1) -> DataFrame:
@@ -30,37 +36,59 @@ def high_utility_itemsets(lines: DataFrame, min_share: float, min_count: int = 1
     items do in the baskets that hold all of them, and there must be ``min_count`` such baskets.
     """
     with temporary_stages(lines.sparkSession) as keep:
-        entries = lines.groupBy("order_id", "item").agg(F.sum("cents").alias("cents"))
-        baskets = entries.groupBy("order_id").agg(
-            F.collect_list(F.struct("item", "cents")).alias("entries"), F.sum("cents").alias("whole")
-        )
-        baskets = stage(baskets)
-        total = baskets.agg(F.sum("whole")).first()[0] or 1
+        entries = _entries(lines, bulk_baskets=min(max(min_count - 1, 0), _BULK_BITS))
+        total = entries.agg(F.sum("cents")).first()[0] or 1
         least = max(math.ceil(total * as_fraction(min_share)), 1)
         is_promising = (F.col("support_count") >= min_count) & (F.col("anywhere") >= least)
+        singles = stage(_singles(entries).filter(is_promising))
+        branches = _stored(_roots(entries.filter("rank IS NULL"), singles))
 
-        entries = baskets.select("order_id", "whole", F.inline("entries"))
-        totals = ("count(*) AS support_count", "sum(cents) AS cents", "sum(whole) AS anywhere")
-        singles = stage(entries.groupBy("item").agg(*map(F.expr, totals)).filter(is_promising))
-        # Items that occur in little revenue come first, which keeps the tails behind the best sellers short.
-        in_order = F.expr("sort_array(collect_list(struct(anywhere, struct(item, cents) AS entry))).entry AS tail")
-        tails = lookup_join(entries, singles.select("item", "anywhere"), ["item"]).groupBy("order_id").agg(in_order)
-        branches = _stored(tails.selectExpr("slice(tail.item, 1, 0) AS prefix", "0L AS earned", "tail", "1L AS weight"))
-
-        found = [singles.select(F.array("item").alias("itemset"), "support_count", "cents")]
+        found = [singles.selectExpr("array(item) AS itemset", "support_count", "cents", "0L AS held_by")]
         while not branches.isEmpty():
             longer = _descend(branches)
             extensions = stage(_extend(longer).filter(is_promising))
-            found.append(extensions.select(F.array_append("prefix", F.col("item")), "support_count", "cents"))
+            found.append(extensions.selectExpr("array_append(prefix, item)", "support_count", "cents", "held_by"))
             branches = _stored(_prune(longer, extensions))
-        reached = reduce(DataFrame.union, found).filter(F.col("cents") >= least)
+        contenders = reduce(DataFrame.union, found).filter((F.col("cents") >= least) | (F.col("held_by") != 0))
+        reached = _with_bulk_revenue(contenders, singles).filter(F.col("cents") >= least)
         return keep(reached.withColumns({"itemset": F.sort_array("itemset"), "revenue_share": F.col("cents") / total}))
 
 
+def _entries(lines: DataFrame, bulk_baskets: int) -> DataFrame:
+    """The ``cents`` of each ``item`` of each basket, with the basket's ``whole`` value and, if it is bulk, ``rank``."""
+    entries = lines.groupBy("order_id", "item").agg(F.sum("cents").alias("cents"))
+    totals = ("collect_list(struct(item, cents)) AS entries", "sum(cents) AS whole", "count(*) AS size")
+    baskets = stage(entries.groupBy("order_id").agg(*map(F.expr, totals)))
+    largest = top(baskets.selectExpr("order_id AS bulk_id", "size"), [F.desc("size"), "bulk_id"], bulk_baskets)
+    marked = baskets.join(F.broadcast(largest.drop("size")), F.expr("order_id <=> bulk_id"), "left")
+    return marked.select("order_id", "whole", "rank", F.inline("entries"))
+
+
+def _singles(entries: DataFrame) -> DataFrame:
+    """Each item's totals over all baskets, and what it earns in each bulk basket that holds it."""
+    return entries.groupBy("item").agg(
+        F.expr("count(*) AS support_count"),
+        F.expr("sum(cents) AS cents"),
+        F.expr("sum(whole) AS anywhere"),
+        F.expr("coalesce(bit_or(shiftleft(1L, rank)), 0) AS holders"),
+        F.expr("sum(if(rank IS NULL, 0, cents)) AS bulk_cents"),
+        F.expr("collect_list(struct(rank, cents)) FILTER (WHERE rank IS NOT NULL) AS bulk_sales"),
+    )
+
+
+def _roots(entries: DataFrame, singles: DataFrame) -> DataFrame:
+    """A branch per basket. Items that occur in little revenue come first, so the tails of best sellers are short."""
+    known = lookup_join(entries, singles.select("item", "anywhere", "holders", "bulk_cents"), ["item"])
+    entry = F.struct("item", "cents", "holders", "bulk_cents").alias("entry")
+    tail = F.sort_array(F.collect_list(F.struct("anywhere", entry)))["entry"].alias("tail")
+    empty_prefix = ("slice(tail.item, 1, 0) AS prefix", "0L AS earned", "-1L AS held_by", "0L AS bulk_earned")
+    return known.groupBy("order_id").agg(tail).selectExpr(*empty_prefix, "tail", "1L AS weight")
+
+
 def _stored(branches: DataFrame) -> DataFrame:
     """Merge and store the branches that can still grow by two items."""
-    merged = branches.filter("size(tail) > 1").groupBy("prefix", "earned", "tail").agg(F.sum("weight").alias("weight"))
-    return spread(stage(merged), "prefix", "tail")
+    equal = branches.filter("size(tail) > 1").groupBy("prefix", "earned", "held_by", "bulk_earned", "tail")
+    return spread(stage(equal.agg(F.sum("weight").alias("weight"))), "prefix", "tail")
 
 
 def _descend(branches: DataFrame) -> DataFrame:
@@ -69,18 +97,28 @@ def _descend(branches: DataFrame) -> DataFrame:
     return heads.selectExpr(
         "array_append(prefix, head.item) AS prefix",
         "earned + head.cents AS earned",
+        "held_by & head.holders AS held_by",
+        "bulk_earned + head.bulk_cents AS bulk_earned",
         "slice(tail, place + 2, size(tail)) AS tail",
         "weight",
     )
 
 
 def _extend(branches: DataFrame) -> DataFrame:
-    """For each prefix and tail item, the baskets and revenue of the two together, and the bound for sets with both."""
-    entries = branches.withColumn("whole", F.expr(_WHOLE_BRANCH)).select("*", F.inline("tail"))
-    return entries.groupBy("prefix", "item").agg(
-        F.expr("sum(weight) AS support_count"),
-        F.expr("sum(weight * (earned + cents)) AS cents"),
-        F.expr("sum(weight * whole) AS anywhere"),
+    """For each prefix and tail item: their baskets, their revenue outside the bulk, and the bound for sets with both.
+
+    Such a set lies within one of the branches, so in the bulk it earns no more than the items of the best of them.
+    """
+    wholes = {"whole": _total("tail.cents", "earned"), "bulk_whole": _total("tail.bulk_cents", "bulk_earned")}
+    entries = branches.withColumns(wholes).select("*", F.inline("tail"))
+    return (
+        entries.withColumn("held_by", F.expr("held_by & holders"))
+        .groupBy("prefix", "item", "held_by")
+        .agg(
+            F.expr("sum(weight) + bit_count(held_by) AS support_count"),
+            F.expr("sum(weight * (earned + cents)) AS cents"),
+            F.expr("sum(weight * whole) + if(held_by = 0, 0, max(bulk_whole)) AS anywhere"),
+        )
     )
 
 
@@ -89,3 +127,16 @@ def _prune(branches: DataFrame, extensions: DataFrame) -> DataFrame:
     options = extensions.groupBy("prefix").agg(F.collect_list("item").alias("options")).filter("size(options) > 1")
     promising = lookup_join(branches, stage(options, compressed=False), ["prefix"])
     return promising.withColumn("tail", F.expr("filter(tail, entry -> array_contains(options, entry.item))"))
+
+
+def _with_bulk_revenue(itemsets: DataFrame, singles: DataFrame) -> DataFrame:
+    """Add to the ``cents`` of each set what it earns in the bulk baskets that it is ``held_by``."""
+    members = itemsets.withColumn("item", F.explode("itemset"))
+    sales = lookup_join(members, singles.select("item", "bulk_sales"), ["item"])
+    counted = F.expr("filter(bulk_sales, sale -> getbit(held_by, sale.rank) = 1).cents")
+    summed = sales.groupBy("itemset", "support_count", "cents").agg(F.sum(_total(counted, F.expr("0L"))).alias("more"))
+    return summed.selectExpr("itemset", "support_count", "cents + more AS cents")
+
+
+def _total(amounts: Column | str, start: Column | str) -> Column:
+    return F.aggregate(amounts, start, lambda total, cents: total + cents)
