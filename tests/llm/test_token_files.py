@@ -42,6 +42,13 @@ def test_documents_come_back_whole_and_in_order(spark, spread_out, encoder, ids_
     assert_same_rows(decoded, [(row[0], len(ids_of(row[1])), ids_of(row[1])) for row in rows])
 
 
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, spread_out, encoder, ids_of, tmp_path):
+    documents = spark.range(0, 4000, numPartitions=8).selectExpr("7L AS doc_id", "'the same old row' AS text")
+    tokens = [file.tokens for file in write_token_files(documents, str(tmp_path), encoder).collect()]
+    assert sum(tokens) == 4000 * len(ids_of("the same old row"))
+    assert max(tokens) <= sum(tokens) / 4
+
+
 def test_any_sequence_can_be_read_without_a_copy(spark, encoder, ids_of, tmp_path):
     repeats = TOKENS_PER_BATCH // 3 + 100
     stream = [*ids_of("one two three")[:-1] * repeats, END_ID]

@@ -50,7 +50,9 @@ def write_token_files(documents: DataFrame, folder: str, encoder: Encoder, seque
     make_folder(spark, folder)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
     texts = documents.select(doc_id(), whole_text()).withColumn("text_hash", F.xxhash64("text"))
-    ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
+    # The partition that a row comes from lets the ranges cut through the many copies of one row.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ranges = ranges.sortWithinPartitions(*order).select("doc_id", "text")
     layout = {"folder": full_uri(spark, folder), "encoder": encoder, "length": sequence_length}
     files = map_batches(ranges, _write_file, _MANIFEST_SCHEMA, **layout)
     files.write.options(**MARK_SUCCESS).parquet(child(folder, MANIFEST))
