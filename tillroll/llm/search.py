@@ -173,7 +173,15 @@ def _search(batches: Batches, query_files: Sequence[str], idf_files: Sequence[st
 
 
 def _read_blocks(files: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of fewer than twice ``rows``. Small files are pooled, since each block has a fixed cost in a shard."""
+    waiting = []
     for uri in files:
         file_system, path = fs.FileSystem.from_uri(uri)
         with pq.ParquetFile(path, filesystem=file_system) as file:
-            yield from file.iter_batches(rows, use_threads=False)
+            for batch in file.iter_batches(rows, use_threads=False):
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= rows:
+                    yield pa.concat_batches(waiting)
+                    waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)

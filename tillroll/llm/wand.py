@@ -131,11 +131,12 @@ class ShardSearcher:
         return map(partial(self._top_k, k), short_lists, by_query(in_long, long[in_long]), thresholds)
 
     def _top_k(self, k: int, short: np.ndarray, long: np.ndarray, threshold: int) -> Hits:
-        postings = np.frombuffer(b"".join(self._short_lists[short].tolist()), np.int64)
-        scores = np.zeros(self._size, np.int64)
-        np.add.at(scores, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
+        postings = np.frombuffer(bytearray().join(self._short_lists[short].tolist()), np.int64)
+        scores, documents = np.zeros(self._size, np.int64), postings & (1 << self._document_bits) - 1
+        np.add.at(scores, documents, np.right_shift(postings, self._document_bits, out=postings))
         long_bounds = np.add.reduce(self._block_maxima.take(long, axis=0), dtype=self._block_maxima.dtype) * self._step
-        bounds = scores + long_bounds.repeat(BLOCK_DOCUMENTS)
+        bounds = long_bounds.repeat(BLOCK_DOCUMENTS)
+        bounds += scores
 
         (pivots,) = (bounds >= threshold).nonzero()
         best, batch = pivots[:0], max(FIRST_BATCH, k)
