@@ -31,6 +31,12 @@ def test_encoding_equals_the_library_on_whole_texts(spark, monkeypatch, file, ca
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_words_that_hold_the_separator_are_encoded_like_any_other(encoder, ids_of):
+    texts = ["tea \x01 milk\x01 \x01\x01 \x01oat", " ".join(f"word{number}" for number in range(1000))]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
 @pytest.mark.parametrize("rows, length", [(ODD_ROWS, 64), (ODD_ROWS[:5], 1), ([(1, None)], 8), ([], 8)])
 def test_documents_come_back_whole_and_in_order(spark, spread_out, encoder, ids_of, tmp_path, rows, length):
     folder = str(tmp_path / "token files")

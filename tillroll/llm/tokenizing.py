@@ -22,6 +22,9 @@ DEFAULT_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 CACHED_WORDS = 1_000_000
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_TEXT = 256
+# A control character that words seldom hold. It marks their ends where many are encoded as one text.
+_SEPARATOR = " \x01 "
 _SPACING_PROBE = " One  two's,\tthree\n\n45 (six) "
 
 
@@ -65,6 +68,7 @@ class _CachingTokenizer:
         self._words, self._word_ids = pa.array([], pa.string()), self._encode_each([])
         whole, apart = (self._encode_each(texts).values for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
         self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None)) and whole == apart
+        self._separator_ids = self._encode_each([_SEPARATOR]).values.to_numpy()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
@@ -82,12 +86,22 @@ class _CachingTokenizer:
         entries[places[known]] = known
         new_words = vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
-        new_ids = self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist())
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
+        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        runs = (spelled[start : start + _WORDS_PER_TEXT] for start in range(0, len(spelled), _WORDS_PER_TEXT))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, runs)])
         if len(word_ids) <= CACHED_WORDS:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(entries)
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word, cut from those of one text, which costs half as much as a text per word."""
+        (encoding,) = self._tokenizer.encode_batch_fast([_SEPARATOR.join([*words, ""])], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        ends = np.flatnonzero(ids == self._separator_ids) if len(self._separator_ids) == 1 else ()
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids, lengths = [np.empty(0, self._id_type)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
