@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, cluttered, documents_of, nulls_last, stored_rows
@@ -76,6 +77,17 @@ def test_many_queries_are_answered_in_passes_with_the_same_hits(spark, monkeypat
     assert len(pass_sizes) == 3 and sum(pass_sizes) == len(queries)
 
 
+def test_the_shards_of_one_task_are_stored_and_read_one_at_a_time(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 300})
+    rows = [(number, " ".join(f"w{number * 40 + word}" for word in range(50))) for number in range(1200)]
+    rows[700] = 700, "w7 " * 70_000
+    index = SearchIndex.build(documents_of(spark, rows, 1), str(tmp_path / "index"), shard_postings=15_000)
+    (stored,) = map(pq.read_metadata, (tmp_path / "index").glob("*.parquet"))
+    assert stored.num_row_groups == stored.num_rows == 4
+    queries = [(1, "w7 w47000"), (2, rows[290][1])]
+    assert_same_hits(rows_of(index.search(queries_of(spark, queries), k1=2)), by_scoring_all(rows, queries, 10, 2))
+
+
 def test_a_search_for_no_hits_is_refused(spark):
     with pytest.raises(ValueError, match="at least one hit"):
         SearchIndex.build(documents_of(spark, [(1, "tea")])).search(queries_of(spark, [(1, "tea")]), k=0)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +39,24 @@ WAVE_GROWTH = 8
 
 _SHARD_SCHEMA = (
     "doc_count bigint, term_count bigint, doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, "
-    "list_lengths array<int>, documents array<int>, frequencies array<int>"
+    "list_lengths array<int>, documents binary, frequencies binary"
 )
+# Postings are stored as bytes, since Spark's reader takes some 30 bytes of heap for each element of an array.
+_POSTINGS = ("documents", "frequencies")
+# Parquet is written and read a row group at a time, and by default no group ends before its hundredth row.
+_SHARD_BY_SHARD = {
+    "parquet.block.size": 2**16,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 _HIT_SCHEMA = "query bigint, doc_id bigint, units bigint"
 _RESULT_SCHEMA = "query_id bigint, rank int, doc_id bigint, score double"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An inverted index, stored as Parquet with one row per shard."""
+    """An inverted index, stored as Parquet with one row per shard. A task holds one at a time, however many it has."""
 
     shards: DataFrame
 
@@ -60,7 +69,7 @@ class SearchIndex:
         """
         path = path or scratch_folder(documents.sparkSession)
         shards = map_batches(documents.select(doc_id(), whole_text()), _invert, _SHARD_SCHEMA, limit=shard_postings)
-        shards.withColumn("split", F.spark_partition_id()).write.parquet(path)
+        shards.withColumn("split", F.spark_partition_id()).write.options(**_SHARD_BY_SHARD).parquet(path)
         return cls.open(documents.sparkSession, path)
 
     @classmethod
@@ -141,9 +150,22 @@ def _invert(batches: Batches, limit: int) -> Batches:
 
 
 def _as_row(shard: Shard, doc_ids: pa.Array) -> pa.RecordBatch:
-    arrays = {"doc_ids": doc_ids, **vars(shard)}
-    lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-    return pa.record_batch({"doc_count": [len(doc_ids)], "term_count": [shard.lengths.sum()], **lists})
+    row = {"doc_count": [len(doc_ids)], "term_count": [shard.lengths.sum()]}
+    for name, values in {"doc_ids": doc_ids, **vars(shard)}.items():
+        if name in _POSTINGS:
+            row[name] = [values.astype(f"<u{np.min_scalar_type(values.max(initial=0)).itemsize}").tobytes()]
+        else:
+            row[name] = pa.ListArray.from_arrays([0, len(values)], values)
+    return pa.record_batch(row)
+
+
+def _as_shard(row: pa.RecordBatch) -> Shard:
+    arrays = {name: row[name].flatten().to_numpy() for name in ("lengths", "terms", "list_lengths")}
+    count = int(arrays["list_lengths"].sum())
+    for name in _POSTINGS:
+        packed = row[name][0].as_buffer()
+        arrays[name] = np.frombuffer(packed, f"<u{len(packed) // count}") if count else np.zeros(0, np.uint8)
+    return Shard(**arrays)
 
 
 def _query_terms(batches: Batches) -> Batches:
@@ -153,23 +175,29 @@ def _query_terms(batches: Batches) -> Batches:
         yield pa.record_batch({"query_id": step["query_id"], "terms": terms})
 
 
-def _search(batches: Batches, query_files: Sequence[str], idf_files: Sequence[str], k: int, **bm25: float) -> Batches:
+def _search(batches: Batches, **scoring) -> Batches:
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        shard = Shard(*(row[field.name].flatten().to_numpy() for field in fields(Shard)))
-        doc_ids, idf = row["doc_ids"].flatten(), np.zeros(len(shard.terms))
-        for block in _read_blocks(idf_files, 2**16):
-            found, places = find_sorted(shard.terms, block["term"].to_numpy())
-            idf[places] = block["idf"].to_numpy()[found]
-        searcher = ShardSearcher(shard, idf, tie_order=pc.rank(doc_ids).to_numpy(), **bm25)
-        for block in _read_blocks(query_files, QUERIES_PER_BLOCK):
-            hits, units = zip(*searcher.search(block["terms"], k, block["threshold"].to_pylist()))
-            yield pa.record_batch(
-                {
-                    "query": np.repeat(block["query"].to_numpy(), list(map(len, hits))),
-                    "doc_id": doc_ids.take(np.concatenate(hits)),
-                    "units": np.concatenate(units).astype(np.int64),
-                }
-            )
+        yield from _search_shard(_as_shard(row), row["doc_ids"].flatten(), **scoring)
+        pa.default_memory_pool().release_unused()
+
+
+def _search_shard(
+    shard: Shard, doc_ids: pa.Array, query_files: Sequence[str], idf_files: Sequence[str], k: int, **bm25: float
+) -> Batches:
+    idf = np.zeros(len(shard.terms))
+    for block in _read_blocks(idf_files, 2**16):
+        found, places = find_sorted(shard.terms, block["term"].to_numpy())
+        idf[places] = block["idf"].to_numpy()[found]
+    searcher = ShardSearcher(shard, idf, tie_order=pc.rank(doc_ids).to_numpy(), **bm25)
+    for block in _read_blocks(query_files, QUERIES_PER_BLOCK):
+        hits, units = zip(*searcher.search(block["terms"], k, block["threshold"].to_pylist()))
+        yield pa.record_batch(
+            {
+                "query": np.repeat(block["query"].to_numpy(), list(map(len, hits))),
+                "doc_id": doc_ids.take(np.concatenate(hits)),
+                "units": np.concatenate(units).astype(np.int64),
+            }
+        )
 
 
 def _read_blocks(files: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:

@@ -95,8 +95,10 @@ class ShardSearcher:
         in_asked, sizes = np.repeat(asked, shard.list_lengths), shard.list_lengths[asked]
         documents, frequencies = shard.documents[in_asked], shard.frequencies[in_asked]
         norms = k1 * (1 - b + b * shard.lengths / mean_length)
-        saturation = frequencies * (k1 + 1) / (frequencies + norms[documents])
-        impacts = np.ceil(np.repeat(idf[asked] / SCORE_UNIT, sizes) * saturation).astype(np.int64)
+        impacts = frequencies * (k1 + 1.0)
+        impacts /= norms[documents] + frequencies
+        impacts *= np.repeat(idf[asked] / SCORE_UNIT, sizes)
+        impacts = np.ceil(impacts, out=impacts).astype(np.int64)
         self._terms, self._tie_order, self.scored = pa.array(shard.terms[asked]), tie_order, 0
         blocks = -(-len(shard.lengths) // BLOCK_DOCUMENTS)
         self._size = blocks * BLOCK_DOCUMENTS
@@ -114,7 +116,7 @@ class ShardSearcher:
         self._block_maxima = np.ascontiguousarray(steps.T, np.min_scalar_type(steps.sum(axis=1).max()))
         # Short lists are byte strings, which are the quickest thing to join by the hundred.
         self._document_bits = self._size.bit_length()
-        postings = (impacts << self._document_bits | documents)[~in_long]
+        postings = impacts[~in_long] << self._document_bits | documents[~in_long]
         self._short_lists = _cut(postings.tobytes(), offsets_of(np.where(is_long, 0, sizes)) * postings.itemsize)
 
     def search(self, queries: pa.ListArray, k: int, thresholds: Iterable[int]) -> Iterator[Hits]:
