@@ -10,6 +10,7 @@ import pytest
 from tests import by_hand
 from tests.support import assert_same_rows, write_shop
 from tillroll.operators import sequences, utility
+from tillroll.operators.itemsets import Support
 from tillroll.plans import patterns
 
 
@@ -111,3 +112,21 @@ def test_sequences_equal_following_every_pattern(spark, tmp_path, monkeypatch, l
 @pytest.mark.parametrize("folder", ["corner_shop", "empty_shop"])
 def test_too_few_customers_follow_no_pattern(spark, request, folder):
     assert patterns.purchase_sequences(spark, request.getfixturevalue(folder)).isEmpty()
+
+
+def test_a_name_that_all_keep_buying_is_counted_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "LOCAL_ENTRIES", 1000)
+    monkeypatch.setattr(sequences, "LOCAL_CANDIDATES", 1)
+    sizes = set()
+
+    def measuring(blocks, *arguments, count_followers=sequences._count_followers):
+        sizes.add(tuple(blocks.selectExpr("sum(length(places)) DIV 4", "max(length(places)) DIV 4").first()))
+        return count_followers(blocks, *arguments)
+
+    monkeypatch.setattr(sequences, "_count_followers", measuring)
+    steps = "explode(sequence(1, if(id = 0, 200, 2 + id % 2))) AS step"
+    purchases = spark.range(2000).selectExpr("id AS user_id", steps, "'tea' AS product_name")
+    expected = [([["tea"]] * length, count, count / 2000) for length, count in ((1, 2000), (2, 2000), (3, 1001))]
+    assert_same_rows(sequences.frequent_sequences(purchases, Support(0.1)), expected)
+    ((stored, largest),) = sizes
+    assert stored == purchases.count() and largest < 1500

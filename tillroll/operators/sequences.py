@@ -1,19 +1,34 @@
-"""Sequential patterns: what customers buy in one order, and then in later ones."""
+"""Sequential patterns: what customers buy in one order, and then in later ones.
+
+Customers are dealt into blocks once, and stay there. Patterns grow by one name in each pass: every block counts the
+candidates among its own customers, on bitmaps with a bit per basket (Ayres et al., 2002), and only partial counts are
+shuffled. So the work is the number of candidates times the number of baskets, and nothing is copied per pattern.
+
+While it grows, a pattern is a list of ``codes``: the numbers of its names from 1, rising within each set, and negative
+for a name that joins the set of the one before.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+import math
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.itemsets import Support
 from tillroll.operators.joins import lookup_join
-from tillroll.parallel import shuffle_partitions
 from tillroll.sources.scratch import small_table, stage, temporary_stages
 
-# PrefixSpan extends a prefix on the whole cluster until what follows it has at most this many entries.
+# A block of customers has about this many purchases, and meets at most about this many candidates at once.
 LOCAL_ENTRIES = 500_000
-_ANY_LENGTH = 2**31 - 1
+LOCAL_CANDIDATES = 1_000_000
+
+_BITMAP_BYTES = 64 * 2**20
+_BLOCK_SCHEMA = "width bigint, items array<bigint>, starts array<bigint>, places binary"
 
 
 def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
@@ -26,21 +41,109 @@ def frequent_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     """
     spark = purchases.sparkSession
     with temporary_stages(spark) as keep:
-        distinct = stage(purchases.select("user_id", "step", "product_name").dropna().distinct())
-        everyone = distinct.agg(F.count_distinct("user_id").alias("basket_count"))
+        known = stage(purchases.select("user_id", "step", "product_name").dropna())
+        everyone = known.agg(F.count_distinct("user_id").alias("basket_count"))
         customers, min_count = everyone.select("basket_count", support.min_count()).first()
-        buyers = distinct.groupBy("product_name").agg(F.count_distinct("user_id").alias("buyers"))
-        frequent = lookup_join(distinct, stage(buyers.filter(F.col("buyers") >= min_count)), ["product_name"])
-        baskets = frequent.groupBy("user_id", "step").agg(F.collect_list("product_name").alias("names"))
-        in_order = F.sort_array(F.collect_list(F.struct("step", "names")))["names"]
-        sequences = stage(baskets.groupBy("user_id").agg(in_order.alias("sequence")))
-        left = sequences.count()
-        if not left:
+        is_frequent = F.col("customer_count") >= min_count
+        per_buyer = known.groupBy("product_name", "user_id").count().groupBy("product_name")
+        buyers = per_buyer.agg(F.count("*").alias("customer_count"), F.sum("count").alias("entries"))
+        names = stage(buyers.filter(is_frequent).withColumn("item", F.monotonically_increasing_id() + 1))
+        name_count, entries = names.agg(F.count("*"), F.sum("entries")).first()
+        if not name_count:
             return small_table(spark, [], "pattern array<array<string>>, customer_count bigint, support double")
-        # MLlib rounds its threshold up, so half a customer less makes it land on the exact count.
-        share = (min_count - 0.5) / left
-        miner = PrefixSpan(minSupport=share, maxPatternLength=_ANY_LENGTH, maxLocalProjDBSize=LOCAL_ENTRIES)
-        found = miner.findFrequentSequentialPatterns(sequences.repartition(shuffle_partitions(spark), "user_id"))
-        pattern = F.transform("sequence", lambda names: F.sort_array(names)).alias("pattern")
-        count = F.col("freq")
-        return keep(found.select(pattern, count.alias("customer_count"), (count / customers).alias("support")))
+        numbered = lookup_join(known, names, ["product_name"]).select("user_id", "step", "item").distinct()
+        blocks = stage(_in_blocks(numbered, math.ceil(entries / LOCAL_ENTRIES)))
+
+        levels = [names.select(F.array("item").alias("codes"), "customer_count")]
+        while found := levels[-1].count():
+            chunks = math.ceil(found * 2 * name_count / LOCAL_CANDIDATES)
+            counts = _count_followers(blocks, _candidates(levels[-1], len(levels)), chunks)
+            levels.append(stage(counts.filter(is_frequent)))
+        named = _spell(reduce(DataFrame.union, levels), names.select("item", "product_name"))
+        return keep(named.withColumn("support", F.col("customer_count") / customers))
+
+
+def _in_blocks(purchases: DataFrame, count: int) -> DataFrame:
+    """One row per block of customers, with the ``places`` of the baskets that hold each of its ``items``.
+
+    A customer's baskets have consecutive places, and the place after their last is left free.
+    """
+
+    def lay_out(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("user_id", "ascending"), ("step", "ascending")])
+        users, steps, items = (block[name].to_numpy() for name in ("user_id", "step", "item"))
+        places = np.append(0, np.cumsum(np.where(users[1:] != users[:-1], 2, steps[1:] != steps[:-1])))
+        by_item = np.argsort(items, kind="stable")
+        items, starts = np.unique(items[by_item], return_index=True)
+        packed = places[by_item].astype("<u4").tobytes()
+        return pa.table({"width": [places[-1] + 2], "items": [items], "starts": [starts], "places": [packed]})
+
+    dealt = purchases.withColumn("block", F.pmod(F.hash("user_id"), F.lit(count))).repartitionById(count, "block")
+    return dealt.groupBy("block").applyInArrow(lay_out, _BLOCK_SCHEMA)
+
+
+def _candidates(level: DataFrame, length: int) -> DataFrame:
+    """The ``options`` for each frequent pattern's next code: those that are frequent after all but its first name."""
+    ends = level.groupBy(F.slice("codes", 1, length - 1).alias("stem"))
+    ends = ends.agg(F.collect_list(F.element_at("codes", -1)).alias("options"))
+    stem = F.expr(f"transform(slice(codes, 2, {length}), (code, place) -> if(place = 0, abs(code), code)) AS stem")
+    patterns = level.select("codes", stem)
+    if length > 1:
+        return patterns.join(ends, "stem")
+    in_same_set = F.expr("transform(filter(options, item -> item > codes[0]), item -> -item)")
+    return patterns.join(F.broadcast(ends), "stem").withColumn("options", F.concat("options", in_same_set))
+
+
+def _count_followers(blocks: DataFrame, candidates: DataFrame, chunks: int) -> DataFrame:
+    """The ``codes`` and ``customer_count`` of every candidate. The tasks are closures, so workers import nothing."""
+
+    def count_in_block(row: pa.RecordBatch) -> pa.RecordBatch:
+        width, items, starts, packed = (row[name][0].as_py() for name in ("width", "items", "starts", "places"))
+        places = np.frombuffer(packed, "<u4")
+        places_of = dict(zip(items, np.split(places, starts[1:])))
+
+        def bitmap(marked: np.ndarray) -> int:
+            bits = np.zeros(width, bool)
+            bits[marked] = True
+            return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+        @lru_cache(8 * _BITMAP_BYTES // width)
+        def holding(item: int) -> int:
+            return bitmap(places_of[item]) if item in places_of else 0
+
+        baskets, counts = bitmap(places), []
+        free = (1 << width) - 1 - baskets
+        patterns, options = row["candidates"].flatten().flatten()
+        # Adding all baskets to some of them starts a carry at each customer's first marked one. It runs through their
+        # later baskets and comes to rest in their free place, where it stands for that customer.
+        for codes, next_codes in zip(patterns.to_pylist(), options):
+            ends, later = 0, baskets
+            for code in codes:
+                ends = (later if code > 0 else ends) & holding(abs(code))
+                later = (ends + baskets) ^ ends ^ baskets
+            grown = ((later if code > 0 else ends) & holding(abs(code)) for code in next_codes.as_py())
+            counts.append([((marked + baskets) & free).bit_count() for marked in grown])
+        return pa.record_batch({"codes": patterns, "options": options, "counts": counts})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_in_block(batch.slice(number, 1)) for batch in batches for number in range(len(batch)))
+
+    listed = candidates.groupBy(F.pmod(F.hash("codes"), F.lit(chunks)))
+    listed = listed.agg(F.collect_list(F.struct("codes", "options")).alias("candidates")).select("candidates")
+    return (
+        blocks.crossJoin(F.broadcast(listed) if chunks == 1 else stage(listed).hint("shuffle_replicate_nl"))
+        .mapInArrow(count, "codes array<bigint>, options array<bigint>, counts array<bigint>")
+        .select("codes", F.inline(F.arrays_zip("options", "counts")))
+        .groupBy(F.concat("codes", F.array("options")).alias("codes"))
+        .agg(F.sum("counts").alias("customer_count"))
+    )
+
+
+def _spell(found: DataFrame, names: DataFrame) -> DataFrame:
+    """Turn ``codes`` into the ``pattern`` of sorted name sets."""
+    members = found.select("*", F.posexplode("codes").alias("place", "code")).withColumn("item", F.abs("code"))
+    step = F.expr("size(filter(slice(codes, 1, place + 1), earlier -> earlier > 0))")
+    sets = lookup_join(members.withColumn("step", step), names, ["item"]).groupBy(*found.columns, "step")
+    sets = sets.agg(F.sort_array(F.collect_list("product_name")).alias("names"))
+    pattern = F.sort_array(F.collect_list(F.struct("step", "names")))["names"].alias("pattern")
+    return sets.groupBy(*found.columns).agg(pattern).select("pattern", "customer_count")
