@@ -1,11 +1,14 @@
 """Corner cases of the rule reviews that the generated shops do not reach."""
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
-from tillroll.operators import consensus, rule_review, scenarios
+from tests.support import assert_same_rows, write_shop
+from tillroll.operators import consensus, joins, rule_review, scenarios
+from tillroll.plans import rule_review as review_jobs
 from tillroll.sources.schemas import SOURCE_TABLES, ddl
 from tillroll.sources.scratch import small_table
 
@@ -94,3 +97,23 @@ def test_every_rule_meets_every_scenario_once_and_gaps_take_defaults(spark, spre
         scenarios.weigh_promotions(rules, planned).select("rule", "scenario_id", "targeted_roi"),
         [("a", 0, 2.0), *(("a", number, -800.0) for number in range(1, 40)), *nothing],
     )
+
+
+@pytest.fixture
+def repetitive_rules(tmp_path, configure, monkeypatch):
+    """40 rules made redundant by 780 more, whose files are far smaller than their rows. No large broadcast passes."""
+    limit, names = 2**17, [f"{number:02} {'tea ' * 100}" for number in range(40)]
+    configure({joins.BROADCAST_LIMIT_SETTING: limit})
+
+    def within_limit(table, broadcast=F.broadcast):
+        assert table.toArrow().nbytes <= limit
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", within_limit)
+    sides = [*combinations(names, 1), *combinations(names, 2)]
+    rules = [(rule_id, str(list(side)), "['milk']", 0.1, 0.5, 2.0) for rule_id, side in enumerate(sides)]
+    return write_shop(tmp_path / "shop", saved_rules=rules)
+
+
+def test_rules_that_only_look_small_are_pruned_without_a_broadcast(spark, repetitive_rules):
+    assert_same_rows(review_jobs.pruned_rules(spark, repetitive_rules).select("rule_id"), zip(range(40, 820)))

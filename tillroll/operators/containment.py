@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, lookup_join
+from tillroll.operators.joins import broadcast_if_small, measured_join
 from tillroll.sources.scratch import stage
 
 _GRAM = 4
@@ -26,16 +26,16 @@ def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by:
     members = parts.withColumn("_element", F.explode(part))
     usage = members.groupBy(*by, "_element").agg(F.count("*").alias("_uses"))
     filed = stage(
-        lookup_join(members, usage, [*by, "_element"])
+        measured_join(members, usage, [*by, "_element"])
         .groupBy(*parts.columns)
         .agg(F.expr("sort_array(collect_list(struct(_uses, _element)))._element AS _rarest"))
         .selectExpr(*parts.columns, "_rarest[0] AS _first", "coalesce(get(_rarest, 1), _rarest[0]) AS _second")
     )
     partners = filed.groupBy(*by, "_first").agg(F.collect_set("_second").alias("_partners"))
-    firsts = lookup_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
+    firsts = measured_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
     seconds = firsts.withColumn("_second", F.explode(F.array_intersect("_partners", whole))).drop("_partners")
     return (
-        lookup_join(seconds, filed, [*by, "_first", "_second"])
+        measured_join(seconds, filed, [*by, "_first", "_second"])
         .filter(f"size({part}) <= 2 OR size(array_except({part}, {whole})) = 0")
         .drop("_first", "_second")
     )

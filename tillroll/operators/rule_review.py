@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.exact import is_finite
 from tillroll.functions.text import is_name_set, parse_name_set
 from tillroll.operators.containment import join_subsets
-from tillroll.operators.joins import broadcast_if_small, salted_join
+from tillroll.operators.joins import broadcast_if_small, measured_join
 from tillroll.operators.ranking import top, top_per_group, with_preceding, with_rank
 from tillroll.operators.rules import FIGURES, SIDES, with_labels, with_lengths
 from tillroll.operators.statistics import quantiles, value_counts
@@ -151,7 +151,7 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
         .groupBy(F.col(flagged).alias("antecedents"), "consequents")
         .agg(F.max(f"{prefer}_best").alias("rival"))
     )
-    return salted_join(rules, rivals, SIDES, "left").selectExpr(
+    return measured_join(rules, rivals, SIDES, "left").selectExpr(
         *rules.columns, "coalesce(rival >= confidence, false) AS is_redundant"
     )
 
