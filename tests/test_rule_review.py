@@ -117,3 +117,8 @@ def repetitive_rules(tmp_path, configure, monkeypatch):
 
 def test_rules_that_only_look_small_are_pruned_without_a_broadcast(spark, repetitive_rules):
     assert_same_rows(review_jobs.pruned_rules(spark, repetitive_rules).select("rule_id"), zip(range(40, 820)))
+
+
+def test_redundancy_among_short_rules_is_counted_without_a_search(spark, repetitive_rules, monkeypatch):
+    monkeypatch.delattr(rule_review, "join_subsets")
+    assert_same_rows(review_jobs.redundancy_counts(spark, repetitive_rules), [(True, 40), (False, 780)])

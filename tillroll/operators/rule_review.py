@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import is_finite
+from tillroll.functions.sets import subset, subset_masks
 from tillroll.functions.text import is_name_set, parse_name_set
 from tillroll.operators.containment import join_subsets
 from tillroll.operators.joins import broadcast_if_small, measured_join
@@ -43,6 +44,9 @@ SCORES = {
 STRENGTH_CLASSES = (("Very Strong", 0.7, 1.8), ("Strong", 0.5, 1.4), ("Moderate", 0.3, 1.2))
 WEAKEST_CLASS = "Weak"
 
+# Up to this many antecedents, listing all their subsets is cheaper than searching for those that are rules.
+_SHORT_SIDE = 4
+
 # A mean of doubles can miss a value that equals it by this relative amount.
 _SUMMING_ERROR = 1e-13
 
@@ -144,13 +148,21 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
     def as_role(role: str) -> DataFrame:
         return distinct.selectExpr(f"antecedents AS {role}", "consequents", f"best AS {role}_best")
 
-    specific = as_role("specific").filter("size(specific) > 1")
-    nested = join_subsets(as_role("general"), "general", specific, "specific", by=["consequents"])
-    rivals = (
-        nested.filter("size(general) < size(specific)")
-        .groupBy(F.col(flagged).alias("antecedents"), "consequents")
-        .agg(F.max(f"{prefer}_best").alias("rival"))
-    )
+    general, specific = as_role("general"), as_role("specific")
+    masks = F.explode(subset_masks("specific", proper=True))
+    nested = specific.filter(F.size("specific").between(2, _SHORT_SIDE)).withColumn("mask", masks)
+    nested = nested.withColumn("general", subset("specific", "mask")).drop("mask")
+    if prefer == "general":
+        nested = measured_join(nested, general, ["general", "consequents"])
+    long = specific.filter(F.size("specific") > _SHORT_SIDE)
+    if not long.isEmpty():
+        long = stage(long)
+        names = long.select("consequents", F.explode("specific").alias("name")).distinct()
+        related = measured_join(general.withColumn("name", F.get("general", 0)), names, names.columns).drop("name")
+        within = join_subsets(stage(related), "general", long, "specific", by=["consequents"])
+        nested = nested.union(within.filter("size(general) < size(specific)").select(*nested.columns))
+    by_rule = nested.groupBy(F.col(flagged).alias("antecedents"), "consequents")
+    rivals = by_rule.agg(F.max(f"{prefer}_best").alias("rival"))
     return measured_join(rules, rivals, SIDES, "left").selectExpr(
         *rules.columns, "coalesce(rival >= confidence, false) AS is_redundant"
     )
