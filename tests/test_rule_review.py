@@ -122,3 +122,8 @@ def test_rules_that_only_look_small_are_pruned_without_a_broadcast(spark, repeti
 def test_redundancy_among_short_rules_is_counted_without_a_search(spark, repetitive_rules, monkeypatch):
     monkeypatch.delattr(rule_review, "join_subsets")
     assert_same_rows(review_jobs.redundancy_counts(spark, repetitive_rules), [(True, 40), (False, 780)])
+
+
+def test_rules_that_only_look_small_are_flagged_without_a_broadcast(spark, repetitive_rules):
+    flagged = review_jobs.redundant_rules(spark, repetitive_rules).select("rule_id", "is_redundant")
+    assert_same_rows(flagged, [(rule_id, rule_id < 40) for rule_id in range(820)])
