@@ -13,7 +13,9 @@ from tillroll.sources.scratch import stage
 _GRAM = 4
 
 
-def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by: Sequence[str] = ()) -> DataFrame:
+def join_subsets(
+    parts: DataFrame, part: str, wholes: DataFrame, whole: str, by: Sequence[str] = (), keep_whole: bool = True
+) -> DataFrame:
     """Inner join where every element of the array ``part`` is in the array ``whole`` and ``by`` are equal.
 
     Arrays hold no nulls or repeats, parts are not empty, and the rows of ``parts`` are distinct.
@@ -21,7 +23,8 @@ def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by:
     Each part is filed under its two rarest elements, so a best seller that a third of all rows hold is seldom what
     they are matched on, and is salted where it is. A whole looks up its elements, learns which second elements go with
     each, and goes on only with those it holds. With n elements in all parts, no such list is longer than the square
-    root of n.
+    root of n. Without ``keep_whole`` the result lacks that array, and a whole's pairs take along only those of its
+    elements that a longer part could still ask for.
     """
     members = parts.withColumn("_element", F.explode(part))
     usage = members.groupBy(*by, "_element").agg(F.count("*").alias("_uses"))
@@ -29,15 +32,27 @@ def join_subsets(parts: DataFrame, part: str, wholes: DataFrame, whole: str, by:
         measured_join(members, usage, [*by, "_element"])
         .groupBy(*parts.columns)
         .agg(F.expr("sort_array(collect_list(struct(_uses, _element)))._element AS _rarest"))
-        .selectExpr(*parts.columns, "_rarest[0] AS _first", "coalesce(get(_rarest, 1), _rarest[0]) AS _second")
+        .selectExpr(
+            *parts.columns,
+            "_rarest[0] AS _first",
+            "coalesce(get(_rarest, 1), _rarest[0]) AS _second",
+            "slice(_rarest, 3, size(_rarest)) AS _rest",
+        )
+    )
+    uses = filed.select(*by, "_first", "_second", F.explode_outer("_rest").alias("_other"))
+    partners = uses.groupBy(*by, "_first").agg(
+        F.collect_set("_second").alias("_partners"), F.collect_set("_other").alias("_others")
+    )
+    seconds = (
+        measured_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
+        .withColumn("_others", F.array_intersect("_others", whole))
+        .withColumn("_second", F.explode(F.array_intersect("_partners", whole)))
+        .drop("_partners", *([] if keep_whole else [whole]))
     )
-    partners = filed.groupBy(*by, "_first").agg(F.collect_set("_second").alias("_partners"))
-    firsts = measured_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
-    seconds = firsts.withColumn("_second", F.explode(F.array_intersect("_partners", whole))).drop("_partners")
     return (
         measured_join(seconds, filed, [*by, "_first", "_second"])
-        .filter(f"size({part}) <= 2 OR size(array_except({part}, {whole})) = 0")
-        .drop("_first", "_second")
+        .filter("size(_rest) = 0 OR size(array_except(_rest, _others)) = 0")
+        .drop("_first", "_second", "_rest", "_others")
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.best_sellers import BestSellers
 from tillroll.operators.containment import join_subsets, join_substrings
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import lookup_join, measured_join
 from tillroll.operators.offers import Picker, as_suggestions, offer
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import top_per_group, with_rank
 from tillroll.operators.rules import PAIR, best_per_antecedent
 from tillroll.operators.spelling import cart_terms, resolve_terms
 from tillroll.sources.scratch import stage
@@ -142,12 +142,32 @@ def triggered_pairs(carts: DataFrame, ranked: DataFrame, top_k: int = DEFAULT_TO
 def triggered_rules(carts: DataFrame, rules: DataFrame, top_k: int = 3) -> DataFrame:
     """For each cart, the ``top_k`` most confident rules of any size whose antecedents it holds in full.
 
-    Only the best ``top_k`` rules of each antecedent set can win anywhere, so only these meet the carts.
+    Only the best ``top_k`` rules of each antecedent set can win anywhere, and of these only the ones that are not
+    beaten by ``top_k`` rules of a single one of their names. They meet the carts as numbers, and only the winners get
+    their columns back.
     """
     order = [F.desc("confidence"), "rule_id"]
-    contenders = stage(top_per_group(rules, ["antecedents"], order, top_k).drop("rank"))
-    matches = join_subsets(contenders, "antecedents", _once_each(carts), "cart")
-    return top_per_group(matches.drop("cart"), ["cart_id"], order, top_k)
+    best = top_per_group(rules, ["antecedents"], order, top_k).drop("rank").distinct()
+    contenders = with_rank(best, "_number", order)
+    members = contenders.selectExpr("_number", "size(antecedents) = 1 AS alone", "explode(antecedents) AS name")
+    bar = F.when(F.count_if("alone") == top_k, F.expr("max(_number) FILTER (WHERE alone)")).alias("bar")
+    names = stage(members.groupBy("name").agg(bar).withColumn("item", F.monotonically_increasing_id()))
+    hopefuls = stage(
+        measured_join(members, names, ["name"])
+        .groupBy("_number")
+        .agg(F.sort_array(F.collect_list("item")).alias("needed"), F.min("bar").alias("bar"))
+        .filter("bar IS NULL OR _number <= bar")
+        .groupBy("needed")
+        .agg(F.collect_list("_number").alias("numbers"))
+    )
+
+    items = _once_each(carts).select("cart_id", F.explode("cart").alias("name"))
+    held = measured_join(items, names, ["name"]).groupBy("cart_id").agg(F.collect_list("item").alias("cart"))
+    matches = join_subsets(hopefuls, "needed", stage(held), "cart", keep_whole=False)
+    each_number = F.explode("numbers").alias("_number")
+    winners = stage(top_per_group(matches.select("cart_id", each_number), ["cart_id"], ["_number"], top_k))
+    described = contenders.join(winners.select("_number").distinct().hint("merge"), "_number")
+    return measured_join(winners, described, ["_number"]).select("cart_id", *rules.columns, "rank")
 
 
 def _once_each(carts: DataFrame) -> DataFrame:
