@@ -2,11 +2,12 @@
 
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import shops
-from tests.support import assert_same_rows, rows_of, run_sql, write_shop
-from tillroll.plans import merchandising, merchandising_sql, refresh, refresh_sql, segmentation
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_shop
+from tillroll.plans import customers, ingestion, merchandising, merchandising_sql, refresh, refresh_sql, segmentation
 from tillroll.sources.artifacts import BUSINESS_RULES, CUSTOMER_SEGMENTS
 from tillroll.sources.files import MissingInputError
 
@@ -65,3 +66,18 @@ def test_new_raw_tables_are_enriched_again(run, tmp_path):
     write_shop(tmp_path / "raw", **{**tables, "order_products": tables["order_products"][:11]})
     ran, counts = run("enrich", "segment")
     assert ran == ["enrich", "segment"] and sorted(count for *_, count in counts) == [1, 11, 11]
+
+
+def test_features_of_stored_lines_are_the_same_without_collecting_sets(spark, awkward_shop, tmp_path):
+    ingestion.enrich_order_lines(spark, awkward_shop, str(tmp_path))
+    features = customers.customer_features(spark, str(tmp_path))
+    assert "ObjectHashAggregate" not in plan_of(features)
+    assert_same_rows(features, rows_of(customers.customer_features(spark, awkward_shop)))
+
+
+def test_stored_lines_keep_the_ranges_of_ids_but_not_of_names(run, tmp_path):
+    run("enrich")
+    group = pq.read_metadata(max((tmp_path / "new/interim/priced_lines.parquet").glob("*.parquet"))).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    ranged = {column.path_in_schema for column in columns if column.is_stats_set and column.statistics.has_min_max}
+    assert "order_id" in ranged and "product_name" not in ranged
