@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, write_shop
+from tests.support import assert_same_rows, plan_of, write_shop
 from tillroll.operators import consensus, joins, rule_review, scenarios
 from tillroll.plans import rule_review as review_jobs
+from tillroll.sources import scratch
 from tillroll.sources.schemas import SOURCE_TABLES, ddl
 from tillroll.sources.scratch import small_table
 
@@ -127,3 +128,22 @@ def test_redundancy_among_short_rules_is_counted_without_a_search(spark, repetit
 def test_rules_that_only_look_small_are_flagged_without_a_broadcast(spark, repetitive_rules):
     flagged = review_jobs.redundant_rules(spark, repetitive_rules).select("rule_id", "is_redundant")
     assert_same_rows(flagged, [(rule_id, rule_id < 40) for rule_id in range(820)])
+
+
+@pytest.mark.parametrize("prefer, redundant", [("specific", {0, 1, 2}), ("general", {1, 2, 3})])
+def test_no_step_of_flagging_short_and_long_rules_broadcasts_them(spark, tmp_path, monkeypatch, prefer, redundant):
+    steps, store = [], scratch._store
+
+    def noted(rows, *arguments):
+        steps.append(rows)
+        return store(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "_store", noted)
+    sides = ["a", "ab", "abcde", "abcdef", "z"]
+    rules = [(rule_id, str(list(side)), "['milk']", 0.1, 0.5, 2.0) for rule_id, side in enumerate(sides)]
+    flagged = review_jobs.redundant_rules(spark, write_shop(tmp_path / "shop", saved_rules=rules), prefer)
+    assert_same_rows(flagged.select("rule_id", "is_redundant"), [(number, number in redundant) for number in range(5)])
+    for step in [*steps, flagged]:
+        # Only a plan that has run shows the joins that Spark turned into broadcasts on the way.
+        step.collect()
+        assert "BroadcastExchange" not in plan_of(step)

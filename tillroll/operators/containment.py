@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,13 @@ _GRAM = 4
 
 
 def join_subsets(
-    parts: DataFrame, part: str, wholes: DataFrame, whole: str, by: Sequence[str] = (), keep_whole: bool = True
+    parts: DataFrame,
+    part: str,
+    wholes: DataFrame,
+    whole: str,
+    by: Sequence[str] = (),
+    keep_whole: bool = True,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = measured_join,
 ) -> DataFrame:
     """Inner join where every element of the array ``part`` is in the array ``whole`` and ``by`` are equal.
 
@@ -24,12 +30,12 @@ def join_subsets(
     they are matched on, and is salted where it is. A whole looks up its elements, learns which second elements go with
     each, and goes on only with those it holds. With n elements in all parts, no such list is longer than the square
     root of n. Without ``keep_whole`` the result lacks that array, and a whole's pairs take along only those of its
-    elements that a longer part could still ask for.
+    elements that a longer part could still ask for. ``join`` makes the lookups; by default small ones are broadcast.
     """
     members = parts.withColumn("_element", F.explode(part))
     usage = members.groupBy(*by, "_element").agg(F.count("*").alias("_uses"))
     filed = stage(
-        measured_join(members, usage, [*by, "_element"])
+        join(members, usage, [*by, "_element"])
         .groupBy(*parts.columns)
         .agg(F.expr("sort_array(collect_list(struct(_uses, _element)))._element AS _rarest"))
         .selectExpr(
@@ -44,13 +50,13 @@ def join_subsets(
         F.collect_set("_second").alias("_partners"), F.collect_set("_other").alias("_others")
     )
     seconds = (
-        measured_join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
+        join(wholes.withColumn("_first", F.explode(whole)), partners, [*by, "_first"])
         .withColumn("_others", F.array_intersect("_others", whole))
         .withColumn("_second", F.explode(F.array_intersect("_partners", whole)))
         .drop("_partners", *([] if keep_whole else [whole]))
     )
     return (
-        measured_join(seconds, filed, [*by, "_first", "_second"])
+        join(seconds, filed, [*by, "_first", "_second"])
         .filter("size(_rest) = 0 OR size(array_except(_rest, _others)) = 0")
         .drop("_first", "_second", "_rest", "_others")
     )

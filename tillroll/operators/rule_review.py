@@ -16,7 +16,7 @@ from tillroll.functions.exact import is_finite
 from tillroll.functions.sets import subset, subset_masks
 from tillroll.functions.text import is_name_set, parse_name_set
 from tillroll.operators.containment import join_subsets
-from tillroll.operators.joins import broadcast_if_small, measured_join
+from tillroll.operators.joins import broadcast_if_small, shuffled_join
 from tillroll.operators.ranking import top, top_per_group, with_preceding, with_rank
 from tillroll.operators.rules import FIGURES, SIDES, with_labels, with_lengths
 from tillroll.operators.statistics import quantiles, value_counts
@@ -139,6 +139,8 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
 
     With ``prefer='specific'`` that other rule has more antecedents, including all of this one's. With
     ``prefer='general'`` it has only some of them, which leaves the shortest rules standing.
+
+    Every lookup grows with the rules and takes several times its stored size as a hash table, so none is broadcast.
     """
     if prefer not in ("specific", "general"):
         raise ValueError(f"prefer is 'specific' or 'general', not {prefer!r}.")
@@ -153,17 +155,17 @@ def flag_redundant(rules: DataFrame, prefer: str = "specific") -> DataFrame:
     nested = specific.filter(F.size("specific").between(2, _SHORT_SIDE)).withColumn("mask", masks)
     nested = nested.withColumn("general", subset("specific", "mask")).drop("mask")
     if prefer == "general":
-        nested = measured_join(nested, general, ["general", "consequents"])
+        nested = shuffled_join(nested, general, ["general", "consequents"])
     long = specific.filter(F.size("specific") > _SHORT_SIDE)
     if not long.isEmpty():
         long = stage(long)
         names = long.select("consequents", F.explode("specific").alias("name")).distinct()
-        related = measured_join(general.withColumn("name", F.get("general", 0)), names, names.columns).drop("name")
-        within = join_subsets(stage(related), "general", long, "specific", by=["consequents"])
+        related = shuffled_join(general.withColumn("name", F.get("general", 0)), names, names.columns).drop("name")
+        within = join_subsets(stage(related), "general", long, "specific", by=["consequents"], join=shuffled_join)
         nested = nested.union(within.filter("size(general) < size(specific)").select(*nested.columns))
     by_rule = nested.groupBy(F.col(flagged).alias("antecedents"), "consequents")
     rivals = by_rule.agg(F.max(f"{prefer}_best").alias("rival"))
-    return measured_join(rules, rivals, SIDES, "left").selectExpr(
+    return shuffled_join(rules, rivals, SIDES, "left").selectExpr(
         *rules.columns, "coalesce(rival >= confidence, false) AS is_redundant"
     )
 
